@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadplume.functions.readings import is_vehicle, present
 from roadplume.operators.ranking import group_medians
-from roadplume.runtime import materialize
+from roadplume.runtime import lookup_table, materialize
 
 _FACTORS = ("co2", "nox", "fuel")
 
@@ -39,8 +39,9 @@ def high_emitters(samples: DataFrame, min_samples: int = 10, spreads: float = 5.
         .agg((F.sum("vehicle_nox") / F.sum("vehicle_fuel")).alias("nox_per_fuel"), F.count("*").alias("samples"))
         .where(F.col("samples") >= min_samples)
     )
-    medians = materialize(group_medians(vehicles, "vehicle_eclass", ratio, "class_median"))
+    medians = lookup_table(group_medians(vehicles, "vehicle_eclass", ratio, "class_median"))
     centred = vehicles.join(medians, "vehicle_eclass")
-    deviations = group_medians(centred, "vehicle_eclass", F.abs(ratio - median), "class_spread")
+    deviations = lookup_table(group_medians(centred, "vehicle_eclass", F.abs(ratio - median), "class_spread"))
     is_high = ((spread > 0) & (ratio > median + spread * spreads)).alias("is_high_emitter")
-    return centred.join(deviations, "vehicle_eclass").select("vehicle_id", "vehicle_eclass", ratio, median, spread, is_high)
+    judged = centred.join(deviations, "vehicle_eclass")
+    return judged.select("vehicle_id", "vehicle_eclass", ratio, median, spread, is_high)

@@ -78,12 +78,14 @@ def summary(samples: DataFrame, hotspot: Hotspot, min_vehicle_id: int = 1) -> Da
 def sample_relations(samples: DataFrame, hotspot: Hotspot) -> DataFrame:
     """Every sample with whether it meets or is inside the zone, and its distance to the chord."""
     intersects = F.col("reach") <= hotspot.radius
-    related = samples.where(hotspot.chord.exists()).withColumn("reach", hotspot.reach())
-    return related.select(
+    # The zone lies within the radius, so the dearer test is needed only there.
+    reach = F.when(F.col("distance_m") > hotspot.radius, F.col("distance_m")).otherwise(hotspot.reach())
+    measured = samples.where(hotspot.chord.exists()).withColumn("distance_m", hotspot.chord.distance(*position()))
+    return measured.withColumn("reach", reach).select(
         *IDENTITY,
         intersects.alias("zone_intersects"),
         (F.col("reach") < hotspot.radius).alias("zone_contains"),
-        hotspot.chord.distance(*position()).alias("distance_m"),
+        "distance_m",
         F.when(intersects, F.array(*position())).alias("intersection_point"),
     )
 

@@ -35,7 +35,8 @@ def with_metrics(
 
     The distance is in units of the speed limit by default; `speed="lane_speed"` gives metres.
     """
-    return lane_stats.withColumns({name: value.cast("float") for name, value in _metrics(period_seconds, speed).items()})
+    metrics = _metrics(period_seconds, speed)
+    return lane_stats.withColumns({name: value.cast("float") for name, value in metrics.items()})
 
 
 def traffic_summary(

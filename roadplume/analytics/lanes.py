@@ -12,7 +12,7 @@ from roadplume.functions.segments import Segment, axis_distance
 from roadplume.functions.wkt import line_wkt, polygon_wkt
 from roadplume.operators.proximity import join_near_segments
 from roadplume.operators.ranking import with_rank
-from roadplume.runtime import materialize
+from roadplume.runtime import lookup_table, materialize
 
 ZONE_RADIUS = 175.0
 # Samples are ordered along a lane by these columns, so both coordinates of an end come from one sample.
@@ -110,7 +110,7 @@ def extents(samples: DataFrame) -> DataFrame:
 def samples_at_end(samples: DataFrame, end: str) -> DataFrame:
     """All samples taken exactly at their lane's smallest ("start") or largest ("end") position."""
     extremes = extents(samples).select("lane_id", F.col(f"{end}_pos_lane").alias("vehicle_pos"))
-    return samples.join(extremes, ["lane_id", "vehicle_pos"], "left_semi")
+    return samples.join(lookup_table(extremes), ["lane_id", "vehicle_pos"], "left_semi")
 
 
 def endpoints(samples: DataFrame) -> DataFrame:
@@ -161,9 +161,10 @@ def chord_offsets(samples: DataFrame, frame: Frame = CITY_FRAME) -> DataFrame:
     """The mean and largest distance between each lane's samples and its chord."""
     axes = chord_segments(samples, frame).select("lane_id", Segment.unpack().axis().alias("axis"))
     offset = axis_distance(F.col("axis"), *frame.project(*readings.position()))
+    # Grouping by a stored copy of the key leaves the join free to split a busy lane.
     return (
-        samples.join(axes, "lane_id")
-        .groupBy("lane_id")
+        samples.join(lookup_table(axes.withColumn("own_lane", F.col("lane_id"))), "lane_id")
+        .groupBy(F.col("own_lane").alias("lane_id"))
         .agg(F.avg(offset).alias("mean_offset_m"), F.max(offset).alias("max_offset_m"))
     )
 
@@ -171,7 +172,7 @@ def chord_offsets(samples: DataFrame, frame: Frame = CITY_FRAME) -> DataFrame:
 def samples_on_chord(samples: DataFrame) -> DataFrame:
     """The samples on their lane's chord; `is_interior` is false at the two ends of a chord that has length."""
     line, lon_lat = chord_line(), readings.position()
-    touching = samples.join(endpoints(samples), "lane_id").where(chord(DEGREES).holds(*lon_lat))
+    touching = samples.join(lookup_table(endpoints(samples)), "lane_id").where(chord(DEGREES).holds(*lon_lat))
     return touching.select("lane_id", *IDENTITY, line_contains(line, *lon_lat).alias("is_interior"))
 
 
@@ -195,7 +196,8 @@ def buffer_zones(samples: DataFrame, radius: float = ZONE_RADIUS, frame: Frame =
 def zone_traffic(samples: DataFrame, radius: float = ZONE_RADIUS, frame: Frame = CITY_FRAME) -> DataFrame:
     """For every lane at once, the samples, vehicles and emissions closer to its chord than `radius`."""
     segments = materialize(chord_segments(samples, frame))
-    points = sample_points(samples.where(readings.is_vehicle()), frame, "vehicle_id", readings.emission().alias("emission"))
+    emission = readings.emission().alias("emission")
+    points = sample_points(samples.where(readings.is_vehicle()), frame, "vehicle_id", emission)
     traffic = (
         join_near_segments(points, segments, "lane_id", radius)
         .groupBy("lane_id")

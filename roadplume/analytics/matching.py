@@ -5,7 +5,8 @@ gets the sequence of roads that is most likely as a whole, as in the hidden Mark
 (2009): points should be close to their road, and roads should change only where they share a node.
 """
 
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, pairwise
 from statistics import fmean
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ _POSITION_NOISE = 8.0
 _TURN_COST = 0.5
 _JUMP_COST = 25.0
 
+# The roads near one point: for each way id its distance, and its nodes around that point.
+_Options = dict[int, tuple[float, set[int]]]
+
 _STRETCH = pa.struct(
     {
         "way_id": pa.int64(),
@@ -54,7 +58,7 @@ def match_tracks(
 
     @F.arrow_udf(from_arrow_type(pa.list_(_STRETCH)))
     def match(legs: pa.Array) -> pa.Array:
-        return pa.array([_stretches(leg.as_py()) for leg in legs], pa.list_(_STRETCH))
+        return pa.array([_stretches(times, steps) for times, steps in _unpack(legs)], pa.list_(_STRETCH))
 
     links = road_links(sound_lines(street_map, is_road()), frame)
     points = trip_points(samples, leg_seconds=leg_seconds).withColumns(dict(zip("xy", frame.project(*position()))))
@@ -69,16 +73,25 @@ def match_tracks(
     return stretches.join(roads, "way_id", "left").select(*stretches.columns, "highway", "on_bridge")
 
 
-def _options(nearby: list[dict] | None) -> dict[int, tuple[float, set]]:
-    """The roads near one point: each one's distance, and its nodes around that point."""
+def _unpack(legs: pa.Array) -> Iterator[tuple[list[float], list[_Options]]]:
+    """The times and the nearby roads of each leg's points. Arrow is read by column, which is much faster."""
+    times, nearby = legs.flatten().flatten()
+    labels, distances = nearby.flatten().flatten()
+    links = zip(*(column.to_numpy().tolist() for column in (distances, *labels.flatten())))
+    steps = (_options(islice(links, count)) for count in nearby.value_lengths().fill_null(0).to_numpy())
+    moments = iter(times.to_numpy().tolist())
+    for count in legs.value_lengths().to_numpy():
+        yield list(islice(moments, count)), list(islice(steps, count))
+
+
+def _options(links: Iterable[tuple[float, int, int, int]]) -> _Options:
     options = {}
-    for item in sorted(nearby or (), key=lambda item: (item["distance"], item["label"]["way_id"])):
-        link = item["label"]
-        options.setdefault(link["way_id"], (item["distance"], set()))[1].update((link["a"], link["b"]))
+    for distance, way, a, b in sorted(links):
+        options.setdefault(way, (distance, set()))[1].update((a, b))
     return options
 
 
-def _cheapest_path(steps: list[dict]) -> list[int]:
+def _cheapest_path(steps: list[_Options]) -> list[int]:
     """One road per step, by the Viterbi algorithm."""
     costs, origins = {None: 0.0}, []
     for before, options in pairwise([{None: (0.0, set())}, *steps]):
@@ -98,16 +111,14 @@ def _cheapest_path(steps: list[dict]) -> list[int]:
     return path[-2::-1]
 
 
-def _stretches(points: list[dict]) -> list[dict]:
-    steps = [_options(point["nearby"]) for point in points]
+def _stretches(times: list[float], steps: list[_Options]) -> list[dict]:
     path = iter(_cheapest_path([options for options in steps if options]))
     ways = [next(path) if options else None for options in steps]
     stretches, left_at = [], None
-    for way, run in groupby(range(len(points)), key=ways.__getitem__):
+    for way, run in groupby(range(len(times)), key=ways.__getitem__):
         indexes = list(run)
         first, last = indexes[0], indexes[-1]
-        stretch = {"way_id": way, "point_count": len(indexes)}
-        stretch.update(enter_time=points[first]["timestep_time"], leave_time=points[last]["timestep_time"])
+        stretch = {"way_id": way, "enter_time": times[first], "leave_time": times[last], "point_count": len(indexes)}
         if way is not None:
             stretch["mean_offset_m"] = fmean(steps[index][way][0] for index in indexes)
             if left_at is not None:

@@ -19,6 +19,7 @@ from roadplume.runtime import materialize
 from roadplume.sources.tables import StreetMap
 
 AREA = ["element_kind", "element_id"]
+_DESCRIPTION = [*AREA, "place", "place_name"]
 _AS_CITY = {"element_kind": "city_kind", "element_id": "city_id", "place_name": "city_name"}
 
 
@@ -33,8 +34,8 @@ class Places(NamedTuple):
     pieces: DataFrame
     broken: DataFrame
 
-    def edges(self) -> DataFrame:
-        return explode_segments(self.pieces, *AREA)
+    def area_index(self) -> AreaIndex:
+        return AreaIndex(explode_segments(self.pieces, *AREA), AREA)
 
 
 def is_city() -> Column:
@@ -47,25 +48,19 @@ def find_places(street_map: StreetMap, wanted: Column) -> Places:
     Ways join into rings exactly if every end node is shared by an even number of them, so this needs only
     counts. A way that is tagged itself is treated as its own single member.
     """
-
-    def described(elements: DataFrame, kind: str) -> DataFrame:
-        names = {"element_kind": F.lit(kind), "element_id": F.col(f"{kind}_id"), "place": tag("place"), "place_name": tag("name")}
-        return elements.where(wanted).withColumns(names).drop("tags")
-
-    relations = described(street_map.relations.where(tag("type").isin(*AREA_TYPES)), "relation")
-    members = relations.join(street_map.members.select("relation_id", "way_id"), "relation_id", "left")
-    members = members.drop("relation_id").distinct().unionByName(described(street_map.ways, "way"))
-    members = materialize(members)
+    members = _members(street_map, wanted)
     lines = resolve(street_map, street_map.ways.select("way_id").join(members, "way_id", "left_semi"))
     pieces = materialize(members.join(lines.drop("node_ids", "positions"), "way_id", "left"))
-
-    defect = F.when(~present("way_id"), "no_members").when(~present("status"), "missing_way").when(~is_sound(), F.col("status"))
-    identity = [*AREA, "place", "place_name"]
+    defect = (
+        F.when(~present("way_id"), "no_members")
+        .when(~present("status"), "missing_way")
+        .when(~is_sound(), F.col("status"))
+    )
     judged = materialize(
         pieces.withColumn("end", F.explode(F.array("head", "tail")))
-        .groupBy(*identity, "end")
+        .groupBy(*_DESCRIPTION, "end")
         .agg(F.min(defect).alias("defect"), (F.count("*") % 2 == 1).alias("is_loose"))
-        .groupBy(*identity)
+        .groupBy(*_DESCRIPTION)
         .agg(F.coalesce(F.min("defect"), F.when(F.max("is_loose"), "open_ring")).alias("problem"))
     )
     areas = judged.where(~present("problem")).drop("problem")
@@ -73,6 +68,18 @@ def find_places(street_map: StreetMap, wanted: Column) -> Places:
     return Places(areas, whole, judged.where(present("problem")))
 
 
+def _members(street_map: StreetMap, wanted: Column) -> DataFrame:
+    """Each wanted element with its distinct member ways, or with a null `way_id` if it has none."""
+
+    def described(elements: DataFrame, kind: str) -> DataFrame:
+        columns = F.lit(kind), f"{kind}_id", tag("place"), tag("name"), "way_id"
+        return elements.where(wanted).select(*columns).toDF(*_DESCRIPTION, "way_id")
+
+    relations = street_map.relations.where(tag("type").isin(*AREA_TYPES))
+    listed = described(relations.join(street_map.members, "relation_id", "left"), "relation")
+    return materialize(listed.distinct().unionByName(described(street_map.ways, "way")))
+
+
 def find_city(street_map: StreetMap, name: str) -> Places:
     """The one city of that name, if any. Among several, a relation beats a way, then the largest id wins."""
     namesakes = find_places(street_map, is_city() & (tag("name") == name))
@@ -94,18 +101,17 @@ def boundaries(places: Places, frame: Frame = CITY_FRAME) -> DataFrame:
     return places.areas.join(outlines, AREA)
 
 
-def mark_in_city(bridges: DataFrame, city: Places) -> DataFrame:
-    """Add `in_city`: whether the city covers some point of a bridge's line."""
-    clipped = clip_lines(explode_segments(bridges, "bridge_id"), "bridge_id", city.edges(), AREA, DEGREES)
-    inside = clipped.select("bridge_id", F.lit(True).alias("in_city"))
-    return bridges.join(inside, "bridge_id", "left").fillna(False, "in_city")
+def mark_in_city(bridges: DataFrame, city: AreaIndex) -> DataFrame:
+    """Add `in_city`: whether the one indexed city covers some point of a bridge's line."""
+    inside = city.join_lines(explode_segments(bridges, "bridge_id"), "bridge_id")
+    return bridges.join(inside, "bridge_id", "left").select(*bridges.columns, present("element_id").alias("in_city"))
 
 
 def bridges_in(street_map: StreetMap, cities: Places, frame: Frame = CITY_FRAME) -> DataFrame:
     """Every pair of a city and a major-road bridge that share a point, with the length inside the city."""
     segments = explode_segments(sound_lines(street_map, is_major_bridge()), "way_id")
-    pairs = clip_lines(segments, "way_id", cities.edges(), AREA, frame).join(cities.areas, AREA)
-    named = pairs.select(*AREA, F.col("way_id").alias("bridge_id"), "place_name", F.col("covered_length").alias("inside_m"))
+    pairs = clip_lines(segments, "way_id", cities.area_index(), frame).join(cities.areas, AREA)
+    named = pairs.selectExpr(*AREA, "way_id AS bridge_id", "place_name", "covered_length AS inside_m")
     return named.withColumnsRenamed(_AS_CITY)
 
 
@@ -113,7 +119,7 @@ def emission_inventory(samples: DataFrame, street_map: StreetMap) -> DataFrame:
     """Samples, vehicles and pollutant totals per city and vehicle type, the city's border included."""
     cities = find_places(street_map, is_city())
     points = sample_points(samples, DEGREES, "vehicle_id", "vehicle_type", *readings.POLLUTANT_COLUMNS)
-    covered = AreaIndex(cities.edges(), AREA).join(points)
+    covered = cities.area_index().join(points)
     totals = covered.groupBy(*AREA, "vehicle_type").agg(*readings.traffic_counts(), *readings.pollutant_totals())
     columns = [*AREA, "vehicle_type", "place_name", "sample_count", "vehicle_count", *readings.POLLUTANT_TOTALS]
     return totals.join(cities.areas, AREA).select(columns).withColumnsRenamed(_AS_CITY)

@@ -13,7 +13,7 @@ from roadplume.operators.components import with_component
 from roadplume.operators.nearest import snap_to_lines
 from roadplume.operators.paths import Network
 from roadplume.operators.tiles import explode_segments, z_order
-from roadplume.runtime import materialize
+from roadplume.runtime import lookup_table, materialize
 from roadplume.sources.tables import StreetMap
 
 # Links are ordered by tiles of this many metres when the network is cut into blocks.
@@ -30,7 +30,8 @@ def emission_totals(
     """Traffic and emissions per nearest road. Samples with no road within `radius` share a null `way_id`."""
     segments = explode_segments(sound_lines(street_map, is_road()), "way_id", frame=frame)
     vehicle = F.when(is_vehicle(), F.col("vehicle_id")).alias("vehicle_id")
-    snapped = snap_to_lines(sample_points(samples, frame, vehicle, emission().alias("emission")), segments, "way_id", radius)
+    points = sample_points(samples, frame, vehicle, emission().alias("emission"))
+    snapped = snap_to_lines(points, segments, "way_id", radius)
     totals = snapped.groupBy("way_id").agg(*traffic_counts(), F.sum("emission").alias("total_emission"))
     classes = street_map.ways.where(is_road()).select("way_id", tag("highway").alias("highway"))
     return classes.join(totals, "way_id", "right")
@@ -43,7 +44,7 @@ def _with_way_group(ways: DataFrame, way_nodes: DataFrame) -> DataFrame:
     it has ways.
     """
     junctions = way_nodes.groupBy("node_id").agg(F.min("way_id").alias("b"), F.count("*").alias("uses"))
-    links = way_nodes.join(junctions.where("uses > 1"), "node_id").withColumnRenamed("way_id", "a")
+    links = way_nodes.join(lookup_table(junctions.where("uses > 1")), "node_id").withColumnRenamed("way_id", "a")
     return with_component(ways, "way_id", links)
 
 
@@ -51,8 +52,10 @@ def components(ways: DataFrame, way_nodes: DataFrame) -> DataFrame:
     """Each road with the smallest way id and the number of roads of its connected piece of the network."""
     roads = ways.where(is_road()).select("way_id")
     grouped = _with_way_group(roads, way_nodes.join(roads, "way_id", "left_semi"))
-    pieces = grouped.groupBy("component").agg(F.min("way_id").alias("component_id"), F.count("*").alias("component_ways"))
-    return grouped.join(pieces, "component").drop("component")
+    pieces = grouped.groupBy("component").agg(
+        F.min("way_id").alias("component_id"), F.count("*").alias("component_ways")
+    )
+    return grouped.join(lookup_table(pieces), "component").drop("component")
 
 
 def bridge_structures(street_map: StreetMap, frame: Frame = CITY_FRAME) -> DataFrame:

@@ -8,8 +8,7 @@ from roadplume.functions.frame import Frame
 from roadplume.functions.readings import has_position, position, present
 from roadplume.functions.wkt import point_wkt
 from roadplume.operators.copies import expand_copies
-from roadplume.runtime import materialize, spread, write_table
-from roadplume.sources.lines import Loaded
+from roadplume.runtime import lookup_table, materialize, spread
 from roadplume.sources.versions import Versions
 
 # The columns by which reports name a sample.
@@ -39,31 +38,41 @@ def _defect() -> Column:
     )
 
 
-def validate(samples: DataFrame, output: str) -> Loaded:
-    """Publish the clean samples (`rows`) and all others with their `verdict` (`quarantine`) under `output`.
+def with_verdict(samples: DataFrame) -> DataFrame:
+    """Every sample with its `verdict`: a defect of its own, 'repeat', 'conflict' or 'clean'.
 
-    After a row's own defects come 'repeat', for every copy of a row but one, and 'conflict', for different
-    rows of one vehicle and time. Copies are counted rather than compared, so no group is gathered.
+    All copies of a row but one are repeats, and different rows of one vehicle and time are in conflict. Only
+    rows that share their vehicle and time are compared in full, and that by counting, so no group is gathered.
     """
-    distinct = materialize(samples.groupBy(*samples.columns).agg(F.count("*").alias("copies")))
-    distinct = distinct.withColumn("verdict", _defect())
-    sound = distinct.where(~present("verdict"))
-    disputed = sound.groupBy(*_MOMENT).count().where("count > 1").select(*_MOMENT)
-
-    # One copy of a sound row goes on to be judged; all copies of a defective row are rejected.
-    rejected = distinct.withColumn("copies", F.col("copies") - F.col("verdict").isNull().cast("int"))
-    rejected = expand_copies(rejected.fillna("repeat", "verdict"), "copies")
-    conflicts = sound.join(disputed, _MOMENT, "left_semi").drop("copies").withColumn("verdict", F.lit("conflict"))
-    clean = sound.join(disputed, _MOMENT, "left_anti").select(samples.columns)
+    judged = samples.withColumn("verdict", _defect())
+    sound = judged.where(~present("verdict")).drop("verdict")
+    crowded = _repeated_moments(sound)
+    distinct = materialize(sound.join(crowded, _MOMENT, "left_semi").groupBy(samples.columns).count())
+    disputed = _repeated_moments(distinct).withColumn("verdict", F.lit("conflict"))
+    repeats = expand_copies(distinct.withColumn("count", F.col("count") - 1), "count")
+    return (
+        judged.where(present("verdict"))
+        .unionByName(sound.join(crowded, _MOMENT, "left_anti").withColumn("verdict", F.lit("clean")))
+        .unionByName(distinct.drop("count").join(disputed, _MOMENT, "left").fillna("clean", "verdict"))
+        .unionByName(repeats.withColumn("verdict", F.lit("repeat")))
+    )
+
+
+def _repeated_moments(rows: DataFrame) -> DataFrame:
+    return lookup_table(rows.groupBy(*_MOMENT).count().where("count > 1").drop("count"))
+
+
+def validate(samples: DataFrame, output: str) -> DataFrame:
+    """Publish the samples under `output`, split into `shelf=clean` and `shelf=quarantine`, and return them."""
+    shelf = F.when(F.col("verdict") == "clean", "clean").otherwise("quarantine")
+    shelved = with_verdict(samples).withColumn("shelf", shelf)
     with Versions(samples.sparkSession, output).publish() as folder:
-        rows = write_table(clean, f"{folder}/rows")
-        quarantine = write_table(rejected.unionByName(conflicts), f"{folder}/quarantine")
-    return Loaded(rows, quarantine)
+        shelved.write.partitionBy("shelf").parquet(folder)
+    return samples.sparkSession.read.schema(shelved.schema).parquet(folder)
 
 
-def verdict_counts(validated: Loaded) -> DataFrame:
-    """The rows, distinct vehicles and CO2 of each verdict, 'clean' included."""
-    judged = validated.rows.withColumn("verdict", F.lit("clean")).unionByName(validated.rejects)
+def verdict_counts(judged: DataFrame) -> DataFrame:
+    """The rows, distinct vehicles and CO2 of each verdict."""
     return judged.groupBy("verdict").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("vehicle_id").alias("vehicle_count"),

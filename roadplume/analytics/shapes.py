@@ -30,7 +30,7 @@ def vertices(shapes: DataFrame) -> DataFrame:
     numbers = ("polygon_no", "ring_no", "point_no")
     rows = parsed(shapes)
     for number in numbers:
-        rows = rows.select("*", F.posexplode("parts").alias(number, "part")).withColumn("parts", F.col("part")).drop("part")
+        rows = rows.select(*rows.columns[:-1], F.posexplode("parts").alias(number, "parts"))
     from_one = ((F.col(number) + 1).alias(number) for number in numbers)
     return rows.select("shape_id", *from_one, "kind", F.col("parts")[0].alias("x"), F.col("parts")[1].alias("y"))
 

@@ -10,30 +10,25 @@ from roadplume.functions.readings import position
 from roadplume.functions.sql import register_functions
 
 STUDY_ZONE = """
-    SELECT line, zone, geo_bounds(zone[0]) AS box, geo_length(line) AS line_length, geo_area(zone) AS zone_area
-    FROM (SELECT line, geo_buffer(line, :radius) AS zone FROM (SELECT geo_line_from_wkt(:line) AS line))
+    WITH drawn AS (SELECT geo_line_from_wkt(:line) AS line),
+    buffered AS (SELECT line, geo_buffer(line, :radius) AS zone FROM drawn),
+    measured AS (SELECT *, geo_bounds(zone[0]) AS box FROM buffered)
+    SELECT line, zone, box.*, geo_length(line) AS line_length, geo_area(zone) AS zone_area FROM measured
 """
 
-# The box is tested first because it is far cheaper than the polygon.
 STUDY_SAMPLES = """
-    WITH boxed AS (
-        SELECT *, (SELECT box FROM study_zone) AS box FROM samples
-    )
-    SELECT * EXCEPT (box), geo_distance((SELECT line FROM study_zone), location) AS distance
-    FROM boxed
-    WHERE vehicle_x BETWEEN box.west AND box.east AND vehicle_y BETWEEN box.south AND box.north
-      AND geo_contains((SELECT zone FROM study_zone), location)
+    SELECT *, geo_distance(:line, location) AS distance
+    FROM samples
+    WHERE vehicle_x BETWEEN :west AND :east AND vehicle_y BETWEEN :south AND :north
+      AND geo_contains(:zone, location)
 """
 
 TRAFFIC_BY_TYPE = """
-    SELECT *, (SELECT line_length FROM study_zone) AS line_length, (SELECT zone_area FROM study_zone) AS zone_area
-    FROM (
-        SELECT vehicle_type, count(*) AS sample_count, count(DISTINCT vehicle_id) AS vehicle_count,
-               avg(distance) AS mean_distance
-        FROM study_samples
-        WHERE vehicle_id > 0
-        GROUP BY vehicle_type
-    )
+    SELECT vehicle_type, count(*) AS sample_count, count(DISTINCT vehicle_id) AS vehicle_count,
+           avg(distance) AS mean_distance, double(:line_length) AS line_length, double(:zone_area) AS zone_area
+    FROM study_samples
+    WHERE vehicle_id > 0
+    GROUP BY vehicle_type
 """
 
 
@@ -55,8 +50,11 @@ def register_views(samples: DataFrame, **others: DataFrame) -> None:
 def traffic_along_line(spark: SparkSession, line_wkt: str, radius: float) -> DataFrame:
     """Traffic by vehicle type in the buffer of a straight line, in degrees, from the registered views.
 
-    The steps stay available as the views `study_zone` and `study_samples`.
+    The steps stay available as the views `study_zone` and `study_samples`. The zone's one row is handed on
+    as parameters: it is then computed once rather than per sample, and its box reaches the file scan.
     """
-    spark.sql(STUDY_ZONE, args={"line": line_wkt, "radius": radius}).createOrReplaceTempView("study_zone")
-    spark.sql(STUDY_SAMPLES).createOrReplaceTempView("study_samples")
-    return spark.sql(TRAFFIC_BY_TYPE)
+    study_zone = spark.sql(STUDY_ZONE, args={"line": line_wkt, "radius": radius})
+    study_zone.createOrReplaceTempView("study_zone")
+    zone = study_zone.first().asDict()
+    spark.sql(STUDY_SAMPLES, args=zone).createOrReplaceTempView("study_samples")
+    return spark.sql(TRAFFIC_BY_TYPE, args=zone)

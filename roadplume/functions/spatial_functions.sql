@@ -87,40 +87,42 @@ RETURN named_struct(
     'west', array_min(points)[0], 'south', array_min(transform(points, p -> p[1])),
     'east', array_max(points)[0], 'north', array_max(transform(points, p -> p[1])));
 
--- The segments of some lines as seen from a point: their ends a and b relative to it.
-CREATE OR REPLACE TEMPORARY FUNCTION geo_segments_from(lines {polygon}, p {point})
-RETURNS ARRAY<STRUCT<ax DOUBLE, ay DOUBLE, bx DOUBLE, by DOUBLE>>
-RETURN if(p IS NULL, NULL, flatten(transform(lines, line ->
-    zip_with(slice(line, 1, size(line) - 1), slice(line, 2, size(line)), (a, b) ->
-        named_struct('ax', a[0] - p[0], 'ay', a[1] - p[1], 'bx', b[0] - p[0], 'by', b[1] - p[1])))));
-
 CREATE OR REPLACE TEMPORARY FUNCTION geo_distance(line {line}, p {point}) RETURNS DOUBLE
-RETURN array_min(transform(geo_segments_from(array(line), p), s -> CASE
-    WHEN s.ax * (s.bx - s.ax) + s.ay * (s.by - s.ay) >= 0 THEN hypot(s.ax, s.ay)
-    WHEN s.bx * (s.bx - s.ax) + s.by * (s.by - s.ay) <= 0 THEN hypot(s.bx, s.by)
-    ELSE abs(s.ax * s.by - s.ay * s.bx) / hypot(s.bx - s.ax, s.by - s.ay)
+RETURN array_min(zip_with(slice(line, 1, size(line) - 1), slice(line, 2, size(line)), (a, b) -> CASE
+    WHEN (p[0] - a[0]) * (b[0] - a[0]) + (p[1] - a[1]) * (b[1] - a[1]) <= 0 THEN hypot(p[0] - a[0], p[1] - a[1])
+    WHEN (p[0] - b[0]) * (b[0] - a[0]) + (p[1] - b[1]) * (b[1] - a[1]) >= 0 THEN hypot(p[0] - b[0], p[1] - b[1])
+    ELSE try_divide(
+        abs((b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])), hypot(b[0] - a[0], b[1] - a[1]))
 END));
 
-CREATE OR REPLACE TEMPORARY FUNCTION geo_touches(lines {polygon}, p {point}) RETURNS BOOLEAN
-RETURN exists(geo_segments_from(lines, p), s -> s.ax * s.by = s.ay * s.bx AND s.ax * s.bx + s.ay * s.by <= 0);
-
-CREATE OR REPLACE TEMPORARY FUNCTION geo_in_odd_rings(rings {polygon}, p {point}) RETURNS BOOLEAN
-RETURN array_size(filter(geo_segments_from(rings, p), s ->
-    (s.ay > 0) != (s.by > 0) AND (s.ax * s.by > s.ay * s.bx) = (s.by > 0))) % 2 = 1;
+-- The segments of some lines that reach a point's height, with their ends a and b relative to the point.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_segments_level_with(lines {polygon}, p {point})
+RETURNS ARRAY<STRUCT<ax DOUBLE, ay DOUBLE, bx DOUBLE, by DOUBLE>>
+RETURN if(p IS NULL, NULL, flatten(transform(lines, line -> transform(
+    filter(sequence(1, size(line) - 1), i -> (line[i - 1][1] - p[1]) * (line[i][1] - p[1]) <= 0),
+    i -> named_struct(
+        'ax', line[i - 1][0] - p[0], 'ay', line[i - 1][1] - p[1], 'bx', line[i][0] - p[0], 'by', line[i][1] - p[1])))));
+
+-- Where a point lies: 1 inside a polygon, 0 on its border, -1 outside.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_locate(rings {polygon}, p {point}) RETURNS INT
+RETURN aggregate(geo_segments_level_with(rings, p), -1, (place, s) -> CASE
+    WHEN s.ax * s.by = s.ay * s.bx AND s.ax * s.bx <= 0 THEN 0
+    WHEN (s.ay > 0) != (s.by > 0) AND (s.ax * s.by > s.ay * s.bx) = (s.by > 0) THEN -place
+    ELSE place
+END);
 
--- A polygon contains the points inside it, and also intersects those on its border.
 CREATE OR REPLACE TEMPORARY FUNCTION geo_contains(rings {polygon}, p {point}) RETURNS BOOLEAN
-RETURN geo_in_odd_rings(rings, p) AND NOT geo_touches(rings, p);
+RETURN geo_locate(rings, p) > 0;
 
 CREATE OR REPLACE TEMPORARY FUNCTION geo_intersects(rings {polygon}, p {point}) RETURNS BOOLEAN
-RETURN geo_in_odd_rings(rings, p) OR geo_touches(rings, p);
+RETURN geo_locate(rings, p) >= 0;
 
 CREATE OR REPLACE TEMPORARY FUNCTION geo_intersection(rings {polygon}, p {point}) RETURNS {point}
 RETURN if(geo_intersects(rings, p), p, NULL);
 
 -- A line intersects the points on it, and contains those that are not the end of an open line.
 CREATE OR REPLACE TEMPORARY FUNCTION geo_line_intersects(line {line}, p {point}) RETURNS BOOLEAN
-RETURN geo_touches(array(line), p);
+RETURN geo_locate(array(line), p) = 0;
 
 CREATE OR REPLACE TEMPORARY FUNCTION geo_line_contains(line {line}, p {point}) RETURNS BOOLEAN
-RETURN geo_touches(array(line), p) AND (p = line[0]) = (p = element_at(line, -1));
+RETURN geo_locate(array(line), p) = 0 AND (p = line[0]) = (p = element_at(line, -1));

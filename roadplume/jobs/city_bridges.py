@@ -7,19 +7,21 @@ from roadplume.analytics.bridges import BRIDGE_RADIUS, lengths
 from roadplume.analytics.places import find_city, mark_in_city
 from roadplume.analytics.ways import is_major_bridge, is_sound, resolve
 from roadplume.functions.frame import CITY_FRAME, Frame
-from roadplume.runtime import materialize
+from roadplume.runtime import concurrently, materialize
 from roadplume.sources.features import export_bridges, read_exported_bridges
 from roadplume.sources.tables import StreetMap
 from roadplume.sources.versions import Versions
 
 
-def export(street_map: StreetMap, output: str) -> None:
-    """Publish every sound major-road bridge under `output`/features and list the others under /unsound."""
-    bridges = resolve(street_map, street_map.ways.where(is_major_bridge()))
-    bridges = materialize(bridges.selectExpr("way_id AS bridge_id", "status", "coordinates", "tags AS properties"))
-    with Versions(bridges.sparkSession, f"{output}/unsound").publish() as path:
-        bridges.where(~is_sound()).drop("coordinates").write.parquet(path)
-    export_bridges(bridges.where(is_sound()), f"{output}/features")
+def export(street_map: StreetMap, output: str) -> DataFrame:
+    """Publish every sound major-road bridge under `output`/features, and list the others under /unsound."""
+    ways = resolve(street_map, street_map.ways.where(is_major_bridge()))
+    ways = materialize(ways.selectExpr("way_id AS bridge_id", "status", "coordinates", "tags AS properties"))
+    with Versions(ways.sparkSession, f"{output}/unsound").publish() as path:
+        ways.where(~is_sound()).drop("coordinates").write.parquet(path)
+    bridges = ways.where(is_sound()).drop("status")
+    export_bridges(bridges, f"{output}/features")
+    return bridges
 
 
 def unsound_bridges(spark: SparkSession, output: str) -> DataFrame:
@@ -27,15 +29,12 @@ def unsound_bridges(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(Versions(spark, f"{output}/unsound").latest())
 
 
-def extract(street_map: StreetMap, city: str, output: str, reuse_export: bool = False) -> DataFrame:
-    """Export all bridges and return them as read back, each marked with whether it is `in_city`.
-
-    With `reuse_export`, a finished export in `output` is taken as it is; an unfinished one is never used.
-    """
-    spark, features = street_map.ways.sparkSession, f"{output}/features"
-    if not (reuse_export and Versions(spark, features).paths()):
-        export(street_map, output)
-    return mark_in_city(materialize(read_exported_bridges(spark, features)), find_city(street_map, city))
+def extract(street_map: StreetMap, city: str, output: str) -> DataFrame:
+    """Export all bridges, in the city or not, and return them marked with `in_city`."""
+    bridges, outline = concurrently(
+        lambda: export(street_map, output), lambda: find_city(street_map, city).area_index()
+    )
+    return mark_in_city(bridges, outline)
 
 
 def traffic(
@@ -46,7 +45,18 @@ def traffic(
     radius: float = BRIDGE_RADIUS,
     frame: Frame = CITY_FRAME,
 ) -> DataFrame:
-    """Name, length and traffic of each of the city's bridges. A restart reuses a finished export."""
-    bridges = materialize(extract(street_map, city, output, reuse_export=True).where("in_city"))
+    """Name, length and traffic of each of the city's bridges, which are read from the export in `output`.
+
+    A restart reuses a finished export and redoes an unfinished one.
+    """
+    spark, features = samples.sparkSession, f"{output}/features"
+
+    def exported() -> DataFrame:
+        if not Versions(spark, features).paths():
+            export(street_map, output)
+        return materialize(read_exported_bridges(spark, features))
+
+    everywhere, outline = concurrently(exported, lambda: find_city(street_map, city).area_index())
+    bridges = materialize(mark_in_city(everywhere, outline).where("in_city"))
     report = lengths(bridges, frame).join(exact_traffic(samples, bridges, radius, frame), "bridge_id")
     return report.select("bridge_id", "bridge_name", "length_m", "sample_count", "vehicle_count", "avg_vehicle_speed")

@@ -1,5 +1,7 @@
 """The city traffic report: pollution hotspot, lane traffic and the longest bridge in one run."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from roadplume.analytics import hotspot, lanes, longest_bridge
 from roadplume.analytics.samples import IDENTITY
 from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.functions.readings import DRIVING_COLUMNS, POLLUTANT_COLUMNS, present
-from roadplume.runtime import materialize, write_table, write_tables
+from roadplume.runtime import concurrently, materialize, write_table
 from roadplume.sources.inputs import read_bridges, read_lane_stats, read_samples
 from roadplume.sources.versions import Versions
 
@@ -27,27 +29,32 @@ def run(
     `radius` is in the units of the frame and `bridge_distance` in degrees. The inputs are usually text, so
     the sample columns in use are parsed once into a columnar copy from which all sections are computed.
     """
-    samples = materialize(samples.select(*IDENTITY, "lane_id", "vehicle_pos", *POLLUTANT_COLUMNS, *DRIVING_COLUMNS))
+    used = samples.select(*IDENTITY, "lane_id", "vehicle_pos", *POLLUTANT_COLUMNS, *DRIVING_COLUMNS)
+    samples, bridge = concurrently(lambda: materialize(used), lambda: longest_bridge.find_longest(bridges))
     spot = hotspot.find_hotspot(samples, radius, frame)
-    bridge = longest_bridge.find_longest(bridges)
     sections = {
-        "hotspot": hotspot.summary(samples, spot),
-        "lanes_by_emission": lanes.emission_ranking(samples),
-        "lanes_by_vehicles": lanes.vehicle_ranking(lane_stats, samples),
-        "lane_summary": hotspot.lane_report(lane_stats, samples, spot),
-        "zone_lane_preview": hotspot.preview_lane_metrics(lane_stats, samples, spot, list_length),
-        "farthest_samples": hotspot.farthest_samples(samples, spot, list_length),
-        "bridge_vehicles": longest_bridge.vehicle_stats(samples, bridge, bridge_distance),
+        "hotspot": lambda: hotspot.summary(samples, spot),
+        "lanes_by_emission": lambda: lanes.emission_ranking(samples),
+        "lanes_by_vehicles": lambda: lanes.vehicle_ranking(lane_stats, samples),
+        "lane_summary": lambda: hotspot.lane_report(lane_stats, samples, spot),
+        "zone_lane_preview": lambda: hotspot.preview_lane_metrics(lane_stats, samples, spot, list_length),
+        "farthest_samples": lambda: hotspot.farthest_samples(samples, spot, list_length),
+        "bridge_vehicles": lambda: longest_bridge.vehicle_stats(samples, bridge, bridge_distance),
     }
     with Versions(samples.sparkSession, output).publish() as folder:
-        stored = write_tables(sections, folder)
-        write_table(longest_bridge.longest_waiting(stored["bridge_vehicles"], list_length), f"{folder}/longest_waiting")
+
+        def store(name: str) -> DataFrame:
+            return write_table(sections[name](), f"{folder}/{name}")
+
+        stored = dict(zip(sections, concurrently(*(partial(store, name) for name in sections))))
+        longest_bridge.longest_waiting(stored["bridge_vehicles"], list_length).write.parquet(f"{folder}/longest_waits")
         return write_table(_summary(stored, bridge), f"{folder}/summary")
 
 
 def run_on_files(spark: SparkSession, samples: str, lane_stats: str, bridges: str, output: str, **options) -> DataFrame:
     """`run` on semicolon CSV and GeoJSON files, or on Parquet tables."""
-    return run(read_samples(spark, samples), read_lane_stats(spark, lane_stats), read_bridges(spark, bridges), output, **options)
+    inputs = read_samples(spark, samples), read_lane_stats(spark, lane_stats), read_bridges(spark, bridges)
+    return run(*inputs, output, **options)
 
 
 def _summary(sections: dict[str, DataFrame], bridge: longest_bridge.Bridge) -> DataFrame:

@@ -1,17 +1,23 @@
 """Group lanes into traffic profiles by flow, relative speed and density."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.readings import present
-from roadplume.runtime import materialize_measured
+from roadplume.runtime import concurrently, materialize_measured
 
-_MEANS = {"mean_entered": "lane_entered", "mean_speedrelative": "lane_speedrelative", "mean_density": "lane_lanedensity"}
+_MEANS = {
+    "mean_entered": "lane_entered",
+    "mean_speedrelative": "lane_speedrelative",
+    "mean_density": "lane_lanedensity",
+}
 
 
-def profiles(lane_stats: DataFrame, count: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
+def profiles(lane_stats: DataFrame, count: int = 5, starts: int = 4, seed: int = 0) -> DataFrame:
     """Each lane's means and its `profile`, from the best of several k-means runs.
 
     Flow and density span orders of magnitude, so they enter as logarithms; all three are standardised.
@@ -23,15 +29,15 @@ def profiles(lane_stats: DataFrame, count: int = 5, starts: int = 3, seed: int =
         centres=F.array(*map(F.avg, axes)),
         deviations=F.array(*map(F.stddev_pop, axes)),
     )
-    if not facts["rows"]:
+    if not any(facts["deviations"]):
         return lanes.withColumn("profile", F.lit(0))
 
     scales = zip(axes, facts["centres"], facts["deviations"])
-    standardised = F.array(*((axis - centre) * (1 / deviation if deviation else 0.0) for axis, centre, deviation in scales))
-    points = lanes.withColumn("features", array_to_vector(standardised))
-    runs = (KMeans(k=count, seed=seed + start, maxIter=100, tol=0.005, predictionCol="profile") for start in range(starts))
-    best = min((run.fit(points) for run in runs), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    standardised = ((axis - centre) * (1 / deviation if deviation else 0.0) for axis, centre, deviation in scales)
+    points = lanes.withColumn("features", array_to_vector(F.array(*standardised)))
+    kmeans = KMeans(k=count, maxIter=100, tol=0.005, predictionCol="profile")
+    models = concurrently(*(partial(kmeans.fit, points, {kmeans.seed: seed + start}) for start in range(starts)))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def centres(profiled: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def _predict(history: DataFrame, newest: DataFrame, has_history: bool) -> DataFr
     bins = history.groupBy(F.floor(volume / _VOLUME_STEP)).agg(
         F.avg(volume).alias("volume"), F.avg("actual_speed").alias("label"), F.count("*").alias("weight")
     )
-    curve = IsotonicRegression(featuresCol="volume", weightCol="weight", predictionCol="typical", isotonic=False).fit(bins)
+    falling = IsotonicRegression(featuresCol="volume", weightCol="weight", predictionCol="typical", isotonic=False)
+    curve = falling.fit(bins)
     past, present_day = (curve.transform(rows.withColumn("volume", volume)) for rows in (history, newest))
     offset = F.sum(F.col("actual_speed") - F.col("typical")) / (F.count("*") + _PRIOR_INTERVALS)
     offsets = past.groupBy("lane_id").agg(offset.alias("offset"))

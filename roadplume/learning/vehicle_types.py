@@ -38,20 +38,23 @@ def classify(samples: DataFrame, trees: int = 24, depth: int = 7, seed: int = 0)
     """Each vehicle's `known_type`, its `split`, and the type that a forest grown on 'train' gives it."""
     split = F.when(~present("known_type"), "unlabelled").when(F.col("vehicle_id") % TEST_EVERY == 0, "test")
     is_train = F.col("split") == "train"
+    train_type = F.when(is_train, F.col("known_type"))
     vehicles, facts = materialize_measured(
         samples.where(is_vehicle())
         .groupBy("vehicle_id")
         .agg(F.min("vehicle_type").alias("known_type"), _features().alias("values"))
         .withColumn("split", split.otherwise("train")),
-        train=F.count_if(is_train),
+        first_type=F.min(train_type),
+        last_type=F.max(train_type),
     )
     described = ("vehicle_id", "known_type", "split")
-    if not facts["train"]:
-        return vehicles.select(*described, F.lit(None).cast("string").alias("predicted_type"))
+    if facts["first_type"] == facts["last_type"]:
+        return vehicles.select(*described, F.lit(facts["first_type"]).cast("string").alias("predicted_type"))
 
     vehicles = vehicles.withColumn("features", array_to_vector("values"))
     train = vehicles.where(is_train)
-    types = StringIndexer(inputCol="known_type", outputCol="label").fit(train)
+    # "keep" adds a spare class. A forest of only two holds on to its session and cannot be sent to executors.
+    types = StringIndexer(inputCol="known_type", outputCol="label", handleInvalid="keep").fit(train)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(types.transform(train))
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
     return names.transform(forest.transform(vehicles)).select(*described, "predicted_type")

@@ -7,15 +7,14 @@ ray test needs for a point in that tile.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadplume.functions.arrays import only_if
 from roadplume.functions.hexgrid import HexGrid
 from roadplume.functions.segments import Segment
-from roadplume.operators.tiles import TILE, cover_rows, with_tile
+from roadplume.operators.tiles import TILE, cover, cover_rows, with_tile
 from roadplume.runtime import broadcast_if_small, materialize_measured
 
 # About 100 m.
@@ -32,19 +31,26 @@ def _tile_size(base: float) -> Column:
     return F.pow(_LEVEL_FACTOR, "level") * base
 
 
+def _in_tile(x: Column, y: Column, base: float) -> Column:
+    size = _tile_size(base)
+    return (F.floor(x / size) == F.col("tile_x")) & (F.floor(y / size) == F.col("tile_y"))
+
+
 def _with_level(edges: DataFrame, keys: Sequence[str], base: float) -> DataFrame:
     (west, east), (south, north) = Segment.unpack().x_range(), Segment.unpack().y_range()
     extent = F.greatest(F.max(east) - F.min(west), F.max(north) - F.min(south))
     excess = F.greatest(extent / (base * _MAX_TILES_ACROSS), F.lit(1.0))
     levels = edges.groupBy(*keys).agg(F.ceil(F.log(_LEVEL_FACTOR, excess)).cast("int").alias("level"))
-    return edges.join(levels, list(keys), "left")
+    # The extra shuffle of these few rows lets adaptive execution split an area that has most of the edges.
+    large = levels.where("level > 0").repartition("level", *keys)
+    return edges.join(large, list(keys), "left").fillna(0, "level")
 
 
 def _area_tiles(edges: DataFrame, keys: Sequence[str], base: float) -> DataFrame:
-    """One row per area and tile that it touches: its `edges` there and the `parity` of the border beyond.
+    """One row per area and tile that it touches: its `edges` there and the parity `is_odd` of the border beyond.
 
     A chain of edges east of a tile crosses a ray an odd number of times if exactly one of its ends is above
-    the ray. Ends above the row of tiles are above every ray and are counted into `parity`. An end within
+    the ray. Ends above the row of tiles are above every ray and are counted into the parity. An end within
     the row is shared with one of the tile's own edges, which notes its height as a `handover`.
     """
     size, edge = _tile_size(base), Segment.unpack()
@@ -64,18 +70,18 @@ def _area_tiles(edges: DataFrame, keys: Sequence[str], base: float) -> DataFrame
         .agg(F.collect_list(local).alias("edges"), F.count_if(leaves_row).alias("exits"))
     )
     from_east = Window.partitionBy(*keys, "tile_y").orderBy(F.desc("tile_x"))
-    exits_beyond = F.sum("exits").over(from_east.rowsBetween(Window.unboundedPreceding, 0)) - F.col("exits")
-    # Tiles between two border tiles are wholly inside where the parity is odd.
-    last = F.when(F.col("parity") == 1, F.col("next_x") - 1).otherwise(F.col("tile_x"))
-    return (
-        on_border.withColumns({"parity": (exits_beyond % 2).cast("int"), "next_x": F.lag("tile_x").over(from_east)})
-        .select(*keys, "level", "tile_y", "parity", "edges", F.posexplode(F.sequence("tile_x", last)))
-        .select(*keys, "level", F.col("col").alias("tile_x"), "tile_y", "parity", _own_edges())
+    bordering = on_border.withColumns(
+        {
+            "is_odd": (F.sum("exits").over(from_east) - F.col("exits")) % 2 == 1,
+            "border_x": F.col("tile_x"),
+            "next_border_x": F.lag("tile_x").over(from_east),
+        }
     )
-
-
-def _own_edges() -> Column:
-    return F.when(F.col("pos") == 0, F.col("edges")).otherwise(F.array()).alias("edges")
+    # Where the parity is odd, the tiles up to the next border tile are wholly inside.
+    last = F.when(F.col("is_odd"), F.col("next_border_x") - 1).otherwise(F.col("border_x"))
+    own_edges = F.when(F.col("tile_x") == F.col("border_x"), F.col("edges")).otherwise(F.array())
+    filled = bordering.withColumn("tile_x", F.explode(F.sequence("border_x", last)))
+    return filled.select(*keys, "level", *TILE, "is_odd", own_edges.alias("edges"))
 
 
 def _is_inside(x: Column, y: Column) -> Column:
@@ -86,7 +92,7 @@ def _is_inside(x: Column, y: Column) -> Column:
         crossed = edge.crosses_ray(x, y) != ((item["a_handover"] > y) != (item["b_handover"] > y))
         return F.when(~edge.holds(x, y, BORDER_TOLERANCE), odd != crossed)
 
-    return F.aggregate("edges", F.col("parity") == 1, flip)
+    return F.aggregate("edges", "is_odd", flip)
 
 
 class AreaIndex:
@@ -98,19 +104,30 @@ class AreaIndex:
         )
         self._tiles = broadcast_if_small(tiles, facts["rows"] + (facts["edges"] or 0))
         self._levels = sorted(facts["levels"]) or [0]
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._tile_size = tile_size
 
     def join(self, points: DataFrame) -> DataFrame:
         """Each point with the keys of every area that covers it, and whether it is `on_border` there."""
-        levelled = points.withColumn("level", F.explode(F.lit(self._levels)))
         inside = _is_inside(F.col("x"), F.col("y"))
-        return (
-            with_tile(levelled, _tile_size(self._tile_size))
-            .join(self._tiles, ["level", *TILE])
-            .select(*points.columns, *self._keys, only_if(inside, lambda is_in: is_in | is_in.isNull()).alias("_in"))
-            .select(*points.columns, *self._keys, F.col("_in").isNull().alias("on_border"))
-        )
+        covered = self._candidates(points, with_tile).where(~inside.eqNullSafe(False))
+        return covered.select(*points.columns, *self.keys, inside.isNull().alias("on_border"))
+
+    def join_lines(self, segments: DataFrame, key: str) -> DataFrame:
+        """The distinct pairs of a line's `key` and an area's keys where the two share a point."""
+        segment = Segment.unpack()
+        starts_inside = _in_tile(segment.ax, segment.ay, self._tile_size) & _is_inside(segment.ax, segment.ay)
+        meets_border = F.exists("edges", lambda edge: segment.meets(Segment.unpack(edge)))
+        return self._candidates(segments, cover).where(starts_inside | meets_border).select(key, *self.keys).distinct()
+
+    def join_borders(self, segments: DataFrame) -> DataFrame:
+        """Each segment with the keys and `edge` of every border edge that it meets, possibly more than once."""
+        pairs = self._candidates(segments, cover).withColumn("edge", F.explode("edges"))
+        return pairs.where(Segment.unpack().meets(Segment.unpack("edge"))).select(*segments.columns, *self.keys, "edge")
+
+    def _candidates(self, rows: DataFrame, place: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+        levelled = rows.withColumn("level", F.explode(F.lit(self._levels)))
+        return place(levelled, _tile_size(self._tile_size)).join(self._tiles, ["level", *TILE])
 
 
 def cells_in_areas(edges: DataFrame, keys: Sequence[str], grid: HexGrid) -> DataFrame:
@@ -119,11 +136,10 @@ def cells_in_areas(edges: DataFrame, keys: Sequence[str], grid: HexGrid) -> Data
     size, r = _tile_size(base), F.col("r")
     west, south = F.col("tile_x") * size, F.col("tile_y") * size
     x, y = grid.centre(F.col("q"), r)
-    in_tile = (F.floor(x / size) == F.col("tile_x")) & (F.floor(y / size) == F.col("tile_y"))
     return (
         _area_tiles(edges, keys, base)
         .withColumn("r", F.explode(grid.rows_between(south, south + size)))
         .withColumn("q", F.explode(grid.columns_between(r, west, west + size)))
-        .where(in_tile & _is_inside(x, y))
+        .where(_in_tile(x, y, base) & _is_inside(x, y))
         .select(*keys, "q", "r")
     )

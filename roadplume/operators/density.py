@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadplume.functions.hexgrid import cell_id
 from roadplume.operators.components import with_component
 from roadplume.operators.tiles import TILE, to_nearby_tiles, with_tile
-from roadplume.runtime import materialize
+from roadplume.runtime import lookup_table, materialize
 
 
 def with_density_cluster(spots: DataFrame, radius: float, min_weight: int) -> DataFrame:
@@ -34,9 +34,10 @@ def with_density_cluster(spots: DataFrame, radius: float, min_weight: int) -> Da
 
     is_heavy = F.sum("weight").over(Window.partitionBy(*TILE)) >= min_weight
     tiled = materialize(with_tile(spots, side).withColumn("is_heavy", is_heavy))
-    reached = around(tiled.where("NOT is_heavy"), tiled, "weight").groupBy("x", "y").agg(F.sum("weight").alias("near"))
-    is_core = F.col("is_heavy") | (F.col("near") >= min_weight)
-    judged = materialize(tiled.join(reached, ["x", "y"], "left").select(*spots.columns, *TILE, is_core.alias("is_core")))
+    near_light = around(tiled.where("NOT is_heavy"), tiled, "weight")
+    reached = near_light.groupBy("x", "y").agg(F.sum("weight").alias("near"))
+    is_core = (F.col("is_heavy") | (F.col("near") >= min_weight)).alias("is_core")
+    judged = materialize(tiled.join(reached, ["x", "y"], "left").select(*spots.columns, *TILE, is_core))
 
     cores = judged.where("is_core").withColumn("a", cell_id(F.col("tile_x"), F.col("tile_y")))
     tiles = cores.groupBy(*TILE, "a").agg(F.collect_list(spot).alias("own"))
@@ -44,8 +45,8 @@ def with_density_cluster(spots: DataFrame, radius: float, min_weight: int) -> Da
     touch = F.exists("own", lambda own: F.exists("others", lambda other: in_reach(own, other)))
     links = tiles.join(neighbours, TILE).where((F.col("a") < F.col("b")) & touch)
     grouped = with_component(cores, "a", links)
-    names = grouped.groupBy("component").agg(F.min(spot).alias("cluster"))
-    named = materialize(grouped.join(names, "component").select(*judged.columns, "cluster"))
+    names = lookup_table(grouped.groupBy("component").agg(F.min(spot).alias("cluster")))
+    named = grouped.join(names, "component").select(*judged.columns, "cluster")
 
     fringe = judged.where("NOT is_core")
     adopted = around(fringe, named, "cluster").groupBy("x", "y").agg(F.min("cluster").alias("cluster"))

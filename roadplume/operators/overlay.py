@@ -1,7 +1,5 @@
 """Exact joins between segments, and between lines and areas."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,27 +24,23 @@ def _cut_shares(segment: Segment, edge: Segment) -> Column:
     return F.transform(F.array_append(overlap, F.try_divide(from_start, from_start - from_end)), clamp_share)
 
 
-def clip_lines(
-    segments: DataFrame, line_key: str, edges: DataFrame, area_keys: Sequence[str], frame: Frame
-) -> DataFrame:
+def clip_lines(segments: DataFrame, key: str, areas: AreaIndex, frame: Frame) -> DataFrame:
     """One row per line and area that share a point, with the `covered_length` of the line in the frame.
 
-    Segments and edges are in degrees. Each segment is cut wherever any border meets it, so that every
+    Segments and areas are in degrees. Each segment is cut wherever any border meets it, so that every
     piece lies wholly inside, outside or on the border of each area, and its midpoint tells which.
     """
-    segments, edges = materialize(segments), materialize(edges.select(*area_keys, "segment"))
-    segment, identity = Segment.unpack(), [line_key, "segment_no", "segment"]
-    meetings = materialize(join_meeting_segments(segments, edges))
+    segments, segment = materialize(segments.select(key, "segment_no", "segment")), Segment.unpack()
+    shares = _cut_shares(segment, Segment.unpack("edge"))
+    meetings = materialize(areas.join_borders(segments).withColumn("start", F.explode(shares)).drop("edge"))
+    cuts = segments.withColumn("start", F.lit(0.0)).unionByName(meetings.drop(*areas.keys)).distinct()
 
-    at_borders = meetings.select(*identity, F.explode(_cut_shares(segment, Segment.unpack("other"))).alias("start"))
-    cuts = segments.select(*identity, F.lit(0.0).alias("start")).unionByName(at_borders).distinct()
-    along = Window.partitionBy(line_key, "segment_no").orderBy("start")
+    along = Window.partitionBy(key, "segment_no").orderBy("start")
     x, y = segment.at((F.col("start") + F.col("end")) / 2)
     whole = Segment(*frame.project(segment.ax, segment.ay), *frame.project(segment.bx, segment.by)).length()
     pieces = cuts.withColumn("end", F.lead("start", default=1.0).over(along)).select(
-        line_key, x.alias("x"), y.alias("y"), (whole * (F.col("end") - F.col("start"))).alias("length")
+        key, x.alias("x"), y.alias("y"), (whole * (F.col("end") - F.col("start"))).alias("length")
     )
-
-    covered = AreaIndex(edges, area_keys).join(pieces).select(line_key, *area_keys, "length")
-    touched = meetings.select(line_key, *area_keys, F.lit(0.0).alias("length"))
-    return covered.unionByName(touched).groupBy(line_key, *area_keys).agg(F.sum("length").alias("covered_length"))
+    covered = areas.join(pieces).select(key, *areas.keys, "length")
+    touched = meetings.select(key, *areas.keys, F.lit(0.0).alias("length"))
+    return covered.unionByName(touched).groupBy(key, *areas.keys).agg(F.sum("length").alias("covered_length"))

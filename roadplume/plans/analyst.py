@@ -26,7 +26,9 @@ SHAPE_SIZES = """
 """
 
 
-def spatial_sql_views(spark: SparkSession, data_dir: str, line: str = STUDY_LINE, radius: float = STUDY_RADIUS) -> DataFrame:
+def spatial_sql_views(
+    spark: SparkSession, data_dir: str, line: str = STUDY_LINE, radius: float = STUDY_RADIUS
+) -> DataFrame:
     """Traffic by vehicle type along a line of the analyst's choice."""
     views.register_views(Tables(spark, data_dir).samples())
     return views.traffic_along_line(spark, line, radius)

@@ -58,7 +58,8 @@ def bridge_zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_cell_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the grid cells of every bridge's 150 m surroundings, as one sorted array per bridge."""
-    return bridge_zone_cells(spark, data_dir).groupBy("bridge_id").agg(F.sort_array(F.collect_list("ix")).alias("ix_set"))
+    cell_set = F.sort_array(F.collect_list("ix")).alias("ix_set")
+    return bridge_zone_cells(spark, data_dir).groupBy("bridge_id").agg(cell_set)
 
 
 def longest_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

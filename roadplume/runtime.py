@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.roadplume.broadcastEntries"
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
+# Input of less than this size per core may come in too few pieces to keep all cores busy.
+_SMALL_BYTES_PER_CORE = 4 * 2**20
+
 
 def session_builder(name: str = "roadplume") -> SparkSession.Builder:
     """A builder with the settings that suit this library. No result depends on them."""
@@ -46,14 +50,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write independent tables to subfolders of their names at the same time, and return what was stored."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write_table), rows, f"{folder}/{name}")
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+def concurrently(*steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side, so that one's tasks fill the cores that another leaves idle."""
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -83,15 +85,20 @@ def broadcast_if_small(rows: DataFrame, entries: int) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame, nested: str | None = None) -> DataFrame:
-    """Materialize and measure the smaller side of a join. Elements of the array `nested` count as entries."""
+    """Materialize and measure the smaller side of a join. Elements of the array `nested` count as entries.
+
+    A stored table is also what lets adaptive execution split a hot key: it does not do so when one side of
+    the join is an aggregate on that key.
+    """
     metrics = {"elements": F.sum(F.array_size(nested))} if nested else {}
     stored, size = materialize_measured(rows, **metrics)
     return broadcast_if_small(stored, size["rows"] + (size.get("elements") or 0))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a small scan among all cores ahead of heavy per-row work. Larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among all cores ahead of heavy per-row work. Larger inputs are not shuffled."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows

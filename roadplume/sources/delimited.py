@@ -17,7 +17,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # An empty field is always null. Naming a null word that never occurs keeps a quoted "" an empty text.
-CSV_READ_OPTIONS = {**_DIALECT, "nullValue": "￿"}
+CSV_READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 
 _FIELD_AND_SEPARATOR = r'((?:[^;"]++|"[^"]*+"|")*+);'
 

@@ -20,7 +20,8 @@ def _scan_features(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per Feature, and one with a null `feature` per piece of text that is none."""
     lines = read_lines(spark, paths).where(F.col("line_text").rlike(r"\S"))
     pieces = F.coalesce(split_features(F.col("line_text")), F.array("line_text"))
-    return lines.select("file_name", F.explode(pieces).alias("text")).withColumn("feature", parse_feature(F.col("text")))
+    texts = lines.select("file_name", F.explode(pieces).alias("text"))
+    return texts.withColumn("feature", parse_feature(F.col("text")))
 
 
 def read_bridge_features(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -30,8 +31,8 @@ def read_bridge_features(spark: SparkSession, paths: Paths) -> DataFrame:
     """
     content = ["type", "geometry", "properties"]
     features = _scan_features(spark, paths).select(only_if(F.col("feature"), F.isnotnull)).select("col.*")
-    copies = F.when(F.col("feature_id").isNull(), F.col("count")).otherwise(1)
-    numbered = features.groupBy("feature_id", *content).count().withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    copies = F.sequence(F.lit(1), F.when(F.col("feature_id").isNull(), F.col("count")).otherwise(1))
+    numbered = features.groupBy("feature_id", *content).count().withColumn("copy", F.explode(copies))
     return numbered.select(F.coalesce("feature_id", F.xxhash64(*content, "copy")).alias("bridge_id"), *content)
 
 

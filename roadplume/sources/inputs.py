@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 from roadplume.schemas import BRIDGE_FEATURES, LANE_STATS, SAMPLES
 from roadplume.sources.delimited import read_csv
 from roadplume.sources.features import bridge_lines, read_bridge_features
+from roadplume.sources.map_xml import read_map_documents, to_street_map
+from roadplume.sources.tables import StreetMap, Tables
+from roadplume.sources.versions import Versions
 
 
 def _is_table(path: str) -> bool:
@@ -25,6 +28,14 @@ def read_lane_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bridges(spark: SparkSession, path: str) -> DataFrame:
-    """The usable lines of a feature table or of GeoJSON files."""
-    table = spark.read.schema(BRIDGE_FEATURES).parquet(path) if _is_table(path) else read_bridge_features(spark, path)
-    return bridge_lines(table)
+    """The usable lines of a feature table, of GeoJSON files, or of the newest export in a folder."""
+    if _is_table(path):
+        return bridge_lines(spark.read.schema(BRIDGE_FEATURES).parquet(path))
+    return bridge_lines(read_bridge_features(spark, Versions(spark, path).paths()[:1] or path))
+
+
+def read_street_map(spark: SparkSession, path: str) -> StreetMap:
+    """A map from XML files (`.osm` or `.xml`, patterns allowed) or from a folder of its five tables."""
+    if path.endswith((".osm", ".xml")):
+        return to_street_map(read_map_documents(spark, path))
+    return Tables(spark, path).street_map()

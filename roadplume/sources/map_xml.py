@@ -108,11 +108,15 @@ def to_street_map(elements: DataFrame) -> StreetMap:
         for kind in _OWN_COLUMNS
     )
     member_type, member_id, role = (F.split("member", ":", 3)[part] for part in range(3))
-    members = relations.select("relation_id", F.posexplode("members").alias("seq", "member")).where(member_type == "way")
+    members = (
+        relations.select("relation_id", F.posexplode("members").alias("seq", "member"))
+        .where(member_type == "way")
+        .select("relation_id", "seq", read_whole(member_id).alias("way_id"), role.alias("member_role"))
+    )
     return StreetMap(
         nodes=nodes.select("node_id", "lon", "lat"),
         ways=ways.select("way_id", "tags"),
         way_nodes=ways.select("way_id", F.posexplode("node_ids").alias("seq", "node_id")),
         relations=relations.select("relation_id", "tags"),
-        members=members.select("relation_id", "seq", read_whole(member_id).alias("way_id"), role.alias("member_role")),
+        members=members,
     )

@@ -30,7 +30,8 @@ class SampleInbox:
     def load_new_files(self, landing: str, files_per_load: int = 10_000) -> int:
         """Load the files anywhere under `landing` whose names are not on record. Returns their number."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
-        offered = listing.groupBy(F.substring_index("path", "/", -1).alias("file_name")).agg(F.min("path").alias("path"))
+        name = F.substring_index("path", "/", -1).alias("file_name")
+        offered = listing.groupBy(name).agg(F.min("path").alias("path"))
         loaded = 0
         while True:
             unseen = offered.join(self.files(), "file_name", "left_anti")

@@ -58,7 +58,8 @@ class Versions:
         names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
         for name in sorted(filter(_NAME.fullmatch, names), reverse=True):
             number = int(_NAME.fullmatch(name)[1])
-            if first <= number and (last is None or number <= last) and files.exists(folder.suffix(f"/{name}/{_MARKER}")):
+            is_wanted = first <= number and (last is None or number <= last)
+            if is_wanted and files.exists(folder.suffix(f"/{name}/{_MARKER}")):
                 yield number, f"{self.folder}/{name}"
 
     def _locate(self, path: str):

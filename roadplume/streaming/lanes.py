@@ -25,7 +25,11 @@ class LaneEmissions:
         windows = (
             samples.where(present("timestep_time", "lane_id"))
             .groupBy("lane_id", (period_no(self._window_seconds) * self._window_seconds).alias("window_start"))
-            .agg(F.count("*").alias("sample_count"), *pollutant_totals(), F.avg("vehicle_speed").alias("avg_vehicle_speed"))
+            .agg(
+                F.count("*").alias("sample_count"),
+                *pollutant_totals(),
+                F.avg("vehicle_speed").alias("avg_vehicle_speed"),
+            )
         )
         return start(windows, "update", self._table.upsert, self._folder, trigger)
 

@@ -6,7 +6,7 @@ already finished, nothing more is written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,39 +43,33 @@ class BatchLog:
 
 
 class KeyedTable:
-    """One row per key, changed by upserts and deletions.
+    """A table in which an upsert replaces all stored rows of the keys that it brings.
 
-    A batch stores only its changes, and reading takes each key's newest. Every `compact_every` batches the
-    whole table is written instead, so a read never goes back further than that.
+    A batch stores only its own rows, and reading takes each key from its newest batch. Every `compact_every`
+    batches the whole table is written instead, so a read never goes back further than that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_every: int = 16):
-        self._log = BatchLog(spark, folder, f"{schema}, deleted boolean, batch bigint")
-        self._columns = self._log.schema.names[:-2]
+        self._log = BatchLog(spark, folder, f"{schema}, batch bigint")
         self._keys = list(keys)
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        self.change(rows.withColumn("deleted", F.lit(False)), batch)
-
-    def change(self, rows: DataFrame, batch: int) -> None:
-        """Apply at most one row per key: remove the key if it is marked `deleted`, else insert or replace."""
         changes = rows.withColumn("batch", F.lit(batch).cast("bigint"))
         if batch and batch % self._compact_every == 0:
             changes = self._newest(self._changes(batch - 1).unionByName(changes))
         self._log.append(changes, batch)
 
     def read(self) -> DataFrame:
-        return self._newest(self._changes(self._log.last_batch())).select(self._columns)
+        return self._newest(self._changes(self._log.last_batch())).drop("batch")
 
     def lookup(self, wanted: DataFrame, batch: int) -> DataFrame:
-        """The rows, as of a batch, that match `wanted` in its columns, which must be part of the key."""
-        return self._newest(self._changes(batch).join(wanted, wanted.columns, "left_semi")).select(self._columns)
+        """The rows, as they were after a batch, of the keys that occur in `wanted`."""
+        return self._newest(self._changes(batch).join(wanted, self._keys, "left_semi")).drop("batch")
 
     def _changes(self, batch: int) -> DataFrame:
         return self._log.read(batch - batch % self._compact_every, batch)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in changes.columns if name not in self._keys))
-        newest = changes.groupBy(self._keys).agg(F.max_by(values, "batch").alias("row"))
-        return newest.select(*self._keys, "row.*").where("NOT deleted")
+        age = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("batch")))
+        return changes.withColumn("age", age).where("age = 1").drop("age")

@@ -33,7 +33,8 @@ class BridgeTraffic:
         radius: float = BRIDGE_RADIUS,
         grid: HexGrid = CITY_GRID,
     ):
-        schema = "bridge_id bigint, window_start bigint, sample_count bigint, vehicle_count bigint, avg_vehicle_speed double"
+        schema = """bridge_id bigint, window_start bigint,
+            sample_count bigint, vehicle_count bigint, avg_vehicle_speed double"""
         self._table = KeyedTable(bridges.sparkSession, f"{folder}/table", schema, ["bridge_id", "window_start"])
         self._cells = lookup_table(zone_cells(bridges, radius, grid))
         self._folder, self._grid = folder, grid
@@ -67,13 +68,12 @@ class ZoneVisits:
     """Each stay of a vehicle in a zone; a gap above `max_gap` seconds separates two visits.
 
     The stream passes on only the seconds that it has not seen before. They are merged with the stored visits
-    of the same zone and vehicle, so a late sample can extend a visit or join two, and what it supersedes is
-    deleted in the same batch.
+    of the same zone and vehicle, which the result replaces, so a late sample can extend a visit or join two.
     """
 
     def __init__(self, shapes: DataFrame, folder: str, max_gap: float = 10.0):
         schema = "shape_id bigint, vehicle_id bigint, start_time float, end_time float, seconds_seen bigint"
-        self._table = KeyedTable(shapes.sparkSession, f"{folder}/table", schema, [*_VISITOR, "start_time"])
+        self._table = KeyedTable(shapes.sparkSession, f"{folder}/table", schema, _VISITOR)
         self._zones = AreaIndex(edges(shapes), ["shape_id"])
         self._folder, self._max_gap = folder, max_gap
 
@@ -88,8 +88,5 @@ class ZoneVisits:
     def _merge(self, seconds: DataFrame, batch: int) -> None:
         counted = {"seconds_seen": (F.sum, F.lit(1))}
         new = materialize(time_spans(seconds, _VISITOR, "timestep_time", self._max_gap, counted))
-        stored = self._table.lookup(new.select(_VISITOR), batch - 1)
-        visits = merge_spans(new.unionByName(stored), _VISITOR, self._max_gap, counted)
-        key = [*_VISITOR, "start_time"]
-        changes = visits.join(stored.select(key), key, "full").withColumn("deleted", ~present("end_time"))
-        self._table.change(changes, batch)
+        spans = new.unionByName(self._table.lookup(new, batch - 1))
+        self._table.upsert(merge_spans(spans, _VISITOR, self._max_gap, counted), batch)

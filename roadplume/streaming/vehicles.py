@@ -66,7 +66,8 @@ class VehiclePositions:
             F.count("*").alias("sample_count"),
             F.sum("vehicle_fuel").alias("sum_vehicle_fuel"),
         )
-        return start(vehicles.select("*", "latest.*").drop("latest"), "update", self._table.upsert, self._folder, trigger)
+        flat = vehicles.select("*", "latest.*").drop("latest")
+        return start(flat, "update", self._table.upsert, self._folder, trigger)
 
     def read(self) -> DataFrame:
         return self._table.read()
