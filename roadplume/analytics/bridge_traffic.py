@@ -13,6 +13,7 @@ from roadplume.functions import readings
 from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.functions.hexgrid import CITY_GRID, HexGrid
 from roadplume.functions.readings import has_position, is_vehicle, position, present
+from roadplume.operators.copies import measure_once
 from roadplume.operators.nearest import join_nearest_line
 from roadplume.operators.proximity import join_near_lines
 from roadplume.operators.sequences import sessions
@@ -32,8 +33,9 @@ def grid_pair_count(
     samples: DataFrame, bridges: DataFrame, radius: float = BRIDGE_RADIUS, grid: HexGrid = CITY_GRID
 ) -> DataFrame:
     """One row with the size of `grid_join`, from per-cell counts and without forming the pairs."""
-    matches = in_cells(samples, grid).groupBy("q", "r").count().join(zone_cells(bridges, radius, grid), ["q", "r"])
-    return matches.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("pair_count"))
+    covers = zone_cells(bridges, radius, grid).groupBy("q", "r").agg(F.count("*").alias("bridges"))
+    matches = in_cells(samples, grid).groupBy("q", "r").agg(F.count("*").alias("samples")).join(covers, ["q", "r"])
+    return matches.agg(F.coalesce(F.sum(F.col("samples") * F.col("bridges")), F.lit(0)).alias("pair_count"))
 
 
 def grid_traffic(
@@ -41,11 +43,12 @@ def grid_traffic(
 ) -> DataFrame:
     """The samples and distinct vehicles that `grid_join` gives each bridge."""
     visits = in_cells(samples, grid).groupBy("q", "r", "vehicle_id").count()
-    return (
-        visits.join(zone_cells(bridges, radius, grid), ["q", "r"])
-        .groupBy("bridge_id")
-        .agg(F.sum("count").alias("sample_count"), F.count_distinct("vehicle_id").alias("vehicle_count"))
-    )
+
+    def traffic(lines: DataFrame) -> DataFrame:
+        matches = visits.join(zone_cells(lines, radius, grid), ["q", "r"]).groupBy("bridge_id")
+        return matches.agg(F.sum("count").alias("sample_count"), F.count_distinct("vehicle_id").alias("vehicle_count"))
+
+    return measure_once(bridges, "bridge_id", "coordinates", traffic).where(present("sample_count"))
 
 
 def near_bridges(samples: DataFrame, bridges: DataFrame, radius: float, frame: Frame, *keep: str) -> DataFrame:
@@ -57,9 +60,13 @@ def exact_traffic(
     samples: DataFrame, bridges: DataFrame, radius: float = BRIDGE_RADIUS, frame: Frame = CITY_FRAME
 ) -> DataFrame:
     """Traffic, fuel, speed, electricity and waiting within a true distance of every bridge."""
-    near = near_bridges(samples.where(is_vehicle()), bridges, radius, frame, "vehicle_id", *readings.DRIVING_COLUMNS)
-    traffic = near.groupBy("bridge_id").agg(*readings.traffic_counts(), *readings.driving_measures())
-    return bridges.select("bridge_id").join(traffic, "bridge_id", "left").fillna(0, ["sample_count", "vehicle_count"])
+    vehicles = samples.where(is_vehicle())
+
+    def traffic(lines: DataFrame) -> DataFrame:
+        near = near_bridges(vehicles, lines, radius, frame, "vehicle_id", *readings.DRIVING_COLUMNS)
+        return near.groupBy("bridge_id").agg(*readings.traffic_counts(), *readings.driving_measures())
+
+    return measure_once(bridges, "bridge_id", "coordinates", traffic).fillna(0, ["sample_count", "vehicle_count"])
 
 
 def passages(

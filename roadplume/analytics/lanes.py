@@ -10,6 +10,7 @@ from roadplume.functions.geometry import bounds, collect_line, line_contains, ri
 from roadplume.functions.readings import present
 from roadplume.functions.segments import Segment, axis_distance
 from roadplume.functions.wkt import line_wkt, polygon_wkt
+from roadplume.operators.copies import measure_once
 from roadplume.operators.proximity import join_near_segments
 from roadplume.operators.ranking import with_rank
 from roadplume.runtime import lookup_table, materialize
@@ -195,12 +196,11 @@ def buffer_zones(samples: DataFrame, radius: float = ZONE_RADIUS, frame: Frame =
 
 def zone_traffic(samples: DataFrame, radius: float = ZONE_RADIUS, frame: Frame = CITY_FRAME) -> DataFrame:
     """For every lane at once, the samples, vehicles and emissions closer to its chord than `radius`."""
-    segments = materialize(chord_segments(samples, frame))
     emission = readings.emission().alias("emission")
     points = sample_points(samples.where(readings.is_vehicle()), frame, "vehicle_id", emission)
-    traffic = (
-        join_near_segments(points, segments, "lane_id", radius)
-        .groupBy("lane_id")
-        .agg(*readings.traffic_counts(), F.sum("emission").alias("nearby_emission"))
-    )
-    return segments.select("lane_id").join(traffic, "lane_id", "left").fillna(0)
+
+    def traffic(segments: DataFrame) -> DataFrame:
+        near = join_near_segments(points, segments, "lane_id", radius)
+        return near.groupBy("lane_id").agg(*readings.traffic_counts(), F.sum("emission").alias("nearby_emission"))
+
+    return measure_once(chord_segments(samples, frame), "lane_id", "segment", traffic).fillna(0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from roadplume.analytics.roads import road_links
-from roadplume.analytics.tracks import LEG_SECONDS, TRIP, trip_points
+from roadplume.analytics.tracks import TRIP, trip_points
 from roadplume.analytics.ways import is_road, sound_lines, tag
 from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.functions.readings import position
@@ -48,12 +48,13 @@ def match_tracks(
     street_map: StreetMap,
     radius: float = 40.0,
     frame: Frame = CITY_FRAME,
-    leg_seconds: float = LEG_SECONDS,
+    leg_seconds: float = 3600.0,
 ) -> DataFrame:
     """One row per stretch of a trip on one road, with its times, points and mean distance from the road.
 
     `is_connected` tells whether the road shares a node with that of the stretch before, and is null for the
-    first stretch of a leg. Points with no road within `radius` count in a stretch with a null `way_id`.
+    first stretch. Points with no road within `radius` count in a stretch with a null `way_id`. A trip longer
+    than `leg_seconds` is matched in legs of that length, each on its own.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_STRETCH)))

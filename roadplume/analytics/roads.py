@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from roadplume.analytics.samples import sample_points
 from roadplume.analytics.ways import is_major_bridge, is_road, sound_lines, tag
+from roadplume.functions.arrays import bind, consecutive
 from roadplume.functions.frame import CITY_FRAME, Frame
-from roadplume.functions.geometry import line_length, line_segments
+from roadplume.functions.geometry import line_length
 from roadplume.functions.readings import emission, is_vehicle, traffic_counts
 from roadplume.functions.segments import Segment
 from roadplume.operators.components import with_component
@@ -81,11 +82,12 @@ def _roads(street_map: StreetMap) -> DataFrame:
 def road_links(roads: DataFrame, frame: Frame) -> DataFrame:
     """One row per pair of consecutive nodes `a`, `b` of each resolved road, with its `segment` in the frame."""
 
-    def link(segment: Column, index: Column) -> Column:
-        nodes = F.col("node_ids")
-        return F.struct(nodes[index].alias("a"), nodes[index + 1].alias("b"), segment.alias("segment"))
+    def link(a: Column, b: Column) -> Column:
+        segment = Segment.between(a["place"], b["place"]).pack()
+        return F.struct(a["node_ids"].alias("a"), b["node_ids"].alias("b"), segment.alias("segment"))
 
-    return roads.select("way_id", F.inline(F.transform(line_segments(frame.project_line(F.col("positions"))), link)))
+    stops = F.arrays_zip("node_ids", frame.project_line(F.col("positions")).alias("place"))
+    return roads.select("way_id", F.inline(bind(stops, lambda nodes: consecutive(nodes, link))))
 
 
 def _network(roads: DataFrame, frame: Frame) -> Network:

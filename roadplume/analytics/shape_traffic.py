@@ -4,64 +4,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.analytics.samples import sample_points
-from roadplume.analytics.shapes import edges, parsed
+from roadplume.analytics.shapes import edges, parsed, zones
 from roadplume.analytics.tracks import moves
 from roadplume.functions.frame import CITY_FRAME, DEGREES, Frame
 from roadplume.functions.readings import emission, hour_no, is_vehicle, present
 from roadplume.functions.segments import Segment
-from roadplume.functions.wkt import AREA_KINDS
 from roadplume.operators.containment import AreaIndex
+from roadplume.operators.copies import measure_once
 from roadplume.operators.overlay import join_meeting_segments
 from roadplume.operators.proximity import join_near_segments
 
 
-def in_zones(samples: DataFrame, shapes: DataFrame, *keep: Column | str) -> DataFrame:
+def in_zones(samples: DataFrame, parsed_zones: DataFrame, *keep: Column | str) -> DataFrame:
     """The kept columns of each sample with every zone that covers it, and whether it is `on_border` there."""
-    return AreaIndex(edges(shapes), ["shape_id"]).join(sample_points(samples, DEGREES, *keep)).drop("x", "y")
+    return AreaIndex(edges(parsed_zones), ["shape_id"]).join(sample_points(samples, DEGREES, *keep)).drop("x", "y")
 
 
 def zone_totals(samples: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per zone, the samples inside and on its border, and the vehicles and emissions inside."""
     inside = ~F.col("on_border")
-    totals = (
-        in_zones(samples, shapes, "vehicle_id", emission().alias("emission"))
-        .groupBy("shape_id")
-        .agg(
+
+    def totals(parsed_zones: DataFrame) -> DataFrame:
+        covered = in_zones(samples, parsed_zones, "vehicle_id", emission().alias("emission"))
+        return covered.groupBy("shape_id").agg(
             F.count_if(inside).alias("inside_samples"),
             F.count_if("on_border").alias("border_samples"),
             F.count_distinct(F.when(inside & is_vehicle(), F.col("vehicle_id"))).alias("vehicle_count"),
             F.sum(F.when(inside, F.col("emission"))).alias("total_emission"),
         )
-    )
-    return parsed(shapes, AREA_KINDS).select("shape_id").join(totals, "shape_id", "left").fillna(0)
+
+    return measure_once(zones(shapes), "shape_id", "parts", totals).fillna(0)
 
 
 def gate_crossings(samples: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per counting line, the moves that cross it to its left and to its right, and the vehicles that do."""
-    kinds = ("LINESTRING",)
     move, gate = Segment.unpack(), Segment.unpack("other")
     starts_left, ends_left = gate.side(move.ax, move.ay) > 0, gate.side(move.bx, move.by) > 0
-    counts = (
-        join_meeting_segments(moves(samples), edges(shapes, kinds))
-        .where(starts_left != ends_left)
-        .groupBy("shape_id")
-        .agg(
+
+    def counts(gates: DataFrame) -> DataFrame:
+        crossings = join_meeting_segments(moves(samples), edges(gates)).where(starts_left != ends_left)
+        return crossings.groupBy("shape_id").agg(
             F.count_if(ends_left).alias("to_left"),
             F.count_if(starts_left).alias("to_right"),
             F.count_distinct("vehicle_id").alias("vehicle_count"),
         )
-    )
-    return parsed(shapes, kinds).select("shape_id").join(counts, "shape_id", "left").fillna(0)
+
+    return measure_once(parsed(shapes, ("LINESTRING",)), "shape_id", "parts", counts).fillna(0)
 
 
 def monitor_exposure(
     samples: DataFrame, shapes: DataFrame, radius: float = 175.0, frame: Frame = CITY_FRAME
 ) -> DataFrame:
     """Hourly NOx and particles at each monitoring point, weighted from 1 at the point to 0 at `radius`."""
-    spot = frame.project_line(F.col("parts")[0][0])[0]
-    monitors = parsed(shapes, ("POINT",)).select("shape_id", Segment.between(spot, spot).pack().alias("segment"))
     points = sample_points(samples.where(present("timestep_time")), frame, hour_no(), "vehicle_nox", "vehicle_pmx")
     weight = 1 - F.col("distance") / radius
-    exposures = (F.sum(F.col(f"vehicle_{name}") * weight).alias(f"{name}_exposure") for name in ("nox", "pmx"))
-    near = join_near_segments(points, monitors, "shape_id", radius)
-    return near.groupBy("shape_id", "hour_no").agg(F.count("*").alias("sample_count"), *exposures)
+    exposures = [F.sum(F.col(f"vehicle_{name}") * weight).alias(f"{name}_exposure") for name in ("nox", "pmx")]
+
+    def hourly(monitors: DataFrame) -> DataFrame:
+        near = join_near_segments(points, monitors, "shape_id", radius)
+        return near.groupBy("shape_id", "hour_no").agg(F.count("*").alias("sample_count"), *exposures)
+
+    spot = frame.project_line(F.col("parts")[0][0])[0]
+    spots = parsed(shapes, ("POINT",)).withColumn("segment", Segment.between(spot, spot).pack())
+    return measure_once(spots, "shape_id", "segment", hourly).where(present("sample_count"))

@@ -12,12 +12,13 @@ from roadplume.functions.readings import present
 from roadplume.functions.wkt import AREA_KINDS, KINDS, parse_delimited, parse_wkt
 from roadplume.operators.containment import cells_in_areas
 from roadplume.operators.tiles import explode_segments
+from roadplume.runtime import spread
 
 
 def parsed(shapes: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """`shape_id`, `kind` and `parts` of the shapes whose WKT is well-formed and of one of the kinds."""
     shape = only_if(parse_wkt(F.col("wkt"), kinds), F.isnotnull).alias("shape")
-    return shapes.select("shape_id", shape).select("shape_id", "shape.kind", "shape.parts")
+    return spread(shapes).select("shape_id", shape).select("shape_id", "shape.kind", "shape.parts")
 
 
 def malformed(shapes: DataFrame) -> DataFrame:
@@ -57,13 +58,18 @@ def measures(shapes: DataFrame, frame: Frame = CITY_FRAME) -> DataFrame:
     )
 
 
-def edges(shapes: DataFrame, kinds: tuple[str, ...] = AREA_KINDS, frame: Frame = DEGREES) -> DataFrame:
-    """One `segment` per side of the lines or rings of the shapes of the given kinds."""
-    lines = parsed(shapes, kinds).select("shape_id", F.explode(F.flatten("parts")).alias("coordinates"))
+def zones(shapes: DataFrame) -> DataFrame:
+    """The parsed polygons and multipolygons."""
+    return parsed(shapes, AREA_KINDS)
+
+
+def edges(parsed_shapes: DataFrame, frame: Frame = DEGREES) -> DataFrame:
+    """One `segment` per side of the shapes' lines or rings."""
+    lines = parsed_shapes.select("shape_id", F.explode(F.flatten("parts")).alias("coordinates"))
     return explode_segments(lines, "shape_id", frame=frame)
 
 
 def grid_cover(shapes: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
     """The grid cells whose centre is inside each polygon or multipolygon, holes left out."""
-    cells = cells_in_areas(edges(shapes, frame=grid.frame), ["shape_id"], grid)
+    cells = cells_in_areas(edges(zones(shapes), grid.frame), ["shape_id"], grid)
     return cells.withColumn("ix", cell_id(F.col("q"), F.col("r")))

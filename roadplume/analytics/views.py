@@ -16,11 +16,15 @@ STUDY_ZONE = """
     SELECT line, zone, box.*, geo_length(line) AS line_length, geo_area(zone) AS zone_area FROM measured
 """
 
+# The polygon's sides stay within 1% of the radius, so only the samples beyond that need the polygon test.
 STUDY_SAMPLES = """
-    SELECT *, geo_distance(:line, location) AS distance
-    FROM samples
-    WHERE vehicle_x BETWEEN :west AND :east AND vehicle_y BETWEEN :south AND :north
-      AND geo_contains(:zone, location)
+    SELECT *
+    FROM (
+        SELECT *, geo_distance(:line, location) AS distance
+        FROM samples
+        WHERE vehicle_x BETWEEN :west AND :east AND vehicle_y BETWEEN :south AND :north
+    )
+    WHERE distance < 0.99 * :radius OR (distance < :radius AND geo_contains(:zone, location))
 """
 
 TRAFFIC_BY_TYPE = """
@@ -55,6 +59,6 @@ def traffic_along_line(spark: SparkSession, line_wkt: str, radius: float) -> Dat
     """
     study_zone = spark.sql(STUDY_ZONE, args={"line": line_wkt, "radius": radius})
     study_zone.createOrReplaceTempView("study_zone")
-    zone = study_zone.first().asDict()
+    zone = study_zone.first().asDict() | {"radius": radius}
     spark.sql(STUDY_SAMPLES, args=zone).createOrReplaceTempView("study_samples")
     return spark.sql(TRAFFIC_BY_TYPE, args=zone)

@@ -50,7 +50,8 @@ _JOINING_STREAMS = ("bridge-traffic", "zone-visits", "slow-traffic")
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the hotspot, lane and longest-bridge reports."""
     options = {"radius": args.radius, "bridge_distance": args.bridge_distance, "frame": args.frame}
-    return city_report.run_on_files(spark, args.samples, args.lanes, args.bridges, args.output, **options)
+    paths = args.samples, args.lanes, args.bridges, args.output
+    return city_report.run_on_files(spark, *paths, args.multi_line, **options)
 
 
 def _hotspot(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -68,7 +69,9 @@ def _grid_count(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _extract_bridges(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export a map's major-road bridges as GeoJSON and mark those in a city."""
-    return city_bridges.extract(read_street_map(spark, args.map), args.city, args.output)
+    bridges = city_bridges.extract(read_street_map(spark, args.map), args.city, args.output)
+    print(f"Left out as unsound: {city_bridges.unsound_bridges(spark, args.output).count()} bridge ways")
+    return bridges
 
 
 def _bridge_traffic(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -159,6 +162,7 @@ def build_parser() -> ArgumentParser:
 
     command = add("report", _report, "samples", "lanes", "bridges", "output", radius=ZONE_RADIUS)
     command.add_argument("--bridge-distance", type=float, default=NEAR_DEGREES, help="in degrees")
+    command.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
 
     command = add("hotspot", _hotspot, "samples", radius=ZONE_RADIUS)
     command.add_argument("--min-vehicle-id", type=int, default=1, help="lower ids are not counted")

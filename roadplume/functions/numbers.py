@@ -1,4 +1,4 @@
-"""Strict conversion between numbers and text."""
+"""Strict reading of numbers from text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,3 @@ def read_decimal(text: Column, kind: DataType | str = "double") -> Column:
 def read_whole(text: Column, kind: DataType | str = "bigint") -> Column:
     """The integer that a sign and digits spell; null for anything else, and outside the type's range."""
     return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(kind))
-
-
-def spell(number: Column) -> Column:
-    """The shortest text that reads back as the same double; whole numbers have no point."""
-    return F.regexp_replace(number.cast("string"), r"\.0$", "")

@@ -126,3 +126,19 @@ RETURN geo_locate(array(line), p) = 0;
 
 CREATE OR REPLACE TEMPORARY FUNCTION geo_line_contains(line {line}, p {point}) RETURNS BOOLEAN
 RETURN geo_locate(array(line), p) = 0 AND (p = line[0]) = (p = element_at(line, -1));
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_line_geojson(line {line}) RETURNS STRING
+RETURN if(line IS NULL, NULL, to_json(named_struct('type', 'LineString', 'coordinates', line)));
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_to_metres(line {line}) RETURNS {line}
+RETURN transform(line, p ->
+    array((p[0] - ({frame.lon0}D)) * {frame.x_scale}D, (p[1] - ({frame.lat0}D)) * {frame.y_scale}D));
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_to_mercator(line {line}) RETURNS {line}
+RETURN transform(line, p -> if(
+    abs(p[1]) <= {mercator_limit}D,
+    array(radians(p[0]) * {mercator_radius}D, ln(tan(radians(p[1]) / 2 + pi() / 4)) * {mercator_radius}D),
+    NULL));
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_flip(line {line}) RETURNS {line}
+RETURN transform(line, p -> reverse(p));

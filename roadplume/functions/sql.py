@@ -4,6 +4,7 @@ from importlib import resources
 
 from pyspark.sql import SparkSession
 
+from roadplume.functions.frame import CITY_FRAME, MERCATOR_MAX_LATITUDE, MERCATOR_RADIUS, Frame
 from roadplume.functions.numbers import DECIMAL
 from roadplume.functions.segments import CAP_SIDES
 from roadplume.functions.wkt import wkt_pattern
@@ -17,11 +18,13 @@ _PLACEHOLDERS = {
     "line_pattern": f"r'{wkt_pattern('LINESTRING')}'",
     "polygon_pattern": f"r'{wkt_pattern('POLYGON')}'",
     "cap_sides": CAP_SIDES,
+    "mercator_radius": MERCATOR_RADIUS,
+    "mercator_limit": MERCATOR_MAX_LATITUDE,
 }
 
 
-def register_functions(spark: SparkSession) -> None:
+def register_functions(spark: SparkSession, frame: Frame = CITY_FRAME) -> None:
     """Define the `geo_` functions in a session. They are SQL expressions, so no Python runs per row."""
     script = resources.files(__package__).joinpath("spatial_functions.sql").read_text(encoding="utf-8")
-    for statement in filter(str.strip, script.format(**_PLACEHOLDERS).split(";\n")):
+    for statement in filter(str.strip, script.format(frame=frame, **_PLACEHOLDERS).split(";\n")):
         spark.sql(statement)

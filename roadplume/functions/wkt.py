@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadplume.functions.arrays import bind
-from roadplume.functions.numbers import DECIMAL, is_finite, read_decimal, spell
+from roadplume.functions.numbers import DECIMAL, is_finite, read_decimal
 
 AREA_KINDS = ("POLYGON", "MULTIPOLYGON")
 
@@ -76,26 +76,31 @@ def parse_delimited(text: Column, separator: str = ",") -> Column:
 
 def _body(nested: Column, depth: int) -> Column:
     if depth == 0:
-        return F.concat(spell(nested[0]), F.lit(" "), spell(nested[1]))
+        return F.array_join(nested.cast("array<string>"), " ")
     items = F.transform(nested, lambda item: _body(item, depth - 1))
     return F.concat(F.lit("("), F.array_join(items, ", "), F.lit(")"))
 
 
+def _text(kind: str, body: Column) -> Column:
+    """Numbers are cast to the shortest text that reads back the same, and whole ones lose their ".0"."""
+    return F.concat(F.lit(f"{kind} "), F.regexp_replace(body, r"\.0\b", ""))
+
+
 def point_wkt(x: Column, y: Column) -> Column:
     """'POINT (x y)'; null if a coordinate is missing."""
-    return F.concat(F.lit("POINT ("), spell(x), F.lit(" "), spell(y), F.lit(")"))
+    return _text("POINT", F.concat(F.lit("("), x.cast("string"), F.lit(" "), y.cast("string"), F.lit(")")))
 
 
 def line_wkt(line: Column) -> Column:
-    return F.concat(F.lit("LINESTRING "), _body(line, 1))
+    return _text("LINESTRING", _body(line, 1))
 
 
 def polygon_wkt(rings: Column) -> Column:
-    return F.concat(F.lit("POLYGON "), _body(rings, 2))
+    return _text("POLYGON", _body(rings, 2))
 
 
 def multipolygon_wkt(polygons: Column) -> Column:
-    return F.concat(F.lit("MULTIPOLYGON "), _body(polygons, 3))
+    return _text("MULTIPOLYGON", _body(polygons, 3))
 
 
 def shape_wkt(kind: Column, parts: Column) -> Column:

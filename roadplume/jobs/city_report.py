@@ -51,10 +51,12 @@ def run(
         return write_table(_summary(stored, bridge), f"{folder}/summary")
 
 
-def run_on_files(spark: SparkSession, samples: str, lane_stats: str, bridges: str, output: str, **options) -> DataFrame:
+def run_on_files(
+    spark: SparkSession, samples: str, lane_stats: str, bridges: str, output: str, multi_line: bool = False, **options
+) -> DataFrame:
     """`run` on semicolon CSV and GeoJSON files, or on Parquet tables."""
-    inputs = read_samples(spark, samples), read_lane_stats(spark, lane_stats), read_bridges(spark, bridges)
-    return run(*inputs, output, **options)
+    measurements = read_samples(spark, samples, multi_line), read_lane_stats(spark, lane_stats, multi_line)
+    return run(*measurements, read_bridges(spark, bridges), output, **options)
 
 
 def _summary(sections: dict[str, DataFrame], bridge: longest_bridge.Bridge) -> DataFrame:

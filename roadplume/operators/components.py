@@ -28,8 +28,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, block_links: in
     while size["rows"]:
         blocks = math.ceil(size["rows"] / block_links)
         both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        contract = partial(_contract, seed=len(layers))
-        leaders = materialize(both_ways.repartitionByRange(blocks, "a", "b").mapInArrow(contract, "_node long, a long"))
+        shrink = partial(_find_leaders, seed=len(layers))
+        leaders = materialize(both_ways.repartitionByRange(blocks, "a", "b").mapInArrow(shrink, "_node long, a long"))
         if blocks == 1:
             layers.append(leaders.withColumnRenamed("a", "b"))
             break
@@ -52,7 +52,7 @@ def _relabel(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
     return merged.select(*rows.columns)
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _find_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Each node of one block with the leader of its local component: the member with the lowest hash."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:

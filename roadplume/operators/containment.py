@@ -51,23 +51,25 @@ def _area_tiles(edges: DataFrame, keys: Sequence[str], base: float) -> DataFrame
 
     A chain of edges east of a tile crosses a ray an odd number of times if exactly one of its ends is above
     the ray. Ends above the row of tiles are above every ray and are counted into the parity. An end within
-    the row is shared with one of the tile's own edges, which notes its height as a `handover`.
+    the row is shared with one of the tile's own edges, and its height is kept among the tile's `handovers`.
     """
     size, edge = _tile_size(base), Segment.unpack()
     ends = (edge.ax, edge.ay), (edge.bx, edge.by)
     first_above, second_above = (F.floor(y / size) > F.col("tile_y") for _, y in ends)
     leaves_row = (F.col("tile_x") == F.col("first_tile_x")) & (first_above != second_above)
-
-    def handover(x: Column, y: Column) -> Column:
-        east_in_row = (F.floor(y / size) == F.col("tile_y")) & (F.floor(x / size) > F.col("tile_x"))
-        return F.when(east_in_row, y).otherwise(float("-inf"))
-
-    local = F.struct("segment.*", handover(*ends[0]).alias("a_handover"), handover(*ends[1]).alias("b_handover"))
+    east_in_row = (
+        F.when((F.floor(y / size) == F.col("tile_y")) & (F.floor(x / size) > F.col("tile_x")), y) for x, y in ends
+    )
+    low, high = edge.y_range()
     on_border = (
         cover_rows(_with_level(edges, keys, base), size)
         .withColumn("tile_x", F.explode(F.sequence("first_tile_x", "last_tile_x")))
         .groupBy(*keys, "level", *TILE)
-        .agg(F.collect_list(local).alias("edges"), F.count_if(leaves_row).alias("exits"))
+        .agg(
+            F.collect_list(F.struct("segment.*", low.alias("low"), high.alias("high"))).alias("edges"),
+            F.concat(*map(F.collect_list, east_in_row)).alias("handovers"),
+            F.count_if(leaves_row).alias("exits"),
+        )
     )
     from_east = Window.partitionBy(*keys, "tile_y").orderBy(F.desc("tile_x"))
     bordering = on_border.withColumns(
@@ -79,20 +81,27 @@ def _area_tiles(edges: DataFrame, keys: Sequence[str], base: float) -> DataFrame
     )
     # Where the parity is odd, the tiles up to the next border tile are wholly inside.
     last = F.when(F.col("is_odd"), F.col("next_border_x") - 1).otherwise(F.col("border_x"))
-    own_edges = F.when(F.col("tile_x") == F.col("border_x"), F.col("edges")).otherwise(F.array())
     filled = bordering.withColumn("tile_x", F.explode(F.sequence("border_x", last)))
-    return filled.select(*keys, "level", *TILE, "is_odd", own_edges.alias("edges"))
+    is_border = F.col("tile_x") == F.col("border_x")
+    own = (F.when(is_border, F.col(name)).otherwise(F.array()).alias(name) for name in ("edges", "handovers"))
+    return filled.select(*keys, "level", *TILE, "is_odd", *own)
+
+
+def _is_on_border(x: Column, y: Column) -> Column:
+    def holds(edge: Column) -> Column:
+        return y.between(edge["low"], edge["high"]) & Segment.unpack(edge).holds(x, y, BORDER_TOLERANCE)
+
+    return F.exists("edges", holds)
 
 
-def _is_inside(x: Column, y: Column) -> Column:
-    """Whether a point of the row's tile is inside the row's area; null if it is on the border."""
+def _is_in_odd_rings(x: Column, y: Column) -> Column:
+    """The ray test for a point of the row's tile. For a point on the border it may go either way."""
 
-    def flip(odd: Column, item: Column) -> Column:
-        edge = Segment.unpack(item)
-        crossed = edge.crosses_ray(x, y) != ((item["a_handover"] > y) != (item["b_handover"] > y))
-        return F.when(~edge.holds(x, y, BORDER_TOLERANCE), odd != crossed)
+    def crosses(edge: Column) -> Column:
+        return y.between(edge["low"], edge["high"]) & Segment.unpack(edge).crosses_ray(x, y)
 
-    return F.aggregate("edges", "is_odd", flip)
+    flips = F.size(F.filter("edges", crosses)) + F.size(F.filter("handovers", lambda height: height > y))
+    return F.when(F.size("edges") > 0, F.col("is_odd") != (flips % 2 == 1)).otherwise(F.col("is_odd"))
 
 
 class AreaIndex:
@@ -109,14 +118,14 @@ class AreaIndex:
 
     def join(self, points: DataFrame) -> DataFrame:
         """Each point with the keys of every area that covers it, and whether it is `on_border` there."""
-        inside = _is_inside(F.col("x"), F.col("y"))
-        covered = self._candidates(points, with_tile).where(~inside.eqNullSafe(False))
-        return covered.select(*points.columns, *self.keys, inside.isNull().alias("on_border"))
+        on_border = _is_on_border(F.col("x"), F.col("y"))
+        covered = self._candidates(points, with_tile).where(_is_in_odd_rings(F.col("x"), F.col("y")) | on_border)
+        return covered.select(*points.columns, *self.keys, on_border.alias("on_border"))
 
     def join_lines(self, segments: DataFrame, key: str) -> DataFrame:
         """The distinct pairs of a line's `key` and an area's keys where the two share a point."""
         segment = Segment.unpack()
-        starts_inside = _in_tile(segment.ax, segment.ay, self._tile_size) & _is_inside(segment.ax, segment.ay)
+        starts_inside = _in_tile(segment.ax, segment.ay, self._tile_size) & _is_in_odd_rings(segment.ax, segment.ay)
         meets_border = F.exists("edges", lambda edge: segment.meets(Segment.unpack(edge)))
         return self._candidates(segments, cover).where(starts_inside | meets_border).select(key, *self.keys).distinct()
 
@@ -140,6 +149,6 @@ def cells_in_areas(edges: DataFrame, keys: Sequence[str], grid: HexGrid) -> Data
         _area_tiles(edges, keys, base)
         .withColumn("r", F.explode(grid.rows_between(south, south + size)))
         .withColumn("q", F.explode(grid.columns_between(r, west, west + size)))
-        .where(_in_tile(x, y, base) & _is_inside(x, y))
+        .where(_in_tile(x, y, base) & _is_in_odd_rings(x, y) & ~_is_on_border(x, y))
         .select(*keys, "q", "r")
     )

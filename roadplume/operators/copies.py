@@ -1,15 +1,27 @@
 """Operators on tables in which equal rows count separately, safe even if one row has billions of copies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadplume.functions.arrays import total
+from roadplume.runtime import materialize, spread
 
 COPIES_PER_TASK = 100_000
 
 
+def measure_once(rows: DataFrame, key: str, content: str, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Left-join every `key` to what `measure` finds for it, measuring only one of the rows with equal `content`.
+
+    A shape stored under many ids then meets the samples around it once instead of once per id.
+    """
+    rows = materialize(rows.select(key, content))
+    originals = rows.groupBy(content).agg(F.min(key).alias(key))
+    results = originals.join(measure(spread(originals)), key, "left").drop(key)
+    return rows.join(results, content).drop(content)
+
+
 def expand_copies(rows: DataFrame, copies: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Repeat each row as often as its column `copies` says, sharing large counts among tasks."""
     count = F.col(copies).cast("bigint")

@@ -9,7 +9,7 @@ from roadplume.functions.arrays import bind
 from roadplume.functions.segments import Segment, axis_distance
 from roadplume.operators.proximity import with_nearby_segments
 from roadplume.operators.tiles import TILE, tile_centre, with_tile
-from roadplume.runtime import broadcast_if_small, materialize_measured
+from roadplume.runtime import broadcast_if_small, materialize, materialize_measured, spread
 
 # Distances that exceed the least by no more than this tie with it, and the smallest label wins.
 TIE_TOLERANCE = 1e-6
@@ -63,7 +63,7 @@ def join_nearest_line(points: DataFrame, segments: DataFrame, key: str, tile_siz
 
     root = (F.lit(0).cast("bigint").alias(name) for name in TILE)
     axes = _without_copies(segments, F.col(key)).select(*root, "label", Segment.unpack().axis().alias("axis"))
-    candidates, kept = materialize_measured(axes)
+    candidates = spread(materialize(axes))
     steps = max(1, math.ceil((extent["span"] or 0).bit_length() / _SPLIT_BITS))
     for step in range(1, steps + 1):
         shift = (steps - step) * _SPLIT_BITS

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.operators.blocks import with_block
-from roadplume.runtime import materialize, materialize_measured
+from roadplume.runtime import materialize_measured
 
-BLOCK_NODES = 100_000
+BLOCK_NODES = 50_000
+_WALKED = "block int, node string, visits double, gained double"
 
 
 def page_rank(
@@ -20,44 +21,47 @@ def page_rank(
 ) -> DataFrame:
     """Each `node` with its `score`, the long-run share of a walk that follows links or jumps anywhere.
 
-    `nodes` has `node`, its summed `out_weight` and a sortable `place` that is similar for linked nodes;
+    `nodes` has the text `node`, its summed `out_weight` and a sortable `place` that is similar for linked nodes;
     `links` has `node`, `target` and `weight`.
 
     The score is proportional to the visits that a node gets if one walker starts at every node and goes on
     with probability `damping` per step. Each pass follows the waiting walkers until they stop or leave
-    their block, so only those that cross between blocks need another pass. It ends when no node has more
-    than `tolerance` of a walker waiting.
+    their block, so only those that cross between blocks need another pass. It ends when no node gains more
+    than `tolerance` of a visit. A task sees only the links within its block; all others, such as most links
+    of a hub, go through an ordinary join.
     """
 
     def walk(waiting: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
-        return _walk_block(waiting, steps, tolerance)
+        return _walk_block(waiting, steps, tolerance / 100)
 
     nodes = with_block(nodes.select("node", "out_weight", "place"), ["place", "node"], block_nodes)
     targets = nodes.select(F.col("node").alias("target"), F.col("block").alias("target_block"))
     chance = (F.col("weight") / F.col("out_weight") * damping).alias("chance")
-    steps = links.join(nodes, "node").join(targets, "target")
-    steps = materialize(steps.select("block", "node", "target_block", "target", chance))
+    crosses = F.col("block") != F.col("target_block")
+    steps, graph = materialize_measured(
+        links.join(nodes, "node").join(targets, "target").select("block", "node", "target_block", "target", chance),
+        crossing=F.count_if(crosses),
+    )
+    inner_steps = steps.where(~crosses).groupBy("block")
 
     state = nodes.select("block", "node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("waiting"))
     while True:
-        moved = state.groupBy("block").cogroup(steps.groupBy("block")).applyInPandas(walk, state.schema)
-        summed = moved.groupBy("block", "node").agg(*(F.sum(name).alias(name) for name in ("visits", "waiting")))
-        state, facts = materialize_measured(summed, visits=F.sum("visits"), waiting=F.max("waiting"))
-        if (facts["waiting"] or 0.0) <= tolerance:
-            return state.select("node", (F.col("visits") / F.lit(facts["visits"])).alias("score"))
+        walked = state.groupBy("block").cogroup(inner_steps).applyInPandas(walk, _WALKED)
+        walked, facts = materialize_measured(walked, visits=F.sum("visits"), gained=F.max("gained"))
+        if not graph["crossing"] or facts["gained"] <= tolerance:
+            return walked.select("node", (F.col("visits") / F.lit(facts["visits"])).alias("score"))
+        arriving = steps.where(crosses).join(walked.where("gained > 0"), ["block", "node"])
+        arriving = arriving.selectExpr("target_block AS block", "target AS node", "gained * chance AS waiting")
+        both = walked.drop("gained").unionByName(arriving, allowMissingColumns=True).fillna(0.0)
+        state = both.groupBy("block", "node").agg(*(F.sum(name).alias(name) for name in ("visits", "waiting")))
 
 
-def _walk_block(state: pd.DataFrame, steps: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """The block's nodes with their new visits, followed by the walkers that now wait in other blocks."""
+def _walk_block(state: pd.DataFrame, steps: pd.DataFrame, negligible: float) -> pd.DataFrame:
+    """Follow the walkers that wait in one block along its inner links, and count the visits `gained`."""
     index = pd.Index(state["node"])
     source, target = index.get_indexer(steps["node"]), index.get_indexer(steps["target"])
-    stays, chance = target >= 0, steps["chance"].to_numpy()
-    walkers, visits = state["waiting"].to_numpy(), np.zeros(len(state))
-    while walkers.max(initial=0.0) > tolerance / 100:
-        visits += walkers
-        walkers = np.bincount(target[stays], (walkers[source] * chance)[stays], minlength=len(state))
-    leaving = pd.DataFrame(
-        {"block": steps["target_block"], "node": steps["target"], "visits": 0.0, "waiting": visits[source] * chance}
-    )
-    staying = state.assign(visits=state["visits"] + visits, waiting=walkers.astype(float))
-    return staying if stays.all() else pd.concat([staying, leaving[~stays]])
+    chance, walkers, gained = steps["chance"].to_numpy(), state["waiting"].to_numpy(), np.zeros(len(state))
+    while walkers.max(initial=0.0) > negligible:
+        gained += walkers
+        walkers = np.bincount(target, walkers[source] * chance, minlength=len(state))
+    return state.drop(columns="waiting").assign(visits=state["visits"] + gained, gained=gained)

@@ -9,20 +9,24 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadplume.operators.blocks import with_block
-from roadplume.runtime import materialize_measured
+from roadplume.runtime import broadcast_if_small, materialize_measured
 
 BLOCK_LINKS = 25_000
 
 # A search is known by the way that it may not use and the node that ends it; both may be null.
 _SEARCH = ["closed_way", "goal"]
-_LABELS = pa.schema({"closed_way": pa.int64(), "goal": pa.int64(), "node": pa.int64(), "distance": pa.float64()})
-_LABELS_DDL = "closed_way long, goal long, node long, distance double"
+_LABELS = pa.schema(
+    {"closed_way": pa.int64(), "goal": pa.int64(), "node": pa.int64(), "distance": pa.float64(), "found_in": pa.int32()}
+)
+_NOWHERE = -1
 
 
 class Network:
@@ -37,8 +41,9 @@ class Network:
             .agg(F.collect_list(F.struct("to", "length", "way_id")).alias("exits"))
             .withColumn("shared", F.count("*").over(Window.partitionBy("node")) > 1)
         )
-        self._nodes, facts = materialize_measured(nodes, shared=F.count_if("shared"))
+        self._nodes, facts = materialize_measured(nodes, shared=F.count_if("shared"), last_block=F.max("block"))
         self._has_shared_nodes = facts["shared"] > 0
+        self._blocks = (facts["last_block"] or 0) + 1
 
     def distances_from(self, sources: DataFrame) -> DataFrame:
         """Every `node` with its `distance` to the nearest `node` of `sources`; null if none can be reached."""
@@ -53,40 +58,49 @@ class Network:
         return reached.groupBy(*_SEARCH).agg(F.min("distance").alias("distance"))
 
     def _solve(self, starts: DataFrame, limit: float) -> DataFrame:
-        known = frontier = starts.withColumn("distance", F.lit(0.0))
-        improving = self._has_shared_nodes
-        while improving:
-            found = self._search(frontier, limit, report_shared=True)
-            labels = (
-                found.unionByName(known.withColumn("before", F.col("distance")), allowMissingColumns=True)
-                .groupBy(*_SEARCH, "node")
-                .agg(F.min("distance").alias("distance"), (~F.min("distance").eqNullSafe(F.min("before"))).alias("new"))
-            )
-            labels, facts = materialize_measured(labels, new=F.count_if("new"))
-            known, frontier, improving = labels.drop("new"), labels.where("new").drop("new"), facts["new"] > 0
-        return self._search(known, limit, report_shared=False)
-
-    def _search(self, labels: DataFrame, limit: float, report_shared: bool) -> DataFrame:
-        """Continue all searches from their labelled nodes, in every block that has such a node."""
-
-        def search_block(seeds: pa.Table, nodes: pa.Table) -> pa.Table:
-            return _search_block(seeds, nodes, limit, report_shared)
-
-        homes = self._nodes.select("node", F.col("block").alias("seed_block"))
-        seeds = labels.join(homes, "node")
-        active = self._nodes.join(seeds.select(F.col("seed_block").alias("block")).distinct(), "block", "left_semi")
-        return seeds.groupBy("seed_block").cogroup(active.groupBy("block")).applyInArrow(search_block, _LABELS_DDL)
+        """Settle the distances of the shared nodes, and from those the distances asked for."""
+        known = frontier = starts.withColumns({"distance": F.lit(0.0), "found_in": F.lit(_NOWHERE)})
+        while self._has_shared_nodes:
+            # The block that found a label has already followed it up.
+            seeds = self._seeds(frontier).where(F.col("seed_block") != F.col("found_in"))
+            found = self._search(seeds, limit, report_shared=True).withColumn("is_new", F.lit(True))
+            labels = found.unionByName(known.withColumn("is_new", F.lit(False)))
+            best = labels.groupBy(*_SEARCH, "node").agg(F.min(F.struct("distance", "is_new", "found_in")).alias("best"))
+            known, facts = materialize_measured(best.select(*_SEARCH, "node", "best.*"), new=F.count_if("is_new"))
+            if not facts["new"]:
+                break
+            frontier = known.where("is_new")
+        return self._search(self._seeds(known), limit, report_shared=False)
+
+    def _seeds(self, labels: DataFrame) -> DataFrame:
+        return labels.join(self._nodes.select("node", F.col("block").alias("seed_block")), "node")
+
+    def _search(self, seeds: DataFrame, limit: float, report_shared: bool) -> DataFrame:
+        """Continue all searches from their seeds, in the blocks that have any."""
+
+        def search_block(block_seeds: pa.Table, nodes: pa.Table) -> pa.Table:
+            return _search_block(block_seeds, nodes, limit, report_shared)
+
+        busy = seeds.select(F.col("seed_block").alias("block")).distinct()
+        nodes = self._nodes.join(broadcast_if_small(busy, self._blocks), "block", "left_semi")
+        # Blocks are small in bytes but costly to search, so they are not merged into fewer tasks.
+        seed_groups = seeds.repartitionById(self._blocks, "seed_block").groupBy("seed_block")
+        node_groups = nodes.repartitionById(self._blocks, "block").groupBy("block")
+        return seed_groups.cogroup(node_groups).applyInArrow(search_block, from_arrow_schema(_LABELS))
 
 
 def _search_block(seeds: pa.Table, nodes: pa.Table, limit: float, report_shared: bool) -> pa.Table:
     """Labels of the shared nodes, or else of each search's goal (of all nodes if it has no goal)."""
-    exits = dict(zip(nodes["node"].to_pylist(), nodes["exits"].to_pylist()))
-    shared = set(nodes["node"].filter(nodes["shared"]).to_pylist())
+    lists, block = nodes["exits"].combine_chunks(), nodes["block"][0].as_py()
+    links = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
+    ids = nodes["node"].to_numpy()
+    exits = {node: list(islice(links, count)) for node, count in zip(ids.tolist(), lists.value_lengths().to_numpy())}
+    shared = set(ids[nodes["shared"].to_numpy()].tolist())
     searches = defaultdict(list)
     for seed in seeds.to_pylist():
         searches[seed["closed_way"], seed["goal"]].append((seed["distance"], seed["node"]))
     labels = [
-        {"closed_way": closed_way, "goal": goal, "node": node, "distance": distance}
+        {"closed_way": closed_way, "goal": goal, "node": node, "distance": distance, "found_in": block}
         for (closed_way, goal), queue in searches.items()
         for node, distance in _settle(exits, queue, closed_way, goal, limit)
         if (node in shared if report_shared else goal in (None, node))
@@ -106,6 +120,6 @@ def _settle(
             continue
         settled.add(node)
         yield node, distance
-        for link in exits[node]:
-            if link["to"] not in settled and link["way_id"] != closed_way and distance + link["length"] <= limit:
-                heapq.heappush(queue, (distance + link["length"], link["to"]))
+        for neighbour, length, way in exits[node]:
+            if neighbour not in settled and way != closed_way and distance + length <= limit:
+                heapq.heappush(queue, (distance + length, neighbour))

@@ -53,7 +53,8 @@ def zone_grid_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def samples_meeting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample with every zone that it is inside or on the border of."""
-    return shape_traffic.in_zones(*_samples_and_shapes(spark, data_dir), *IDENTITY)
+    samples, drawn = _samples_and_shapes(spark, data_dir)
+    return shape_traffic.in_zones(samples, shapes.zones(drawn), *IDENTITY)
 
 
 def samples_inside_zones(spark: SparkSession, data_dir: str) -> DataFrame:

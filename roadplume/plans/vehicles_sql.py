@@ -1,6 +1,6 @@
 """What the vehicle queries return, in DuckDB SQL."""
 
-from roadplume.plans.common_sql import IDENTITY, TRACKS, cell, position_text
+from roadplume.plans.common_sql import IDENTITY, POINTS, TRACKS, cell, position_text, smallest_reachable
 
 _TRIPS = f"""{TRACKS},
     trips AS (
@@ -63,6 +63,24 @@ STOP_EPISODES = """
            first(lane_id ORDER BY timestep_time) AS lane_id, count(*) AS sample_count, sum(vehicle_fuel) AS idle_fuel
     FROM numbered GROUP BY vehicle_id, episode HAVING end_time::DOUBLE - start_time >= 3"""
 
+STOP_CLUSTERS = f"""
+    WITH RECURSIVE {POINTS},
+    spots AS MATERIALIZED (
+        SELECT floor(x)::BIGINT AS spot_x, floor(y)::BIGINT AS spot_y, count(DISTINCT vehicle_id) AS vehicle_count,
+               row_number() OVER (ORDER BY spot_x, spot_y) AS spot
+        FROM points WHERE vehicle_id > 0 AND vehicle_speed >= 0 AND vehicle_speed::DOUBLE < 0.1e0
+        GROUP BY spot_x, spot_y),
+    neighbours AS MATERIALIZED (
+        SELECT one.spot AS a, other.spot AS b, other.vehicle_count AS weight FROM spots one, spots other
+        WHERE (one.spot_x - other.spot_x) ^ 2 + (one.spot_y - other.spot_y) ^ 2 <= 400),
+    cores AS MATERIALIZED (SELECT a FROM neighbours GROUP BY a HAVING sum(weight) >= 4),
+    links AS MATERIALIZED (SELECT a, b FROM neighbours WHERE a IN (FROM cores) AND b IN (FROM cores)),
+    {smallest_reachable("FROM cores", "links")},
+    named AS (SELECT a, min(label) AS label FROM neighbours JOIN labels ON node = b GROUP BY a)
+    SELECT spots.* EXCLUDE (spot), spots.spot IN (FROM cores) AS is_core,
+           leader.spot_x AS cluster_x, leader.spot_y AS cluster_y
+    FROM spots LEFT JOIN named ON a = spots.spot LEFT JOIN spots leader ON leader.spot = label"""
+
 LANE_TRAVEL_TIMES = f"""
     WITH {_LANE_STEPS},
     visits AS (

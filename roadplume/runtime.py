@@ -17,6 +17,9 @@ DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 # Input of less than this size per core may come in too few pieces to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 4 * 2**20
+_LEAST_BYTES_PER_TASK = 32 * 2**10
+
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def session_builder(name: str = "roadplume") -> SparkSession.Builder:
@@ -26,6 +29,9 @@ def session_builder(name: str = "roadplume") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Streams drop no late row, so their state only grows and has to be able to leave memory.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             # Recording a Python call site for every Column operation dominates the time to build geometry.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
@@ -101,4 +107,5 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    tasks = min(cores, estimated_bytes // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows

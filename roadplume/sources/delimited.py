@@ -22,13 +22,16 @@ CSV_READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 _FIELD_AND_SEPARATOR = r'((?:[^;"]++|"[^"]*+"|")*+);'
 
 
-def read_csv(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
-    """Scan files for analysis. Only the columns in use are parsed, and an unreadable field is null."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(paths, schema)
+def read_csv(spark: SparkSession, paths: Paths, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """Scan files for analysis. Only the columns in use are parsed, and an unreadable field is null.
+
+    `multi_line` allows line breaks inside quoted fields, at the price that a file cannot be split.
+    """
+    return spark.read.options(**CSV_READ_OPTIONS).csv(paths, schema, multiLine=multi_line)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of files from which `read_csv` restores every value without a line break."""
+    """Write a new folder of files from which `read_csv` restores every value."""
     rows.write.options(**_DIALECT).csv(path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadplume.functions.arrays import only_if
 from roadplume.functions.geojson import line_feature, parse_feature, parse_line, parse_properties, split_features
-from roadplume.runtime import materialize, write_table
+from roadplume.runtime import materialize, spread, write_table
 from roadplume.sources.lines import Loaded, Paths, read_lines
 from roadplume.sources.versions import Versions
 
@@ -13,7 +13,7 @@ from roadplume.sources.versions import Versions
 def bridge_lines(features: DataFrame) -> DataFrame:
     """`bridge_id`, `coordinates` and `properties` of the features whose geometry is a usable LineString."""
     line = only_if(parse_line(F.col("geometry")), F.isnotnull).alias("coordinates")
-    return features.select("bridge_id", line, parse_properties(F.col("properties")).alias("properties"))
+    return spread(features).select("bridge_id", line, parse_properties(F.col("properties")).alias("properties"))
 
 
 def _scan_features(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -15,16 +15,16 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _table_or_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if _is_table(path) else read_csv(spark, path, schema)
+def _table_or_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if _is_table(path) else read_csv(spark, path, schema, multi_line)
 
 
-def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    return _table_or_csv(spark, path, SAMPLES)
+def read_samples(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    return _table_or_csv(spark, path, SAMPLES, multi_line)
 
 
-def read_lane_stats(spark: SparkSession, path: str) -> DataFrame:
-    return _table_or_csv(spark, path, LANE_STATS)
+def read_lane_stats(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    return _table_or_csv(spark, path, LANE_STATS, multi_line)
 
 
 def read_bridges(spark: SparkSession, path: str) -> DataFrame:

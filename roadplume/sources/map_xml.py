@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadplume.functions.arrays import bind, last_wins_map
 from roadplume.functions.numbers import read_decimal, read_whole
 from roadplume.functions.readings import present
 from roadplume.runtime import materialize, write_table
-from roadplume.sources.lines import Loaded, Paths, read_lines
+from roadplume.sources.lines import Loaded, Paths, read_lines, read_numbered_lines
 from roadplume.sources.tables import StreetMap
 from roadplume.sources.versions import Versions
 
@@ -25,6 +25,7 @@ _ELEMENT = """
 _LINE = ", ".join(f"{kind} array<struct<{_ELEMENT}>>" for kind in _OWN_COLUMNS) + ", unreadable string"
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "unreadable"}
 _OPENING = r"\A\s*<(node|way|relation)(?=[\s/>])"
+_KNOWN_TAG = r"\A</?(node|way|relation|nd|member|tag)[\s/>]"
 _WHOLE_ELEMENT = rf"(?s){_OPENING}(?:[^<]*/>|.*</\1\s*>)\s*\z"
 
 
@@ -59,19 +60,23 @@ def _parse_line(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_ELEMENT), bind(F.from_xml(document, _LINE, _OPTIONS), only_element))
 
 
+def _parse_elements(lines: DataFrame) -> DataFrame:
+    """Type the lines that open an element. Those without an `element_id` keep their text and a `problem`."""
+    text = F.col("line_text")
+    opening = lines.where(text.rlike(_OPENING))
+    elements = opening.withColumns({"kind": F.regexp_extract(text, _OPENING, 1), "element": _parse_line(text)})
+    problem = F.when(F.col("element").isNull(), "malformed").otherwise("no_usable_id").alias("problem")
+    typed = elements.select("file_name", "line_text", problem, *_element_columns(F.col("kind"), F.col("element")))
+    return materialize(typed.withColumn("line_text", F.when(~present("element_id"), text)))
+
+
 def load_map_files(spark: SparkSession, paths: Paths, output: str) -> Loaded:
-    """Load files with one element per line, which Spark can split at any line however large they are.
+    """Load files with one element per line, which needs no shuffle.
 
     Publishes the tables `nodes`, `ways` and `relations` under `output`, and as `rejects` the elements that
     are malformed or lack a whole-number id. Returns the three tables stacked.
     """
-    text = F.col("line_text")
-    lines = read_lines(spark, paths).where(text.rlike(_OPENING))
-    elements = lines.withColumns({"kind": F.regexp_extract(text, _OPENING, 1), "element": _parse_line(text)})
-    problem = F.when(F.col("element").isNull(), "malformed").otherwise("no_usable_id").alias("problem")
-    typed = elements.select("file_name", "line_text", problem, *_element_columns(F.col("kind"), F.col("element")))
-    parsed = materialize(typed.withColumn("line_text", F.when(~present("element_id"), text)))
-
+    parsed = _parse_elements(read_lines(spark, paths))
     with Versions(spark, output).publish() as folder:
         tables = []
         for kind, columns in _OWN_COLUMNS.items():
@@ -84,12 +89,26 @@ def load_map_files(spark: SparkSession, paths: Paths, output: str) -> Loaded:
 
 
 def read_map_documents(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The elements of XML documents in any layout. Each file is read by one task, so prefer many files."""
-    reader = spark.read.schema(_ELEMENT).options(**_OPTIONS)
-    tables = [
-        reader.xml(paths, rowTag=kind).select(_element_columns(F.lit(kind), F.struct("*"))) for kind in _OWN_COLUMNS
-    ]
-    return _stack(tables).where(present("element_id"))
+    """The elements of XML documents in any layout, such as the usual one with a line per child.
+
+    Spark's XML source reads a whole file in one task. Here a file is split at any tag, and the tags are put
+    back together by element. Only the first and last piece of each split have to meet those of other splits.
+    """
+    tags = read_numbered_lines(spark, paths, separator="<").withColumn("text", F.concat(F.lit("<"), "line_text"))
+    tags = tags.where(F.col("text").rlike(_KNOWN_TAG)).withColumn("opens", F.col("text").rlike(_OPENING))
+    file, split = ["file_id", "file_name"], ["file_id", "file_name", "split_start"]
+
+    def join_up(parts: DataFrame, scope: list[str], *order: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
+        numbered = parts.withColumn("element_no", F.count_if("opens").over(Window.partitionBy(scope).orderBy(*order)))
+        joined = numbered.groupBy(*scope, "element_no").agg(F.array_join(in_order, "").alias("text"))
+        return joined.withColumnRenamed("element_no", "piece")
+
+    pieces = join_up(tags, split, "line_no").withColumn("opens", F.col("piece") > 0)
+    is_whole = F.col("opens") & F.lead("piece").over(Window.partitionBy(split).orderBy("piece")).isNotNull()
+    pieces = pieces.withColumn("whole_in", F.when(is_whole, F.col("split_start")))
+    elements = join_up(pieces, [*file, "whole_in"], "split_start", "piece").withColumnRenamed("text", "line_text")
+    return _stack([_parse_elements(elements)]).where(present("element_id"))
 
 
 def _stack(tables: list[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadplume.analytics.bridges import BRIDGE_RADIUS, zone_cells
 from roadplume.analytics.cells import in_cells
 from roadplume.analytics.samples import sample_points
-from roadplume.analytics.shapes import edges
+from roadplume.analytics.shapes import edges, zones
 from roadplume.analytics.tracks import tracked
 from roadplume.functions.frame import DEGREES
 from roadplume.functions.hexgrid import CITY_GRID, HexGrid
@@ -74,7 +74,7 @@ class ZoneVisits:
     def __init__(self, shapes: DataFrame, folder: str, max_gap: float = 10.0):
         schema = "shape_id bigint, vehicle_id bigint, start_time float, end_time float, seconds_seen bigint"
         self._table = KeyedTable(shapes.sparkSession, f"{folder}/table", schema, _VISITOR)
-        self._zones = AreaIndex(edges(shapes), ["shape_id"])
+        self._zones = AreaIndex(edges(zones(shapes)), ["shape_id"])
         self._folder, self._max_gap = folder, max_gap
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:

@@ -147,6 +147,15 @@ def test_web_mercator_inverts_and_ends_near_the_poles(spark):
     assert polar[0] is None
 
 
+def test_projections_in_sql_equal_the_column_functions(spark):
+    frame, line = Frame.around(-70.6, -33.4), F.col("coordinates")
+    register_functions(spark, frame)
+    flipped = F.transform(line, lambda point: F.reverse(web_mercator(point[0], point[1])))
+    rows = lines(spark, [(1, [(-70.5, -33.5), (-71, 89)]), (2, None)])
+    in_sql = rows.selectExpr("geo_to_metres(coordinates)", "geo_flip(geo_to_mercator(coordinates))")
+    assert_rows(in_sql, rows.select(frame.project_line(line), flipped).collect())
+
+
 def test_a_frame_around_the_city_is_the_city_frame():
     frame = Frame.around(20.46, 44.8)
     assert frame.x_scale == pytest.approx(CITY_FRAME.x_scale, abs=1)

@@ -29,8 +29,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, block_links
     nodes = chance.sample(range(-(2**61), 2**61), 2200)
     links = [*pairwise(nodes[:1000]), *((nodes[1000], leaf) for leaf in nodes[1000:1700])]
     links += [tuple(chance.choices(nodes[1700:], k=2)) for _ in range(250)] * 2
-    labelled = with_component(table(spark, zip(nodes), "id long"), "id", table(spark, links, "a long, b long"), block_links)
-    labels = dict(labelled.collect())
+    node_rows, link_rows = table(spark, zip(nodes), "id long"), table(spark, links, "a long, b long")
+    labels = dict(with_component(node_rows, "id", link_rows, block_links).collect())
     expected = smallest_linked(nodes, links)
     assert smallest_linked(nodes, labels.items()) == expected
     assert len(set(labels.values())) == len(set(expected.values()))
@@ -92,7 +92,7 @@ def test_page_rank_solves_the_walk(spark, block_nodes):
 
 def test_density_clusters(spark):
     chance = random.Random(12)
-    weights = {(chance.randrange(-250, 250), chance.randrange(-250, 250)): chance.choice([1, 1, 1, 2, 5]) for _ in range(450)}
+    weights = {tuple(chance.choices(range(-250, 250), k=2)): chance.choice([1, 1, 1, 2, 5]) for _ in range(450)}
     weights |= {(1000, 0): 3, (1012, 16): 1, (1032, 16): 1, (1032, 37): 1}
     weights |= {(2000 + x, y): 1 for x in range(20) for y in range(20)}
     near = {spot: [other for other in weights if math.dist(spot, other) <= 20] for spot in weights}

@@ -90,7 +90,8 @@ def test_an_unprojected_zone_excludes_its_border(spark):
 
 
 def test_extracting_twice_leaves_each_bridge_once_and_reports_the_unsound(spark, folders, command, tmp_path):
-    assert command("extract-bridges", map=folders["tangled"], city="Nowhere", output=tmp_path).where("in_city").isEmpty()
+    without_city = command("extract-bridges", map=folders["tangled"], city="Nowhere", output=tmp_path)
+    assert without_city.where("in_city").isEmpty()
     marked = command("extract-bridges", map=folders["tangled"], city=MAIN_CITY, output=tmp_path)
     assert {row.bridge_id for row in marked.where("in_city").collect()} == {10, 12, 13, 14, 16}
     assert_rows(read_bridges(spark, f"{tmp_path}/features"), marked.drop("in_city").collect(), tolerance=0)
@@ -102,7 +103,9 @@ def test_bridge_traffic_redoes_an_unfinished_export_and_reuses_a_finished_one(sp
     line = {"type": "LineString", "coordinates": [[20.454, 44.797], [20.455, 44.797]]}
     write_files(tmp_path / "features" / "v0000000000-0000dead", {"part-0": [json.dumps({"id": 1, "geometry": line})]})
     for _ in range(2):
-        traffic = command("bridge-traffic", map=folders["tangled"], samples=files["samples"], city=MAIN_CITY, output=tmp_path)
+        traffic = command(
+            "bridge-traffic", map=folders["tangled"], samples=files["samples"], city=MAIN_CITY, output=tmp_path
+        )
         assert_matches_sql(traffic, street_map_sql.MAP_TO_BRIDGE_TRAFFIC, folders["tangled"])
         assert len(Versions(spark, f"{tmp_path}/features").paths()) == 1
 
@@ -118,7 +121,8 @@ def test_loading_streaming_and_query_commands(folders, files, command, tmp_path)
     town = folders["tangled"]
     assert command("load", "lanes", files=files["lanes"], output=tmp_path / "lanes").isEmpty()
     live = command("stream", "hotspot-ranking", files=files["samples"], output=tmp_path / "live")
-    assert_matches_sql(live.where("emission_rank = 1").select("lane_id", "total_emission"), lanes_sql.TOP_EMISSION_LANE, town)
+    leader = live.where("emission_rank = 1").select("lane_id", "total_emission")
+    assert_matches_sql(leader, lanes_sql.TOP_EMISSION_LANE, town)
     assert_matches_sql(command("query", "lane_extent", tables=town), lanes_sql.LANE_EXTENT, town)
     lengths = command("sql", "SELECT bridge_id, geo_length(coordinates) AS length_deg FROM bridges", tables=town)
     assert_matches_sql(lengths, f"SELECT bridge_id, length_deg FROM ({bridges_sql.BRIDGE_LENGTHS})", town)

@@ -1,7 +1,5 @@
 """Models, judged on held-out data or against a plain NumPy solution."""
 
-import random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +41,7 @@ def test_co2_curves_with_a_perfect_fit_or_too_little_variety(spark):
     examples = co2_curves.examples(samples(spark, rows))
     curves = co2_curves.fit(examples)
     assert_rows(curves.select("vehicle_eclass", F.col("rmse") < 1e-3), [(name, True) for name in speeds])
-    assert co2_curves.predict(examples, curves).agg(F.max(F.abs(F.col("predicted_co2") - F.col("co2")))).first()[0] < 1e-3
+    assert co2_curves.predict(examples, curves).selectExpr("max(abs(predicted_co2 - co2))").first()[0] < 1e-3
 
 
 def test_vehicle_types_beat_the_baseline_on_held_out_vehicles(spark, folders):
@@ -72,7 +70,8 @@ def test_lane_profiles_are_nearly_as_tight_as_the_best_of_many_starts(spark, fol
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def squared_distances(groups):
-        return np.column_stack([((points - points[groups == g].mean(axis=0)) ** 2).sum(axis=1) for g in np.unique(groups)])
+        means = np.array([points[groups == group].mean(axis=0) for group in np.unique(groups)])
+        return ((points[:, None] - means) ** 2).sum(axis=2)
 
     def settled_cost(seed):
         starts = np.random.default_rng(seed).choice(points, 5, replace=False)
@@ -91,7 +90,8 @@ def test_lane_profiles_are_nearly_as_tight_as_the_best_of_many_starts(spark, fol
 def test_equal_lanes_share_a_profile(spark):
     row = {"lane_entered": 3, "lane_speedrelative": 0.5, "lane_lanedensity": 1.0}
     rows = [row | {"lane_id": lane} for lane in ("a", "b", None)] + [row | {"lane_id": "c", "lane_entered": -1}]
-    assert_rows(lane_profiles.profiles(table(spark, rows, LANE_STATS)).select("lane_id", "profile"), [("a", 0), ("b", 0)])
+    profiled = lane_profiles.profiles(table(spark, rows, LANE_STATS))
+    assert_rows(profiled.select("lane_id", "profile"), [("a", 0), ("b", 0)])
 
 
 def test_lane_speeds_beat_the_baseline_on_the_held_out_interval(spark, folders):
@@ -118,6 +118,7 @@ def test_the_cell_forecast_beats_repeating_the_last_hour(spark, folders):
 
 
 def test_steady_cells_are_forecast_exactly(spark):
-    rows = [sample(time=3600 * hour, x=x, emits=level) for hour in range(9) for x, level in ((0, 4), (132, 1), (5e3, 2))]
+    levels = {0: 4, 132: 1, 5000: 2}
+    rows = [sample(time=3600 * hour, x=x, emits=level) for hour in range(9) for x, level in levels.items()]
     forecast = emission_forecast.forecast(samples(spark, [*rows, sample(time=None), sample(x=None)]))
     assert_rows(forecast.select("q", "hour_no", "forecast_emission"), [(0, 9, 20.0), (1, 9, 5.0), (38, 9, 10.0)], 1e-6)

@@ -73,7 +73,8 @@ def test_speed_quantiles(spark, data_dir):
     assert sorted(row[:2] for row in found) == sorted((lane, len(values)) for lane, values in speeds.items())
     for lane, count, *quantiles in found:
         for share, speed in zip((0.15, 0.5, 0.85), quantiles):
-            assert speed in speeds[lane][max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
+            first, last = max(math.floor((share - 0.01) * count), 1), math.ceil((share + 0.01) * count)
+            assert speed in speeds[lane][first - 1 : last]
 
 
 def test_thinned_samples(spark, data_dir):

@@ -38,11 +38,13 @@ def test_a_stopped_run_is_not_read_and_nothing_is_deleted(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists() and Path(stopped).exists()
 
 
-def test_csv_round_trip_changes_no_value(spark, tmp_path):
-    texts = ["", " padded ", 'say "a;b"', "back\\slash\\", "#1", "Ж", "null", None]
+@pytest.mark.parametrize("breaks", [[], ["two\nlines", "return\r\nfirst\r"]])
+def test_csv_round_trip_changes_no_value(spark, tmp_path, breaks):
+    texts = ["", " padded ", 'say "a;b"', "back\\slash\\", "#1", "Ж", "null", None, *breaks]
     rows = samples(spark, [{}, *(sample(2**62, 0.1, 1 / 3, -7e5, text, 1e-30, route=text) for text in texts)])
     delimited.write_csv(rows, str(tmp_path / "csv"))
-    assert_rows(delimited.read_csv(spark, str(tmp_path / "csv"), SAMPLES), rows.collect(), tolerance=0)
+    restored = delimited.read_csv(spark, str(tmp_path / "csv"), SAMPLES, multi_line=bool(breaks))
+    assert_rows(restored, rows.collect(), tolerance=0)
 
 
 def test_damaged_csv_lines_are_kept_and_flagged(spark, tmp_path):
@@ -113,17 +115,20 @@ def test_map_lines(spark, tmp_path):
             ("relation", 3, None, None, None, ["way:2:"], {"b": ""})
         ),
     }
-    malformed = ['<way id="4"><nd ref="1"/>', '<node id="5"/><node id="6"/>', '<node id="7"/> x', '<node id="8" a="&"/>']
-    malformed += ['<way id="9"></way><way id="10"></way>', '<way id="11"><nd></way>']
+    malformed = ['<way id="4"><nd ref="1"/>', '<node id="5"/><node id="6"/>', '<node id="7"/> x']
+    malformed += ['<node id="8" a="&"/>', '<way id="9"></way><way id="10"></way>', '<way id="11"><nd></way>']
     without_id = ["<node/>", '<node lat="1" lon="1"/>', '<node id="1.5"/>']
-    folder = write_files(tmp_path / "in", {"m.osm": ["<osm>", *good, *malformed, *without_id, '<nodes id="1"/>', "</osm>"]})
+    lines = ["<osm>", *good, *malformed, *without_id, '<nodes id="1"/>', "</osm>"]
+    folder = write_files(tmp_path / "in", {"m.osm": lines})
     loaded = map_xml.load_map_files(spark, folder, str(tmp_path / "out"))
     assert_rows(loaded.rows, good.values())
     assert_rows(loaded.rejects.select("line_text"), zip(malformed + without_id))
     assert {path.name for path in tmp_path.glob("out/*/[a-z]*")} == {"nodes", "ways", "relations", "rejects"}
 
 
-def test_an_indented_map_document_becomes_a_street_map(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["25", "150", "1m"])
+def test_an_indented_map_document_becomes_a_street_map_however_it_is_split(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     document = """<?xml version="1.0"?><osm>
         <node id="1" lon="20" lat="44"/> <node id="2" lon="20" lat="45"/> <node id="2" lon="20" lat="45"/>
         <node id="3" lon="" lat="45"/>

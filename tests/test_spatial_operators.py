@@ -104,7 +104,8 @@ def test_points_in_areas_with_borders(spark, either_join, tile_size):
 def test_cells_in_areas(spark):
     areas = {key: rings for key, rings in tangled_areas().items() if key != 21}
     grid = HexGrid(0.73, DEGREES)
-    centres = {(q, r): ((q + r / 2) * grid.column_step, r * grid.row_step) for q in range(-16, 17) for r in range(-12, 13)}
+    cells = [(q, r) for q in range(-16, 17) for r in range(-12, 13)]
+    centres = {(q, r): ((q + r / 2) * grid.column_step, r * grid.row_step) for q, r in cells}
     expected = [(key, *cell) for cell in centres for key in areas if locate(centres[cell], areas[key]) == "inside"]
     assert_rows(cells_in_areas(edges(spark, areas), ["id"], grid), expected)
 
@@ -135,9 +136,11 @@ def test_rings_are_assembled_from_shuffled_and_reversed_pieces(spark):
     nested = [piece for inset in range(4) for piece in pieces(1, inset, inset, 10 - 2 * inset)] + pieces(1, 20, 0, 3)
     touching_at_a_corner = pieces(2, 0, 0, 2) + pieces(2, 2, 2, 3)
     rows = chance.sample(nested + touching_at_a_corner, 28)
-    built = assemble_polygons(table(spark, rows, "id long, head long, tail long, coordinates array<array<double>>"), ["id"])
+    schema = "id long, head long, tail long, coordinates array<array<double>>"
     polygons = F.col("polygons")
-    summary = built.select("id", F.sort_array(F.transform(polygons, F.size)), area(polygons), multipolygon_wkt(polygons))
+    summary = assemble_polygons(table(spark, rows, schema), ["id"]).select(
+        "id", F.sort_array(F.transform(polygons, F.size)), area(polygons), multipolygon_wkt(polygons)
+    )
     described = [(*row[:3], jts_geometry(spark, row[3]).isValid()) for row in summary.collect()]
     assert_rows(described, [(1, [1, 2, 2], 100.0 - 64 + 36 - 16 + 9, True), (2, [1, 1], 13.0, True)])
 

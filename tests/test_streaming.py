@@ -115,7 +115,8 @@ def test_slow_traffic_pairs_whichever_side_comes_first(spark, replay):
         return {"lane_id": "a_0", "interval_begin": 0.0, "interval_end": 100.0, "lane_speed": speed}
 
     job = SlowTraffic(spark, replay.output)
-    never = [sample(time=100, speed=1), sample(speed=0), sample(0, speed=1), sample(speed=10), sample(lane=None, speed=1)]
+    never = [sample(time=100, speed=1), sample(speed=0), sample(0, speed=1), sample(speed=10)]
+    never.append(sample(lane=None, speed=1))
     assert replay.deliver(job, [sample(1, speed=4), *never], []).isEmpty()
     replay.deliver(job, [sample(2, speed=5)], [measured(10), measured(20), {}])
     replay.crash_after_storing(1)

@@ -31,7 +31,7 @@ def test_ranks_run_through_all_partitions(spark, many_partitions):
 def test_medians_of_a_dominant_group_and_small_ones(spark, many_partitions):
     chance = random.Random(14)
     groups = {"hot": [chance.random() for _ in range(2000)], "one": [3.0], "two": [1.0, 2.0], None: [4.0, 4.0, 9.0]}
-    rows = table(spark, [(key, v) for key, values in groups.items() for v in [*values, None]], "key string, value double")
+    rows = table(spark, [(key, v) for key in groups for v in [*groups[key], None]], "key string, value double")
     assert_rows(group_medians(rows, "key", F.col("value"), "middle"), [(key, median(v)) for key, v in groups.items()])
 
 
@@ -80,13 +80,16 @@ def test_sessions_end_at_gaps_and_take_repeated_times(events):
     assert_rows(summaries, [(run[0][0], run[0][1], run[-1][1], 2 * len(run)) for run in runs])
 
     numbered = (pair for _, own in groupby(runs, lambda run: run[0][0]) for pair in enumerate(own, 1))
-    assert_rows(with_sessions(events, "key", "time", 5.0), [(*row, no, run[0][1]) for no, run in numbered for row in run])
+    expected = [(*row, number, run[0][1]) for number, run in numbered for row in run]
+    assert_rows(with_sessions(events, "key", "time", 5.0), expected)
 
 
 def test_interval_join_with_overlapping_empty_and_long_intervals(spark, events):
     spans = [(0, -20.0, 30.0), (0, -20.0, 30.0), (0, 29.0, 31.0), (1, 5.0, 5.0), (1, 9.0, 2.0), (2, -1e3, 200.0)]
     intervals = table(spark, [*spans, (None, 0.0, 9.0), (1, None, 9.0)], "key long, begin float, end float")
-    expected = [(*row, *span[1:]) for row in timeline() for span in spans if row[0] == span[0] and span[1] <= row[1] < span[2]]
+    expected = [
+        (*row, begin, end) for row in timeline() for key, begin, end in spans if row[0] == key and begin <= row[1] < end
+    ]
     assert_rows(join_intervals(events, intervals, "key", "time", "begin", "end"), expected)
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadplume.functions import geojson, wkt
-from roadplume.functions.numbers import read_decimal, read_whole, spell
+from roadplume.functions.numbers import read_decimal, read_whole
 from roadplume.functions.sql import register_functions
 from tests.builders import lines, table
 from tests.compare import assert_rows
@@ -70,8 +70,9 @@ def test_numbers_are_spelled_as_briefly_as_possible(spark):
     chance = random.Random(3)
     numbers = [round(chance.uniform(-180, 180), chance.randrange(17)) for _ in range(50_000)] + [0.001, 0.002, 100.0]
     numbers = [number for number in numbers if abs(number) >= 0.001]
-    spelled = table(spark, zip(numbers), "number double").select(spell(F.col("number"))).toArrow()[0].to_pylist()
-    assert spelled == [repr(number).removesuffix(".0") for number in numbers]
+    texts = table(spark, zip(numbers, numbers), "x double, y double").select(wkt.point_wkt(F.col("x"), F.col("y")))
+    expected = ["POINT ({0} {0})".format(repr(number).removesuffix(".0")) for number in numbers]
+    assert texts.toArrow()[0].to_pylist() == expected
 
 
 def test_numbers_are_read_strictly(spark):
@@ -100,6 +101,7 @@ def test_text_functions_in_sql(spark):
         """geo_length(geo_line_from_geojson('{"type": "LineString", "coordinates": [[0, 0], [3, 4]]}'))""": 5.0,
         """geo_line_from_geojson('{"type": "MultiPoint", "coordinates": [[0, 0], [3, 4]]}')""": None,
         "geo_polygon_from_wkt('POLYGON((0 0,1 0,1 1,0 1))')": None,
+        "geo_length(geo_line_from_geojson(geo_line_geojson(geo_line_from_wkt('LINESTRING (0 0, 0 2)'))))": 2.0,
         "geo_buffer(geo_line_from_wkt('LINESTRING (1 2)'), 1)": None,
     }
     assert_rows(spark.range(1).selectExpr(*answers), [answers.values()])
