@@ -17,6 +17,7 @@ from roadplume.operators.copies import measure_once
 from roadplume.operators.nearest import join_nearest_line
 from roadplume.operators.proximity import join_near_lines
 from roadplume.operators.sequences import sessions
+from roadplume.runtime import lookup_table
 
 
 def grid_join(
@@ -26,7 +27,7 @@ def grid_join(
 
     The sample's own distance is not checked; `grid_accuracy` shows what that costs.
     """
-    return in_cells(samples, grid).join(zone_cells(bridges, radius, grid), ["q", "r"])
+    return in_cells(samples, grid).join(lookup_table(zone_cells(bridges, radius, grid)), ["q", "r"])
 
 
 def grid_pair_count(
@@ -42,11 +43,9 @@ def grid_traffic(
     samples: DataFrame, bridges: DataFrame, radius: float = BRIDGE_RADIUS, grid: HexGrid = CITY_GRID
 ) -> DataFrame:
     """The samples and distinct vehicles that `grid_join` gives each bridge."""
-    visits = in_cells(samples, grid).groupBy("q", "r", "vehicle_id").count()
 
     def traffic(lines: DataFrame) -> DataFrame:
-        matches = visits.join(zone_cells(lines, radius, grid), ["q", "r"]).groupBy("bridge_id")
-        return matches.agg(F.sum("count").alias("sample_count"), F.count_distinct("vehicle_id").alias("vehicle_count"))
+        return grid_join(samples, lines, radius, grid).groupBy("bridge_id").agg(*readings.traffic_counts())
 
     return measure_once(bridges, "bridge_id", "coordinates", traffic).where(present("sample_count"))
 

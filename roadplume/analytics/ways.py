@@ -32,7 +32,8 @@ def resolve(street_map: StreetMap, ways: DataFrame) -> DataFrame:
 
     `node_ids` and `positions` have one element per listed node, and `head` and `tail` are the first and
     last node id. `coordinates` is the line, without consecutive equal positions. A way is 'sound' unless it
-    has a 'missing_node' or is 'too_short'; it is never shortened around a missing node.
+    has a 'missing_node' or is 'too_short'; it is never shortened around a missing node. A way fits in a row
+    because OpenStreetMap allows it at most 2,000 nodes.
     """
     listed = street_map.way_nodes.join(ways.select("way_id"), "way_id", "left_semi")
     stop = F.struct("seq", "node_id", point(F.col("lon"), F.col("lat")).alias("position"))

@@ -21,13 +21,14 @@ from roadplume.sources.inputs import read_bridges, read_lane_stats, read_samples
 from roadplume.sources.lane_store import LaneStore
 from roadplume.sources.map_xml import load_map_files
 from roadplume.sources.sample_inbox import SampleInbox
+from roadplume.sources.sample_store import MapWindow, SampleStore
 from roadplume.sources.tables import Tables
 from roadplume.streaming.feeds import CATCH_UP, read_feed
 from roadplume.streaming.lanes import HotspotRanking, LaneEmissions, SlowTraffic
 from roadplume.streaming.spatial import BridgeTraffic, ZoneVisits
 from roadplume.streaming.vehicles import DistinctSamples, VehiclePositions
 
-_REQUIRED_HELP = {
+_OPTION_HELP = {
     "samples": "semicolon CSV files of vehicle samples, or a .parquet table",
     "lanes": "semicolon CSV files of lane statistics, or a .parquet table",
     "bridges": "GeoJSON files, an export folder, or a .parquet table",
@@ -35,6 +36,7 @@ _REQUIRED_HELP = {
     "city": "the exact name tag of the city",
     "files": "the folder of input files",
     "tables": "a folder of Parquet tables",
+    "store": "the folder of the sample store",
     "output": "the folder to publish to; earlier content is superseded, not deleted",
 }
 
@@ -108,6 +110,14 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return samples.verdict_counts(samples.validate(read_samples(spark, args.samples), args.output))
 
 
+def _window(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a map window from a store of samples by place and time, writing the store first if asked to."""
+    store = SampleStore(spark, args.store)
+    if args.samples:
+        store.write(read_samples(spark, args.samples))
+    return store.read(MapWindow(*args.box, *args.seconds))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a stored table up to date with the sample files that arrive in a folder."""
     feeds = [read_feed(spark, args.files, SAMPLES, args.format)]
@@ -151,7 +161,7 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
         command.set_defaults(run=run)
         for option in required:
-            command.add_argument(f"--{option}", required=True, help=_REQUIRED_HELP[option])
+            command.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
         if radius:
             command.add_argument("--radius", type=float, default=radius, help="in the units of the frame")
         if radius or run is _stream:
@@ -175,9 +185,14 @@ def build_parser() -> ArgumentParser:
     add("bridge-traffic", _bridge_traffic, "map", "samples", "city", "output", radius=BRIDGE_RADIUS)
     add("load", _load, "files", "output").add_argument("kind", choices=["samples", "lanes", "bridges", "map"])
     add("load-new", _load_new, "files", "output")
-    add("merge-lanes", _merge_lanes, "files", "output").add_argument("--start-from", help=_REQUIRED_HELP["lanes"])
+    add("merge-lanes", _merge_lanes, "files", "output").add_argument("--start-from", help=_OPTION_HELP["lanes"])
     add("validate", _validate, "samples", "output")
 
+    command = add("window", _window, "store")
+    command.add_argument("--samples", help=_OPTION_HELP["samples"])
+    command.add_argument("--box", required=True, type=float, nargs=4, metavar=("WEST", "SOUTH", "EAST", "NORTH"))
+    command.add_argument("--seconds", required=True, type=float, nargs=2, metavar=("BEGIN", "END"))
+
     command = add("stream", _stream, "files", "output")
     command.add_argument("table", choices=[*_SAMPLE_STREAMS, *_JOINING_STREAMS])
     command.add_argument("--join", help="the bridges, the shapes table or the folder of arriving lane statistics")

@@ -1,8 +1,11 @@
 """Forecast the next hour's emissions of every grid cell.
 
-A cell's hourly total is noisy, but its share of the whole map's total is steady. The forecast is therefore
-the map's latest hourly total times the cell's expected share. That share blends the cell's own and its
-neighbours' shares, both recent and long-run, with weights fitted to how well they predicted the last hours.
+A cell's hourly total is noisy, but its share of the whole map's total is steady. The forecast blends several
+guesses: what the cell and its neighbours emitted in the last hour, and their long-run shares of what the map
+emitted in the last hour and at the same time yesterday. The weights are fitted to the hours just past.
+
+Hours are counted back from the newest sample, so the last one is always complete: it is hour -1, and the
+hour to forecast is hour 0.
 """
 
 from itertools import combinations
@@ -13,35 +16,42 @@ from pyspark.sql import functions as F
 
 from roadplume.analytics.cells import in_cells
 from roadplume.functions.hexgrid import CITY_GRID, NEIGHBOUR_STEPS, HexGrid, cells_around
-from roadplume.functions.readings import emission, hour_no, present
+from roadplume.functions.readings import SECONDS_PER_HOUR, emission, present
 from roadplume.runtime import materialize, materialize_measured
 
-FEATURES = ("own_recent", "own_usual", "around_recent", "around_usual")
+FEATURES = tuple(f"{whose}_{when}" for whose in ("own", "around") for when in ("recent", "usual", "daily"))
 
 
-def hourly_cells(samples: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
-    """The `emission` of each cell and hour, where it is above zero."""
-    cells = in_cells(samples.where(present("timestep_time")), grid).groupBy("q", "r", hour_no())
-    return materialize(cells.agg(F.sum(emission()).alias("emission")).where("emission > 0"))
+def _hourly_cells(samples: DataFrame, grid: HexGrid) -> tuple[DataFrame, float]:
+    """The `emission` of each occupied cell and hour, and the time at which hour 0 starts."""
+    placed = in_cells(samples.where(present("timestep_time")), grid)
+    start = (placed.agg(F.max("timestep_time")).first()[0] or 0.0) + 1
+    hour = F.floor((F.col("timestep_time") - start) / SECONDS_PER_HOUR).alias("hour_no")
+    totals = placed.groupBy("q", "r", hour).agg(F.greatest(F.sum(emission()), F.lit(0.0)).alias("emission"))
+    return materialize(totals), start
 
 
 def _features(history: DataFrame, first_target: int, last_target: int) -> DataFrame:
     """Per cell and `target` hour: its `actual` emission, and the features, which use earlier hours only."""
-    hour, target, amount = F.col("hour_no"), F.col("target"), F.col("emission")
-    spans = {"actual": hour == target, "recent": hour == target - 1, "usual": hour < target}
+    age, amount = F.col("target") - F.col("hour_no"), F.col("emission")
+    spans = {"actual": age == 0, "recent": age == 1, "yesterday": age == 24, "ever": age > 0}
     cells = (
         history.withColumn("target", F.explode(F.sequence(F.lit(first_target), F.lit(last_target))))
-        .where(hour <= target)
+        .where(age >= 0)
         .groupBy("q", "r", "target")
         .agg(*(F.sum(F.when(span, amount).otherwise(0.0)).alias(name) for name, span in spans.items()))
     )
-    # Scales a cell's total over all earlier hours to the level of the last of them.
-    levels = cells.groupBy("target").agg(F.try_divide(F.sum("recent"), F.sum("usual")).alias("level"))
+    # These scale a cell's total over all earlier hours to the map's level in one hour. There is a row per target.
+    levels = cells.groupBy("target").agg(
+        *(F.try_divide(F.sum(span), F.sum("ever")).alias(f"{span}_level") for span in ("recent", "yesterday"))
+    )
+    daily_level = F.when(F.col("yesterday_level") > 0, F.col("yesterday_level")).otherwise(F.col("recent_level"))
+    ever = F.col("ever")
+    values = {"recent": F.col("recent"), "usual": ever * F.col("recent_level"), "daily": ever * daily_level}
     weights = {"own": (F.col("step") == 0).cast("double"), "around": (F.col("step") > 0).cast("double") / 6}
-    values = {"recent": F.col("recent"), "usual": F.col("usual") * F.coalesce("level", F.lit(0.0))}
     reach = cells_around(F.col("q"), F.col("r"), ((0, 0), *NEIGHBOUR_STEPS))
     return (
-        cells.join(F.broadcast(levels), "target")
+        cells.join(F.broadcast(levels.fillna(0.0)), "target")
         .select("*", F.posexplode(reach).alias("step", "cell"))
         .groupBy("cell.q", "cell.r", "target")
         .agg(
@@ -79,26 +89,17 @@ def _forecast_hour(history: DataFrame, hour: int, training_hours: int) -> DataFr
     return features.where(~is_past).withColumn("forecast_emission", blend)
 
 
-def _last_hour(history: DataFrame) -> int:
-    return history.agg(F.coalesce(F.max("hour_no"), F.lit(0))).first()[0]
-
-
 def forecast(samples: DataFrame, training_hours: int = 6, grid: HexGrid = CITY_GRID) -> DataFrame:
-    """Every cell that ever emitted, with its last hour's emission and the forecast for the hour after."""
-    history = hourly_cells(samples, grid)
-    return _forecast_hour(history, _last_hour(history) + 1, training_hours).select(
-        "q",
-        "r",
-        F.col("target").cast("bigint").alias("hour_no"),
-        F.col("own_recent").alias("last_hour_emission"),
-        "forecast_emission",
-    )
+    """Every occupied cell with its last hour's emission and the forecast for the hour from `forecast_start`."""
+    history, start = _hourly_cells(samples, grid)
+    last_hour = F.col("own_recent").alias("last_hour_emission")
+    cells = _forecast_hour(history, 0, training_hours)
+    return cells.select("q", "r", F.lit(start).alias("forecast_start"), last_hour, "forecast_emission")
 
 
 def backtest(samples: DataFrame, training_hours: int = 6, grid: HexGrid = CITY_GRID) -> DataFrame:
     """One row: the error of forecasting the last hour from those before, beside repeating the hour before."""
-    history = hourly_cells(samples, grid)
+    history, _ = _hourly_cells(samples, grid)
     guesses = {"forecast_rmse": "forecast_emission", "baseline_rmse": "own_recent"}
     errors = (F.sqrt(F.avg(F.pow(F.col("actual") - F.col(guess), 2))).alias(name) for name, guess in guesses.items())
-    tested = _forecast_hour(history, _last_hour(history), training_hours)
-    return tested.agg(F.max("target").cast("bigint").alias("hour_no"), F.count("*").alias("cell_count"), *errors)
+    return _forecast_hour(history, -1, training_hours).agg(F.count("*").alias("cell_count"), *errors)

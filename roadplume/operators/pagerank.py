@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadplume.operators.blocks import with_block
 from roadplume.runtime import materialize_measured
 
-BLOCK_NODES = 50_000
+BLOCK_NODES = 250_000
 _WALKED = "block int, node string, visits double, gained double"
 
 

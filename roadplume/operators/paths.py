@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roadplume.operators.blocks import with_block
 from roadplume.runtime import broadcast_if_small, materialize_measured
 
-BLOCK_LINKS = 25_000
+BLOCK_LINKS = 100_000
 
 # A search is known by the way that it may not use and the node that ends it; both may be null.
 _SEARCH = ["closed_way", "goal"]

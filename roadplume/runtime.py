@@ -32,6 +32,8 @@ def session_builder(name: str = "roadplume") -> SparkSession.Builder:
             # Streams drop no late row, so their state only grows and has to be able to leave memory.
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            # With one session there is nothing to isolate, and generated code compiles faster without it.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Recording a Python call site for every Column operation dominates the time to build geometry.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

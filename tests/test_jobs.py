@@ -10,7 +10,7 @@ from roadplume.analytics.samples import validate, with_verdict
 from roadplume.cli import main
 from roadplume.functions.frame import DEGREES
 from roadplume.jobs import city_bridges
-from roadplume.plans import bridges_sql, hotspot_sql, lanes_sql, street_map_sql
+from roadplume.plans import bridges_sql, hotspot_sql, lanes_sql, stores_sql, street_map_sql
 from roadplume.plans.street_map import MAIN_CITY
 from roadplume.sources.delimited import write_csv
 from roadplume.sources.features import export_bridges
@@ -126,3 +126,20 @@ def test_loading_streaming_and_query_commands(folders, files, command, tmp_path)
     assert_matches_sql(command("query", "lane_extent", tables=town), lanes_sql.LANE_EXTENT, town)
     lengths = command("sql", "SELECT bridge_id, geo_length(coordinates) AS length_deg FROM bridges", tables=town)
     assert_matches_sql(lengths, f"SELECT bridge_id, length_deg FROM ({bridges_sql.BRIDGE_LENGTHS})", town)
+
+
+def test_store_commands(folders, files, command, tmp_path):
+    town = folders["tangled"]
+    box = "--box 20.455 44.797 20.465 44.803 --seconds 21600 36000".split()
+    window = command("window", *box, store=tmp_path / "store", samples=files["samples"])
+    assert window.count() == len(sql_rows(stores_sql.SPATIAL_STORE_WINDOW, town))
+
+    loaded = command("load-new", files=files["samples"], output=tmp_path / "inbox")
+    assert_rows(loaded.selectExpr("sum(row_count)"), sql_rows("SELECT count(*) FROM emissions", town))
+
+    merged = command("merge-lanes", files=files["lanes"], start_from=files["lanes"], output=tmp_path / "lanes")
+    # In an update an empty field is null, so the lane whose id is the empty text cannot be addressed.
+    outcomes = """
+        SELECT if(lane_id = '', 'kept', 'updated'), count(DISTINCT (lane_id, interval_begin)) FROM lane_stats
+        WHERE lane_id IS NOT NULL AND interval_begin IS NOT NULL GROUP BY ALL"""
+    assert_rows(merged, sql_rows(outcomes, town))

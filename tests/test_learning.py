@@ -121,4 +121,10 @@ def test_steady_cells_are_forecast_exactly(spark):
     levels = {0: 4, 132: 1, 5000: 2}
     rows = [sample(time=3600 * hour, x=x, emits=level) for hour in range(9) for x, level in levels.items()]
     forecast = emission_forecast.forecast(samples(spark, [*rows, sample(time=None), sample(x=None)]))
-    assert_rows(forecast.select("q", "hour_no", "forecast_emission"), [(0, 9, 20.0), (1, 9, 5.0), (38, 9, 10.0)], 1e-6)
+    expected = [(0, 28801.0, 20.0), (1, 28801.0, 5.0), (38, 28801.0, 10.0)]
+    assert_rows(forecast.select("q", "forecast_start", "forecast_emission"), expected, tolerance=1e-6)
+
+
+def test_a_daily_rhythm_is_carried_into_the_forecast(spark):
+    rows = [sample(time=3600 * hour, emits=1 + hour % 24 % 5) for hour in range(43)]
+    assert_rows(emission_forecast.forecast(samples(spark, rows)).select("forecast_emission"), [(25.0,)], tolerance=1e-6)
