@@ -35,7 +35,8 @@ def grid_pair_count(
 ) -> DataFrame:
     """One row with the size of `grid_join`, from per-cell counts and without forming the pairs."""
     covers = zone_cells(bridges, radius, grid).groupBy("q", "r").agg(F.count("*").alias("bridges"))
-    matches = in_cells(samples, grid).groupBy("q", "r").agg(F.count("*").alias("samples")).join(covers, ["q", "r"])
+    occupancy = in_cells(samples, grid).groupBy("q", "r").agg(F.count("*").alias("samples"))
+    matches = covers.hint("merge").join(occupancy, ["q", "r"])
     return matches.agg(F.coalesce(F.sum(F.col("samples") * F.col("bridges")), F.lit(0)).alias("pair_count"))
 
 
@@ -111,7 +112,7 @@ def grid_accuracy(
     true_pairs = on_grids(near, edges, frame).groupBy(*cell, "bridge_id").agg(F.count("*").alias("near"))
     covers = (zone_cells(bridges, radius, HexGrid(edge, frame)).withColumn("edge_m", F.lit(edge)) for edge in edges)
     occupancy = on_grids(samples, edges, frame).groupBy(*cell).agg(F.count("*").alias("matched"))
-    matched_pairs = reduce(DataFrame.unionByName, covers).join(occupancy, cell)
+    matched_pairs = reduce(DataFrame.unionByName, covers).hint("merge").join(occupancy, cell)
     every_size = samples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(edges))).alias("edge_m"))
     found = F.sum(F.least("near", "matched"))
     return (

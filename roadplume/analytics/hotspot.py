@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from roadplume.analytics import lanes
 from roadplume.analytics.lane_stats import METRICS, traffic_summary, with_metrics
-from roadplume.analytics.samples import IDENTITY
+from roadplume.analytics.samples import IDENTITY, sample_points
 from roadplume.functions.fixed_line import FixedLine
 from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.functions.geometry import ring_area
 from roadplume.functions.readings import has_position, is_vehicle, position
-from roadplume.functions.segments import buffer_reach
+from roadplume.functions.segments import Segment, buffer_reach
 from roadplume.functions.wkt import polygon_wkt
+from roadplume.operators.proximity import join_near_segments
 from roadplume.operators.ranking import top_ranked
+from roadplume.runtime import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,28 @@ def summary(samples: DataFrame, hotspot: Hotspot, min_vehicle_id: int = 1) -> Da
     ).where(F.col("lane_id").isNotNull())
 
 
+def top_zones(
+    samples: DataFrame,
+    count: int = 10,
+    radius: float = lanes.ZONE_RADIUS,
+    min_vehicle_id: int = 1,
+    frame: Frame = CITY_FRAME,
+) -> DataFrame:
+    """Emission, zone area and vehicles of each of the most polluted lanes, with one join for all their zones."""
+    leaders = materialize(lanes.most_polluted(samples, count))
+    on_leaders = samples.join(broadcast_if_small(leaders, count), "lane_id", "left_semi")
+    chords = materialize(lanes.chord_segments(on_leaders, frame))
+    points = sample_points(samples.where(is_vehicle(min_vehicle_id)), frame, "vehicle_id")
+    vehicles = (
+        join_near_segments(points, chords, "lane_id", radius)
+        .where(buffer_reach(F.col("axis"), F.col("x"), F.col("y")) < radius)
+        .groupBy("lane_id")
+        .agg(F.count_distinct("vehicle_id").alias("vehicle_count"))
+    )
+    areas = chords.select("lane_id", ring_area(Segment.unpack().buffer_ring(radius)).alias("zone_area"))
+    return leaders.join(areas, "lane_id", "left").join(vehicles, "lane_id", "left").fillna(0, "vehicle_count")
+
+
 def sample_relations(samples: DataFrame, hotspot: Hotspot) -> DataFrame:
     """Every sample with whether it meets or is inside the zone, and its distance to the chord."""
     intersects = F.col("reach") <= hotspot.radius

@@ -6,6 +6,7 @@ from roadplume.analytics import lanes
 from roadplume.analytics.cells import with_cell, with_cell_facts
 from roadplume.analytics.samples import with_wkt
 from roadplume.functions.geometry import point
+from roadplume.functions.hexgrid import CITY_GRID, HexGrid
 from roadplume.functions.readings import position
 from roadplume.functions.sql import register_functions
 
@@ -36,14 +37,15 @@ TRAFFIC_BY_TYPE = """
 """
 
 
-def register_views(samples: DataFrame, **others: DataFrame) -> None:
+def register_views(samples: DataFrame, grid: HexGrid = CITY_GRID, **others: DataFrame) -> None:
     """Define the `geo_` functions, the views `samples`, `lane_totals` and `lane_chords`, and any others given.
 
     `samples` has each row's `location`, `wkt` and grid cell. Views are lazy and cost nothing until queried.
     """
-    register_functions(samples.sparkSession)
+    register_functions(samples.sparkSession, grid.frame)
+    located = with_wkt(samples).withColumn("location", point(*position()))
     views = {
-        "samples": with_cell_facts(with_cell(with_wkt(samples))).withColumn("location", point(*position())),
+        "samples": with_cell_facts(with_cell(located, grid), grid),
         "lane_totals": lanes.polluting(lanes.pollutant_totals(samples)),
         "lane_chords": lanes.endpoints(samples).withColumn("line", lanes.chord_line()),
     }

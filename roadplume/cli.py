@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadplume.analytics import bridge_traffic, hotspot, samples, views
-from roadplume.analytics.bridges import BRIDGE_RADIUS
+from roadplume.analytics.bridges import BRIDGE_RADIUS, zone_cells
+from roadplume.analytics.cells import with_cell_facts
 from roadplume.analytics.lanes import ZONE_RADIUS
 from roadplume.analytics.longest_bridge import NEAR_DEGREES
 from roadplume.functions.frame import CITY_FRAME, DEGREES, Frame
@@ -140,7 +141,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the named views, with the geo_ functions."""
     tables = Tables(spark, args.tables)
     others = {"lane_stats": tables.lane_stats(), "bridges": tables.bridges(), "shapes": tables.shapes()}
-    views.register_views(tables.samples(), **others)
+    grid = HexGrid(frame=args.frame)
+    bridge_cells = with_cell_facts(zone_cells(others["bridges"], grid=grid), grid)
+    views.register_views(tables.samples(), grid, bridge_cells=bridge_cells, **others)
     return spark.sql(args.text)
 
 
@@ -164,7 +167,7 @@ def build_parser() -> ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
         if radius:
             command.add_argument("--radius", type=float, default=radius, help="in the units of the frame")
-        if radius or run is _stream:
+        if radius or run in (_stream, _sql):
             frame_help = "'LON,LAT' to measure metres around that point, or 'degrees' for unprojected coordinates"
             command.add_argument("--frame", type=_frame, default=CITY_FRAME, help=frame_help)
         command.add_argument("--save", help="a new Parquet folder for the whole result that is shown")

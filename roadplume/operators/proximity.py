@@ -31,12 +31,12 @@ def _tiled_axes(segments: DataFrame, radius: float, size: float) -> DataFrame:
 
 
 def join_near_segments(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:
-    """Each point with the `key` and `distance` of every single segment strictly closer than `radius`."""
+    """Each point with the `key`, `axis` and `distance` of every single segment strictly closer than `radius`."""
     size = radius / 2
     index = lookup_table(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"))
     distance = _from_point(F.col("axis"))
     pairs = with_tile(points, size).join(index, TILE).where(F.col("fills") | (distance < radius))
-    return pairs.select(*points.columns, key, distance.alias("distance"))
+    return pairs.select(*points.columns, key, "axis", distance.alias("distance"))
 
 
 def join_near_lines(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:

@@ -35,10 +35,13 @@ def tile_centre(size: Size) -> tuple[Column, Column]:
 
 
 def to_nearby_tiles(rows: DataFrame, steps: int) -> DataFrame:
-    """Repeat each row for every tile at most `steps` tiles from its own, along either axis."""
+    """Repeat each row for every tile at most `steps` tiles from its own, along either axis.
+
+    Spark's size estimate ignores the repetition, so the join that follows is told not to broadcast.
+    """
     for name in TILE:
         rows = rows.withColumn(name, F.explode(F.sequence(F.col(name) - steps, F.col(name) + steps)))
-    return rows
+    return rows.hint("merge")
 
 
 def cover_rows(segments: DataFrame, size: Size, margin: float = 0.0) -> DataFrame:

@@ -25,6 +25,11 @@ def pollution_hotspot_150(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspot.summary(*_samples_and_hotspot(spark, data_dir, 150.0), min_vehicle_id=0).drop("zone_wkt")
 
 
+def top_pollution_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most polluted lanes, each with the area of its 175 m zone and the vehicles that pass through."""
+    return hotspot.top_zones(Tables(spark, data_dir).samples())
+
+
 def zone_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles' samples inside the hotspot zone."""
     return hotspot.zone_samples(*_samples_and_hotspot(spark, data_dir)).select(*IDENTITY, "lane_id")

@@ -2,6 +2,9 @@
 
 from roadplume.plans.common_sql import CHORDS, IDENTITY, METRICS, POINTS, POLLUTING, buffer_sides, distance, side
 
+_LEFT_OF_SIDE = side("x", "y", "corner_x corner_y next_x next_y")
+_AREA = "sum(corner_x * next_y - next_x * corner_y) / 2"
+
 
 def hotspot(radius: float = 175, min_vehicle_id: int = 1) -> str:
     return f"""{POINTS}, {POLLUTING}, {CHORDS}, {METRICS},
@@ -9,14 +12,14 @@ def hotspot(radius: float = 175, min_vehicle_id: int = 1) -> str:
     chord AS (SELECT * FROM chords SEMI JOIN top_lane USING (lane_id)),
     sides AS ({buffer_sides("chord", "lane_id", radius)}),
     depths AS (
-        SELECT row_no, min({side("x", "y", "corner_x corner_y next_x next_y")}) AS depth
+        SELECT row_no, min({_LEFT_OF_SIDE}) AS depth
         FROM samples, sides GROUP BY row_no),
     related AS (SELECT samples.*, depth, {distance()} AS distance_m FROM samples JOIN depths USING (row_no), chord),
     in_zone AS (SELECT * FROM related WHERE depth > 0 AND vehicle_id >= {min_vehicle_id})"""
 
 
-_SUMMARY = """
-    SELECT lane_id, total_emission, (SELECT sum(corner_x * next_y - next_x * corner_y) / 2 FROM sides) AS zone_area,
+_SUMMARY = f"""
+    SELECT lane_id, total_emission, (SELECT {_AREA} FROM sides) AS zone_area,
            (SELECT count(DISTINCT vehicle_id) FROM in_zone) AS vehicle_count
     FROM top_lane"""
 
@@ -26,6 +29,17 @@ ZONE_SAMPLES = f"WITH {hotspot()} SELECT {IDENTITY}, lane_id FROM in_zone"
 ZONE_VEHICLES = f"WITH {hotspot()} SELECT DISTINCT vehicle_id FROM in_zone"
 ZONE_VEHICLE_COUNT = f"WITH {hotspot()} SELECT count(DISTINCT vehicle_id) AS vehicle_count FROM in_zone"
 
+TOP_POLLUTION_HOTSPOTS = f"""
+    WITH {POINTS}, {POLLUTING}, {CHORDS},
+    leaders AS (SELECT * FROM polluting WHERE lane_id IS NOT NULL ORDER BY total_emission DESC, lane_id LIMIT 10),
+    sides AS MATERIALIZED ({buffer_sides("(FROM chords SEMI JOIN leaders USING (lane_id))", "lane_id", 175)}),
+    inside AS (
+        SELECT sides.lane_id, vehicle_id FROM points, sides WHERE vehicle_id > 0
+        GROUP BY sides.lane_id, vehicle_id, row_no HAVING min({_LEFT_OF_SIDE}) > 0)
+    SELECT lane_id, total_emission, (SELECT {_AREA} FROM sides WHERE lane_id = leaders.lane_id) AS zone_area,
+           (SELECT count(DISTINCT vehicle_id) FROM inside WHERE lane_id = leaders.lane_id) AS vehicle_count
+    FROM leaders"""
+
 HOTSPOT_SAMPLE_RELATIONS = f"""
     WITH {hotspot()}
     SELECT {IDENTITY}, depth >= 0 AS zone_intersects, depth > 0 AS zone_contains, distance_m,

@@ -69,23 +69,26 @@ class SlowTraffic:
     def __init__(self, spark: SparkSession, folder: str):
         sample = "lane_id string, vehicle_id bigint, timestep_time float, vehicle_speed float"
         self._pairs = BatchLog(spark, f"{folder}/table", f"{sample}, interval_begin float, lane_speed float")
-        either = f"{sample}, interval_begin float, interval_end float, lane_speed float"
-        self._arrivals = BatchLog(spark, f"{folder}/arrivals", either)
+        self._samples = BatchLog(spark, f"{folder}/samples", sample)
+        measurement = "lane_id string, interval_begin float, interval_end float, lane_speed float"
+        self._measurements = BatchLog(spark, f"{folder}/measurements", measurement)
         self._folder = folder
 
     def start(self, samples: DataFrame, lane_stats: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        arrivals = lanes.combine(lane_stats, samples.where(is_vehicle())).select(self._arrivals.schema.names)
+        vehicles = samples.where(is_vehicle()).select(self._samples.schema.names)
+        arrivals = lanes.combine(lane_stats.select(self._measurements.schema.names).dropna(), vehicles)
         return start(arrivals, "append", self._pair_up, self._folder, trigger)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _pair_up(self, arrivals: DataFrame, batch: int) -> None:
-        self._arrivals.append(arrivals, batch)
-        new = self._arrivals.read(batch, batch)
-        pairs = slow_samples(new, self._arrivals.read(last=batch))
-        begin, end = new.agg(F.min("interval_begin"), F.max("interval_end")).first()
-        if batch and begin is not None and end is not None:
-            earlier = self._arrivals.read(last=batch - 1).where(F.col("timestep_time").between(begin, end))
-            pairs = pairs.unionByName(slow_samples(earlier, new))
+        self._samples.append(arrivals.where(present("vehicle_id")), batch)
+        self._measurements.append(arrivals.where(present("lane_speed")), batch)
+        pairs = slow_samples(self._samples.read(batch, batch), self._measurements.read(last=batch))
+        measured = self._measurements.read(batch, batch)
+        begin, end = measured.agg(F.min("interval_begin"), F.max("interval_end")).first()
+        if batch and begin is not None:
+            earlier = self._samples.read(last=batch - 1).where(F.col("timestep_time").between(begin, end))
+            pairs = pairs.unionByName(slow_samples(earlier, measured))
         self._pairs.append(pairs, batch)
