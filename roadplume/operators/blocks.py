@@ -2,19 +2,27 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadplume.runtime import materialize, materialize_measured
 
+# The number of links or nodes that one task holds in memory.
+BLOCK_SIZE_SETTING = "spark.roadplume.graphBlockRows"
+DEFAULT_BLOCK_SIZE = 100_000
 
-def with_block(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
-    """Add `block`, numbering consecutive ranges of about `block_rows` rows in the given order.
+
+def block_count(spark: SparkSession, rows: int) -> int:
+    return math.ceil(rows / int(spark.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE))))
+
+
+def with_block(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add `block`, numbering consecutive ranges of about equal size in the given order.
 
     Ranges follow the data, so a crowded place gets more blocks rather than larger ones.
     """
     stored, size = materialize_measured(rows)
-    blocks = math.ceil(size["rows"] / block_rows)
+    blocks = block_count(rows.sparkSession, size["rows"])
     if blocks <= 1:
         return stored.withColumn("block", F.lit(0))
     return materialize(stored.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))

@@ -1,6 +1,5 @@
 """Connected components by repeated contraction of bounded blocks of links."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,12 +9,11 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadplume.operators.blocks import block_count
 from roadplume.runtime import materialize, materialize_measured
 
-BLOCK_LINKS = 250_000
 
-
-def with_component(rows: DataFrame, node: str, links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
+def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`: a node id shared by exactly the rows whose nodes a chain of links joins.
 
     `links` has two long columns, `a` and `b`. In each pass every block of links is contracted to its local
@@ -26,7 +24,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, block_links: in
     layers = []
     links, size = materialize_measured(links.select("a", "b").where(F.col("a") != F.col("b")))
     while size["rows"]:
-        blocks = math.ceil(size["rows"] / block_links)
+        blocks = block_count(links.sparkSession, size["rows"])
         both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         shrink = partial(_find_leaders, seed=len(layers))
         leaders = materialize(both_ways.repartitionByRange(blocks, "a", "b").mapInArrow(shrink, "_node long, a long"))

@@ -28,14 +28,14 @@ def _closest(options: Column) -> Column:
     return bind(options, pick)
 
 
-def _without_copies(segments: DataFrame, label: Column) -> DataFrame:
+def _without_copies(segments: DataFrame, key: str) -> DataFrame:
     """Of equal segments only the one with the smallest label can win, however many copies there are."""
-    return segments.groupBy("segment").agg(F.min(label).alias("label"))
+    return spread(materialize(segments.groupBy("segment").agg(F.min(key).alias("label"))))
 
 
 def snap_to_lines(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:
     """Add the `key` of the nearest line strictly closer than `radius`, or null if there is none."""
-    nearby = with_nearby_segments(points, _without_copies(segments, F.col(key)), F.col("label"), radius)
+    nearby = with_nearby_segments(points, _without_copies(segments, key), F.col("label"), radius)
     return nearby.select(*points.columns, _closest(F.col("nearby"))["label"].alias(key))
 
 
@@ -62,8 +62,7 @@ def join_nearest_line(points: DataFrame, segments: DataFrame, key: str, tile_siz
         return x + west * tile_size, y + south * tile_size
 
     root = (F.lit(0).cast("bigint").alias(name) for name in TILE)
-    axes = _without_copies(segments, F.col(key)).select(*root, "label", Segment.unpack().axis().alias("axis"))
-    candidates = spread(materialize(axes))
+    candidates = _without_copies(segments, key).select(*root, "label", Segment.unpack().axis().alias("axis"))
     steps = max(1, math.ceil((extent["span"] or 0).bit_length() / _SPLIT_BITS))
     for step in range(1, steps + 1):
         shift = (steps - step) * _SPLIT_BITS

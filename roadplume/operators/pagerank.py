@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 from roadplume.operators.blocks import with_block
 from roadplume.runtime import materialize_measured
 
-BLOCK_NODES = 250_000
 _WALKED = "block int, node string, visits double, gained double"
 
 
-def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    block_nodes: int = BLOCK_NODES,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with its `score`, the long-run share of a walk that follows links or jumps anywhere.
 
     `nodes` has the text `node`, its summed `out_weight` and a sortable `place` that is similar for linked nodes;
@@ -34,7 +27,7 @@ def page_rank(
     def walk(waiting: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
         return _walk_block(waiting, steps, tolerance / 100)
 
-    nodes = with_block(nodes.select("node", "out_weight", "place"), ["place", "node"], block_nodes)
+    nodes = with_block(nodes.select("node", "out_weight", "place"), ["place", "node"])
     targets = nodes.select(F.col("node").alias("target"), F.col("block").alias("target_block"))
     chance = (F.col("weight") / F.col("out_weight") * damping).alias("chance")
     crosses = F.col("block") != F.col("target_block")

@@ -19,8 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roadplume.operators.blocks import with_block
 from roadplume.runtime import broadcast_if_small, materialize_measured
 
-BLOCK_LINKS = 100_000
-
 # A search is known by the way that it may not use and the node that ends it; both may be null.
 _SEARCH = ["closed_way", "goal"]
 _LABELS = pa.schema(
@@ -32,10 +30,10 @@ _NOWHERE = -1
 class Network:
     """Two-way links with columns `a`, `b` (node ids), `length`, `way_id` and a sortable `place`."""
 
-    def __init__(self, links: DataFrame, block_links: int = BLOCK_LINKS):
+    def __init__(self, links: DataFrame):
         directions = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("to")) for a, b in ("ab", "ba")))
         nodes = (
-            with_block(links, ["place", "way_id", "a"], block_links)
+            with_block(links, ["place", "way_id", "a"])
             .select("block", "length", "way_id", F.inline(directions))
             .groupBy("node", "block")
             .agg(F.collect_list(F.struct("to", "length", "way_id")).alias("exits"))

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from roadplume.operators.blocks import BLOCK_SIZE_SETTING
 from roadplume.operators.components import with_component
 from roadplume.operators.density import with_density_cluster
 from roadplume.operators.pagerank import page_rank
@@ -24,13 +25,14 @@ def smallest_linked(nodes, links) -> dict:
 
 
 @pytest.mark.parametrize("block_links", [100_000, 150])
-def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, block_links):
+def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, configure, block_links):
+    configure({BLOCK_SIZE_SETTING: block_links})
     chance = random.Random(9)
     nodes = chance.sample(range(-(2**61), 2**61), 2200)
     links = [*pairwise(nodes[:1000]), *((nodes[1000], leaf) for leaf in nodes[1000:1700])]
     links += [tuple(chance.choices(nodes[1700:], k=2)) for _ in range(250)] * 2
     node_rows, link_rows = table(spark, zip(nodes), "id long"), table(spark, links, "a long, b long")
-    labels = dict(with_component(node_rows, "id", link_rows, block_links).collect())
+    labels = dict(with_component(node_rows, "id", link_rows).collect())
     expected = smallest_linked(nodes, links)
     assert smallest_linked(nodes, labels.items()) == expected
     assert len(set(labels.values())) == len(set(expected.values()))
@@ -55,9 +57,10 @@ def relaxed(links, sources) -> dict:
 
 
 @pytest.mark.parametrize("block_links", [1000, 30])
-def test_shortest_paths_and_detours(spark, block_links):
+def test_shortest_paths_and_detours(spark, configure, block_links):
+    configure({BLOCK_SIZE_SETTING: block_links})
     links = street_grid()
-    network = Network(table(spark, links, "a long, b long, length double, way_id long, place long"), block_links)
+    network = Network(table(spark, links, "a long, b long, length double, way_id long, place long"))
     distances = relaxed(links, [0, 3])
     expected = [(node, distances.get(node)) for node in {end for link in links for end in link[:2]}]
     assert_rows(network.distances_from(table(spark, zip([0, 3]), "node long")), expected)
@@ -69,7 +72,8 @@ def test_shortest_paths_and_detours(spark, block_links):
 
 
 @pytest.mark.parametrize("block_nodes", [1000, 20])
-def test_page_rank_solves_the_walk(spark, block_nodes):
+def test_page_rank_solves_the_walk(spark, configure, block_nodes):
+    configure({BLOCK_SIZE_SETTING: block_nodes})
     chance, size = np.random.default_rng(11), 60
     district = np.arange(size) // 20
     weights = chance.integers(1, 9, (size, size)) * (
@@ -85,7 +89,6 @@ def test_page_rank_solves_the_walk(spark, block_nodes):
     scores = page_rank(
         table(spark, nodes, "node string, out_weight long, place long"),
         table(spark, links, "node string, target string, weight long"),
-        block_nodes=block_nodes,
     )
     assert_rows(scores, [(f"n{node}", float(score)) for node, score in enumerate(expected)])
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadplume.analytics import lanes as lane_analytics
+from roadplume.operators.blocks import BLOCK_SIZE_SETTING
 from roadplume.operators.proximity import join_near_lines
 from roadplume.operators.tiles import explode_segments
 from roadplume.plans import analyst, bridges, cells, hotspot, lanes, shapes, vehicles
 from roadplume.runtime import BROADCAST_LIMIT_SETTING, lookup_table, materialize
 from tests.builders import lines
+from tests.compare import QUERIES, assert_matches_sql, checking_sql
 
 
 def plan_of(rows) -> str:
@@ -86,6 +88,12 @@ def test_a_lane_with_a_third_of_all_samples_is_split(spark, as_if_large):
     assert "skew=true" in plan_of(offsets)
 
 
+@pytest.mark.parametrize("name, block_rows", [("bridge_structures", 1), ("road_distance_to_bridge", 5)])
+def test_a_road_network_cut_into_many_blocks_gives_the_same_result(spark, folders, configure, name, block_rows):
+    configure({BLOCK_SIZE_SETTING: block_rows})
+    assert_matches_sql(QUERIES[name](spark, folders["tangled"]), checking_sql(name), folders["tangled"])
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
