@@ -113,6 +113,7 @@ def grid_accuracy(
     covers = (zone_cells(bridges, radius, HexGrid(edge, frame)).withColumn("edge_m", F.lit(edge)) for edge in edges)
     occupancy = on_grids(samples, edges, frame).groupBy(*cell).agg(F.count("*").alias("matched"))
     matched_pairs = reduce(DataFrame.unionByName, covers).hint("merge").join(occupancy, cell)
+    # An empty row per size keeps the sizes that have no pairs in the report.
     every_size = samples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(edges))).alias("edge_m"))
     found = F.sum(F.least("near", "matched"))
     return (

@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from roadplume.analytics.bridges import BRIDGE_RADIUS
 from roadplume.analytics.roads import road_links
-from roadplume.analytics.tracks import TRIP, trip_points
-from roadplume.analytics.ways import is_road, sound_lines, tag
+from roadplume.analytics.samples import sample_points
+from roadplume.analytics.tracks import TRIP, tracked, trip_points
+from roadplume.analytics.ways import is_major_bridge, is_road, sound_lines, tag
 from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.functions.readings import position
-from roadplume.operators.proximity import with_nearby_segments
+from roadplume.operators.proximity import join_near_lines, with_nearby_segments
+from roadplume.operators.tiles import explode_segments
+from roadplume.runtime import materialize
 from roadplume.sources.tables import StreetMap
 
 # Costs are negative log-likelihoods: of position noise in metres, of turning into a connected road, and of
@@ -74,6 +78,25 @@ def match_tracks(
     return stretches.join(roads, "way_id", "left").select(*stretches.columns, "highway", "on_bridge")
 
 
+def bridge_users(
+    samples: DataFrame, street_map: StreetMap, radius: float = BRIDGE_RADIUS, frame: Frame = CITY_FRAME
+) -> DataFrame:
+    """Per major-road bridge, the vehicles that drove on it and those that only passed under or beside it."""
+    bridges = materialize(sound_lines(street_map, is_major_bridge()).select("way_id", "coordinates"))
+    points = sample_points(tracked(samples), frame, "vehicle_id")
+    near = join_near_lines(points, explode_segments(bridges, "way_id", frame=frame), "way_id", radius)
+    driven = match_tracks(samples, street_map, frame=frame).where("on_bridge")
+    users = (
+        near.selectExpr("way_id", "vehicle_id", "false AS on_bridge")
+        .unionByName(driven.select("way_id", "vehicle_id", "on_bridge"))
+        .groupBy("way_id", "vehicle_id")
+        .agg(F.max("on_bridge").alias("crossed"))
+        .groupBy("way_id")
+        .agg(F.count_if("crossed").alias("crossing_vehicles"), F.count_if(~F.col("crossed")).alias("passing_vehicles"))
+    )
+    return bridges.select("way_id").join(users, "way_id", "left").fillna(0).withColumnRenamed("way_id", "bridge_id")
+
+
 def _unpack(legs: pa.Array) -> Iterator[tuple[list[float], list[_Options]]]:
     """The times and the nearby roads of each leg's points. Arrow is read by column, which is much faster."""
     times, nearby = legs.flatten().flatten()

@@ -1,6 +1,6 @@
 """Run the traffic, emission and street-map jobs from a shell or with spark-submit."""
 
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +41,19 @@ _OPTION_HELP = {
     "output": "the folder to publish to; earlier content is superseded, not deleted",
 }
 
-_SAMPLE_STREAMS = {
-    "lane-emissions": LaneEmissions,
-    "hotspot-ranking": HotspotRanking,
-    "distinct-samples": DistinctSamples,
-    "vehicle-positions": VehiclePositions,
+_STREAMS = {
+    "lane-emissions": lambda spark, args: LaneEmissions(spark, args.output, lateness=args.lateness),
+    "hotspot-ranking": lambda spark, args: HotspotRanking(spark, args.output),
+    "distinct-samples": lambda spark, args: DistinctSamples(spark, args.output, args.lateness),
+    "vehicle-positions": lambda spark, args: VehiclePositions(spark, args.output),
+    "bridge-traffic": lambda spark, args: BridgeTraffic(
+        read_bridges(spark, _joined(args)), args.output, grid=HexGrid(frame=args.frame), lateness=args.lateness
+    ),
+    "zone-visits": lambda spark, args: ZoneVisits(
+        spark.read.schema(SHAPES).parquet(_joined(args)), args.output, lateness=args.lateness
+    ),
+    "slow-traffic": lambda spark, args: SlowTraffic(spark, args.output),
 }
-_JOINING_STREAMS = ("bridge-traffic", "zone-visits", "slow-traffic")
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,22 +127,19 @@ def _window(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a stored table up to date with the sample files that arrive in a folder."""
-    feeds = [read_feed(spark, args.files, SAMPLES, args.format)]
-    if args.table in _SAMPLE_STREAMS:
-        job = _SAMPLE_STREAMS[args.table](spark, args.output)
-    elif not args.join:
-        raise SystemExit(f"{args.table} needs --join")
-    elif args.table == "bridge-traffic":
-        job = BridgeTraffic(read_bridges(spark, args.join), args.output, grid=HexGrid(frame=args.frame))
-    elif args.table == "zone-visits":
-        job = ZoneVisits(spark.read.schema(SHAPES).parquet(args.join), args.output)
-    else:
-        job = SlowTraffic(spark, args.output)
-        feeds.append(read_feed(spark, args.join, LANE_STATS, args.format))
+    job, feeds = _STREAMS[args.table](spark, args), [read_feed(spark, args.files, SAMPLES, args.format)]
+    if isinstance(job, SlowTraffic):
+        feeds.append(read_feed(spark, _joined(args), LANE_STATS, args.format))
     job.start(*feeds, trigger={"processingTime": args.every} if args.every else CATCH_UP).awaitTermination()
     return job.read()
 
 
+def _joined(args: Namespace) -> str:
+    if not args.join:
+        raise SystemExit(f"{args.table} needs --join")
+    return args.join
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the named views, with the geo_ functions."""
     tables = Tables(spark, args.tables)
@@ -160,14 +163,14 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="roadplume", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *required: str, radius: float | None = None) -> ArgumentParser:
+    def add(name: str, run: Callable, *required: str, radius: float = 0.0, framed: bool = False) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
         command.set_defaults(run=run)
         for option in required:
             command.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
         if radius:
             command.add_argument("--radius", type=float, default=radius, help="in the units of the frame")
-        if radius or run in (_stream, _sql):
+        if radius or framed:
             frame_help = "'LON,LAT' to measure metres around that point, or 'degrees' for unprojected coordinates"
             command.add_argument("--frame", type=_frame, default=CITY_FRAME, help=frame_help)
         command.add_argument("--save", help="a new Parquet folder for the whole result that is shown")
@@ -196,14 +199,19 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--box", required=True, type=float, nargs=4, metavar=("WEST", "SOUTH", "EAST", "NORTH"))
     command.add_argument("--seconds", required=True, type=float, nargs=2, metavar=("BEGIN", "END"))
 
-    command = add("stream", _stream, "files", "output")
-    command.add_argument("table", choices=[*_SAMPLE_STREAMS, *_JOINING_STREAMS])
+    command = add("stream", _stream, "files", "output", framed=True)
+    command.add_argument("table", choices=_STREAMS)
     command.add_argument("--join", help="the bridges, the shapes table or the folder of arriving lane statistics")
     command.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the arriving files")
+    command.add_argument("--lateness", type=float, help="ignore samples this many seconds late, to bound the state")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
 
-    add("sql", _sql, "tables").add_argument("text")
-    add("query", _query, "tables").add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    add("sql", _sql, "tables", framed=True).add_argument("text")
+
+    command = add("query", _query, "tables")
+    command.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:32} {query.__doc__}" for name, query in named_queries().items())
     return parser
 
 

@@ -1,5 +1,5 @@
 """Named queries over a folder of Parquet tables, each a function of (spark, data_dir).
 
-Beside each module, a `*_sql` module states what its queries return in plain DuckDB SQL, by brute force and
-with other formulas where possible. The tests compare the two.
+A `*_sql` module beside a query module states what its queries return in plain DuckDB SQL, by brute force
+and with other formulas where possible. The tests compare the two.
 """

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the checking queries share. Each constant is a list of common table expressions."""
+"""Pieces of DuckDB SQL that the checking queries share: column lists, formulas and common table expressions."""
 
 POLLUTANTS = ("co", "co2", "hc", "nox", "pmx")
 TOTALS = ", ".join(f"sum(vehicle_{name}) AS total_{name}" for name in POLLUTANTS)

@@ -91,6 +91,12 @@ def match_tracks_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_tracks(tables.samples(), tables.road_map())
 
 
+def bridge_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per major-road bridge, how many of the vehicles within 150 m crossed it and how many only passed by."""
+    tables = Tables(spark, data_dir)
+    return matching.bridge_users(tables.samples(), tables.road_map())
+
+
 def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected piece of the network that each road belongs to."""
     tables = Tables(spark, data_dir)

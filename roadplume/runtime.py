@@ -29,7 +29,7 @@ def session_builder(name: str = "roadplume") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            # Streams drop no late row, so their state only grows and has to be able to leave memory.
+            # Streams that take any late row keep all their state, so it has to be able to leave memory.
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             # With one session there is nothing to isolate, and generated code compiles faster without it.

@@ -1,5 +1,6 @@
 """OpenStreetMap XML extracts as tables of nodes, ways and relations."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from roadplume.sources.versions import Versions
 
 # The columns that only one kind of element has.
 _OWN_COLUMNS = {"node": ["lon", "lat"], "way": ["node_ids"], "relation": ["members"]}
+_COLUMNS = ["element_kind", "element_id", "lon", "lat", "node_ids", "members", "tags"]
 
 _ELEMENT = """
     _id string, _lon string, _lat string,
@@ -30,7 +32,7 @@ _WHOLE_ELEMENT = rf"(?s){_OPENING}(?:[^<]*/>|.*</\1\s*>)\s*\z"
 
 
 def _element_columns(kind: Column, element: Column) -> list[Column]:
-    def children(name: str, read) -> Column:
+    def children(name: str, read: Callable[[Column], Column]) -> Column:
         return F.coalesce(F.transform(element[name], read), F.array())
 
     def member_text(member: Column) -> Column:
@@ -85,7 +87,8 @@ def load_map_files(spark: SparkSession, paths: Paths, output: str) -> Loaded:
             tables.append(stored.withColumn("element_kind", F.lit(kind)))
         unusable = parsed.where(~present("element_id")).select("file_name", "problem", "line_text")
         rejects = write_table(unusable, f"{folder}/rejects")
-    return Loaded(_stack(tables), rejects)
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+    return Loaded(stacked.select(_COLUMNS), rejects)
 
 
 def read_map_documents(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -108,12 +111,7 @@ def read_map_documents(spark: SparkSession, paths: Paths) -> DataFrame:
     is_whole = F.col("opens") & F.lead("piece").over(Window.partitionBy(split).orderBy("piece")).isNotNull()
     pieces = pieces.withColumn("whole_in", F.when(is_whole, F.col("split_start")))
     elements = join_up(pieces, [*file, "whole_in"], "split_start", "piece").withColumnRenamed("text", "line_text")
-    return _stack([_parse_elements(elements)]).where(present("element_id"))
-
-
-def _stack(tables: list[DataFrame]) -> DataFrame:
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
-    return stacked.select("element_kind", "element_id", "lon", "lat", "node_ids", "members", "tags")
+    return _parse_elements(elements).where(present("element_id")).select(_COLUMNS)
 
 
 def to_street_map(elements: DataFrame) -> StreetMap:

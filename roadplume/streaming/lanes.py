@@ -1,4 +1,4 @@
-"""Live lane tables. No watermark is set, so a sample counts however late it arrives."""
+"""Live lane tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +8,31 @@ from roadplume.analytics import lanes
 from roadplume.analytics.lane_stats import slow_samples
 from roadplume.functions.readings import POLLUTANT_TOTALS, is_vehicle, period_no, pollutant_totals, present
 from roadplume.operators.ranking import top_ranked
-from roadplume.streaming.feeds import CATCH_UP, Trigger, start
+from roadplume.streaming.feeds import CATCH_UP, Trigger, start, with_event_time
 from roadplume.streaming.sinks import BatchLog, KeyedTable
 
 
 class LaneEmissions:
     """Pollutant totals and mean speed per lane and time window."""
 
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 300):
+    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 300, lateness: float | None = None):
         totals = ", ".join(f"{name} double" for name in POLLUTANT_TOTALS)
         schema = f"lane_id string, window_start bigint, sample_count bigint, {totals}, avg_vehicle_speed double"
         self._table = KeyedTable(spark, f"{folder}/table", schema, ["lane_id", "window_start"])
-        self._folder, self._window_seconds = folder, window_seconds
+        self._folder, self._window_seconds, self._lateness = folder, window_seconds, lateness
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+        window_start = period_no(self._window_seconds) * self._window_seconds
+        placed = samples.where(present("timestep_time", "lane_id")).withColumn("window_start", window_start)
         windows = (
-            samples.where(present("timestep_time", "lane_id"))
-            .groupBy("lane_id", (period_no(self._window_seconds) * self._window_seconds).alias("window_start"))
+            with_event_time(placed, "window_start", self._lateness, self._window_seconds)
+            .groupBy("lane_id", "window_start", "event_time")
             .agg(
                 F.count("*").alias("sample_count"),
                 *pollutant_totals(),
                 F.avg("vehicle_speed").alias("avg_vehicle_speed"),
             )
+            .drop("event_time")
         )
         return start(windows, "update", self._table.upsert, self._folder, trigger)
 

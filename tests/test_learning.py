@@ -63,8 +63,9 @@ def test_two_vehicle_types_are_told_apart(spark):
     assert_rows(vehicle_types.accuracy(vehicle_types.classify(samples(spark, rows))), [(8, 1.0, 0.5)])
 
 
-def test_lane_profiles_are_nearly_as_tight_as_the_best_of_many_starts(spark, folders):
-    profiled = models.learn_lane_profiles(spark, folders["sf0.01"])
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_lane_profiles_are_nearly_as_tight_as_the_best_of_many_starts(spark, folders, tables):
+    profiled = models.learn_lane_profiles(spark, folders[tables])
     lanes = profiled.toPandas()
     points = np.column_stack([np.log1p(lanes.mean_entered), lanes.mean_speedrelative, np.log1p(lanes.mean_density)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from roadplume.analytics import matching, tracks
+from roadplume.analytics import cell_sketches, matching, tracks
 from roadplume.functions.frame import CITY_FRAME
 from roadplume.plans import bridges, cells, cells_sql, lanes, lanes_sql, street_map, street_map_sql, vehicles
 from roadplume.plans.common_sql import TRACKS
@@ -66,6 +66,20 @@ def test_vehicle_estimates(spark, data_dir):
         assert row[4:] == (exact[row[:4]][0], pytest.approx(exact[row[:4]][1], rel=0.05))
 
 
+def test_estimates_beyond_the_sketch_size_are_close_and_ignore_repeats_and_order(spark, tmp_path):
+    rows = spark.range(1, 120_001).selectExpr(
+        "id AS vehicle_id", "id % 2 * 3600 AS timestep_time", "20.46 + id % 3 AS vehicle_x", "44.8 AS vehicle_y"
+    )
+    estimates = []
+    for feed in (rows, rows.union(rows).repartition(5)):
+        cell_sketches.store_sketches(feed, str(tmp_path))
+        sketches = cell_sketches.read_sketches(spark, str(tmp_path))
+        assert sketches.selectExpr("max(length(vehicles))").first()[0] < 130_000
+        estimates.append({row[:4]: row.vehicle_estimate for row in cell_sketches.estimate_vehicles(sketches).collect()})
+    truth = {"cell_hour": 20_000, "cell": 40_000, "hour": 60_000, "all": 120_000}
+    assert estimates[0] == estimates[1] == {group: pytest.approx(truth[group[0]], rel=0.05) for group in estimates[0]}
+
+
 def test_speed_quantiles(spark, data_dir):
     sql = "SELECT lane_id, list_sort(list(vehicle_speed)) FROM emissions WHERE vehicle_speed >= 0 GROUP BY lane_id"
     speeds = {lane: values for lane, values in sql_rows(sql, data_dir) if lane is not None}
@@ -121,7 +135,9 @@ def test_matching_tells_crossing_a_bridge_from_passing_under_it(spark):
     over = [sample(1, time, x=20 * time - 100, y=4) for time in range(11)]
     under = [sample(2, time, x=4, y=10 * time - 50) for time in range(11)]
     under[8] = sample(2, 8, x=900, y=900)
-    matched = matching.match_tracks(samples(spark, [*over, *under, {}]), builders.street_map(spark, nodes, ways))
+    inputs = samples(spark, [*over, *under, {}]), builders.street_map(spark, nodes, ways)
+    assert_rows(matching.bridge_users(*inputs), [(11, 1, 1)])
+    matched = matching.match_tracks(*inputs)
     assert_rows(
         matched.select("vehicle_id", "way_id", "point_count", "is_connected", "on_bridge"),
         [

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from roadplume.operators.blocks import BLOCK_SIZE_SETTING
 from roadplume.operators.proximity import join_near_lines
 from roadplume.operators.tiles import explode_segments
 from roadplume.plans import analyst, bridges, cells, hotspot, lanes, shapes, vehicles
-from roadplume.runtime import BROADCAST_LIMIT_SETTING, lookup_table, materialize
+from roadplume.runtime import BROADCAST_LIMIT_SETTING, lookup_table, materialize, scratch_path
 from tests.builders import lines
 from tests.compare import QUERIES, assert_matches_sql, checking_sql
 
@@ -97,3 +98,9 @@ def test_a_road_network_cut_into_many_blocks_gives_the_same_result(spark, folder
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")

@@ -7,7 +7,7 @@ import pytest
 
 from roadplume.schemas import BRIDGE_FEATURES, LANE_STATS, SAMPLES, SHAPES
 from roadplume.sources.features import bridge_lines
-from roadplume.streaming.feeds import read_feed
+from roadplume.streaming.feeds import read_feed, thin_repeats
 from roadplume.streaming.lanes import HotspotRanking, LaneEmissions, SlowTraffic
 from roadplume.streaming.sinks import KeyedTable
 from roadplume.streaming.spatial import BridgeTraffic, ZoneVisits
@@ -21,6 +21,7 @@ class Replay:
 
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.output = spark, folder, str(folder / "job")
+        self.query = None
 
     def deliver(self, job, *deliveries: list):
         feeds = []
@@ -30,7 +31,8 @@ class Replay:
             if rows:
                 table(self.spark, rows, schema).coalesce(1).write.mode("append").parquet(path)
             feeds.append(read_feed(self.spark, path, schema))
-        job.start(*feeds).awaitTermination()
+        self.query = job.start(*feeds)
+        self.query.awaitTermination()
         return job.read()
 
     def crash_after_storing(self, batch: int) -> None:
@@ -73,6 +75,12 @@ def test_the_live_list_is_published_after_each_batch_and_can_lose_its_leader(spa
     assert_rows(replay.deliver(job, [sample(lane="a", emits=9, pmx=-3)]), [(1, "b", 10.0, 7.0, 7.0)])
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    rows = spark.range(40_000, numPartitions=2).selectExpr("id % 2 AS side", "string(NULL) AS note")
+    thinned = thin_repeats(rows).collect()
+    assert set(thinned) == {(0, None), (1, None)} and len(thinned) <= 8
+
+
 def test_resent_samples_are_stored_once(spark, replay):
     job = DistinctSamples(spark, replay.output)
     distinct = [sample(0, speed=0.0), sample(0, fuel=0.0), sample(-1, lane=None), sample(-1, lane="")]
@@ -91,9 +99,19 @@ def test_an_older_sample_does_not_move_a_vehicle_back(spark, replay):
     assert_rows(result, [(1, 5.0, 50.0, 20.46, 44.8, "b", 3, 3.0)])
 
 
-def test_bridge_windows_count_a_vehicle_once_across_batches(spark, replay):
+@pytest.fixture
+def bridges(spark):
     line = json.dumps({"type": "LineString", "coordinates": [[20.46, 44.8], [20.461, 44.8]]})
-    job = BridgeTraffic(bridge_lines(table(spark, [(7, None, line)], BRIDGE_FEATURES)), replay.output)
+    return bridge_lines(table(spark, [(7, None, line)], BRIDGE_FEATURES))
+
+
+@pytest.fixture
+def shapes(spark):
+    return table(spark, [(3, None, "POLYGON ((20 44, 21 44, 21 45, 20 45, 20 44))")], SHAPES)
+
+
+def test_bridge_windows_count_a_vehicle_once_across_batches(bridges, replay):
+    job = BridgeTraffic(bridges, replay.output)
     replay.deliver(job, [sample(1, time=0, speed=2), sample(2, time=0, x=900)])
     replay.crash_after_storing(0)
     result = replay.deliver(job, [sample(1, time=299, speed=4), sample(None, time=1), sample(0, time=600)])
@@ -101,8 +119,8 @@ def test_bridge_windows_count_a_vehicle_once_across_batches(spark, replay):
     assert_rows(result, [(7, -600, 3, 1, 3.0), (7, -300, 3, 1, 3.0), (7, 0, 4, 2, 3.0), *alone])
 
 
-def test_a_late_sample_joins_two_zone_visits(spark, replay):
-    job = ZoneVisits(table(spark, [(3, None, "POLYGON ((20 44, 21 44, 21 45, 20 45, 20 44))")], SHAPES), replay.output)
+def test_a_late_sample_joins_two_zone_visits(shapes, replay):
+    job = ZoneVisits(shapes, replay.output)
     first = [sample(time=time) for time in (0, 1, 21, 100)] + [sample(2), sample(time=11, x=1e6)]
     assert replay.deliver(job, first).count() == 4
     replay.deliver(job, [sample(time=11), sample(time=1, x=5), sample(time=95)])
@@ -122,3 +140,22 @@ def test_slow_traffic_pairs_whichever_side_comes_first(spark, replay):
     replay.crash_after_storing(1)
     result = replay.deliver(job, [sample(3, speed=9)] * 2, [])
     assert_rows(result.select("vehicle_id", "lane_speed"), [(1, 10.0), (1, 20.0), (2, 20.0), (3, 20.0), (3, 20.0)])
+
+
+@pytest.mark.parametrize(
+    "job_class, first_argument, samples_taken",
+    [
+        (LaneEmissions, "spark", "sum(sample_count)"),
+        (DistinctSamples, "spark", "count(*)"),
+        (BridgeTraffic, "bridges", "sum(sample_count) / 3"),
+        (ZoneVisits, "shapes", "sum(seconds_seen)"),
+    ],
+)
+def test_a_lateness_frees_old_state_and_ignores_only_what_is_later(
+    request, replay, job_class, first_argument, samples_taken
+):
+    job = job_class(request.getfixturevalue(first_argument), replay.output, lateness=1000)
+    replay.deliver(job, [sample(time=0), sample(time=50_000)])
+    assert sum(state.numRowsRemoved for batch in replay.query.recentProgress for state in batch.stateOperators) > 0
+    result = replay.deliver(job, [sample(time=1), sample(time=49_001)])
+    assert result.selectExpr(samples_taken).first()[0] == 3
