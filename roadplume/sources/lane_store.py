@@ -2,22 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadplume.functions.readings import present
-from roadplume.runtime import materialize
+from roadplume.runtime import materialize_measured
 from roadplume.schemas import LANE_STATS
 from roadplume.sources.delimited import read_csv_strictly
 from roadplume.sources.lines import Paths
-from roadplume.sources.versions import Versions
+from roadplume.sources.versions import Versions, names_in, read_parquet_parts
 
 KEY = ["lane_id", "interval_begin"]
 _VALUES = [name for name in LANE_STATS.names if name not in KEY]
 # Of several first measurements of one key, the greatest by these columns is kept.
 _PREFERENCE = ["interval_id", "lane_entered", "lane_left", "lane_sampledseconds"]
 _STORED = StructType([*LANE_STATS]).add("outcome", "string")
+_SECONDS_PER_DAY = 86400
+
+
+def _day() -> Column:
+    return F.floor(F.col("interval_begin").cast("double") / _SECONDS_PER_DAY)
 
 
 def _greatest_per_key(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -27,7 +32,10 @@ def _greatest_per_key(rows: DataFrame, order: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class LaneStore:
-    """One row per lane and interval. Each change publishes a new version, so a stopped merge can be rerun."""
+    """One row per lane and interval. Each change publishes a new version, so a stopped merge can be rerun.
+
+    The table is stored by day, and a merge reads and writes only the days that its updates touch.
+    """
 
     spark: SparkSession
     folder: str
@@ -35,31 +43,51 @@ class LaneStore:
     def create(self, lane_stats: DataFrame) -> None:
         """Start the table from existing measurements. Rows without a key go to the quarantine."""
         table = _greatest_per_key(lane_stats.where(present(*KEY)), _PREFERENCE).withColumn("outcome", F.lit("kept"))
-        self._publish(table, lane_stats.where(~present(*KEY)).withColumn("problem", F.lit("no_key")))
+        self._publish("start", table, lane_stats.where(~present(*KEY)).withColumn("problem", F.lit("no_key")))
 
     def merge_files(self, paths: Paths) -> None:
         """Replace or insert whole rows from CSV files; per key the last line of the last file by name wins."""
         problem = F.when(F.col("damaged"), "damaged").when(~present(*KEY), "no_key")
-        lines = materialize(read_csv_strictly(self.spark, paths, LANE_STATS).withColumn("problem", problem))
+        lines, touched = materialize_measured(
+            read_csv_strictly(self.spark, paths, LANE_STATS).withColumn("problem", problem),
+            days=F.collect_set(F.when(~present("problem"), _day())),
+        )
+        stored = self._read([path for day, path in self._days().items() if day in touched["days"]])
         latest = _greatest_per_key(lines.where("problem IS NULL"), ["file_name", "split_start", "line_no"])
         updates = latest.select(*KEY, F.struct(*_VALUES).alias("update"))
         outcome = F.when(present("update") & (F.col("outcome") == "kept"), "updated").otherwise(F.col("outcome"))
-        merged = self.read().join(updates, KEY, "full").select(
+        merged = stored.join(updates, KEY, "full").select(
             *KEY,
             F.coalesce("update", F.struct(*_VALUES)).alias("row"),
             F.coalesce(outcome, F.lit("inserted")).alias("outcome"),
         )
-        self._publish(merged.select(*KEY, "row.*", "outcome"), lines.where("problem IS NOT NULL"))
+        self._publish("merged", merged.select(*KEY, "row.*", "outcome"), lines.where("problem IS NOT NULL"))
 
     def read(self) -> DataFrame:
         """The current table. `outcome` tells whether a row was kept, updated or inserted since the start."""
-        return self.spark.read.schema(_STORED).parquet(f"{Versions(self.spark, self.folder).latest()}/rows")
+        return self._read(list(self._days().values()))
 
     def quarantine(self) -> DataFrame:
         """The rows that the latest change rejected, each with its `problem`."""
         return self.spark.read.parquet(f"{Versions(self.spark, self.folder).latest()}/quarantine")
 
-    def _publish(self, table: DataFrame, rejected: DataFrame) -> None:
+    def _days(self) -> dict[int, str]:
+        """The folder that holds each day's current rows: the newest one since the table was started."""
+        days = {}
+        for version in Versions(self.spark, self.folder).paths():
+            step = "start" if "start" in names_in(self.spark, version) else "merged"
+            for name in names_in(self.spark, f"{version}/{step}"):
+                if name.startswith("day="):
+                    days.setdefault(int(name.removeprefix("day=")), f"{version}/{step}/{name}")
+            if step == "start":
+                break
+        return days
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_parquet_parts(self.spark, folders, _STORED)
+
+    def _publish(self, step: str, table: DataFrame, rejected: DataFrame) -> None:
         with Versions(self.spark, self.folder).publish() as version:
-            table.select(_STORED.names).write.parquet(f"{version}/rows")
+            by_day = table.select(*_STORED.names, _day().alias("day")).hint("rebalance", "day")
+            by_day.write.partitionBy("day").parquet(f"{version}/{step}")
             rejected.write.parquet(f"{version}/quarantine")

@@ -19,6 +19,17 @@ _NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 _MARKER = "_FINISHED"
 
 
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it does not exist."""
+    files, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered versions under one folder of any Hadoop file system. One job writes to it at a time."""
@@ -50,22 +61,17 @@ class Versions:
             number = self.last_number() + 1
         path = f"{self.folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
         yield path
-        files, marker = self._locate(f"{path}/{_MARKER}")
+        files, marker = _locate(self.spark, f"{path}/{_MARKER}")
         files.create(marker, False).close()
 
     def _finished(self, first: int = 0, last: int | None = None) -> Iterator[tuple[int, str]]:
-        files, folder = self._locate(self.folder)
-        names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
-        for name in sorted(filter(_NAME.fullmatch, names), reverse=True):
+        files, folder = _locate(self.spark, self.folder)
+        for name in sorted(filter(_NAME.fullmatch, names_in(self.spark, self.folder)), reverse=True):
             number = int(_NAME.fullmatch(name)[1])
             is_wanted = first <= number and (last is None or number <= last)
             if is_wanted and files.exists(folder.suffix(f"/{name}/{_MARKER}")):
                 yield number, f"{self.folder}/{name}"
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), location
-
 
 def read_parquet_parts(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """The rows of any number of Parquet folders, including none."""

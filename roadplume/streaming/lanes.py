@@ -88,10 +88,11 @@ class SlowTraffic:
     def _pair_up(self, arrivals: DataFrame, batch: int) -> None:
         self._samples.append(arrivals.where(present("vehicle_id")), batch)
         self._measurements.append(arrivals.where(present("lane_speed")), batch)
-        pairs = slow_samples(self._samples.read(batch, batch), self._measurements.read(last=batch))
-        measured = self._measurements.read(batch, batch)
-        begin, end = measured.agg(F.min("interval_begin"), F.max("interval_end")).first()
-        if batch and begin is not None:
-            earlier = self._samples.read(last=batch - 1).where(F.col("timestep_time").between(begin, end))
-            pairs = pairs.unionByName(slow_samples(earlier, measured))
-        self._pairs.append(pairs, batch)
+        time, begin, end = F.col("timestep_time"), F.col("interval_begin"), F.col("interval_end")
+        extremes = arrivals.agg(F.min(time), F.max(time), F.min(begin), F.max(end)).first()
+        first_time, last_time, first_begin, last_end = map(F.lit, extremes)
+        measurements = self._measurements.read(last=batch).where((begin <= last_time) & (end > first_time))
+        earlier_samples = self._samples.read(last=batch - 1).where(time.between(first_begin, last_end))
+        of_new_samples = slow_samples(self._samples.read(batch, batch), measurements)
+        of_new_measurements = slow_samples(earlier_samples, self._measurements.read(batch, batch))
+        self._pairs.append(of_new_samples.unionByName(of_new_measurements), batch)

@@ -161,18 +161,24 @@ def test_sample_files_are_loaded_once_across_deliveries_and_a_stop(spark, tmp_pa
     assert_rows(inbox.summary(), [(name, *figures) for name, figures in zip(files, expected)])
 
 
-def test_lane_updates_replace_whole_rows_and_can_be_merged_again(spark, tmp_path):
-    def measurement(lane, entered, **others):
-        return {"lane_id": lane, "interval_begin": 0.0, "lane_entered": entered, **others}
+def measurement(lane, entered, **others):
+    return {"lane_id": lane, "interval_begin": 0.0, "lane_entered": entered, **others}
+
 
-    def line(lane, entered):
-        return ";".join(str(measurement(lane, entered).get(name, "")) for name in LANE_STATS.names)
+def lane_line(lane, entered):
+    return ";".join(str(measurement(lane, entered).get(name, "")) for name in LANE_STATS.names)
 
+
+def test_lane_updates_replace_whole_rows_and_can_be_merged_again(spark, tmp_path):
     store = LaneStore(spark, str(tmp_path / "store"))
     start = [measurement("a", 1, interval_id="x"), measurement("a", 9), measurement("b", 2, lane_left=5), {}]
     store.create(table(spark, start, LANE_STATS))
-    files = {"1.csv": ["h", line("c", 1), line("c", 2), line("b", 8)], "2.csv": ["h", line("b", "")]}
-    folder = write_files(tmp_path / "in", files | {"3.csv": ["h", line("c", "n/a"), line("", 1)]})
+    files = {
+        "1.csv": ["h", lane_line("c", 1), lane_line("c", 2), lane_line("b", 8)],
+        "2.csv": ["h", lane_line("b", "")],
+        "3.csv": ["h", lane_line("c", "n/a"), lane_line("", 1)],
+    }
+    folder = write_files(tmp_path / "in", files)
     for _ in range(2):
         store.merge_files(folder)
         stored = store.read().select("lane_id", "lane_entered", "lane_left", "outcome")
@@ -180,6 +186,16 @@ def test_lane_updates_replace_whole_rows_and_can_be_merged_again(spark, tmp_path
     assert_rows(store.quarantine().select("problem"), [("damaged",), ("no_key",)])
 
 
+def test_a_merge_rewrites_only_its_own_days_and_a_new_start_forgets_all(spark, tmp_path):
+    store = LaneStore(spark, str(tmp_path / "store"))
+    store.create(table(spark, [measurement("a", 1), measurement("a", 2, interval_begin=-5.0)], LANE_STATS))
+    store.merge_files(write_files(tmp_path / "in", {"1.csv": ["h", lane_line("a", 3)]}))
+    assert [path.name for path in tmp_path.glob("store/*/merged/day=*")] == ["day=0"]
+    assert_rows(store.read().select("lane_entered", "outcome"), [(3, "updated"), (2, "kept")])
+    store.create(table(spark, [], LANE_STATS))
+    assert store.read().isEmpty()
+
+
 def test_a_window_reads_the_same_rows_from_fewer_folders(spark, tmp_path):
     places = [(t, x, y) for t in (-1.0, 100.0, 21600.0, None) for x in (-0.125, 0.1, 0.25, None) for y in (0.0, 3.0)]
     rows = samples(spark, [dict(zip(("timestep_time", "vehicle_x", "vehicle_y"), place)) for place in places * 2])
