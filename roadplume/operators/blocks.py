@@ -10,6 +10,8 @@ from roadplume.runtime import materialize, materialize_measured
 # The number of links or nodes that one task holds in memory.
 BLOCK_SIZE_SETTING = "spark.roadplume.graphBlockRows"
 DEFAULT_BLOCK_SIZE = 100_000
+# Even a small graph is cut, so that it takes the same route as a large one.
+MIN_BLOCKS = 2
 
 
 def block_count(spark: SparkSession, rows: int) -> int:
@@ -22,7 +24,5 @@ def with_block(rows: DataFrame, order: list[str]) -> DataFrame:
     Ranges follow the data, so a crowded place gets more blocks rather than larger ones.
     """
     stored, size = materialize_measured(rows)
-    blocks = block_count(rows.sparkSession, size["rows"])
-    if blocks <= 1:
-        return stored.withColumn("block", F.lit(0))
+    blocks = max(block_count(rows.sparkSession, size["rows"]), MIN_BLOCKS)
     return materialize(stored.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))

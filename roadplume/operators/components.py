@@ -9,7 +9,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadplume.operators.blocks import block_count
+from roadplume.operators.blocks import MIN_BLOCKS, block_count
 from roadplume.runtime import materialize, materialize_measured
 
 
@@ -24,7 +24,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     layers = []
     links, size = materialize_measured(links.select("a", "b").where(F.col("a") != F.col("b")))
     while size["rows"]:
-        blocks = block_count(links.sparkSession, size["rows"])
+        blocks = max(block_count(links.sparkSession, size["rows"]), 1 if layers else MIN_BLOCKS)
         both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         shrink = partial(_find_leaders, seed=len(layers))
         leaders = materialize(both_ways.repartitionByRange(blocks, "a", "b").mapInArrow(shrink, "_node long, a long"))

@@ -1,60 +1,85 @@
-"""Weighted PageRank by passing visits between blocks of nodes."""
+"""Weighted PageRank by passing visits between blocks of nodes.
+
+A node's score is proportional to the visits that it gets if one walker starts at every node and goes on with
+probability `damping` per step. Each pass follows the waiting walkers until they stop or leave their block, so
+only those that cross between blocks need another pass. A task sees only the links within its block; all
+others, such as most links of a hub, go through an ordinary join.
+"""
+
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.operators.blocks import with_block
-from roadplume.runtime import materialize_measured
+from roadplume.runtime import materialize, materialize_measured
 
-_WALKED = "block int, node string, visits double, gained double"
+# The visits gained in the last few passes, oldest first. When all are new, the passes to come are extrapolated.
+_GAINS = [f"gain_{number}" for number in range(7)]
+_LATEST = _GAINS[-1]
+_WALKED = ", ".join(["block int", "node string", *(f"{name} double" for name in ("visits", *_GAINS))])
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with its `score`, the long-run share of a walk that follows links or jumps anywhere.
 
-    `nodes` has the text `node`, its summed `out_weight` and a sortable `place` that is similar for linked nodes;
-    `links` has `node`, `target` and `weight`.
-
-    The score is proportional to the visits that a node gets if one walker starts at every node and goes on
-    with probability `damping` per step. Each pass follows the waiting walkers until they stop or leave
-    their block, so only those that cross between blocks need another pass. It ends when no node gains more
-    than `tolerance` of a visit. A task sees only the links within its block; all others, such as most links
-    of a hub, go through an ordinary join.
+    `nodes` has the text `node`, its summed `out_weight` and a sortable `place` that is similar for linked
+    nodes; `links` has `node`, `target` and `weight`. Passes end when no node gains more than `tolerance`.
     """
 
-    def walk(waiting: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
-        return _walk_block(waiting, steps, tolerance / 100)
+    def walk(state: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
+        return _walk_block(state, steps, tolerance / 100)
 
     nodes = with_block(nodes.select("node", "out_weight", "place"), ["place", "node"])
     targets = nodes.select(F.col("node").alias("target"), F.col("block").alias("target_block"))
     chance = (F.col("weight") / F.col("out_weight") * damping).alias("chance")
-    crosses = F.col("block") != F.col("target_block")
-    steps, graph = materialize_measured(
-        links.join(nodes, "node").join(targets, "target").select("block", "node", "target_block", "target", chance),
-        crossing=F.count_if(crosses),
-    )
-    inner_steps = steps.where(~crosses).groupBy("block")
-
-    state = nodes.select("block", "node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("waiting"))
+    steps = links.join(nodes, "node").join(targets, "target")
+    steps = materialize(steps.select("block", "node", "target_block", "target", chance))
+    inner, crossing = steps.where("block = target_block").groupBy("block"), steps.where("block != target_block")
+
+    amounts = ["waiting", "visits", *_GAINS]
+    state = nodes.select("block", "node", *(F.lit(float(name == "waiting")).alias(name) for name in amounts))
+    new_gains = 0
     while True:
-        walked = state.groupBy("block").cogroup(inner_steps).applyInPandas(walk, _WALKED)
-        walked, facts = materialize_measured(walked, visits=F.sum("visits"), gained=F.max("gained"))
-        if not graph["crossing"] or facts["gained"] <= tolerance:
+        walked = state.groupBy("block").cogroup(inner).applyInPandas(walk, _WALKED)
+        walked, facts = materialize_measured(walked, visits=F.sum("visits"), gained=F.max(F.abs(_LATEST)))
+        if (facts["gained"] or 0.0) <= tolerance:
             return walked.select("node", (F.col("visits") / F.lit(facts["visits"])).alias("score"))
-        arriving = steps.where(crosses).join(walked.where("gained > 0"), ["block", "node"])
-        arriving = arriving.selectExpr("target_block AS block", "target AS node", "gained * chance AS waiting")
-        both = walked.drop("gained").unionByName(arriving, allowMissingColumns=True).fillna(0.0)
-        state = both.groupBy("block", "node").agg(*(F.sum(name).alias(name) for name in ("visits", "waiting")))
+        new_gains += 1
+        if new_gains == len(_GAINS):
+            walked, new_gains = _extrapolate(walked), 1
+        arriving = crossing.join(walked, ["block", "node"])
+        arriving = arriving.selectExpr("target_block AS block", "target AS node", f"{_LATEST} * chance AS waiting")
+        both = walked.withColumn("waiting", F.lit(0.0)).unionByName(arriving, allowMissingColumns=True)
+        state = both.groupBy("block", "node").agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def _walk_block(state: pd.DataFrame, steps: pd.DataFrame, negligible: float) -> pd.DataFrame:
-    """Follow the walkers that wait in one block along its inner links, and count the visits `gained`."""
+    """Follow the walkers that wait in one block along its inner links, and record the visits gained."""
     index = pd.Index(state["node"])
     source, target = index.get_indexer(steps["node"]), index.get_indexer(steps["target"])
     chance, walkers, gained = steps["chance"].to_numpy(), state["waiting"].to_numpy(), np.zeros(len(state))
-    while walkers.max(initial=0.0) > negligible:
+    while np.abs(walkers).max() > negligible:
         gained += walkers
         walkers = np.bincount(target, walkers[source] * chance, minlength=len(state))
-    return state.drop(columns="waiting").assign(visits=state["visits"] + gained, gained=gained)
+    gains = dict(zip(_GAINS, [*(state[name] for name in _GAINS[1:]), gained]))
+    return state.drop(columns="waiting").assign(visits=state["visits"] + gained, **gains)
+
+
+def _extrapolate(walked: DataFrame) -> DataFrame:
+    """Go on from the smallest mix of the last gains instead of from the latest (reduced rank extrapolation).
+
+    Stopping after any of those passes and going on from there leads to the same scores, so any mix of those
+    states with weights that add up to 1 does too. The choice of weights affects only the speed.
+    """
+    products = walked.agg(*(F.sum(F.col(a) * F.col(b)) for a, b in product(_GAINS, repeat=2))).first()
+    gram = np.reshape(list(products), (len(_GAINS), len(_GAINS)))
+    weights = np.linalg.solve(gram + 1e-12 * np.diag(gram.diagonal()), np.ones(len(_GAINS)))
+    weights /= weights.sum()
+
+    def mix(factors: np.ndarray) -> Column:
+        return sum(F.col(name) * float(factor) for name, factor in zip(_GAINS, factors))
+
+    return walked.withColumns({"visits": F.col("visits") - mix(weights.cumsum() - weights), _LATEST: mix(weights)})

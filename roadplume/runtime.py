@@ -16,7 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.roadplume.broadcastEntries"
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 # Input of less than this size per core may come in too few pieces to keep all cores busy.
-_SMALL_BYTES_PER_CORE = 4 * 2**20
+_SMALL_BYTES_PER_CORE = 2**20
 _LEAST_BYTES_PER_TASK = 32 * 2**10
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

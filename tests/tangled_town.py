@@ -66,7 +66,7 @@ def _bridge_features() -> list[tuple]:
 
     zigzag = line(*((i, 4 + i % 2 * 2) for i in range(22)))
     geometries = [
-        *(zigzag, zigzag, line((3, 3), (3, 3)), line(*_box(8, 8, 11, 10))),
+        *(zigzag, zigzag, zigzag, line((3, 3), (3, 3)), line(*_box(8, 8, 11, 10))),
         *(line((0, 0), (9, 2)), line((90, 9), (99, 9)), line((1, 1)), line()),
         *(zigzag[:-1], zigzag[:40], zigzag.replace("LineString", "MultiPoint"), "null", "", None),
         '{"type": "LineString", "coordinates": [[20.46, 44.8, 1], [20.47, 44.8, 1]]}',
@@ -98,6 +98,7 @@ def _shapes() -> list[tuple]:
         *("POINT EMPTY", "POINT Z (1 2 3)", "POINT (1 2 3)", "POINT (1, 2)", "POINT (NaN 1)"),
         *("LINESTRING (1 2)", "POLYGON ((0 0, 1 1, 0 0))", "", None),
     ]
+    texts += [texts[0], texts[0], texts[8], texts[11]]
     coords = ["1,2", " +1.5 , -2e1,.5,4. ", "1,2,3", "1,2,", "", "1;2", "1,,2,3", "1f,2", "NaN,2", "1 2,3 4", None]
     return [(no, f"shape {no}", text, coords[no % len(coords)]) for no, text in enumerate(texts)]
 

@@ -1,4 +1,4 @@
-"""Graph algorithms against plain versions, in one block and cut into many."""
+"""Graph algorithms against plain versions, cut into few blocks and into many."""
 
 import math
 import random
@@ -93,6 +93,13 @@ def test_page_rank_solves_the_walk(spark, configure, block_nodes):
     assert_rows(scores, [(f"n{node}", float(score)) for node, score in enumerate(expected)])
 
 
+def test_page_rank_settles_on_a_loop_that_leaves_its_block_at_every_step(spark):
+    nodes = table(spark, [("a", 1, 1), ("b", 1, 3), ("feeder", 2, 2)], "node string, out_weight long, place long")
+    links = table(spark, [("a", "b", 1), ("b", "a", 1), ("feeder", "a", 2)], "node string, target string, weight long")
+    of_a = (0.05 + 0.85 * 0.1) / (1 - 0.85**2)
+    assert_rows(page_rank(nodes, links), [("a", of_a), ("b", 0.95 - of_a), ("feeder", 0.05)])
+
+
 def test_density_clusters(spark):
     chance = random.Random(12)
     weights = {tuple(chance.choices(range(-250, 250), k=2)): chance.choice([1, 1, 1, 2, 5]) for _ in range(450)}

@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from roadplume.operators.copies import expand_copies, sample_per_group
+from roadplume.operators.copies import expand_copies, measure_once, sample_per_group
 from roadplume.operators.intervals import join_intervals
 from roadplume.operators.ranking import group_medians, with_rank
 from roadplume.operators.sequences import sessions, state_runs, with_neighbours, with_sessions
@@ -99,6 +99,18 @@ def test_copies_are_expanded_exactly(spark):
     assert Counter(row.name for row in expanded.collect()) == +Counter(counts)
 
 
+@pytest.mark.parametrize("copies, measured", [(2, 102), (50, 101)])
+def test_many_copies_are_measured_once_and_all_get_the_result(spark, copies, measured):
+    rows = list(enumerate([[float(value)] for value in range(100)] + [[-1.0, -2.0]] * copies))
+
+    def smallest_if_low(shapes):
+        assert shapes.count() == measured
+        return shapes.select("id", F.array_min("values").alias("least")).where("least < 90")
+
+    found = measure_once(table(spark, rows, "id long, values array<double>"), "id", "values", smallest_if_low)
+    assert_rows(found, [(key, min(values) if min(values) < 90 else None) for key, values in rows])
+
+
 def test_sampling_is_repeatable_and_weighs_copies_like_other_rows(spark):
     values = [-1] * 30 + list(range(70))
     rows = table(spark, [(key, v) for key in range(400) for v in values] + [(400, None)] * 3, "key long, value long")
