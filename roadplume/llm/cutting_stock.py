@@ -11,11 +11,10 @@ import numpy as np
 Pattern = Counter[int]  # How many pieces of each length share a sequence.
 
 _EPSILON = 1e-7
-_COLUMNS_PER_PRICING = 64
-_PIVOTS_PER_LENGTH = 20
+_COLUMNS_PER_PRICING = 256
 
 
-def plan_patterns(demand: dict[int, int], capacity: int, gap: float = 1e-3) -> list[tuple[Pattern, int]]:
+def plan_patterns(demand: dict[int, int], capacity: int, max_pivots: int = 1500) -> list[tuple[Pattern, int]]:
     """Patterns, and how many sequences use each, that hold exactly `demand[length]` pieces of every length.
 
     The linear program's solution is rounded down, and the few pieces left over fill sequences one by one.
@@ -28,18 +27,18 @@ def plan_patterns(demand: dict[int, int], capacity: int, gap: float = 1e-3) -> l
             plan.append((pattern, sequences))
             left.subtract({length: pieces * sequences for length, pieces in pattern.items()})
 
-    for pattern, sequences in solve_relaxation(demand, capacity, gap):
+    for pattern, sequences in solve_relaxation(demand, capacity, max_pivots):
         use(pattern, sequences + _EPSILON)
     while any(left.values()):
         use(_fullest_pattern(+left, capacity), np.inf)
     return plan
 
 
-def solve_relaxation(demand: dict[int, int], capacity: int, gap: float) -> list[tuple[Pattern, float]]:
+def solve_relaxation(demand: dict[int, int], capacity: int, max_pivots: int) -> list[tuple[Pattern, float]]:
     """Minimise the fractional number of sequences by the revised simplex method with generated columns.
 
-    It ends within the relative `gap` of a proven lower bound. A budget of pivots guards against stalling; the
-    solution is feasible after every pivot.
+    It ends when it meets a proven lower bound, or after `max_pivots`, because the last thousandths take the method
+    very long. The solution is feasible after every pivot.
     """
     if not demand:
         return []
@@ -54,7 +53,7 @@ def solve_relaxation(demand: dict[int, int], capacity: int, gap: float) -> list[
     usage, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
     lower_bound, pivots = wanted @ lengths / capacity, 0
 
-    while usage.sum() > lower_bound * (1 + gap + _EPSILON) and pivots < _PIVOTS_PER_LENGTH * len(lengths):
+    while usage.sum() > lower_bound * (1 + 2 * _EPSILON) and pivots < max_pivots:
         best_value, columns = price_columns(lengths, prices, capacity)
         lower_bound = max(lower_bound, np.maximum(prices, 0) @ wanted / best_value)
         pivots += 1
