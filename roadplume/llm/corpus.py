@@ -73,6 +73,11 @@ def store_lookup(rows: DataFrame, nested: str | None = None) -> DataFrame:
         return lookup_table(rows, nested)
 
 
+def store_join_side(rows: DataFrame) -> DataFrame:
+    """Store a join side that grows with the corpus. The join shuffles at every size, and splits hot keys."""
+    return store(rows).hint("merge")
+
+
 def select_by_key(docs: DataFrame, key: Column, keys: DataFrame, listed: bool) -> DataFrame:
     """The rows of `docs` whose `key` is, or is not, in the single column of `keys`. No column is added."""
     lookup = store_lookup(keys.toDF("listed_key").distinct())

@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = SH
     )
     marks = _repeated_ranges(texts.drop("doc_id"), min_length, max(1, min_length * 2 // 3), shard_bytes)
     ranges = marks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
-    marked = texts.join(corpus.store_lookup(ranges, "ranges"), _DOCUMENT, "left").select("doc_id", "text", "ranges")
+    marked = texts.join(corpus.store_join_side(ranges), _DOCUMENT, "left").select("doc_id", "text", "ranges")
     return map_texts(marked, _cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
 
 
@@ -60,7 +60,7 @@ def _repeated_ranges(passages: DataFrame, min_length: int, choices: int, shard_b
     schema = "document long, text_hash long, origin int, start int, length int, anchor long, content long"
     excerpts = corpus.store(map_texts(passages, lambda batch: _excerpts(batch, min_length, choices), schema))
     recurring = excerpts.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    excerpts = corpus.store(excerpts.join(corpus.store_lookup(recurring), "anchor", "left_semi"))
+    excerpts = corpus.store(excerpts.join(corpus.store_join_side(recurring), "anchor", "left_semi"))
 
     place = F.min(F.struct(*_PASSAGE, "start", "length")).alias("place")
     variants = excerpts.groupBy("anchor", "content").agg((F.count("*") == 1).alias("single"), place)
@@ -73,7 +73,7 @@ def _repeated_ranges(passages: DataFrame, min_length: int, choices: int, shard_b
     undecided = ((F.count("*") > 1) & F.bool_or("single")).alias("undecided")
     anchors = variants.groupBy("anchor").agg(crowded, undecided).where("undecided")
     fetched, size = corpus.store_measured(
-        _fetch(passages, variants.join(corpus.store_lookup(anchors), "anchor")),
+        _fetch(passages, variants.join(corpus.store_join_side(anchors), "anchor")),
         crowded=F.count_if("crowded"),
         bytes=F.sum(F.when(~F.col("crowded"), F.length("text"))),
     )
@@ -82,7 +82,7 @@ def _repeated_ranges(passages: DataFrame, min_length: int, choices: int, shard_b
     matched = shards.applyInArrow(
         lambda rows: _long_matches(rows, min_length), "document long, text_hash long, start int, stop int"
     )
-    ranges = corpus.store(ranges.unionByName(matched))
+    ranges = ranges.unionByName(corpus.store(matched))
     if size["crowded"]:
         narrower = fetched.where("crowded").select(*_PASSAGE, "text")
         return ranges.unionByName(_repeated_ranges(narrower, min_length, max(1, choices // 6), shard_bytes))
@@ -92,7 +92,7 @@ def _repeated_ranges(passages: DataFrame, min_length: int, choices: int, shard_b
 def _fetch(passages: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted excerpts as passages of their own. A long passage meets all its requests in one row."""
     request = F.struct("anchor", "single", "crowded", "start", "length")
-    requests = corpus.store_lookup(wanted.groupBy(*_PASSAGE).agg(F.collect_list(request).alias("requests")), "requests")
+    requests = corpus.store_join_side(wanted.groupBy(*_PASSAGE).agg(F.collect_list(request).alias("requests")))
     cut = F.expr("""inline(flatten(transform(array(text), whole -> transform(requests, r -> struct(
         r.anchor, r.single, r.crowded, r.start AS origin, substring(whole, r.start - origin + 1, r.length) AS text)))))""")
     return passages.join(requests, _PASSAGE).select(*_DOCUMENT, cut).distinct()
