@@ -45,12 +45,17 @@ def solve_relaxation(demand: dict[int, int], capacity: int, max_pivots: int) ->
     lengths = np.array(sorted(demand))
     row_of = {length: row for row, length in enumerate(lengths.tolist())}
     wanted = np.array([demand[length] for length in row_of], float)
-    basis = _first_fit_basis(lengths, wanted, capacity)
-    matrix = np.zeros((len(lengths), len(lengths)))
-    for column, pattern in enumerate(basis):
-        matrix[[row_of[length] for length in pattern], column] = list(pattern.values())
-    inverse = np.linalg.inv(matrix)
-    usage, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
+    start = _first_fit_basis(lengths, wanted, capacity)
+    inverse = np.eye(len(lengths))
+
+    def direction(pattern: Pattern) -> np.ndarray:
+        return sum(inverse[:, row_of[length]] * pieces for length, pieces in pattern.items())
+
+    # The start is inverted column by column. A threaded LAPACK call can deadlock in a process that has forked.
+    for used_up, pattern in start.items():
+        _exchange(inverse, direction(pattern), row_of[used_up])
+    basis = [start[length] for length in row_of]
+    usage, prices = np.maximum((inverse * wanted).sum(axis=1), 0), inverse.sum(axis=0)
     lower_bound, pivots = wanted @ lengths / capacity, 0
 
     while usage.sum() > lower_bound * (1 + 2 * _EPSILON) and pivots < max_pivots:
@@ -58,10 +63,9 @@ def solve_relaxation(demand: dict[int, int], capacity: int, max_pivots: int) ->
         lower_bound = max(lower_bound, np.maximum(prices, 0) @ wanted / best_value)
         pivots += 1
         for pattern in columns:
-            rows, pieces = [row_of[length] for length in pattern], np.array(list(pattern.values()), float)
-            reduced_cost = 1 - prices[rows] @ pieces
+            reduced_cost = 1 - sum(prices[row_of[length]] * pieces for length, pieces in pattern.items())
             if reduced_cost < -_EPSILON:
-                leaving = _pivot(inverse, usage, inverse[:, rows] @ pieces)
+                leaving = _pivot(inverse, usage, direction(pattern))
                 basis[leaving] = pattern
                 prices += reduced_cost * inverse[leaving]
                 pivots += 1
@@ -94,18 +98,23 @@ def _pivot(inverse: np.ndarray, usage: np.ndarray, direction: np.ndarray) -> int
     """Bring a column into the basis, in place, and return the position that it takes."""
     shrinking = np.flatnonzero(direction > _EPSILON)
     leaving = shrinking[((usage[shrinking] + _EPSILON) / direction[shrinking]).argmin()]
-    step, pivot_row = usage[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    touched = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-    inverse[touched] -= np.outer(direction[touched], pivot_row)
+    step = usage[leaving] / direction[leaving]
     np.maximum(usage - step * direction, 0, out=usage)
-    inverse[leaving], usage[leaving] = pivot_row, step
+    usage[leaving] = step
+    _exchange(inverse, direction, leaving)
     return leaving
 
 
-def _first_fit_basis(lengths: np.ndarray, wanted: np.ndarray, capacity: int) -> list[Pattern]:
-    """A feasible start. Each pattern takes the longest pieces that fit and uses up one length, so it is a basis."""
+def _exchange(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    pivot_row, touched = inverse[leaving] / direction[leaving], np.flatnonzero(np.abs(direction) > _EPSILON**2)
+    inverse[touched] -= np.outer(direction[touched], pivot_row)
+    inverse[leaving] = pivot_row
+
+
+def _first_fit_basis(lengths: np.ndarray, wanted: np.ndarray, capacity: int) -> dict[int, Pattern]:
+    """A feasible start: patterns of the longest pieces that fit, each under the one length that it uses up."""
     left = dict(zip(lengths[::-1].tolist(), wanted[::-1].tolist()))
-    basis = []
+    basis = {}
     while left:
         pattern, room = Counter(), capacity
         for length in left:
@@ -115,7 +124,7 @@ def _first_fit_basis(lengths: np.ndarray, wanted: np.ndarray, capacity: int) ->
         for length, pieces in pattern.items():
             left[length] -= sequences * pieces
         del left[used_up]
-        basis.append(pattern)
+        basis[used_up] = pattern
     return basis
 
 
