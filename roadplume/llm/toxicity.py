@@ -25,10 +25,10 @@ from roadplume.llm.batches import bounds_of, letters_only, map_texts, per_worker
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _PRIOR_OCCURRENCES = 3.0
 _MIN_LOG_ODDS = 2.0
-_MIN_Z_SCORE = 3.3
 # Every ordinary word costs a passage at least this much, so that passages end.
 _LEAST_PENALTY = 0.01
 _FOLDS = 5
+_PRIOR_TOXIC_SHARE = 0.05
 
 _SEGMENTS = "array<struct<first_word: long, n_words: long, log_odds: double>>"
 
@@ -44,11 +44,15 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Clean text has `rate` * exp(-`decay` * s) segments above score s per word; the rest is the logistic curve."""
+    """Clean text has `rate` * exp(-`decay` * s) segments above score s per word.
+
+    A text without segments is toxic with probability `floor`; `intercept` and `slope` give the curve for the others.
+    """
 
     lexicon: Lexicon
     rate: float
     decay: float
+    floor: float
     intercept: float
     slope: float
 
@@ -58,7 +62,7 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 50_000, max_t
 
     At most `max_documents` rows are used, chosen by hash, and the lexicon holds the `max_terms` most significant terms.
     Copies and most near copies count once. The calibration is fitted on documents scored by lexicons that have not
-    seen them. Without telling words, or without any label, all texts get the same low score.
+    seen them. Without telling words, or without any label, all texts get the same score.
     """
     examples = _examples(labelled, max_documents)
     *partial, lexicon = _lexicons(examples, max_terms)
@@ -73,8 +77,10 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 50_000, max_t
     rate = peaks / words * math.exp(decay * _MIN_LOG_ODDS)
 
     rounded = F.round(_evidence(_with_p_values(rate, decay)), 2).alias("evidence")
-    histogram = scanned.groupBy(rounded).agg(F.count("*"), F.sum("toxic")).collect()
-    return ToxicityModel(lexicon, rate, decay, *_logistic_curve(np.array(sorted(histogram), float).reshape(-1, 3)))
+    histogram = np.reshape(sorted(scanned.groupBy(rounded).agg(F.count("*"), F.sum("toxic")).collect()), (-1, 3))
+    _, quiet, quiet_but_toxic = histogram[histogram[:, 0] == 0].sum(axis=0).tolist()
+    floor = (quiet_but_toxic + _PRIOR_TOXIC_SHARE) / (quiet + 1)
+    return ToxicityModel(lexicon, rate, decay, floor, *_logistic_curve(histogram[histogram[:, 0] > 0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) -> DataFrame:
@@ -85,7 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     """
     texts = docs.select("doc_id", F.make_valid_utf8(corpus.whole_text()).alias("text"), F.lit(0).alias("fold"))
     segments = _with_p_values(model.rate, model.decay)
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(segments)))
+    curve = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(segments)))
+    score = F.greatest(F.lit(model.floor), F.when(F.size("segments") > 0, curve))
     passages = F.filter(segments, lambda segment: segment["p_value"] <= significance)
     return _scan(texts, [model.lexicon]).select("doc_id", score.alias("score"), passages.alias("passages"))
 
@@ -160,7 +167,8 @@ def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexic
     clean, toxic = np.log((counts + _PRIOR_OCCURRENCES * shares) / shares)
     expected = np.maximum(counts.sum(axis=0), 1) * shares
     deviance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    telling = (toxic - clean >= _MIN_LOG_ODDS) & (deviance >= _MIN_Z_SCORE**2)
+    # Among n harmless terms, chance alone takes the largest deviance to about 2 ln n.
+    telling = (toxic - clean >= _MIN_LOG_ODDS) & (deviance >= 2 * math.log(len(terms) + 1))
     whole_words = telling & np.array([term.endswith(" ") for term in terms], bool)
     other_clean, other_toxic = np.log1p(-counts[:, whole_words].sum(axis=1) / totals)
     background = min(other_toxic - other_clean, -_LEAST_PENALTY)
