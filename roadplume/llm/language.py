@@ -15,10 +15,11 @@ from roadplume.llm.batches import letters_only, map_texts, per_worker
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-_LEVEL = 5
+_LEVEL = 9
 # A text is compressed in parts, because further into a part its own past would outweigh the dictionary.
 _PART_BYTES = 4096
-_FRAME_BYTES = 9
+# Without something easy to compress in front, a short text would be stored as it is, whatever the dictionary.
+_LEAD_IN = b" " * 40
 # By chance, compressed sizes differ by about this multiple of their square root.
 _NOISE = 0.25
 
@@ -27,7 +28,7 @@ def train_dictionaries(docs: DataFrame, excerpts: int = 256, excerpt_chars: int
     """A raw-content dictionary for each `lang`: an excerpt from each of at most `excerpts` different texts.
 
     The texts are those with the lowest hashes, so copies count once and row order does not matter. Rows without
-    lang or letters teach nothing. More than `MAX_LANGUAGES` languages are refused, which bounds the model.
+    lang or letters teach nothing. The most common language comes first, and more than `MAX_LANGUAGES` are refused.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
@@ -39,10 +40,11 @@ def train_dictionaries(docs: DataFrame, excerpts: int = 256, excerpt_chars: int
     # Thinning first means that no task ranks more than a few times `excerpts` rows, however common a language is.
     thinned = drawn.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("texts") < 3 * excerpts)
     excerpt = F.make_valid_utf8(F.substring("text", middle, excerpt_chars))
-    distinct = thinned.groupBy("lang", "draw").agg(F.min(excerpt).alias("excerpt"))
+    distinct = thinned.groupBy("lang", "texts", "draw").agg(F.min(excerpt).alias("excerpt"))
     ranked = distinct.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     chosen = defaultdict(list)
-    for lang, _, text in sorted(ranked.where(F.col("place") <= excerpts).select("lang", "place", "excerpt").collect()):
+    best = ranked.where(F.col("place") <= excerpts).select(-F.col("texts"), "lang", "place", "excerpt")
+    for _, lang, _, text in sorted(best.collect()):
         chosen[lang].append(text)
     return {lang: " ".join(letters_only(pa.array(texts)).to_pylist()).encode() for lang, texts in chosen.items()}
 
@@ -50,12 +52,12 @@ def train_dictionaries(docs: DataFrame, excerpts: int = 256, excerpt_chars: int
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Per document: doc_id, closest, score, margin, rejected and language.
 
-    `closest` is the language that compresses the whole text's letters best; ties go to the first name. `margin` is the
+    `closest` is the language that compresses the whole text's letters best; ties go to the first one. `margin` is the
     share of bytes that it saves over the runner-up, and `score`, from 0 to 1, weighs that saving against chance.
     A margin under `min_margin` is `rejected`, and `language` is then "und". If a text has no letter, or there is no
     dictionary, even `closest` is "und", with a score of 0. A single dictionary has no runner-up and a margin of 1.
     """
-    languages = sorted(dictionaries)
+    languages = list(dictionaries)
     compressors = per_worker(docs.sparkSession, _compressors, [dictionaries[lang] for lang in languages])
 
     def classify(batch: pa.RecordBatch) -> dict:
@@ -89,5 +91,6 @@ def _compressors(contents: list[bytes]) -> list[zstandard.ZstdCompressor]:
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
-    parts = (text[start : start + _PART_BYTES] for start in range(0, len(text), _PART_BYTES))
-    return sum(len(compressor.compress(part)) - _FRAME_BYTES for part in parts)
+    parts = (_LEAD_IN + text[start : start + _PART_BYTES] for start in range(0, len(text), _PART_BYTES))
+    overhead = len(compressor.compress(_LEAD_IN))
+    return max(1, sum(len(compressor.compress(part)) - overhead for part in parts))
