@@ -57,12 +57,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = SH
 
 def _repeated_ranges(passages: DataFrame, min_length: int, choices: int, shard_bytes: int) -> DataFrame:
     """Ranges of documents that cover the repeated windows of `passages`. A window has `choices` possible anchors."""
-    schema = "document long, text_hash long, origin int, start int, length int, anchor long, content long"
+    schema = "document long, text_hash long, origin int, start int, length int, anchor long, content long, periodic boolean"
     excerpts = corpus.store(map_texts(passages, lambda batch: _excerpts(batch, min_length, choices), schema))
-    recurring = excerpts.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    recurs = (F.count("*") > 1) | F.bool_or("periodic")
+    recurring = excerpts.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor")
     excerpts = corpus.store(excerpts.join(corpus.store_join_side(recurring), "anchor", "left_semi"))
 
-    place = F.min(F.struct(*_PASSAGE, "start", "length")).alias("place")
+    place = F.min(F.struct(*_PASSAGE, "start", "length", "periodic")).alias("place")
     variants = excerpts.groupBy("anchor", "content").agg((F.count("*") == 1).alias("single"), place)
     variants = corpus.store(variants.select("anchor", "content", "single", "place.*"))
     copied = excerpts.join(variants.where(~F.col("single")), ["anchor", "content"], "left_semi")
@@ -70,7 +71,7 @@ def _repeated_ranges(passages: DataFrame, min_length: int, choices: int, shard_b
 
     # With a single choice the anchor is the hash of the whole window, so it has next to no different excerpts.
     crowded = ((F.sum("length") > shard_bytes) & F.lit(choices > 1)).alias("crowded")
-    undecided = ((F.count("*") > 1) & F.bool_or("single")).alias("undecided")
+    undecided = (recurs & F.bool_or("single")).alias("undecided")
     anchors = variants.groupBy("anchor").agg(crowded, undecided).where("undecided")
     fetched, size = corpus.store_measured(
         _fetch(passages, variants.join(corpus.store_join_side(anchors), "anchor")),
@@ -116,13 +117,15 @@ def _excerpts(batch: pa.RecordBatch, min_length: int, choices: int) -> dict:
     owner, starts = np.repeat(owner, parts), np.repeat(starts[:-1], parts) + skipped
     lengths = np.minimum(np.repeat(windows, parts) - skipped, _MOST_WINDOWS) + min_length - 1
     raw = data.tobytes()
-    contents = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), (starts + lengths).tolist())]
+    contents = [raw[first:last] for first, last in zip(starts.tolist(), (starts + lengths).tolist())]
     return {
         **{name: batch[name].take(owner) for name in _PASSAGE},
         "start": batch["origin"].to_numpy()[owner] + starts - bounds[owner],
         "length": lengths,
         "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
-        "content": np.array(contents, np.uint64).view(np.int64),
+        "content": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
+        # If two windows of one excerpt are equal, the part that all its windows have in common occurs again.
+        "periodic": [text.find(text[-min_length:min_length], len(text) - min_length + 1) >= 0 for text in contents],
     }
 
 
