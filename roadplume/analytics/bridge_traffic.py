@@ -14,10 +14,10 @@ from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.functions.hexgrid import CITY_GRID, HexGrid
 from roadplume.functions.readings import has_position, is_vehicle, position, present
 from roadplume.operators.copies import measure_once
+from roadplume.operators.lookup import Lookup
 from roadplume.operators.nearest import join_nearest_line
 from roadplume.operators.proximity import join_near_lines
 from roadplume.operators.sequences import sessions
-from roadplume.runtime import lookup_table
 
 
 def grid_join(
@@ -27,7 +27,7 @@ def grid_join(
 
     The sample's own distance is not checked; `grid_accuracy` shows what that costs.
     """
-    return in_cells(samples, grid).join(lookup_table(zone_cells(bridges, radius, grid)), ["q", "r"])
+    return Lookup(zone_cells(bridges, radius, grid), ["q", "r"]).join(in_cells(samples, grid))
 
 
 def grid_pair_count(
@@ -43,10 +43,12 @@ def grid_pair_count(
 def grid_traffic(
     samples: DataFrame, bridges: DataFrame, radius: float = BRIDGE_RADIUS, grid: HexGrid = CITY_GRID
 ) -> DataFrame:
-    """The samples and distinct vehicles that `grid_join` gives each bridge."""
+    """The samples and distinct vehicles that `grid_join` gives each bridge, from counts per cell and vehicle."""
+    visits = in_cells(samples, grid).groupBy("q", "r", "vehicle_id").count()
+    totals = F.sum("count").alias("sample_count"), F.count_distinct("vehicle_id").alias("vehicle_count")
 
     def traffic(lines: DataFrame) -> DataFrame:
-        return grid_join(samples, lines, radius, grid).groupBy("bridge_id").agg(*readings.traffic_counts())
+        return Lookup(zone_cells(lines, radius, grid), ["q", "r"]).join(visits).groupBy("bridge_id").agg(*totals)
 
     return measure_once(bridges, "bridge_id", "coordinates", traffic).where(present("sample_count"))
 

@@ -16,7 +16,7 @@ from roadplume.functions.segments import Segment, buffer_reach
 from roadplume.functions.wkt import polygon_wkt
 from roadplume.operators.proximity import join_near_segments
 from roadplume.operators.ranking import top_ranked
-from roadplume.runtime import broadcast_if_small, materialize
+from roadplume.runtime import broadcast_if_small, lookup_table, materialize
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,12 @@ class Hotspot:
 
 def find_hotspot(samples: DataFrame, radius: float = lanes.ZONE_RADIUS, frame: Frame = CITY_FRAME) -> Hotspot:
     """Find the most polluted lane and its chord. Only these two single rows are fetched."""
-    lane = lanes.most_polluted(samples).first()
+    return hotspot_among(lanes.polluting(lanes.pollutant_totals(samples)), samples, radius, frame)
+
+
+def hotspot_among(polluting_lanes: DataFrame, samples: DataFrame, radius: float, frame: Frame) -> Hotspot:
+    """`find_hotspot` for a job that already has the `total_emission` of the polluting lanes."""
+    lane = polluting_lanes.where(F.col("lane_id").isNotNull()).orderBy(lanes.most_polluted_first()).first()
     if lane is None:
         return Hotspot(None, None, FixedLine([], frame), radius)
     ends = lanes.endpoints(samples.where(F.col("lane_id") == lane.lane_id)).first()
@@ -99,19 +104,20 @@ def top_zones(
     return leaders.join(areas, "lane_id", "left").join(vehicles, "lane_id", "left").fillna(0, "vehicle_count")
 
 
+def with_relations(samples: DataFrame, hotspot: Hotspot) -> DataFrame:
+    """Add `distance_m` to the chord, `zone_intersects` and `zone_contains`; null without a position or a chord."""
+    # The zone lies within the radius, so the dearer test is needed only there.
+    reach = F.when(F.col("distance_m") <= hotspot.radius, hotspot.reach()).otherwise(F.col("distance_m"))
+    measured = samples.withColumn("distance_m", F.when(hotspot.chord.exists(), hotspot.chord.distance(*position())))
+    relations = {"zone_intersects": F.col("reach") <= hotspot.radius, "zone_contains": F.col("reach") < hotspot.radius}
+    return measured.withColumn("reach", reach).withColumns(relations).drop("reach")
+
+
 def sample_relations(samples: DataFrame, hotspot: Hotspot) -> DataFrame:
     """Every sample with whether it meets or is inside the zone, and its distance to the chord."""
-    intersects = F.col("reach") <= hotspot.radius
-    # The zone lies within the radius, so the dearer test is needed only there.
-    reach = F.when(F.col("distance_m") > hotspot.radius, F.col("distance_m")).otherwise(hotspot.reach())
-    measured = samples.where(hotspot.chord.exists()).withColumn("distance_m", hotspot.chord.distance(*position()))
-    return measured.withColumn("reach", reach).select(
-        *IDENTITY,
-        intersects.alias("zone_intersects"),
-        (F.col("reach") < hotspot.radius).alias("zone_contains"),
-        "distance_m",
-        F.when(intersects, F.array(*position())).alias("intersection_point"),
-    )
+    meeting_point = F.when(F.col("zone_intersects"), F.array(*position())).alias("intersection_point")
+    related = with_relations(samples.where(hotspot.chord.exists()), hotspot)
+    return related.select(*IDENTITY, "zone_intersects", "zone_contains", "distance_m", meeting_point)
 
 
 def farthest_samples(samples: DataFrame, hotspot: Hotspot, count: int = 20) -> DataFrame:
@@ -122,8 +128,13 @@ def farthest_samples(samples: DataFrame, hotspot: Hotspot, count: int = 20) -> D
 
 
 def join_lane_metrics(lane_stats: DataFrame, samples: DataFrame, hotspot: Hotspot) -> DataFrame:
-    """Each sample inside the zone with the metrics of every measurement of its lane."""
-    joined = zone_samples(samples, hotspot).join(with_metrics(lane_stats), "lane_id")
+    """Each sample inside the zone with the metrics of every measurement of its lane.
+
+    The zone has few lanes but the busiest one, so their measurements go to the samples rather than the reverse.
+    """
+    inside = zone_samples(samples, hotspot)
+    measured = lane_stats.join(lookup_table(inside.select("lane_id").distinct()), "lane_id", "left_semi")
+    joined = inside.join(lookup_table(with_metrics(measured).select("lane_id", "interval_begin", *METRICS)), "lane_id")
     return joined.select("lane_id", "vehicle_id", "timestep_time", "interval_begin", *METRICS)
 
 

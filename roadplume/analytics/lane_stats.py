@@ -90,10 +90,10 @@ def compare_with_samples(lane_stats: DataFrame, samples: DataFrame) -> DataFrame
     return compared.withColumn("coverage", F.try_divide("sample_count", "reported_seconds"))
 
 
-def slow_samples(samples: DataFrame, lane_stats: DataFrame, speed_share: float = 0.5) -> DataFrame:
+def slow_samples(samples: DataFrame, lane_stats: DataFrame, *also_equal: str, speed_share: float = 0.5) -> DataFrame:
     """Each sample of a moving vehicle with every measurement of its lane and time that it runs well below."""
-    speed = F.col("vehicle_speed")
-    moving = samples.where(is_vehicle() & (speed > 0)).select("lane_id", "vehicle_id", "timestep_time", speed)
-    measured = lane_stats.select("lane_id", "interval_begin", "interval_end", "lane_speed").where("lane_speed > 0")
-    pairs = join_intervals(moving, measured, "lane_id", "timestep_time", "interval_begin", "interval_end")
+    speed, keys = F.col("vehicle_speed"), ["lane_id", *also_equal]
+    moving = samples.where(is_vehicle() & (speed > 0)).select(*keys, "vehicle_id", "timestep_time", speed)
+    measured = lane_stats.select(*keys, "interval_begin", "interval_end", "lane_speed").where("lane_speed > 0")
+    pairs = join_intervals(moving, measured, keys, "timestep_time", "interval_begin", "interval_end")
     return pairs.where(speed < F.col("lane_speed") * speed_share).drop("interval_end")

@@ -11,7 +11,7 @@ from roadplume.functions.readings import present
 from roadplume.functions.segments import Segment, axis_distance
 from roadplume.functions.wkt import line_wkt, polygon_wkt
 from roadplume.operators.copies import measure_once
-from roadplume.operators.proximity import join_near_segments
+from roadplume.operators.proximity import sum_near_segments
 from roadplume.operators.ranking import with_rank
 from roadplume.runtime import lookup_table, materialize
 
@@ -45,6 +45,12 @@ def emission_ranking(samples: DataFrame) -> DataFrame:
     return with_rank(polluting(pollutant_totals(samples)), most_polluted_first(), "emission_rank")
 
 
+def leading_lanes(hourly_totals: DataFrame, count: int) -> DataFrame:
+    """The `count` lanes with the largest `total_emission` in each hour. Each task passes on only its own best."""
+    place = F.row_number().over(Window.partitionBy("hour_no").orderBy(most_polluted_first()))
+    return hourly_totals.withColumn("emission_rank", place).where(F.col("emission_rank") <= count)
+
+
 def hourly_hotspots(samples: DataFrame, count: int = 3) -> DataFrame:
     """Each hour's most polluted lanes, with their share of the hour and their rank an hour earlier.
 
@@ -53,15 +59,14 @@ def hourly_hotspots(samples: DataFrame, count: int = 3) -> DataFrame:
     timed = samples.where(present("timestep_time", "lane_id"))
     totals = polluting(timed.groupBy(readings.hour_no(), "lane_id").agg(*readings.pollutant_totals()))
     totals = materialize(totals.select("hour_no", "lane_id", "total_emission"))
-    place = F.row_number().over(Window.partitionBy("hour_no").orderBy(most_polluted_first()))
-    leaders = totals.withColumn("emission_rank", place).where(F.col("emission_rank") <= count)
+    leaders = lookup_table(leading_lanes(totals, count))
     hours = totals.groupBy("hour_no").agg(F.sum("total_emission").alias("hour_emission"))
 
     standing = F.struct((-F.col("total_emission")).alias("lead"), "lane_id").alias("standing")
     earlier = totals.select((F.col("hour_no") + 1).alias("hour_no"), "lane_id", standing)
     previous_ranks = (
-        earlier.join(leaders, ["hour_no", "lane_id"], "left_semi")
-        .join(earlier.select("hour_no", F.col("standing").alias("rival")), "hour_no")
+        earlier.select("hour_no", F.col("standing").alias("rival"))
+        .join(lookup_table(earlier.join(leaders, ["hour_no", "lane_id"], "left_semi")), "hour_no")
         .groupBy("hour_no", "lane_id")
         .agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_rank"))
     )
@@ -139,17 +144,23 @@ def chords(samples: DataFrame, frame: Frame = CITY_FRAME) -> DataFrame:
 
 
 def centre_lines(samples: DataFrame, step: float = 10.0) -> DataFrame:
-    """Each lane's line through the mean position of its samples in every `step` metres along it.
+    """Each lane's line from its first to its last sample, through the mean position of every `step` metres between.
 
-    Unlike the chord it follows bends. Its size depends on the lane's length, not on its traffic.
+    Unlike the chord it follows bends. It has two or more points, and their number does not grow with the traffic.
     """
-    stretch = F.floor(F.col("vehicle_pos").cast("double") / step).alias("stretch")
+    stretch, place = F.floor(F.col("vehicle_pos").cast("double") / step).alias("stretch"), F.struct(*_PLACE)
+    means = collect_line(F.col("stretch"), F.col("point"))
+    start, end = (F.array(F.array(spot["vehicle_x"], spot["vehicle_y"])) for spot in (F.min("first"), F.max("last")))
     return (
         samples.where(present("lane_id", *_PLACE))
         .groupBy("lane_id", stretch)
-        .agg(F.array(F.avg("vehicle_x"), F.avg("vehicle_y")).alias("point"))
+        .agg(
+            F.array(F.avg("vehicle_x"), F.avg("vehicle_y")).alias("point"),
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
+        )
         .groupBy("lane_id")
-        .agg(collect_line(F.col("stretch"), F.col("point")).alias("coordinates"))
+        .agg(F.concat(start, F.slice(means, 2, F.greatest(F.size(means) - 2, F.lit(0))), end).alias("coordinates"))
     )
 
 
@@ -196,11 +207,14 @@ def buffer_zones(samples: DataFrame, radius: float = ZONE_RADIUS, frame: Frame =
 
 def zone_traffic(samples: DataFrame, radius: float = ZONE_RADIUS, frame: Frame = CITY_FRAME) -> DataFrame:
     """For every lane at once, the samples, vehicles and emissions closer to its chord than `radius`."""
-    emission = readings.emission().alias("emission")
-    points = sample_points(samples.where(readings.is_vehicle()), frame, "vehicle_id", emission)
+    amounts = {"sample_count": F.lit(1), "nearby_emission": readings.emission()}
+    points = sample_points(samples.where(readings.is_vehicle()).withColumns(amounts), frame, "vehicle_id", *amounts)
 
     def traffic(segments: DataFrame) -> DataFrame:
-        near = join_near_segments(points, segments, "lane_id", radius)
-        return near.groupBy("lane_id").agg(*readings.traffic_counts(), F.sum("emission").alias("nearby_emission"))
+        return sum_near_segments(points, segments, "lane_id", radius, "vehicle_id", list(amounts)).groupBy("lane_id").agg(
+            F.sum("sample_count").alias("sample_count"),
+            F.count("*").alias("vehicle_count"),
+            F.sum("nearby_emission").alias("nearby_emission"),
+        )
 
     return measure_once(chord_segments(samples, frame), "lane_id", "segment", traffic).fillna(0)

@@ -39,16 +39,21 @@ def find_longest(bridges: DataFrame, frame: Frame = DEGREES) -> Bridge:
     return Bridge(row.bridge_id, FixedLine(row.coordinates, frame)) if row else Bridge(None, FixedLine([], frame))
 
 
+def with_relations(samples: DataFrame, bridge: Bridge) -> DataFrame:
+    """Add `line_intersects`, `line_contains` and `distance_deg`; null without a position or a bridge."""
+    on_line, lon_lat, exists = F.col("line_intersects"), position(), bridge.line.exists()
+    return samples.withColumn("line_intersects", F.when(exists, bridge.line.intersects(*lon_lat))).withColumns(
+        {
+            "line_contains": F.when(exists, on_line & ~is_line_end(bridge.line.literal(), *lon_lat)),
+            "distance_deg": F.when(on_line, 0.0).when(exists, bridge.line.distance(*lon_lat)),
+        }
+    )
+
+
 def sample_relations(samples: DataFrame, bridge: Bridge) -> DataFrame:
     """Every sample with whether it is on the bridge's bare line or in its interior, and how far away."""
-    on_line, lon_lat = F.col("line_intersects"), position()
-    related = samples.where(bridge.line.exists()).withColumn("line_intersects", bridge.line.intersects(*lon_lat))
-    return related.select(
-        *IDENTITY,
-        on_line,
-        (on_line & ~is_line_end(bridge.line.literal(), *lon_lat)).alias("line_contains"),
-        F.when(on_line, 0.0).otherwise(bridge.line.distance(*lon_lat)).alias("distance_deg"),
-    )
+    related = with_relations(samples.where(bridge.line.exists()), bridge)
+    return related.select(*IDENTITY, "line_intersects", "line_contains", "distance_deg")
 
 
 def near_samples(samples: DataFrame, bridge: Bridge, distance: float = NEAR_DEGREES) -> DataFrame:

@@ -2,77 +2,86 @@
 
 Snapping each point to its nearest road puts a car on a bridge whenever it passes underneath. Here a trip
 gets the sequence of roads that is most likely as a whole, as in the hidden Markov model of Newson and Krumm
-(2009): points should be close to their road, and roads should change only where they share a node.
+(2009): points should be close to their road, roads should change only where they share a node, and across a gap
+in the track the route along the roads should be about as long as the straight line.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice, pairwise
-from statistics import fmean
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadplume.analytics.bridges import BRIDGE_RADIUS
-from roadplume.analytics.roads import road_links
+from roadplume.analytics.roads import road_links, road_network
 from roadplume.analytics.samples import sample_points
-from roadplume.analytics.tracks import TRIP, tracked, trip_points
+from roadplume.analytics.tracks import TRIP, TRIP_GAP, gather_trips, track_points, tracked
 from roadplume.analytics.ways import is_major_bridge, is_road, sound_lines, tag
+from roadplume.functions.arrays import bind, consecutive
 from roadplume.functions.frame import CITY_FRAME, Frame
-from roadplume.functions.readings import position
-from roadplume.operators.proximity import join_near_lines, with_nearby_segments
+from roadplume.functions.segments import axis_position
+from roadplume.operators.proximity import join_near_lines, join_near_segments
 from roadplume.operators.tiles import explode_segments
+from roadplume.operators.viterbi import cheapest_paths, transitions
 from roadplume.runtime import materialize
 from roadplume.sources.tables import StreetMap
 
-# Costs are negative log-likelihoods: of position noise in metres, of turning into a connected road, and of
-# appearing on a road that is not connected, which only gaps in the map or the track can explain.
+# Costs are negative log-likelihoods: of position noise in metres, of turning into another road, and of appearing
+# on a road to which no plausible route leads, which only a gap in the map or a stray position can explain.
 _POSITION_NOISE = 8.0
 _TURN_COST = 0.5
-_JUMP_COST = 25.0
+_BREAK_COST = 25.0
+# Each second without a sample makes this many more metres of detour as likely, and no vehicle exceeds this speed.
+_DETOUR_PER_SECOND = 1.0
+_TOP_SPEED = 60.0
 
-# The roads near one point: for each way id its distance, and its nodes around that point.
-_Options = dict[int, tuple[float, set[int]]]
-
-_STRETCH = pa.struct(
+_STRETCHES = pa.schema(
     {
+        "vehicle_id": pa.int64(),
+        "trip_no": pa.int32(),
+        "stretch_no": pa.int64(),
         "way_id": pa.int64(),
         "enter_time": pa.float32(),
         "leave_time": pa.float32(),
         "point_count": pa.int64(),
         "mean_offset_m": pa.float64(),
         "is_connected": pa.bool_(),
+        "via": pa.list_(pa.int64()),
+        "last_seen": pa.float32(),
     }
 )
 
+# A stretch, after one without points for each way that its trip took unseen to get there.
+_WITH_UNSEEN = """inline(array_append(
+    transform(coalesce(via, array()), (way, place) -> struct(
+        stretch_no - size(via) + place AS stretch_no, way AS way_id,
+        float(last_seen + (enter_time - last_seen) * (place + 1) / (size(via) + 2)) AS enter_time,
+        float(last_seen + (enter_time - last_seen) * (place + 2) / (size(via) + 2)) AS leave_time,
+        0L AS point_count, double(NULL) AS mean_offset_m, true AS is_connected)),
+    struct(stretch_no, way_id, enter_time, leave_time, point_count, mean_offset_m, is_connected)))"""
+
 
 def match_tracks(
-    samples: DataFrame,
-    street_map: StreetMap,
-    radius: float = 40.0,
-    frame: Frame = CITY_FRAME,
-    leg_seconds: float = 3600.0,
+    samples: DataFrame, street_map: StreetMap, radius: float = 40.0, frame: Frame = CITY_FRAME
 ) -> DataFrame:
-    """One row per stretch of a trip on one road, with its times, points and mean distance from the road.
+    """One row per stretch of a trip on one road, numbered from 1, with its times, points and mean distance from it.
 
-    `is_connected` tells whether the road shares a node with that of the stretch before, and is null for the
-    first stretch. Points with no road within `radius` count in a stretch with a null `way_id`. A trip longer
-    than `leg_seconds` is matched in legs of that length, each on its own.
+    A road that was driven while samples were lost has a stretch without points, with estimated times. `is_connected`
+    tells whether the road shares a node with that of the stretch before, and is null for the first stretch. Points
+    with no road within `radius` count in a stretch with a null `way_id`.
     """
+    links = materialize(road_links(sound_lines(street_map, is_road()), frame))
+    points = _with_options(sample_points(track_points(samples), frame, "vehicle_id", "timestep_time"), links, radius)
+    trips = materialize(gather_trips(points, "x", "y", "options").select(*TRIP, "points"))
 
-    @F.arrow_udf(from_arrow_type(pa.list_(_STRETCH)))
-    def match(legs: pa.Array) -> pa.Array:
-        return pa.array([_stretches(times, steps) for times, steps in _unpack(legs)], pa.list_(_STRETCH))
-
-    links = road_links(sound_lines(street_map, is_road()), frame)
-    points = trip_points(samples, leg_seconds=leg_seconds).withColumns(dict(zip("xy", frame.project(*position()))))
-    stretches = (
-        with_nearby_segments(points, links, F.struct("way_id", "a", "b"), radius)
-        .groupBy(*TRIP, "leg")
-        .agg(F.sort_array(F.collect_list(F.struct("timestep_time", "nearby"))).alias("points"))
-        .select(*TRIP, F.inline(match("points")))
-    )
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stretches, batches)
+
+    routed = trips.join(_gap_routes(trips, links, radius), TRIP, "left")
+    stretches = routed.mapInArrow(match, from_arrow_schema(_STRETCHES)).selectExpr(*TRIP, _WITH_UNSEEN)
     on_bridge = F.coalesce(tag("bridge") != "no", F.lit(False)).alias("on_bridge")
     roads = street_map.ways.where(is_road()).select("way_id", tag("highway").alias("highway"), on_bridge)
     return stretches.join(roads, "way_id", "left").select(*stretches.columns, "highway", "on_bridge")
@@ -97,57 +106,120 @@ def bridge_users(
     return bridges.select("way_id").join(users, "way_id", "left").fillna(0).withColumnRenamed("way_id", "bridge_id")
 
 
-def _unpack(legs: pa.Array) -> Iterator[tuple[list[float], list[_Options]]]:
-    """The times and the nearby roads of each leg's points. Arrow is read by column, which is much faster."""
-    times, nearby = legs.flatten().flatten()
-    labels, distances = nearby.flatten().flatten()
-    links = zip(*(column.to_numpy().tolist() for column in (distances, *labels.flatten())))
-    steps = (_options(islice(links, count)) for count in nearby.value_lengths().fill_null(0).to_numpy())
-    moments = iter(times.to_numpy().tolist())
-    for count in legs.value_lengths().to_numpy():
-        yield list(islice(moments, count)), list(islice(steps, count))
-
-
-def _options(links: Iterable[tuple[float, int, int, int]]) -> _Options:
-    options = {}
-    for distance, way, a, b in sorted(links):
-        options.setdefault(way, (distance, set()))[1].update((a, b))
-    return options
-
-
-def _cheapest_path(steps: list[_Options]) -> list[int]:
-    """One road per step, by the Viterbi algorithm."""
-    costs, origins = {None: 0.0}, []
-    for before, options in pairwise([{None: (0.0, set())}, *steps]):
-        reached, origin = {}, {}
-        for way, (distance, nodes) in options.items():
-            arrivals = {
-                last: cost + (0.0 if last == way else _JUMP_COST if nodes.isdisjoint(before[last][1]) else _TURN_COST)
-                for last, cost in costs.items()
-            }
-            origin[way] = min(arrivals, key=arrivals.get)
-            reached[way] = arrivals[origin[way]] + (distance / _POSITION_NOISE) ** 2 / 2
-        costs = reached
-        origins.append(origin)
-    path = [min(costs, key=costs.get)]
-    for origin in reversed(origins):
-        path.append(origin[path[-1]])
-    return path[-2::-1]
-
-
-def _stretches(times: list[float], steps: list[_Options]) -> list[dict]:
-    path = iter(_cheapest_path([options for options in steps if options]))
-    ways = [next(path) if options else None for options in steps]
-    stretches, left_at = [], None
-    for way, run in groupby(range(len(times)), key=ways.__getitem__):
-        indexes = list(run)
-        first, last = indexes[0], indexes[-1]
-        stretch = {"way_id": way, "enter_time": times[first], "leave_time": times[last], "point_count": len(indexes)}
-        if way is not None:
-            stretch["mean_offset_m"] = fmean(steps[index][way][0] for index in indexes)
-            if left_at is not None:
-                shared = steps[first][way][1] & steps[left_at][ways[left_at]][1]
-                stretch["is_connected"] = way == ways[left_at] or bool(shared)
-            left_at = last
-        stretches.append(stretch)
-    return stretches
+def _with_options(points: DataFrame, links: DataFrame, radius: float) -> DataFrame:
+    """Add `options`, one per way within the radius: its `distance`, its `nodes` around the point, and the two `ends`
+    of its nearest link, each with the metres along the link from there to the point."""
+    labelled = links.select(F.struct("way_id", "a", "b").alias("link"), "segment")
+    along, length = axis_position(F.col("axis"), F.col("x"), F.col("y")), 2 * F.col("axis.half")
+    nearest = F.struct("distance", "link.a", "link.b", along.alias("to_a"), (length - along).alias("to_b"))
+    ends = F.array(*(F.struct(F.col(f"at.{end}").alias("node"), F.col(f"at.to_{end}").alias("metres")) for end in "ab"))
+    per_way = (
+        join_near_segments(points, labelled, "link", radius)
+        .groupBy(*points.columns, "link.way_id")
+        .agg(F.min(nearest).alias("at"), F.array_union(F.collect_set("link.a"), F.collect_set("link.b")).alias("nodes"))
+        .select(*points.columns, F.struct("way_id", "at.distance", "nodes", ends.alias("ends")).alias("option"))
+    )
+    everywhere = per_way.unionByName(points, allowMissingColumns=True)
+    return everywhere.groupBy(*points.columns).agg(F.sort_array(F.collect_list("option")).alias("options"))
+
+
+def _gap_routes(trips: DataFrame, links: DataFrame, radius: float) -> DataFrame:
+    """Per trip, the plausible `routes` between consecutive points that are far enough apart to have skipped a road.
+
+    A route has the time at which it arrives, the ways that it joins, its cost and the ways `via` which it leads.
+    """
+    on_map = F.filter("points", lambda point: F.size(point["options"]) > 0)
+    steps = bind(on_map, lambda seen: consecutive(seen, lambda a, b: F.struct(a.alias("start"), b.alias("end"))))
+    gaps = trips.select(*TRIP, F.inline_outer(steps)).selectExpr(
+        *TRIP,
+        "end.timestep_time",
+        "hypot(end.x - start.x, end.y - start.y) AS straight",
+        "double(end.timestep_time) - start.timestep_time AS seconds",
+        "start.options AS leaving",
+        "end.options AS arriving",
+    )
+    gaps = gaps.where((F.col("straight") > radius) & (F.col("seconds") <= TRIP_GAP))
+    for side in ("leaving", "arriving"):
+        gaps = gaps.withColumn(side, F.explode(side)).withColumn(f"{side}_way", F.col(side)["way_id"])
+        gaps = gaps.withColumn(side, F.explode(F.col(side)["ends"]))
+
+    tolerance = _POSITION_NOISE + _DETOUR_PER_SECOND * F.col("seconds")
+    longest = F.least(F.col("straight") + _BREAK_COST * tolerance, _TOP_SPEED * F.col("seconds") + 2 * radius)
+    to_the_nodes = F.col("leaving.metres") + F.col("arriving.metres")
+    ends = {"origin": F.col("leaving.node"), "destination": F.col("arriving.node"), "limit": longest - to_the_nodes}
+    is_open = (F.col("leaving_way") != F.col("arriving_way")) & (longest >= F.greatest("straight", to_the_nodes))
+    requests = materialize(gaps.where(is_open).withColumns(ends))
+    found = requests.join(road_network(links).routes(requests, with_ways=True), ["origin", "destination"])
+    cost = _TURN_COST + F.abs(F.col("distance") + to_the_nodes - F.col("straight")) / tolerance
+    via = F.expr("filter(ways, (way, i) -> (i > 0 OR way != leaving_way) AND (i < size(ways) - 1 OR way != arriving_way))")
+    step = ["timestep_time", "leaving_way", "arriving_way"]
+    return (
+        found.where(F.col("distance") <= F.col("limit"))
+        .groupBy(*TRIP, *step)
+        .agg(F.min(F.struct(cost.alias("cost"), via.alias("via"))).alias("best"))
+        .groupBy(*TRIP)
+        .agg(F.collect_list(F.struct(*step, "best.cost", "best.via")).alias("routes"))
+    )
+
+
+def _elements(lists: pa.Array, parent: str) -> pa.RecordBatch:
+    """The structs in a column of lists, with the index of their list."""
+    return pa.RecordBatch.from_struct_array(lists.flatten()).append_column(parent, pc.list_parent_indices(lists))
+
+
+def _price(moves: pa.Table, options: pa.RecordBatch, routes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of each move from a `source` option to a `target` option, and the route that it takes or -1."""
+    costs, taken = np.full(len(moves), _BREAK_COST), np.full(len(moves), -1)
+    stays = pc.equal(moves["leaving_way"], moves["arriving_way"]).to_numpy()
+    turns = moves.append_column("move", pa.array(np.arange(len(moves)))).filter(~stays)
+    nodes = pa.table({"option": pc.list_parent_indices(options["nodes"]), "node": options["nodes"].flatten()})
+    inner = {"join_type": "inner", "use_threads": False}
+    at_junction = turns.join(nodes, "source", "option", **inner).join(nodes, ["target", "node"], ["option", "node"], **inner)
+    costs[at_junction["move"].to_numpy()] = _TURN_COST
+    numbered = pa.table(routes.drop_columns("via")).append_column("route", pa.array(np.arange(len(routes))))
+    routed = turns.join(numbered, ["trip", "timestep_time", "leaving_way", "arriving_way"], **inner)
+    costs[routed["move"].to_numpy()], taken[routed["move"].to_numpy()] = routed["cost"], routed["route"]
+    costs[stays] = 0
+    return costs, taken
+
+
+def _stretches(trips: pa.RecordBatch) -> pa.RecordBatch:
+    """Choose an option for every point of a batch of trips, and merge the runs of points on one way."""
+    points, routes = _elements(trips["points"], "trip"), _elements(trips["routes"], "trip")
+    options = _elements(points["options"], "point")
+    trip, time = points["trip"].to_numpy(), points["timestep_time"].to_numpy()
+    option_point, option_way, distance = (options[name].to_numpy() for name in ("point", "way_id", "distance"))
+    seen, counts = np.unique(option_point, return_counts=True)
+    is_first = np.diff(trip[seen], prepend=-1) != 0
+
+    sources, targets = transitions(counts, is_first)
+    ends = {"source": sources, "target": targets, "leaving_way": option_way[sources], "arriving_way": option_way[targets]}
+    arrival = {"trip": trip[option_point[targets]], "timestep_time": time[option_point[targets]]}
+    costs, taken = _price(pa.table(ends | arrival), options, routes)
+    chosen, moves = cheapest_paths(counts, is_first, (distance / _POSITION_NOISE) ** 2 / 2, costs)
+
+    def per_point(values: np.ndarray, at: np.ndarray, elsewhere) -> np.ndarray:
+        spread = np.full(len(points), elsewhere, values.dtype)
+        spread[at] = values
+        return spread
+
+    later, moves = seen[~is_first], moves[~is_first]
+    on_map, way = per_point(np.ones(len(seen), bool), seen, False), per_point(option_way[chosen], seen, 0)
+    connected = per_point(((costs[moves] < _BREAK_COST) | (taken[moves] >= 0)).astype(np.int8), later, -1)
+    starts = np.flatnonzero(np.diff(np.stack([trip, on_map, way]), prepend=-1).any(axis=0))
+    sizes, route = np.diff(starts, append=len(points)), per_point(taken[moves], later, -1)[starts]
+    via = routes["via"].take(pa.array(route, mask=route < 0))
+    number = np.cumsum(via.value_lengths().fill_null(0).to_numpy() + 1)
+    columns = {
+        **{name: trips[name].take(trip[starts]) for name in TRIP},
+        "stretch_no": number - number[np.searchsorted(trip[starts], trip[starts])] + 1,
+        "way_id": pa.array(way[starts], mask=~on_map[starts]),
+        "enter_time": time[starts],
+        "leave_time": time[starts + sizes - 1],
+        "point_count": sizes,
+        "mean_offset_m": pa.array(np.add.reduceat(per_point(distance[chosen], seen, 0), starts) / sizes, mask=~on_map[starts]),
+        "is_connected": pa.array(connected[starts] > 0, mask=connected[starts] < 0),
+        "via": via,
+        "last_seen": time[starts - 1],
+    }
+    return pa.RecordBatch.from_pydict(columns, _STRETCHES)

@@ -27,12 +27,13 @@ class Places(NamedTuple):
     """Map elements that should outline an area.
 
     `areas` are those that do, with `place` and `place_name`, and `pieces` are their resolved border ways.
-    `broken` are the others, each with its `problem`.
+    `broken` are the others, each with its `problem`. `ways` are further ways that were resolved in the same pass.
     """
 
     areas: DataFrame
     pieces: DataFrame
     broken: DataFrame
+    ways: DataFrame
 
     def area_index(self) -> AreaIndex:
         return AreaIndex(explode_segments(self.pieces, *AREA), AREA)
@@ -42,15 +43,18 @@ def is_city() -> Column:
     return tag("place") == "city"
 
 
-def find_places(street_map: StreetMap, wanted: Column) -> Places:
+def find_places(street_map: StreetMap, wanted: Column, also_resolve: Column | bool = False) -> Places:
     """The ways and area relations whose tags pass a test, sorted into whole and broken outlines.
 
     Ways join into rings exactly if every end node is shared by an even number of them, so this needs only
-    counts. A way that is tagged itself is treated as its own single member.
+    counts. A way that is tagged itself is treated as its own single member. The ways whose tags pass
+    `also_resolve` share the one join with the node table.
     """
     members = _members(street_map, wanted)
-    lines = resolve(street_map, street_map.ways.select("way_id").join(members, "way_id", "left_semi"))
-    pieces = materialize(members.join(lines.drop("node_ids", "positions"), "way_id", "left"))
+    needed = members.select("way_id").unionAll(street_map.ways.where(F.lit(also_resolve)).select("way_id"))
+    lines = resolve(street_map, street_map.ways.join(needed, "way_id", "left_semi"))
+    lines = materialize(lines.drop("node_ids", "positions"))
+    pieces = members.join(lines.drop("tags"), "way_id", "left")
     defect = (
         F.when(~present("way_id"), "no_members")
         .when(~present("status"), "missing_way")
@@ -65,7 +69,7 @@ def find_places(street_map: StreetMap, wanted: Column) -> Places:
     )
     areas = judged.where(~present("problem")).drop("problem")
     whole = pieces.select(*AREA, "head", "tail", "coordinates").join(areas, AREA, "left_semi")
-    return Places(areas, whole, judged.where(present("problem")))
+    return Places(areas, whole, judged.where(present("problem")), lines.where(F.lit(also_resolve)))
 
 
 def _members(street_map: StreetMap, wanted: Column) -> DataFrame:
@@ -80,11 +84,11 @@ def _members(street_map: StreetMap, wanted: Column) -> DataFrame:
     return materialize(listed.distinct().unionByName(described(street_map.ways, "way")))
 
 
-def find_city(street_map: StreetMap, name: str) -> Places:
+def find_city(street_map: StreetMap, name: str, also_resolve: Column | bool = False) -> Places:
     """The one city of that name, if any. Among several, a relation beats a way, then the largest id wins."""
-    namesakes = find_places(street_map, is_city() & (tag("name") == name))
+    namesakes = find_places(street_map, is_city() & (tag("name") == name), also_resolve)
     city = namesakes.areas.orderBy(F.col("element_kind") != "relation", F.desc("element_id")).limit(1)
-    return Places(city, namesakes.pieces.join(F.broadcast(city), AREA, "left_semi"), namesakes.broken)
+    return namesakes._replace(areas=city, pieces=namesakes.pieces.join(F.broadcast(city), AREA, "left_semi"))
 
 
 def boundaries(places: Places, frame: Frame = CITY_FRAME) -> DataFrame:

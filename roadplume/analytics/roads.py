@@ -1,9 +1,10 @@
 """The mapped road network: traffic per road, connected pieces and distances along it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadplume.analytics.samples import sample_points
+from roadplume.analytics.tracks import TRIP, trips
 from roadplume.analytics.ways import is_major_bridge, is_road, sound_lines, tag
 from roadplume.functions.arrays import bind, consecutive
 from roadplume.functions.frame import CITY_FRAME, Frame
@@ -11,14 +12,17 @@ from roadplume.functions.geometry import line_length
 from roadplume.functions.readings import emission, is_vehicle, traffic_counts
 from roadplume.functions.segments import Segment
 from roadplume.operators.components import with_component
-from roadplume.operators.nearest import snap_to_lines
+from roadplume.operators.nearest import join_nearest_line, snap_to_lines
+from roadplume.operators.overlay import first_meeting, join_meeting_segments
 from roadplume.operators.paths import Network
 from roadplume.operators.tiles import explode_segments, z_order
-from roadplume.runtime import lookup_table, materialize
+from roadplume.runtime import lookup_table, materialize, materialize_measured
 from roadplume.sources.tables import StreetMap
 
 # Links are ordered by tiles of this many metres when the network is cut into blocks.
 _PLACE_TILE = 100.0
+# What a bridge may span, in order of precedence.
+_OBSTACLE_KEYS = ("waterway", "railway", "highway")
 
 
 def _length(frame: Frame) -> Column:
@@ -52,7 +56,7 @@ def _with_way_group(ways: DataFrame, way_nodes: DataFrame) -> DataFrame:
 def components(ways: DataFrame, way_nodes: DataFrame) -> DataFrame:
     """Each road with the smallest way id and the number of roads of its connected piece of the network."""
     roads = ways.where(is_road()).select("way_id")
-    grouped = _with_way_group(roads, way_nodes.join(roads, "way_id", "left_semi"))
+    grouped = materialize(_with_way_group(roads, way_nodes.join(roads, "way_id", "left_semi")))
     pieces = grouped.groupBy("component").agg(
         F.min("way_id").alias("component_id"), F.count("*").alias("component_ways")
     )
@@ -90,17 +94,18 @@ def road_links(roads: DataFrame, frame: Frame) -> DataFrame:
     return roads.select("way_id", F.inline(bind(stops, lambda nodes: consecutive(nodes, link))))
 
 
-def _network(roads: DataFrame, frame: Frame) -> Network:
+def road_network(links: DataFrame) -> Network:
+    """The `road_links` prepared for shortest-path searches."""
     segment = Segment.unpack()
     facts = {"length": segment.length(), "place": z_order(segment.ax, segment.ay, _PLACE_TILE)}
-    return Network(road_links(roads, frame).withColumns(facts).drop("segment"))
+    return Network(links.withColumns(facts).drop("segment"))
 
 
 def distance_to_bridge(street_map: StreetMap, frame: Frame = CITY_FRAME) -> DataFrame:
     """The distance along roads from every road node to the nearest major-road bridge; null if cut off."""
     roads = _roads(street_map)
     on_bridges = roads.where("is_bridge").select(F.explode("node_ids").alias("node")).distinct()
-    return _network(roads, frame).distances_from(on_bridges).toDF("node_id", "distance_m")
+    return road_network(road_links(roads, frame)).distances_from(on_bridges).toDF("node_id", "distance_m")
 
 
 def closure_detours(street_map: StreetMap, limit: float = 1500.0, frame: Frame = CITY_FRAME) -> DataFrame:
@@ -109,5 +114,66 @@ def closure_detours(street_map: StreetMap, limit: float = 1500.0, frame: Frame =
     closures = roads.where("is_bridge AND head != tail").select(
         F.col("way_id").alias("closed_way"), F.col("head").alias("node"), F.col("tail").alias("goal"), _length(frame)
     )
-    detours = closures.join(_network(roads, frame).detours(closures, limit), ["closed_way", "goal"], "left")
+    detours = closures.join(road_network(road_links(roads, frame)).detours(closures, limit), ["closed_way", "goal"], "left")
     return detours.select(F.col("closed_way").alias("bridge_id"), "length_m", F.col("distance").alias("detour_m"))
+
+
+def bridge_spans(street_map: StreetMap, frame: Frame = CITY_FRAME) -> DataFrame:
+    """Each river, railway and road that a major-road bridge meets without a common node, and how far along it does."""
+    kind = F.coalesce(*(F.when(tag(key).isNotNull(), key) for key in _OBSTACLE_KEYS)).alias("obstacle_kind")
+    lines = materialize(sound_lines(street_map, kind.isNotNull()).select("way_id", "tags", "node_ids", "coordinates"))
+    bridges = lines.where(is_major_bridge()).selectExpr("way_id AS bridge_id", "coordinates", "node_ids AS bridge_nodes")
+    obstacles = lines.withColumnRenamed("way_id", "obstacle_id")
+
+    length, span = Segment.unpack().length(), Segment.unpack("other")
+    before = F.sum(length).over(Window.partitionBy("bridge_id").orderBy("segment_no")) - length
+    spans = explode_segments(bridges, "bridge_id", frame=frame).select("bridge_id", "segment", before.alias("before"))
+    along = F.col("before") + span.length() * first_meeting(span, Segment.unpack())
+    return (
+        join_meeting_segments(explode_segments(obstacles, "obstacle_id", frame=frame), spans, _PLACE_TILE)
+        .groupBy("bridge_id", "obstacle_id")
+        .agg(F.min(along).alias("along_m"))
+        .join(bridges, "bridge_id")
+        .join(obstacles, "obstacle_id")
+        .where(~F.arrays_overlap("bridge_nodes", "node_ids"))
+        .select("bridge_id", "obstacle_id", kind, tag("name").alias("obstacle_name"), "along_m")
+    )
+
+
+def trip_routes(samples: DataFrame, street_map: StreetMap, frame: Frame = CITY_FRAME) -> DataFrame:
+    """Each trip's length beside that of the shortest route between the road nodes nearest to its two ends.
+
+    A search first reaches only a little farther than its trip was driven. Where that finds nothing although the roads
+    are connected, it is repeated with a wider reach, so no route is missed and few searches cover much of the map.
+    """
+    roads, ends = _roads(street_map), {"origin": 1, "destination": -1}
+    spots = {end: F.struct(*frame.project(*(F.element_at("coordinates", at)[axis] for axis in (0, 1)))) for end, at in ends.items()}
+    spots = [spot.cast("struct<x: double, y: double>").alias(f"{end}_spot") for end, spot in spots.items()]
+    journeys = materialize(trips(samples, frame=frame).where("point_count > 1").select(*TRIP, "length_m", *spots))
+
+    stops = roads.select("way_id", F.inline(F.arrays_zip("node_ids", frame.project_line(F.col("positions")))).alias("node", "at"))
+    nodes = stops.select("node", Segment.between(F.col("at"), F.col("at")).pack().alias("segment"))
+    points = journeys.select(F.inline(F.array("origin_spot", "destination_spot"))).distinct()
+    links = road_links(roads, frame)
+    nearest = materialize(with_component(join_nearest_line(points, nodes, "node"), "node", links))
+    for end in ends:
+        snapped = nearest.select(F.struct("x", "y"), "node", "component").toDF(f"{end}_spot", end, f"{end}_component")
+        journeys = journeys.join(snapped, f"{end}_spot", "left")
+
+    network, found = road_network(links), None
+    pending = journeys.where("origin_component = destination_component").groupBy(*ends)
+    pending = pending.agg((1.25 * F.max("length_m") + 1000).alias("limit"))
+    while True:
+        tried = pending.join(network.routes(pending).drop("ways"), list(ends), "left")
+        tried, size = materialize_measured(tried, found=F.count("distance"))
+        found = tried.dropna() if found is None else found.unionByName(tried.dropna())
+        if size["found"] == size["rows"]:
+            break
+        pending = tried.where(F.col("distance").isNull()).select(*ends, (8 * F.col("limit")).alias("limit"))
+    return journeys.join(found, list(ends), "left").select(
+        *TRIP,
+        *(F.col(end).alias(f"{end}_node") for end in ends),
+        F.col("length_m").alias("driven_m"),
+        F.col("distance").alias("shortest_m"),
+        (F.col("length_m") - F.col("distance")).alias("excess_m"),
+    )

@@ -8,7 +8,7 @@ from roadplume.functions.frame import Frame
 from roadplume.functions.readings import has_position, position, present
 from roadplume.functions.wkt import point_wkt
 from roadplume.operators.copies import expand_copies
-from roadplume.runtime import lookup_table, materialize, spread
+from roadplume.runtime import lookup_table, materialize
 from roadplume.sources.versions import Versions
 
 # The columns by which reports name a sample.
@@ -19,7 +19,7 @@ _MOMENT = ["vehicle_id", "timestep_time"]
 def sample_points(samples: DataFrame, frame: Frame, *keep: Column | str) -> DataFrame:
     """The samples that have a position, as points `x`, `y` in a frame, ready for a spatial join."""
     x, y = frame.project(*position())
-    return spread(samples.where(has_position()).select(x.alias("x"), y.alias("y"), *keep))
+    return samples.where(has_position()).select(x.alias("x"), y.alias("y"), *keep)
 
 
 def with_wkt(samples: DataFrame) -> DataFrame:

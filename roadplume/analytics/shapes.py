@@ -11,14 +11,15 @@ from roadplume.functions.hexgrid import CITY_GRID, HexGrid, cell_id
 from roadplume.functions.readings import present
 from roadplume.functions.wkt import AREA_KINDS, KINDS, parse_delimited, parse_wkt
 from roadplume.operators.containment import cells_in_areas
+from roadplume.operators.shared_ground import shared_areas
 from roadplume.operators.tiles import explode_segments
-from roadplume.runtime import spread
+from roadplume.runtime import materialize
 
 
 def parsed(shapes: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """`shape_id`, `kind` and `parts` of the shapes whose WKT is well-formed and of one of the kinds."""
     shape = only_if(parse_wkt(F.col("wkt"), kinds), F.isnotnull).alias("shape")
-    return spread(shapes).select("shape_id", shape).select("shape_id", "shape.kind", "shape.parts")
+    return shapes.select("shape_id", shape).select("shape_id", "shape.kind", "shape.parts")
 
 
 def malformed(shapes: DataFrame) -> DataFrame:
@@ -73,3 +74,14 @@ def grid_cover(shapes: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
     """The grid cells whose centre is inside each polygon or multipolygon, holes left out."""
     cells = cells_in_areas(edges(zones(shapes), grid.frame), ["shape_id"], grid)
     return cells.withColumn("ix", cell_id(F.col("q"), F.col("r")))
+
+
+def overlaps(shapes: DataFrame, min_area: float = 1.0, frame: Frame = CITY_FRAME) -> DataFrame:
+    """Each pair of zones that share more than `min_area` of ground, and what part of either zone that is."""
+    shared = materialize(shared_areas(edges(zones(shapes), frame), "shape_id").toDF("shape_id", "other_shape_id", "shared_m2"))
+    is_own = F.col("shape_id") == F.col("other_shape_id")
+    pairs = shared.where(~is_own & (F.col("shared_m2") > min_area))
+    for key, share in (("shape_id", "shape_share"), ("other_shape_id", "other_share")):
+        grounds = shared.where(is_own).select(key, F.col("shared_m2").alias(share))
+        pairs = pairs.join(grounds, key).withColumn(share, F.least(F.col("shared_m2") / F.col(share), F.lit(1.0)))
+    return pairs.select(*shared.columns, "shape_share", "other_share")

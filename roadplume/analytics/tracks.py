@@ -3,23 +3,22 @@
 A track is a vehicle's positions in time order, one per time: the smallest by (x, y) where samples disagree.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadplume.functions.arrays import bind
 from roadplume.functions.frame import CITY_FRAME, Frame
-from roadplume.functions.geometry import collect_line, line_length
+from roadplume.functions.geometry import line_length
 from roadplume.functions.hexgrid import HexGrid
 from roadplume.functions.readings import is_vehicle, position, present
 from roadplume.functions.segments import Segment
-from roadplume.operators.sequences import sessions, with_neighbours, with_sessions
+from roadplume.operators.sequences import merge_spans, sessions, time_spans, with_neighbours
 from roadplume.operators.simplify import kept_points
 
 # A longer pause, in seconds, starts a new trip.
 TRIP_GAP = 60.0
 # Consecutive samples at most this many seconds apart show continuous driving.
 LINK_GAP = 5.0
-# Work that needs a trip's points together takes at most this many seconds of it at a time.
-LEG_SECONDS = 4 * 3600.0
 
 TRIP = ["vehicle_id", "trip_no"]
 DISTRICT_GRID = HexGrid(edge=532.0)
@@ -30,47 +29,65 @@ def tracked(samples: DataFrame) -> DataFrame:
     return samples.where(is_vehicle() & present("timestep_time", "vehicle_x", "vehicle_y"))
 
 
-def _one_per_time(samples: DataFrame, *keep: str) -> DataFrame:
-    keys = ["vehicle_id", "timestep_time", *keep]
-    return samples.groupBy(*keys).agg(F.min(F.struct(*position())).alias("spot")).select(*keys, "spot.*")
+def track_points(samples: DataFrame) -> DataFrame:
+    """Each vehicle's position at each of its times."""
+    keys = ["vehicle_id", "timestep_time"]
+    return tracked(samples).groupBy(*keys).agg(F.min(F.struct(*position())).alias("spot")).select(*keys, "spot.*")
 
 
 def moves(samples: DataFrame, max_gap: float = LINK_GAP) -> DataFrame:
     """The `segment`, in degrees, from each track point back to the one before, if that is recent enough."""
-    points = with_neighbours(_one_per_time(tracked(samples)), "vehicle_id", "timestep_time", max_gap)
+    points = with_neighbours(track_points(samples), "vehicle_id", "timestep_time", max_gap)
     move = Segment(F.col("previous.vehicle_x"), F.col("previous.vehicle_y"), *position())
     return points.where(present("previous")).select("vehicle_id", "timestep_time", move.pack().alias("segment"))
 
 
-def trip_points(samples: DataFrame, max_gap: float = TRIP_GAP, leg_seconds: float = LEG_SECONDS) -> DataFrame:
-    """All track points with their `trip_no`, from 1, and the `leg` of the trip that they fall into."""
-    labelled = with_sessions(tracked(samples), "vehicle_id", "timestep_time", max_gap)
-    leg = F.floor((F.col("timestep_time").cast("double") - F.col("session_start")) / leg_seconds)
-    return _one_per_time(labelled.withColumns({"trip_no": F.col("session_no"), "leg": leg}), "trip_no", "leg")
+def gather_trips(rows: DataFrame, *fields: Column | str, max_gap: float = TRIP_GAP) -> DataFrame:
+    """One row per trip: its `trip_no` from 1, its times, and its `points`, which are structs of the time and `fields`.
+
+    Of the rows with one time the smallest is kept. Each task first packs its rows into pieces of a minute or so,
+    without their copies, so what meets per vehicle is one piece per minute however many rows the vehicle has.
+    """
+
+    def one_per_time(points: Column) -> Column:
+        def is_first(point: Column, index: Column) -> Column:
+            return ~F.get(points, index - 1)["timestep_time"].eqNullSafe(point["timestep_time"])
+
+        return F.filter(points, is_first)
+
+    def piece(point: Column) -> Column:
+        return bind(F.sort_array(F.collect_set(point)), one_per_time)
+
+    def joined(points: Column) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(points)))
+
+    point = F.struct("timestep_time", *fields)
+    pieces = time_spans(rows, ["vehicle_id"], "timestep_time", max_gap, {"points": (piece, point)})
+    return merge_spans(pieces, ["vehicle_id"], max_gap, {"points": (joined, point)}, number="trip_no")
 
 
 def trips(samples: DataFrame, max_gap: float = TRIP_GAP, frame: Frame = CITY_FRAME) -> DataFrame:
     """One row per trip with its times, its length and its line."""
-    summaries = trip_points(samples, max_gap).groupBy(*TRIP).agg(
-        F.min("timestep_time").alias("start_time"),
-        F.max("timestep_time").alias("end_time"),
-        F.count("*").alias("point_count"),
-        collect_line(F.col("timestep_time"), F.array(*position())).alias("line"),
+    line = F.col("points.spot")
+    return gather_trips(tracked(samples), F.array(*position()).alias("spot"), max_gap=max_gap).select(
+        *TRIP,
+        "start_time",
+        "end_time",
+        F.size("points").cast("bigint").alias("point_count"),
+        line_length(line, frame).alias("length_m"),
+        line.alias("coordinates"),
     )
-    line = F.col("line")
-    return summaries.withColumns({"length_m": line_length(line, frame), "coordinates": line}).drop("line")
 
 
-def simplified(
-    samples: DataFrame, tolerance: float = 5.0, frame: Frame = CITY_FRAME, leg_seconds: float = LEG_SECONDS
-) -> DataFrame:
+def simplified(samples: DataFrame, tolerance: float = 5.0, frame: Frame = CITY_FRAME) -> DataFrame:
     """The track points that are needed to draw every trip to within `tolerance`."""
-    in_order = F.sort_array(F.collect_list(F.struct("timestep_time", *position(), "x", "y"))).alias("points")
-    points = trip_points(samples, leg_seconds=leg_seconds).withColumns(dict(zip("xy", frame.project(*position()))))
+
+    def axis(index: int) -> Column:
+        return F.transform("points", lambda point: frame.project(point["vehicle_x"], point["vehicle_y"])[index])
+
     return (
-        points.groupBy(*TRIP, "leg")
-        .agg(in_order)
-        .withColumn("keep", kept_points(F.col("points.x"), F.col("points.y"), tolerance))
+        gather_trips(tracked(samples), *position())
+        .withColumn("keep", kept_points(axis(0), axis(1), tolerance))
         .select(*TRIP, F.inline(F.filter("points", lambda _, index: F.col("keep")[index])))
         .select("vehicle_id", "timestep_time", "trip_no", *position())
     )

@@ -1,14 +1,19 @@
 """Named views and spatial functions for analysts who work in SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadplume.analytics import lanes
+from roadplume.analytics import hotspot, lanes, longest_bridge
 from roadplume.analytics.cells import with_cell, with_cell_facts
 from roadplume.analytics.samples import with_wkt
-from roadplume.functions.geometry import point
+from roadplume.functions.frame import CITY_FRAME, Frame
+from roadplume.functions.geometry import line_length, point, ring_area
 from roadplume.functions.hexgrid import CITY_GRID, HexGrid
-from roadplume.functions.readings import position
+from roadplume.functions.readings import emission, position, present
 from roadplume.functions.sql import register_functions
+from roadplume.runtime import materialize
+
+PLACE_VIEWS = ("hotspot", "hotspot_samples", "longest_bridge", "longest_bridge_samples")
 
 STUDY_ZONE = """
     WITH drawn AS (SELECT geo_line_from_wkt(:line) AS line),
@@ -21,11 +26,13 @@ STUDY_ZONE = """
 STUDY_SAMPLES = """
     SELECT *
     FROM (
-        SELECT *, geo_distance(:line, location) AS distance
+        SELECT *, geo_distance(from_json(string(:line), 'array<array<double>>'), location) AS distance
         FROM samples
         WHERE vehicle_x BETWEEN :west AND :east AND vehicle_y BETWEEN :south AND :north
     )
-    WHERE distance < 0.99 * :radius OR (distance < :radius AND geo_contains(:zone, location))
+    WHERE distance < 0.99 * :radius
+       OR (distance < 1.01 * :radius
+           AND geo_contains(from_json(string(:zone), 'array<array<array<double>>>'), location))
 """
 
 TRAFFIC_BY_TYPE = """
@@ -40,10 +47,10 @@ TRAFFIC_BY_TYPE = """
 def register_views(samples: DataFrame, grid: HexGrid = CITY_GRID, **others: DataFrame) -> None:
     """Define the `geo_` functions, the views `samples`, `lane_totals` and `lane_chords`, and any others given.
 
-    `samples` has each row's `location`, `wkt` and grid cell. Views are lazy and cost nothing until queried.
+    `samples` has each row's `location`, `wkt`, `emission` and grid cell. Views are lazy and cost nothing until queried.
     """
     register_functions(samples.sparkSession, grid.frame)
-    located = with_wkt(samples).withColumn("location", point(*position()))
+    located = with_wkt(samples).withColumns({"location": point(*position()), "emission": emission()})
     views = {
         "samples": with_cell_facts(with_cell(located, grid), grid),
         "lane_totals": lanes.polluting(lanes.pollutant_totals(samples)),
@@ -53,14 +60,48 @@ def register_views(samples: DataFrame, grid: HexGrid = CITY_GRID, **others: Data
         rows.createOrReplaceTempView(name)
 
 
+def register_place_views(
+    samples: DataFrame, bridges: DataFrame, radius: float = lanes.ZONE_RADIUS, frame: Frame = CITY_FRAME
+) -> None:
+    """Find the hotspot and the longest bridge, and define the `PLACE_VIEWS`.
+
+    `hotspot` has its `chord` and `zone` in the frame, and `longest_bridge` its `line` in degrees; either is empty if
+    there is none. The other two hold every sample with its relations to that place, which are null without one.
+    """
+    spot, bridge = hotspot.find_hotspot(samples, radius, frame), longest_bridge.find_longest(bridges)
+    one_row, emitting = samples.sparkSession.range(1, numPartitions=1), samples.withColumn("emission", emission())
+    lane = one_row.withColumn("ring", spot.ring()).select(
+        F.lit(spot.lane_id).cast("string").alias("lane_id"),
+        F.lit(spot.total_emission).cast("double").alias("total_emission"),
+        F.when(spot.chord.exists(), frame.project_line(spot.chord.literal())).alias("chord"),
+        F.when(present("ring"), F.array("ring")).alias("zone"),
+        ring_area(F.col("ring")).alias("zone_area"),
+    )
+    line = one_row.select(bridge.id_column().alias("bridge_id"), bridge.line.literal().alias("line"))
+    views = (
+        lane.where(present("lane_id")),
+        hotspot.with_relations(emitting, spot),
+        line.where(present("bridge_id")).withColumn("bridge_length", line_length(F.col("line"))),
+        longest_bridge.with_relations(emitting, bridge),
+    )
+    for name, rows in zip(PLACE_VIEWS, views):
+        rows.createOrReplaceTempView(name)
+
+
+def store_view(spark: SparkSession, name: str, query: str, **parameters) -> None:
+    """Compute a query once and name the stored result. Unlike a plain view, costly geometry is not redone per use."""
+    materialize(spark.sql(query, args=parameters)).createOrReplaceTempView(name)
+
+
 def traffic_along_line(spark: SparkSession, line_wkt: str, radius: float) -> DataFrame:
-    """Traffic by vehicle type in the buffer of a straight line, in degrees, from the registered views.
+    """Traffic by vehicle type in the buffer of any line, in degrees, from the registered views.
 
     The steps stay available as the views `study_zone` and `study_samples`. The zone's one row is handed on
     as parameters: it is then computed once rather than per sample, and its box reaches the file scan.
     """
     study_zone = spark.sql(STUDY_ZONE, args={"line": line_wkt, "radius": radius})
     study_zone.createOrReplaceTempView("study_zone")
-    zone = study_zone.first().asDict() | {"radius": radius}
+    as_text = study_zone.withColumns({name: F.to_json(name) for name in ("line", "zone")})
+    zone = as_text.first().asDict() | {"radius": radius}
     spark.sql(STUDY_SAMPLES, args=zone).createOrReplaceTempView("study_samples")
     return spark.sql(TRAFFIC_BY_TYPE, args=zone)

@@ -12,7 +12,8 @@ from roadplume.analytics.lanes import ZONE_RADIUS
 from roadplume.analytics.longest_bridge import NEAR_DEGREES
 from roadplume.functions.frame import CITY_FRAME, DEGREES, Frame
 from roadplume.functions.hexgrid import CITY_GRID, HexGrid
-from roadplume.jobs import city_bridges, city_report
+from roadplume.jobs import city_bridges, city_report, scenarios
+from roadplume.jobs.city_extracts import CityExtracts
 from roadplume.plans.catalog import named_queries
 from roadplume.runtime import session_builder, write_table
 from roadplume.schemas import LANE_STATS, SAMPLES, SHAPES
@@ -42,16 +43,14 @@ _OPTION_HELP = {
 }
 
 _STREAMS = {
-    "lane-emissions": lambda spark, args: LaneEmissions(spark, args.output, lateness=args.lateness),
+    "lane-emissions": lambda spark, args: LaneEmissions(spark, args.output),
     "hotspot-ranking": lambda spark, args: HotspotRanking(spark, args.output),
-    "distinct-samples": lambda spark, args: DistinctSamples(spark, args.output, args.lateness),
+    "distinct-samples": lambda spark, args: DistinctSamples(spark, args.output),
     "vehicle-positions": lambda spark, args: VehiclePositions(spark, args.output),
     "bridge-traffic": lambda spark, args: BridgeTraffic(
-        read_bridges(spark, _joined(args)), args.output, grid=HexGrid(frame=args.frame), lateness=args.lateness
-    ),
-    "zone-visits": lambda spark, args: ZoneVisits(
-        spark.read.schema(SHAPES).parquet(_joined(args)), args.output, lateness=args.lateness
+        read_bridges(spark, _joined(args)), args.output, grid=HexGrid(frame=args.frame)
     ),
+    "zone-visits": lambda spark, args: ZoneVisits(spark.read.schema(SHAPES).parquet(_joined(args)), args.output),
     "slow-traffic": lambda spark, args: SlowTraffic(spark, args.output),
 }
 
@@ -89,6 +88,20 @@ def _bridge_traffic(spark: SparkSession, args: Namespace) -> DataFrame:
     return city_bridges.traffic(street_map, rows, args.city, args.output, args.radius, args.frame)
 
 
+def _split_map(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cut a map into one stored extract per city."""
+    extracts = CityExtracts(spark, args.output)
+    extracts.write(read_street_map(spark, args.map))
+    return extracts.inventory().groupBy("city_kind", "city_id", "element_kind").count()
+
+
+def _compare_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the sample files of a second simulation run with the base run, lane by lane."""
+    compared = scenarios.compare_with_files(read_samples(spark, args.samples), args.files, args.output)
+    print(f"Left out as damaged: {compared.rejects.count()} lines")
+    return compared.rows
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load text files into typed tables and show what was rejected."""
     if args.kind in ("samples", "lanes"):
@@ -147,6 +160,8 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     grid = HexGrid(frame=args.frame)
     bridge_cells = with_cell_facts(zone_cells(others["bridges"], grid=grid), grid)
     views.register_views(tables.samples(), grid, bridge_cells=bridge_cells, **others)
+    if any(name in args.text.lower() for name in views.PLACE_VIEWS):
+        views.register_place_views(tables.samples(), others["bridges"], args.radius, args.frame)
     return spark.sql(args.text)
 
 
@@ -189,6 +204,8 @@ def build_parser() -> ArgumentParser:
 
     add("extract-bridges", _extract_bridges, "map", "city", "output")
     add("bridge-traffic", _bridge_traffic, "map", "samples", "city", "output", radius=BRIDGE_RADIUS)
+    add("split-map", _split_map, "map", "output")
+    add("compare-runs", _compare_runs, "samples", "files", "output")
     add("load", _load, "files", "output").add_argument("kind", choices=["samples", "lanes", "bridges", "map"])
     add("load-new", _load_new, "files", "output")
     add("merge-lanes", _merge_lanes, "files", "output").add_argument("--start-from", help=_OPTION_HELP["lanes"])
@@ -203,10 +220,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("table", choices=_STREAMS)
     command.add_argument("--join", help="the bridges, the shapes table or the folder of arriving lane statistics")
     command.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the arriving files")
-    command.add_argument("--lateness", type=float, help="ignore samples this many seconds late, to bound the state")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
 
-    add("sql", _sql, "tables", framed=True).add_argument("text")
+    add("sql", _sql, "tables", radius=ZONE_RADIUS).add_argument("text")
 
     command = add("query", _query, "tables")
     command.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")

@@ -33,6 +33,9 @@ class Frame:
 
     def project(self, lon, lat):
         """(x, y) of a position, given as Columns or as numbers."""
+        if self == DEGREES:
+            # Bare columns let a filter on the plane reach the file scan.
+            return lon, lat
         return (lon - self.lon0) * self.x_scale, (lat - self.lat0) * self.y_scale
 
     def unproject(self, x, y):

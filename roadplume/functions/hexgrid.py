@@ -11,8 +11,8 @@ from roadplume.functions.frame import CITY_FRAME, Frame
 # Steps (dq, dr) to the six adjacent cells; the last three reverse the first three.
 NEIGHBOUR_STEPS = ((1, 0), (0, 1), (-1, 1), (-1, 0), (0, -1), (1, -1))
 
-_ID_OFFSET = 2**30
-_ID_STRIDE = 2**31
+ID_OFFSET = 2**30
+ID_STRIDE = 2**31
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ CITY_GRID = HexGrid()
 
 def cell_id(q: Column, r: Column) -> Column:
     """One long per cell, ordered like (q, r)."""
-    return (q + _ID_OFFSET) * _ID_STRIDE + (r + _ID_OFFSET)
+    return (q + ID_OFFSET) * ID_STRIDE + (r + ID_OFFSET)
 
 
 def cells_around(q: Column, r: Column, steps=NEIGHBOUR_STEPS) -> Column:

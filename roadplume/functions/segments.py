@@ -12,6 +12,13 @@ from roadplume.functions.arrays import bind
 CAP_SIDES = 16
 _CAP_STEP = math.pi / CAP_SIDES
 
+# The buffer of a bent line is a union of discs. Their centres snap to a lattice, which bounds a disc's neighbours
+# however dense the line's points are. The radius, in lattice steps, is not a whole number, so that no three
+# lattice circles meet in one point.
+DISC_RADIUS_STEPS = 150 + 1 / math.pi
+DISC_SPACING_STEPS = 20
+ARC_STEP = math.pi / 32
+
 
 def clamp_share(share: Column) -> Column:
     """A share of a segment, limited to the range from 0 to 1."""
@@ -134,6 +141,12 @@ def axis_distance(axis: Column, x: Column, y: Column) -> Column:
     return F.hypot(*_offsets(axis, x, y))
 
 
+def axis_position(axis: Column, x: Column, y: Column) -> Column:
+    """How far from its start a segment given by `Segment.axis` comes nearest to a point."""
+    along = (x - axis["x"]) * axis["ux"] + (y - axis["y"]) * axis["uy"]
+    return F.least(F.greatest(along, F.lit(0.0)), 2 * axis["half"])
+
+
 def buffer_reach(axis: Column, x: Column, y: Column) -> Column:
     """The radius at which the outline of `Segment.buffer_ring` passes through a point.
 

@@ -1,5 +1,6 @@
 -- Planar geometry for SQL users. A point is [x, y], a line is an array of points and a polygon is an array
--- of closed rings, shell first. Placeholders in braces are filled in by sql.py.
+-- of closed rings, shell first. A multipolygon is an array of polygons; the tests on points, lines and cells take
+-- any rings by the odd-even rule, so flatten(parts) fits them. Placeholders in braces are filled in by sql.py.
 
 CREATE OR REPLACE TEMPORARY FUNCTION geo_point(x DOUBLE, y DOUBLE) RETURNS {point}
 RETURN if(x IS NULL OR y IS NULL, NULL, array(x, y));
@@ -23,6 +24,17 @@ RETURN geo_polygon(if(
         transform(split(ring, ','), piece -> regexp_extract_all(piece, {number}, 0))) AS {polygon}),
     NULL));
 
+CREATE OR REPLACE TEMPORARY FUNCTION geo_multipolygon(parts {multipolygon}) RETURNS {multipolygon}
+RETURN if(forall(flatten(parts), ring -> size(ring) >= 4 AND ring[0] = element_at(ring, -1)), parts, NULL);
+
+-- A POLYGON is read as a multipolygon of one part.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_multipolygon_from_wkt(wkt STRING) RETURNS {multipolygon}
+RETURN geo_multipolygon(if(
+    wkt RLIKE {area_pattern},
+    CAST(transform(split(wkt, r'\)\s*\)\s*,'), part -> transform(split(part, r'\)\s*,'), ring ->
+        transform(split(ring, ','), piece -> regexp_extract_all(piece, {number}, 0)))) AS {multipolygon}),
+    NULL));
+
 CREATE OR REPLACE TEMPORARY FUNCTION geo_pair_up(numbers ARRAY<DOUBLE>) RETURNS {line}
 RETURN if(
     size(numbers) > 0 AND size(numbers) % 2 = 0 AND forall(numbers, number -> number IS NOT NULL),
@@ -55,31 +67,95 @@ RETURN regexp_replace(
     concat('POLYGON ((', array_join(transform(rings, ring ->
         array_join(transform(ring, p -> array_join(p, ' ')), ', ')), '), ('), '))'), r'\.0\b', '');
 
+CREATE OR REPLACE TEMPORARY FUNCTION geo_multipolygon_wkt(parts {multipolygon}) RETURNS STRING
+RETURN regexp_replace(
+    concat('MULTIPOLYGON (((', array_join(transform(parts, rings -> array_join(transform(rings, ring ->
+        array_join(transform(ring, p -> array_join(p, ' ')), ', ')), '), (')), ')), (('), ')))'), r'\.0\b', '');
+
 CREATE OR REPLACE TEMPORARY FUNCTION geo_length(line {line}) RETURNS DOUBLE
 RETURN aggregate(
     zip_with(slice(line, 1, size(line) - 1), slice(line, 2, size(line)), (a, b) -> hypot(b[0] - a[0], b[1] - a[1])),
     0D, (so_far, step) -> so_far + step);
 
--- The shell's area minus that of the holes.
-CREATE OR REPLACE TEMPORARY FUNCTION geo_area(rings {polygon}) RETURNS DOUBLE
+-- The area of the shells minus that of the holes.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_multipolygon_area(parts {multipolygon}) RETURNS DOUBLE
 RETURN aggregate(
-    transform(rings, (ring, place) -> if(place = 0, 0.5D, -0.5D) * abs(aggregate(
+    flatten(transform(parts, rings -> transform(rings, (ring, place) -> if(place = 0, 0.5D, -0.5D) * abs(aggregate(
         zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)), (a, b) ->
             (b[0] - a[0]) * (ring[0][1] - a[1]) - (b[1] - a[1]) * (ring[0][0] - a[0])),
-        0D, (so_far, step) -> so_far + step))),
+        0D, (so_far, step) -> so_far + step))))),
     0D, (so_far, step) -> so_far + step);
 
--- The buffer of a straight line. Bent lines need operators.buffers.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_area(rings {polygon}) RETURNS DOUBLE
+RETURN geo_multipolygon_area(array(rings));
+
+-- The surroundings of a bent line are a union of discs, drawn as in operators.buffers. First come their centres, in
+-- steps of a lattice.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_disc_centres(line {line}, step DOUBLE) RETURNS {centres}
+RETURN array_distinct(flatten(zip_with(slice(line, 1, size(line) - 1), slice(line, 2, size(line)), (a, b) ->
+    flatten(transform(array(1 + floor(hypot(b[0] - a[0], b[1] - a[1]) / step / {disc_spacing})), gaps ->
+        transform(sequence(0, gaps), i -> named_struct(
+            'x', floor((a[0] + (b[0] - a[0]) * i / gaps) / step + 0.5D),
+            'y', floor((a[1] + (b[1] - a[1]) * i / gaps) / step + 0.5D))))))));
+
+-- Then the arcs that no other disc covers. Each ends where it enters the disc `enters`, having left `leaves`.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_free_arcs(discs {centres}) RETURNS {arcs}
+RETURN flatten(transform(discs, d -> transform(
+    array(sort_array(transform(
+        transform(
+            filter(discs, o -> abs(o.x - d.x) < 2 * {disc_radius}D AND hypot(o.x - d.x, o.y - d.y) < 2 * {disc_radius}D),
+            o -> named_struct(
+                'disc', o, 'towards', atan2(o.y - d.y, o.x - d.x),
+                'half', if(o = d, 0D, acos(hypot(o.x - d.x, o.y - d.y) / 2 / {disc_radius}D)))),
+        o -> named_struct(
+            'since', pmod(o.towards - o.half, 2 * pi()),
+            'until', named_struct('angle', pmod(o.towards - o.half, 2 * pi()) + 2 * o.half, 'disc', o.disc))))),
+    covers -> aggregate(
+        covers,
+        named_struct(
+            'free', named_struct('angle', array_max(covers.until).angle - 2 * pi(), 'disc', array_max(covers.until).disc),
+            'arcs', CAST(array() AS {arcs})),
+        (walk, cover) -> named_struct(
+            'free', greatest(walk.free, cover.until),
+            'arcs', if(walk.free.angle >= cover.since, walk.arcs, array_append(walk.arcs, named_struct(
+                'disc', d, 'start', walk.free.angle, 'turn', cover.since - walk.free.angle,
+                'leaves', xxhash64(walk.free.disc, d), 'enters', xxhash64(d, cover.until.disc))))),
+        walk -> walk.arcs))[0]));
+
+-- Last, the arcs are chained into rings. The one that reaches farthest west is the shell.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_chain_arcs(arcs {arcs}, radius DOUBLE) RETURNS {polygon}
+RETURN transform(
+    array(transform(arcs, arc -> int(array_position(arcs.leaves, arc.enters)) - 1)),
+    successors -> sort_array(transform(
+        transform(
+            aggregate(sequence(0, size(arcs) - 1), CAST(array() AS ARRAY<ARRAY<INT>>), (chains, origin) -> if(
+                exists(chains, chain -> array_contains(chain, origin)),
+                chains,
+                array_append(chains, aggregate(successors, array(origin), (chain, unused) -> if(
+                    successors[element_at(chain, -1)] = origin,
+                    chain,
+                    array_append(chain, successors[element_at(chain, -1)])))))),
+            chain -> flatten(transform(transform(chain, place -> arcs[place]), arc -> transform(
+                transform(sequence(0, ceil(arc.turn / {arc_step}D) - 1), side ->
+                    arc.start + arc.turn * side / ceil(arc.turn / {arc_step}D)),
+                angle -> array(
+                    (arc.disc.x / {disc_radius}D + cos(angle)) * radius,
+                    (arc.disc.y / {disc_radius}D + sin(angle)) * radius))))),
+        corners -> named_struct('west', array_min(corners), 'ring', array_append(corners, corners[0])))).ring)[0];
+
+-- The buffer of any line. A straight one gets half circles of equal sides; a bent one is true to 1% of the radius.
 CREATE OR REPLACE TEMPORARY FUNCTION geo_buffer(line {line}, radius DOUBLE) RETURNS {polygon}
-RETURN CASE
-    WHEN size(line) > 2 THEN raise_error('geo_buffer takes a line of two points')
-    WHEN size(line) = 2 AND radius IS NOT NULL THEN transform(
+RETURN if(
+    size(line) = 2 AND radius IS NOT NULL,
+    transform(
         array(flatten(transform(reverse(line), (tip, turns) -> transform(
             transform(sequence(0, {cap_sides} - int(line[0] = line[1])), corner ->
                 atan2(line[1][1] - line[0][1], line[1][0] - line[0][0]) + pi() * (turns - 0.5D + corner / {cap_sides})),
             angle -> array(tip[0] + radius * cos(angle), tip[1] + radius * sin(angle)))))),
-        ring -> concat(ring, slice(ring, 1, 1)))
-END;
+        ring -> concat(ring, slice(ring, 1, 1))),
+    geo_chain_arcs(
+        geo_free_arcs(geo_disc_centres(if(size(line) > 2 AND radius > 0, line, NULL), radius / {disc_radius}D)),
+        radius));
 
 CREATE OR REPLACE TEMPORARY FUNCTION geo_bounds(points {line})
 RETURNS STRUCT<west DOUBLE, south DOUBLE, east DOUBLE, north DOUBLE>
@@ -117,6 +193,27 @@ RETURN geo_locate(rings, p) > 0;
 CREATE OR REPLACE TEMPORARY FUNCTION geo_intersects(rings {polygon}, p {point}) RETURNS BOOLEAN
 RETURN geo_locate(rings, p) >= 0;
 
+CREATE OR REPLACE TEMPORARY FUNCTION geo_multipolygon_contains(parts {multipolygon}, p {point}) RETURNS BOOLEAN
+RETURN geo_contains(flatten(parts), p);
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_multipolygon_intersects(parts {multipolygon}, p {point}) RETURNS BOOLEAN
+RETURN geo_intersects(flatten(parts), p);
+
+-- The sides of some lines or rings, each as a line of two points. The tests below take them in place of the rings.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_sides(lines {polygon}) RETURNS {polygon}
+RETURN flatten(transform(lines, line -> transform(sequence(1, size(line) - 1), i -> slice(line, i, 2))));
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_sides_meet(these {polygon}, those {polygon}) RETURNS BOOLEAN
+RETURN size(those) > 0 AND exists(these, s -> exists(those, t ->
+    least(s[0][0], s[1][0]) <= greatest(t[0][0], t[1][0]) AND least(t[0][0], t[1][0]) <= greatest(s[0][0], s[1][0])
+    AND least(s[0][1], s[1][1]) <= greatest(t[0][1], t[1][1]) AND least(t[0][1], t[1][1]) <= greatest(s[0][1], s[1][1])
+    AND forall(array(concat(s, t), concat(t, s)), c -> aggregate(slice(c, 3, 2), 1D, (product, p) -> product
+        * signum((c[1][0] - c[0][0]) * (p[1] - c[0][1]) - (c[1][1] - c[0][1]) * (p[0] - c[0][0]))) <= 0)));
+
+-- Whether any point of a line is inside the rings or on one.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_line_meets_area(line {line}, rings {polygon}) RETURNS BOOLEAN
+RETURN geo_intersects(rings, line[0]) OR geo_sides_meet(geo_sides(array(line)), geo_sides(rings));
+
 CREATE OR REPLACE TEMPORARY FUNCTION geo_intersection(rings {polygon}, p {point}) RETURNS {point}
 RETURN if(geo_intersects(rings, p), p, NULL);
 
@@ -134,6 +231,13 @@ CREATE OR REPLACE TEMPORARY FUNCTION geo_to_metres(line {line}) RETURNS {line}
 RETURN transform(line, p ->
     array((p[0] - ({frame.lon0}D)) * {frame.x_scale}D, (p[1] - ({frame.lat0}D)) * {frame.y_scale}D));
 
+CREATE OR REPLACE TEMPORARY FUNCTION geo_point_to_metres(p {point}) RETURNS {point}
+RETURN geo_point((p[0] - ({frame.lon0}D)) * {frame.x_scale}D, (p[1] - ({frame.lat0}D)) * {frame.y_scale}D);
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_multipolygon_to_metres(parts {multipolygon}) RETURNS {multipolygon}
+RETURN transform(parts, rings -> transform(rings, ring -> transform(ring, p ->
+    array((p[0] - ({frame.lon0}D)) * {frame.x_scale}D, (p[1] - ({frame.lat0}D)) * {frame.y_scale}D))));
+
 CREATE OR REPLACE TEMPORARY FUNCTION geo_to_mercator(line {line}) RETURNS {line}
 RETURN transform(line, p -> if(
     abs(p[1]) <= {mercator_limit}D,
@@ -142,3 +246,59 @@ RETURN transform(line, p -> if(
 
 CREATE OR REPLACE TEMPORARY FUNCTION geo_flip(line {line}) RETURNS {line}
 RETURN transform(line, p -> reverse(p));
+
+-- Square tiles turn a join of many shapes into an equi-join. This is the tile of a point.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_tile(p {point}, width DOUBLE) RETURNS BIGINT
+RETURN floor(p[0] / width) * {id_stride}L + floor(p[1] / width);
+
+-- The tiles that some sides enclose or touch. Each has as its `part` the sides that reach its row of tiles, and
+-- for a point or a side that starts in the tile, that part tests like the whole shape.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_tiles(sides {polygon}, width DOUBLE)
+RETURNS ARRAY<STRUCT<tile BIGINT, part {polygon}>>
+RETURN flatten(transform(
+    filter(
+        transform(
+            sequence(
+                floor(array_min(transform(flatten(sides), p -> p[1])) / width),
+                floor(array_max(transform(flatten(sides), p -> p[1])) / width)),
+            y -> named_struct('y', y, 'part', filter(sides, s ->
+                floor(least(s[0][1], s[1][1]) / width) <= y AND y <= floor(greatest(s[0][1], s[1][1]) / width)))),
+        band -> size(band.part) > 0),
+    band -> transform(
+        sequence(floor(array_min(flatten(band.part))[0] / width), floor(array_max(flatten(band.part))[0] / width)),
+        x -> named_struct('tile', x * {id_stride}L + band.y, 'part', band.part))));
+
+-- The hexagonal grid at any cell size. Points, rings and the edge are in metres. This is the id of a point's cell.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_cell(p {point}, edge DOUBLE) RETURNS BIGINT
+RETURN (floor((floor(p[0] / (edge * sqrt(3)) * 2) + floor(p[0] / (edge * sqrt(3)) - p[1] / edge) + 2) / 3)
+        + {id_offset}) * {id_stride}L
+    + floor((floor(p[0] / (edge * sqrt(3)) + p[1] / edge) - floor(p[0] / (edge * sqrt(3)) - p[1] / edge) + 1) / 3)
+    + {id_offset};
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_cell_centre(cell BIGINT, edge DOUBLE) RETURNS {point}
+RETURN geo_point(
+    edge * sqrt(3) * (cell DIV {id_stride}L - {id_offset} + (cell % {id_stride}L - {id_offset}) / 2),
+    edge * 1.5D * (cell % {id_stride}L - {id_offset}));
+
+-- A cell's ground area in square kilometres.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_cell_area(cell BIGINT, edge DOUBLE) RETURNS DOUBLE
+RETURN 1.5D * sqrt(3) * pow(edge / 1000, 2)
+    * cos(radians(geo_cell_centre(cell, edge)[1] / {frame.y_scale}D + ({frame.lat0}D))) / cos(radians({frame.lat0}D));
+
+-- The cells whose centre some sides enclose: in each row, those between the first and second crossing, and so on.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_cells_between(sides {polygon}, edge DOUBLE) RETURNS ARRAY<BIGINT>
+RETURN flatten(transform(
+    sequence(
+        floor(array_min(transform(flatten(sides), p -> p[1])) / (edge * 1.5D)),
+        ceil(array_max(transform(flatten(sides), p -> p[1])) / (edge * 1.5D))),
+    r -> transform(
+        array(sort_array(transform(
+            filter(sides, s -> (s[0][1] > edge * 1.5D * r) != (s[1][1] > edge * 1.5D * r)),
+            s -> floor((s[0][0] + (edge * 1.5D * r - s[0][1]) / (s[1][1] - s[0][1]) * (s[1][0] - s[0][0]))
+                / (edge * sqrt(3)) - r / 2)))),
+        crossings -> flatten(transform(crossings, (last_q, place) -> transform(
+            if(place % 2 = 1 AND crossings[place - 1] < last_q, sequence(crossings[place - 1] + 1, last_q), array()),
+            q -> (q + {id_offset}) * {id_stride}L + r + {id_offset}))))[0]));
+
+CREATE OR REPLACE TEMPORARY FUNCTION geo_cells(rings {polygon}, edge DOUBLE) RETURNS ARRAY<BIGINT>
+RETURN sort_array(geo_cells_between(geo_sides(rings), edge));

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadplume.analytics.bridge_traffic import exact_traffic
 from roadplume.analytics.bridges import BRIDGE_RADIUS, lengths
 from roadplume.analytics.places import find_city, mark_in_city
-from roadplume.analytics.ways import is_major_bridge, is_sound, resolve
+from roadplume.analytics.ways import is_major_bridge, is_sound
 from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.runtime import concurrently, materialize
 from roadplume.sources.features import export_bridges, read_exported_bridges
@@ -13,10 +13,9 @@ from roadplume.sources.tables import StreetMap
 from roadplume.sources.versions import Versions
 
 
-def export(street_map: StreetMap, output: str) -> DataFrame:
-    """Publish every sound major-road bridge under `output`/features, and list the others under /unsound."""
-    ways = resolve(street_map, street_map.ways.where(is_major_bridge()))
-    ways = materialize(ways.selectExpr("way_id AS bridge_id", "status", "coordinates", "tags AS properties"))
+def export(bridge_ways: DataFrame, output: str) -> DataFrame:
+    """Publish the sound ones of the resolved ways under `output`/features, and list the others under /unsound."""
+    ways = bridge_ways.selectExpr("way_id AS bridge_id", "status", "coordinates", "tags AS properties")
     with Versions(ways.sparkSession, f"{output}/unsound").publish() as path:
         ways.where(~is_sound()).drop("coordinates").write.parquet(path)
     bridges = ways.where(is_sound()).drop("status")
@@ -31,10 +30,8 @@ def unsound_bridges(spark: SparkSession, output: str) -> DataFrame:
 
 def extract(street_map: StreetMap, city: str, output: str) -> DataFrame:
     """Export all bridges, in the city or not, and return them marked with `in_city`."""
-    bridges, outline = concurrently(
-        lambda: export(street_map, output), lambda: find_city(street_map, city).area_index()
-    )
-    return mark_in_city(bridges, outline)
+    found = find_city(street_map, city, also_resolve=is_major_bridge())
+    return mark_in_city(*concurrently(lambda: export(found.ways, output), found.area_index))
 
 
 def traffic(
@@ -50,13 +47,14 @@ def traffic(
     A restart reuses a finished export and redoes an unfinished one.
     """
     spark, features = samples.sparkSession, f"{output}/features"
+    found = find_city(street_map, city, also_resolve=is_major_bridge())
 
     def exported() -> DataFrame:
         if not Versions(spark, features).paths():
-            export(street_map, output)
+            export(found.ways, output)
         return materialize(read_exported_bridges(spark, features))
 
-    everywhere, outline = concurrently(exported, lambda: find_city(street_map, city).area_index())
+    everywhere, outline = concurrently(exported, found.area_index)
     bridges = materialize(mark_in_city(everywhere, outline).where("in_city"))
     report = lengths(bridges, frame).join(exact_traffic(samples, bridges, radius, frame), "bridge_id")
     return report.select("bridge_id", "bridge_name", "length_m", "sample_count", "vehicle_count", "avg_vehicle_speed")

@@ -9,6 +9,7 @@ from roadplume.analytics import hotspot, lanes, longest_bridge
 from roadplume.analytics.samples import IDENTITY
 from roadplume.functions.frame import CITY_FRAME, Frame
 from roadplume.functions.readings import DRIVING_COLUMNS, POLLUTANT_COLUMNS, present
+from roadplume.operators.ranking import with_rank
 from roadplume.runtime import concurrently, materialize, write_table
 from roadplume.sources.inputs import read_bridges, read_lane_stats, read_samples
 from roadplume.sources.versions import Versions
@@ -27,14 +28,17 @@ def run(
     """Publish every section of the report as a Parquet table under `output` and return its one-row summary.
 
     `radius` is in the units of the frame and `bridge_distance` in degrees. The inputs are usually text, so
-    the sample columns in use are parsed once into a columnar copy from which all sections are computed.
+    they are parsed once into columnar copies from which all sections are computed.
     """
     used = samples.select(*IDENTITY, "lane_id", "vehicle_pos", *POLLUTANT_COLUMNS, *DRIVING_COLUMNS)
-    samples, bridge = concurrently(lambda: materialize(used), lambda: longest_bridge.find_longest(bridges))
-    spot = hotspot.find_hotspot(samples, radius, frame)
+    samples, lane_stats, bridge = concurrently(
+        partial(materialize, used), partial(materialize, lane_stats), partial(longest_bridge.find_longest, bridges)
+    )
+    polluting = materialize(lanes.polluting(lanes.pollutant_totals(samples)))
+    spot = hotspot.hotspot_among(polluting, samples, radius, frame)
     sections = {
         "hotspot": lambda: hotspot.summary(samples, spot),
-        "lanes_by_emission": lambda: lanes.emission_ranking(samples),
+        "lanes_by_emission": lambda: with_rank(polluting, lanes.most_polluted_first(), "emission_rank"),
         "lanes_by_vehicles": lambda: lanes.vehicle_ranking(lane_stats, samples),
         "lane_summary": lambda: hotspot.lane_report(lane_stats, samples, spot),
         "zone_lane_preview": lambda: hotspot.preview_lane_metrics(lane_stats, samples, spot, list_length),

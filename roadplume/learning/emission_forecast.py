@@ -1,105 +1,159 @@
-"""Forecast the next hour's emissions of every grid cell.
+"""Forecast the next clock hour's emissions of every grid cell.
 
-A cell's hourly total is noisy, but its share of the whole map's total is steady. The forecast blends several
-guesses: what the cell and its neighbours emitted in the last hour, and their long-run shares of what the map
-emitted in the last hour and at the same time yesterday. The weights are fitted to the hours just past.
+The forecast is a non-negative blend of what the cell and its neighbours emitted in the last hour, at that time of day
+on earlier days, and on average. A cell's hourly total is noisy but its share of the map's total is steady, so that
+share of the map's last and usual levels is in the blend too. The weights are fitted to all cells and hours.
 
-Hours are counted back from the newest sample, so the last one is always complete: it is hour -1, and the
-hour to forecast is hour 0.
+An hour with next to no samples, such as one made by a stray timestamp, is no evidence that the roads were empty.
+It is treated as unobserved, and the hour to forecast follows the last observed one.
 """
 
-from itertools import combinations
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadplume.analytics.cells import in_cells
 from roadplume.functions.hexgrid import CITY_GRID, NEIGHBOUR_STEPS, HexGrid, cells_around
-from roadplume.functions.readings import SECONDS_PER_HOUR, emission, present
-from roadplume.runtime import materialize, materialize_measured
-
-FEATURES = tuple(f"{whose}_{when}" for whose in ("own", "around") for when in ("recent", "usual", "daily"))
-
-
-def _hourly_cells(samples: DataFrame, grid: HexGrid) -> tuple[DataFrame, float]:
-    """The `emission` of each occupied cell and hour, and the time at which hour 0 starts."""
-    placed = in_cells(samples.where(present("timestep_time")), grid)
-    start = (placed.agg(F.max("timestep_time")).first()[0] or 0.0) + 1
-    hour = F.floor((F.col("timestep_time") - start) / SECONDS_PER_HOUR).alias("hour_no")
-    totals = placed.groupBy("q", "r", hour).agg(F.greatest(F.sum(emission()), F.lit(0.0)).alias("emission"))
-    return materialize(totals), start
-
-
-def _features(history: DataFrame, first_target: int, last_target: int) -> DataFrame:
-    """Per cell and `target` hour: its `actual` emission, and the features, which use earlier hours only."""
-    age, amount = F.col("target") - F.col("hour_no"), F.col("emission")
-    spans = {"actual": age == 0, "recent": age == 1, "yesterday": age == 24, "ever": age > 0}
-    cells = (
-        history.withColumn("target", F.explode(F.sequence(F.lit(first_target), F.lit(last_target))))
-        .where(age >= 0)
-        .groupBy("q", "r", "target")
-        .agg(*(F.sum(F.when(span, amount).otherwise(0.0)).alias(name) for name, span in spans.items()))
+from roadplume.functions.readings import SECONDS_PER_HOUR, emission, hour_no, present
+from roadplume.runtime import broadcast_if_small, materialize, materialize_measured
+
+FEATURES = (
+    *(f"{whose}_{when}" for whose in ("own", "around") for when in ("recent", "daily", "mean")),
+    "share_of_recent",
+    "share_of_daily",
+)
+
+# An hour is observed if it has this share of the samples of an average hour.
+_OBSERVED_SHARE = 0.02
+# The last hour may still be running. It is scaled up to a whole one, but by no more than this.
+_MOST_EXTRAPOLATION = 4.0
+_SWEEPS = 2000
+
+
+@dataclass(frozen=True)
+class _Model:
+    """`features` per cell and hour; for each hour, their `products` with each other and the actual emission,
+    and the `weights` that all earlier hours give. The last of the `hours` is the one to forecast."""
+
+    features: DataFrame
+    hours: list[int]
+    cells: int
+    products: np.ndarray
+    weights: np.ndarray
+
+
+def forecast(samples: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
+    """Every occupied cell with its last hour's emission and the forecast for the hour from `forecast_start`."""
+    model = _fit(samples, grid)
+    blend = sum(F.col(name) * weight for name, weight in zip(FEATURES, model.weights[-1].tolist()))
+    return model.features.where(F.col("hour_no") == model.hours[-1]).select(
+        "q",
+        "r",
+        (F.col("hour_no") * float(SECONDS_PER_HOUR)).alias("forecast_start"),
+        F.col("own_recent").alias("last_hour_emission"),
+        blend.alias("forecast_emission"),
+    )
+
+
+def backtest(samples: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
+    """One row: the error of forecasting each hour but the first from those before it, beside repeating the last."""
+    model = _fit(samples, grid)
+    products = model.products[1:-1]
+
+    def error(weights: np.ndarray) -> Column:
+        residual = np.column_stack([weights, -np.ones(len(weights))])
+        squares = max(np.einsum("hi,hij,hj", residual, products, residual), 0)
+        return F.sqrt(F.try_divide(F.lit(float(squares)), F.lit(model.cells * len(products))))
+
+    return samples.sparkSession.range(1, numPartitions=1).select(
+        F.lit(model.cells).cast("bigint").alias("cell_count"),
+        F.lit(len(products)).alias("hour_count"),
+        error(model.weights[1:-1]).alias("forecast_rmse"),
+        error(_repeat_last_hour(len(products))).alias("baseline_rmse"),
     )
-    # These scale a cell's total over all earlier hours to the map's level in one hour. There is a row per target.
-    levels = cells.groupBy("target").agg(
-        *(F.try_divide(F.sum(span), F.sum("ever")).alias(f"{span}_level") for span in ("recent", "yesterday"))
+
+
+def _fit(samples: DataFrame, grid: HexGrid) -> _Model:
+    features = materialize(_features(samples, grid))
+    variables = (*FEATURES, "own")
+    sums = F.expr("array({})".format(", ".join(f"sum({a} * {b})" for a in variables for b in variables)))
+    by_hour = sorted(features.groupBy("hour_no").agg(F.count("*"), sums).collect())
+    hours, cells, products = zip(*by_hour or [(0, 0, [0.0] * len(variables) ** 2)])
+    products = np.reshape(products, (len(hours), len(variables), len(variables)))
+    return _Model(features, list(hours), cells[-1], products, _fit_weights(np.cumsum(products, axis=0) - products))
+
+
+def _features(samples: DataFrame, grid: HexGrid) -> DataFrame:
+    """Per occupied cell and hour: its `own` emission, and the features, which use earlier hours only."""
+    per_hour = in_cells(samples.where(present("timestep_time")), grid).groupBy("q", "r", hour_no())
+    history = materialize(
+        per_hour.agg(
+            F.greatest(F.sum(emission()), F.lit(0.0)).alias("emission"),
+            F.count("*").alias("samples"),
+            F.max("timestep_time").alias("last_time"),
+        )
     )
-    daily_level = F.when(F.col("yesterday_level") > 0, F.col("yesterday_level")).otherwise(F.col("recent_level"))
-    ever = F.col("ever")
-    values = {"recent": F.col("recent"), "usual": ever * F.col("recent_level"), "daily": ever * daily_level}
-    weights = {"own": (F.col("step") == 0).cast("double"), "around": (F.col("step") > 0).cast("double") / 6}
-    reach = cells_around(F.col("q"), F.col("r"), ((0, 0), *NEIGHBOUR_STEPS))
-    return (
-        cells.join(F.broadcast(levels.fillna(0.0)), "target")
-        .select("*", F.posexplode(reach).alias("step", "cell"))
-        .groupBy("cell.q", "cell.r", "target")
+    hours = _hours(history)
+    reach = F.posexplode(cells_around(F.col("q"), F.col("r"), ((0, 0), *NEIGHBOUR_STEPS))).alias("step", "cell")
+    amounts = history.select("hour_no", "emission", reach).select("cell.*", "hour_no", "emission", "step")
+    every_hour = hours.agg(F.collect_list("hour_no")).scalar()
+    slots = history.select("q", "r").distinct().withColumn("hour_no", every_hour)
+    slots = slots.withColumn("hour_no", F.explode("hour_no"))
+    series = (
+        amounts.unionByName(slots, allowMissingColumns=True)
+        .groupBy("q", "r", "hour_no")
         .agg(
-            F.sum(weights["own"] * F.col("actual")).alias("actual"),
-            F.max(F.col("step") == 0).alias("is_occupied"),
-            *(F.sum(weights[whose] * values[when]).alias(f"{whose}_{when}") for whose in weights for when in values),
+            F.sum(F.when(F.col("step") == 0, F.col("emission")).otherwise(0.0)).alias("own"),
+            F.sum(F.when(F.col("step") > 0, F.col("emission") / len(NEIGHBOUR_STEPS)).otherwise(0.0)).alias("around"),
+            F.bool_or(~present("step")).alias("is_wanted"),
         )
-        .where("is_occupied")
+        .where("is_wanted")
+        .join(hours, "hour_no")
+        .withColumns({name: F.col(name) * F.col("scale") for name in ("own", "around", "map")})
+    )
+
+    def mean_before(name: str, *same: Column) -> Column:
+        earlier = Window.partitionBy("q", "r", *same).orderBy("hour_no").rowsBetween(Window.unboundedPreceding, -1)
+        return F.avg(name).over(earlier)
+
+    names, in_order = ("own", "around", "map"), Window.partitionBy("q", "r").orderBy("hour_no")
+    series = series.withColumns({f"{name}_recent": F.lag(name, default=0.0).over(in_order) for name in names})
+    series = series.withColumns({f"{name}_mean": F.coalesce(mean_before(name), F.lit(0.0)) for name in names})
+    # On the first day there is no earlier one, so the last hour stands in.
+    daily = {f"{name}_daily": F.coalesce(mean_before(name, F.pmod("hour_no", F.lit(24))), f"{name}_recent") for name in names}
+    share = F.coalesce(F.try_divide("own_mean", "map_mean"), F.lit(0.0))
+    shares = {f"share_of_{when}": share * F.col(f"map_{when}") for when in ("recent", "daily")}
+    return series.withColumns(daily).withColumns(shares).select("q", "r", "hour_no", "own", *FEATURES)
+
+
+def _hours(history: DataFrame) -> DataFrame:
+    """The observed hours and the next one, with the whole `map`'s emission and the `scale` that completes each."""
+    totals = history.groupBy("hour_no").agg(
+        F.sum("emission").alias("map"), F.sum("samples").alias("samples"), F.max("last_time").alias("last_time")
     )
+    totals, facts = materialize_measured(totals, usual=F.avg("samples"))
+    observed = totals.where(F.col("samples") >= _OBSERVED_SHARE * (facts["usual"] or 0))
+    hour, last = F.col("hour_no"), observed.agg(F.max("hour_no")).first()[0] or 0
+    elapsed = F.col("last_time") + 1.0 - hour * float(SECONDS_PER_HOUR)
+    # An hour that already has the usual number of samples is taken to be whole.
+    missing = F.least(SECONDS_PER_HOUR / elapsed, F.lit(facts["usual"]) / F.col("samples"), F.lit(_MOST_EXTRAPOLATION))
+    scaled = observed.select("hour_no", "map", F.greatest(F.when(hour == last, missing), F.lit(1.0)).alias("scale"))
+    coming = history.sparkSession.range(last + 1, last + 2, numPartitions=1).select("id", F.lit(0.0), F.lit(0.0))
+    return broadcast_if_small(scaled.unionAll(coming), facts["rows"] + 1)
+
+
+def _repeat_last_hour(hours: int) -> np.ndarray:
+    return np.tile([float(name == "own_recent") for name in FEATURES], (hours, 1))
 
 
 def _fit_weights(products: np.ndarray) -> np.ndarray:
-    """Non-negative least squares from the products of (features, actual), scaled to add up to 1.
-
-    With so few features, trying every subset is exact. Without evidence the cell's long-run share is used.
-    """
-    gram, target = products[:-1, :-1], products[:-1, -1]
-    best, best_gain = np.array([float(name == "own_usual") for name in FEATURES]), 0.0
-    for size in range(1, len(FEATURES) + 1):
-        for chosen in map(list, combinations(range(len(FEATURES)), size)):
-            weights = np.zeros(len(FEATURES))
-            weights[chosen] = np.linalg.lstsq(gram[np.ix_(chosen, chosen)], target[chosen], rcond=None)[0]
-            if (weights >= 0).all() and weights @ target > best_gain:
-                best, best_gain = weights, weights @ target
-    return best / best.sum()
-
-
-def _forecast_hour(history: DataFrame, hour: int, training_hours: int) -> DataFrame:
-    is_past = F.col("target") < hour
-    variables = [F.col(name) for name in (*FEATURES, "actual")]
-    products = F.array(*(F.coalesce(F.sum(F.when(is_past, a * b)), F.lit(0.0)) for a in variables for b in variables))
-    features, facts = materialize_measured(_features(history, hour - training_hours, hour), products=products)
-    weights = _fit_weights(np.reshape(facts["products"], (len(variables), len(variables))))
-    blend = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, weights))
-    return features.where(~is_past).withColumn("forecast_emission", blend)
-
-
-def forecast(samples: DataFrame, training_hours: int = 6, grid: HexGrid = CITY_GRID) -> DataFrame:
-    """Every occupied cell with its last hour's emission and the forecast for the hour from `forecast_start`."""
-    history, start = _hourly_cells(samples, grid)
-    last_hour = F.col("own_recent").alias("last_hour_emission")
-    cells = _forecast_hour(history, 0, training_hours)
-    return cells.select("q", "r", F.lit(start).alias("forecast_start"), last_hour, "forecast_emission")
-
-
-def backtest(samples: DataFrame, training_hours: int = 6, grid: HexGrid = CITY_GRID) -> DataFrame:
-    """One row: the error of forecasting the last hour from those before, beside repeating the hour before."""
-    history, _ = _hourly_cells(samples, grid)
-    guesses = {"forecast_rmse": "forecast_emission", "baseline_rmse": "own_recent"}
-    errors = (F.sqrt(F.avg(F.pow(F.col("actual") - F.col(guess), 2))).alias(name) for name, guess in guesses.items())
-    return _forecast_hour(history, -1, training_hours).agg(F.count("*").alias("cell_count"), *errors)
+    """Non-negative least squares by coordinate descent, for a stack of products of (features, actual) at once."""
+    weights = _repeat_last_hour(len(products))
+    for _ in range(_SWEEPS):
+        for index in range(len(FEATURES)):
+            row, scale = products[:, index], products[:, index, index]
+            step = np.divide(row[:, -1] - (row[:, :-1] * weights).sum(axis=1), scale, np.zeros_like(scale), where=scale > 0)
+            weights[:, index] = np.maximum(weights[:, index] + step, 0)
+    return weights

@@ -10,22 +10,17 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadplume.functions.segments import Segment
+from roadplume.functions.segments import ARC_STEP, DISC_RADIUS_STEPS, DISC_SPACING_STEPS, Segment
 from roadplume.operators.rings import assemble_polygons
 from roadplume.operators.tiles import TILE, to_nearby_tiles, with_tile
 
-# Centres snap to a lattice, which bounds a disc's neighbours however dense the line's points are. The
-# radius, in lattice steps, is not a whole number, so that no three lattice circles meet in one point.
-_RADIUS_STEPS = 150 + 1 / math.pi
-_DISC_SPACING_STEPS = 20
-_ARC_STEP = math.pi / 32
 _TURN = 2 * math.pi
 
 
 def buffer_lines(segments: DataFrame, key: str, radius: float) -> DataFrame:
     """One row per line with the `rings` of its buffer, shell first, true to within 1% of the radius."""
-    step = radius / _RADIUS_STEPS
-    sides = F.ceil((F.col("end") - F.col("start")) / _ARC_STEP)
+    step = radius / DISC_RADIUS_STEPS
+    sides = F.ceil((F.col("end") - F.col("start")) / ARC_STEP)
     angles = F.transform(
         F.sequence(F.lit(0), sides), lambda side: F.col("start") + (F.col("end") - F.col("start")) * side / sides
     )
@@ -39,7 +34,7 @@ def buffer_lines(segments: DataFrame, key: str, radius: float) -> DataFrame:
 def _discs(segments: DataFrame, key: str, step: float) -> DataFrame:
     """The distinct centres (x, y) along each line, in lattice steps."""
     segment = Segment.unpack()
-    gaps = F.greatest(F.ceil(segment.length() / (step * _DISC_SPACING_STEPS)), F.lit(1))
+    gaps = F.greatest(F.ceil(segment.length() / (step * DISC_SPACING_STEPS)), F.lit(1))
     x, y = segment.at(F.col("disc_no") / gaps)
     discs = segments.withColumn("disc_no", F.explode(F.sequence(F.lit(0), gaps)))
     return discs.select(key, F.floor(x / step + 0.5).alias("x"), F.floor(y / step + 0.5).alias("y")).distinct()
@@ -51,14 +46,14 @@ def _uncovered_arcs(discs: DataFrame, key: str) -> DataFrame:
     `head` and `tail` name an arc's ends by the two discs that meet there. A disc also meets itself, at
     angle 0, which gives a lone disc one arc.
     """
-    tiled = with_tile(discs, 2 * _RADIUS_STEPS)
+    tiled = with_tile(discs, 2 * DISC_RADIUS_STEPS)
     others = to_nearby_tiles(tiled, 1).select(key, *TILE, F.struct("x", "y").alias("other"))
     dx, dy = F.col("other.x") - F.col("x"), F.col("other.y") - F.col("y")
     apart = F.hypot(dx, dy)
-    half_width = F.when(apart > 0, F.acos(apart / (2 * _RADIUS_STEPS))).otherwise(0.0)
+    half_width = F.when(apart > 0, F.acos(apart / (2 * DISC_RADIUS_STEPS))).otherwise(0.0)
     covers = (
         tiled.join(others, [key, *TILE])
-        .where(apart < 2 * _RADIUS_STEPS)
+        .where(apart < 2 * DISC_RADIUS_STEPS)
         .withColumn("end", F.pmod(F.atan2(dy, dx) - half_width, F.lit(_TURN)))
         .withColumn("until", F.struct((F.col("end") + half_width * 2).alias("angle"), "other"))
     )

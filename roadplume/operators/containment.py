@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from roadplume.functions.hexgrid import HexGrid
 from roadplume.functions.segments import Segment
+from roadplume.operators.lookup import Lookup
 from roadplume.operators.tiles import TILE, cover, cover_rows, with_tile
-from roadplume.runtime import broadcast_if_small, materialize_measured
 
 # About 100 m.
 DEGREE_TILE = 2.0**-10
@@ -108,19 +108,22 @@ class AreaIndex:
     """Areas prepared once for any number of joins, with batches or streams of points."""
 
     def __init__(self, edges: DataFrame, keys: Sequence[str], tile_size: float = DEGREE_TILE):
-        tiles, facts = materialize_measured(
-            _area_tiles(edges, keys, tile_size), edges=F.sum(F.size("edges")), levels=F.collect_set("level")
-        )
-        self._tiles = broadcast_if_small(tiles, facts["rows"] + (facts["edges"] or 0))
-        self._levels = sorted(facts["levels"]) or [0]
+        size = _tile_size(tile_size)
+        extent = {axis: F.array(F.min(F.col(f"tile_{axis}") * size), F.max((F.col(f"tile_{axis}") + 1) * size)) for axis in "xy"}
+        tiles = _area_tiles(edges, keys, tile_size)
+        self._tiles = Lookup(tiles, ["level", *TILE], nested="edges", levels=F.collect_set("level"), **extent)
+        self._levels = sorted(self._tiles.facts["levels"]) or [0]
         self.keys = list(keys)
         self._tile_size = tile_size
 
     def join(self, points: DataFrame) -> DataFrame:
         """Each point with the keys of every area that covers it, and whether it is `on_border` there."""
-        on_border = _is_on_border(F.col("x"), F.col("y"))
-        covered = self._candidates(points, with_tile).where(_is_in_odd_rings(F.col("x"), F.col("y")) | on_border)
-        return covered.select(*points.columns, *self.keys, on_border.alias("on_border"))
+        x, y = F.col("x"), F.col("y")
+        in_extent = x.between(*self._tiles.facts["x"]) & y.between(*self._tiles.facts["y"])
+        # Behind a generator the border test runs once, although the filter and the result both use it.
+        on_border = F.explode(F.array((F.size("edges") > 0) & _is_on_border(x, y)))
+        tested = self._candidates(points.where(in_extent), with_tile).withColumn("on_border", on_border)
+        return tested.where(F.col("on_border") | _is_in_odd_rings(x, y)).select(*points.columns, *self.keys, "on_border")
 
     def join_lines(self, segments: DataFrame, key: str) -> DataFrame:
         """The distinct pairs of a line's `key` and an area's keys where the two share a point."""
@@ -136,7 +139,7 @@ class AreaIndex:
 
     def _candidates(self, rows: DataFrame, place: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
         levelled = rows.withColumn("level", F.explode(F.lit(self._levels)))
-        return place(levelled, _tile_size(self._tile_size)).join(self._tiles, ["level", *TILE])
+        return self._tiles.join(place(levelled, _tile_size(self._tile_size)))
 
 
 def cells_in_areas(edges: DataFrame, keys: Sequence[str], grid: HexGrid) -> DataFrame:

@@ -6,24 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadplume.functions.arrays import total
-from roadplume.runtime import materialize_measured, spread
+from roadplume.runtime import materialize
 
 COPIES_PER_TASK = 100_000
-# Up to this many rows per distinct value, finding the copies costs more than measuring them again.
-_TOLERATED_REPETITION = 1.2
 
 
 def measure_once(rows: DataFrame, key: str, content: str, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Left-join every `key` to what `measure` finds for it. Where many have equal `content`, one stands for all.
+    """Left-join every `key` to what `measure` finds for it. Of the rows with equal `content`, one stands for all.
 
     A shape stored under many ids then meets the samples around it once instead of once per id.
     """
-    rows, size = materialize_measured(rows.select(key, content), distinct=F.approx_count_distinct(F.xxhash64(content)))
-    if size["rows"] <= size["distinct"] * _TOLERATED_REPETITION:
-        return rows.select(key).join(measure(spread(rows)), key, "left")
+    rows = materialize(rows.select(key, content))
     originals = rows.groupBy(content).agg(F.min(key).alias(key))
-    results = originals.join(measure(spread(originals)), key, "left").drop(key)
-    return rows.join(results, content).drop(content)
+    stand_ins = rows.join(originals.withColumnRenamed(key, "_original"), content).drop(content)
+    return stand_ins.join(measure(originals).withColumnRenamed(key, "_original"), "_original", "left").drop("_original")
 
 
 def expand_copies(rows: DataFrame, copies: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:

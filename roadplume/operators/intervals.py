@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from roadplume.runtime import broadcast_if_small
 
 
-def join_intervals(rows: DataFrame, intervals: DataFrame, key: str, time: str, begin: str, end: str) -> DataFrame:
+def join_intervals(
+    rows: DataFrame, intervals: DataFrame, key: str | list[str], time: str, begin: str, end: str
+) -> DataFrame:
     """The pairs of a row and an interval of the same key with begin <= time < end.
 
     Time is cut into slots as long as the mean interval, and the slot joins the key. A row is then compared
@@ -14,9 +16,10 @@ def join_intervals(rows: DataFrame, intervals: DataFrame, key: str, time: str, b
     most three times on average.
     """
     length = F.col(end).cast("double") - F.col(begin).cast("double")
-    intervals = intervals.where(F.col(key).isNotNull() & (length > 0))
+    keys = [key] if isinstance(key, str) else key
+    intervals = intervals.dropna(subset=keys).where(length > 0)
     count, width = intervals.agg(F.count("*"), F.coalesce(F.avg(length), F.lit(1.0))).first()
     first, last, own = (F.floor(F.col(name).cast("double") / width) for name in (begin, end, time))
     slotted = broadcast_if_small(intervals.withColumn("_slot", F.explode(F.sequence(first, last))), 3 * count)
-    pairs = rows.withColumn("_slot", own).join(slotted, [key, "_slot"])
+    pairs = rows.withColumn("_slot", own).join(slotted, [*keys, "_slot"])
     return pairs.where((F.col(begin) <= F.col(time)) & (F.col(time) < F.col(end))).drop("_slot")

@@ -9,7 +9,7 @@ from roadplume.functions.arrays import bind
 from roadplume.functions.segments import Segment, axis_distance
 from roadplume.operators.proximity import with_nearby_segments
 from roadplume.operators.tiles import TILE, tile_centre, with_tile
-from roadplume.runtime import broadcast_if_small, materialize, materialize_measured, spread
+from roadplume.runtime import broadcast_if_small, materialize, materialize_measured
 
 # Distances that exceed the least by no more than this tie with it, and the smallest label wins.
 TIE_TOLERANCE = 1e-6
@@ -30,7 +30,7 @@ def _closest(options: Column) -> Column:
 
 def _without_copies(segments: DataFrame, key: str) -> DataFrame:
     """Of equal segments only the one with the smallest label can win, however many copies there are."""
-    return spread(materialize(segments.groupBy("segment").agg(F.min(key).alias("label"))))
+    return materialize(segments.groupBy("segment").agg(F.min(key).alias("label")))
 
 
 def snap_to_lines(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from roadplume.functions.frame import Frame
 from roadplume.functions.segments import Segment, clamp_share
 from roadplume.operators.containment import DEGREE_TILE, AreaIndex
+from roadplume.operators.lookup import Lookup
 from roadplume.operators.tiles import TILE, cover
-from roadplume.runtime import lookup_table, materialize
+from roadplume.runtime import materialize
 
 
 def join_meeting_segments(many: DataFrame, few: DataFrame, tile_size: float = DEGREE_TILE) -> DataFrame:
     """The distinct pairs of rows whose segments share a point. The segment from `few` is named `other`."""
-    index = lookup_table(cover(few, tile_size).withColumnRenamed("segment", "other"))
-    pairs = cover(many, tile_size).join(index, TILE).where(Segment.unpack().meets(Segment.unpack("other")))
+    index = Lookup(cover(few, tile_size).withColumnRenamed("segment", "other"), TILE)
+    pairs = index.join(cover(many, tile_size)).where(Segment.unpack().meets(Segment.unpack("other")))
     return pairs.drop(*TILE).distinct()
 
 
@@ -24,6 +25,13 @@ def _cut_shares(segment: Segment, edge: Segment) -> Column:
     return F.transform(F.array_append(overlap, F.try_divide(from_start, from_start - from_end)), clamp_share)
 
 
+def first_meeting(segment: Segment, edge: Segment) -> Column:
+    """The share of a segment at which it first touches an edge that it meets."""
+    shares = _cut_shares(segment, edge)
+    is_parallel = edge.side(segment.ax, segment.ay) == edge.side(segment.bx, segment.by)
+    return F.when(is_parallel, F.least(shares[0], shares[1])).otherwise(shares[2])
+
+
 def clip_lines(segments: DataFrame, key: str, areas: AreaIndex, frame: Frame) -> DataFrame:
     """One row per line and area that share a point, with the `covered_length` of the line in the frame.
 

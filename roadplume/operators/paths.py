@@ -1,123 +1,205 @@
 """Exact shortest paths on a road network of any size.
 
-The network is cut into compact blocks. Within a block a search runs to the end at once; between blocks,
-Spark passes on the improved distances of the nodes that blocks share, until nothing improves. The number
-of passes is the number of blocks that a path visits, not its number of links.
+The network is cut into compact blocks, each stored once as flat arrays. Within a block all searches run to the end
+together; between blocks, Spark passes on the improved distances of the nodes that blocks share, until nothing
+improves. A pass reads only the blocks that have work and writes only the labels that improved. The number of passes
+is the number of blocks that a path visits, not its number of links.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadplume.operators.blocks import with_block
-from roadplume.runtime import broadcast_if_small, materialize_measured
+from roadplume.runtime import broadcast_if_small, materialize, materialize_measured, scratch_path
 
-# A search is known by the way that it may not use and the node that ends it; both may be null.
-_SEARCH = ["closed_way", "goal"]
+# A search is known by a number, the way that it may not use, the node that ends it and the distance at which it
+# gives up. All but the last may be null.
+_SEARCH = ["search", "closed_way", "goal", "limit"]
 _LABELS = pa.schema(
-    {"closed_way": pa.int64(), "goal": pa.int64(), "node": pa.int64(), "distance": pa.float64(), "found_in": pa.int32()}
+    {
+        **dict.fromkeys(("search", "closed_way", "goal"), pa.int64()),
+        "limit": pa.float64(),
+        "node": pa.int64(),
+        "distance": pa.float64(),
+        "ways": pa.list_(pa.int64()),
+        "found_in": pa.int32(),
+    }
 )
 _NOWHERE = -1
+_SEEDS_PER_TASK = 2000
+_DISTANCES_AT_ONCE = 2**22
 
 
 class Network:
     """Two-way links with columns `a`, `b` (node ids), `length`, `way_id` and a sortable `place`."""
 
     def __init__(self, links: DataFrame):
-        directions = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("to")) for a, b in ("ab", "ba")))
-        nodes = (
-            with_block(links, ["place", "way_id", "a"])
-            .select("block", "length", "way_id", F.inline(directions))
-            .groupBy("node", "block")
-            .agg(F.collect_list(F.struct("to", "length", "way_id")).alias("exits"))
-            .withColumn("shared", F.count("*").over(Window.partitionBy("node")) > 1)
+        spark, links = links.sparkSession, with_block(links, ["place", "way_id", "a"])
+        self._homes = materialize(links.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct())
+        homes = self._homes.groupBy("node").agg(F.collect_list("block").alias("blocks"))
+        shared = homes.where(F.size("blocks") > 1).select("node", F.explode("blocks").alias("block"))
+        parts = links.select("block", F.struct("a", "b", "length", "way_id").alias("link"))
+        blocks = parts.unionByName(shared, allowMissingColumns=True).groupBy("block").agg(
+            F.sort_array(F.collect_list("link")).alias("links"), F.collect_list("node").alias("shared")
         )
-        self._nodes, facts = materialize_measured(nodes, shared=F.count_if("shared"), last_block=F.max("block"))
-        self._has_shared_nodes = facts["shared"] > 0
-        self._blocks = (facts["last_block"] or 0) + 1
+        path = scratch_path(spark, "network")
+        blocks.write.partitionBy("block").parquet(path)
+        self._blocks = spark.read.schema(blocks.schema).parquet(path)
 
     def distances_from(self, sources: DataFrame) -> DataFrame:
         """Every `node` with its `distance` to the nearest `node` of `sources`; null if none can be reached."""
-        none = F.lit(None).cast("bigint")
-        reached = self._solve(sources.select(none.alias("closed_way"), none.alias("goal"), "node"), math.inf)
-        everything = reached.unionByName(self._nodes.select("node"), allowMissingColumns=True)
+        reached = self._solve(sources.select("node"), self._homes.select("node").distinct())
+        everything = reached.unionByName(self._homes.select("node"), allowMissingColumns=True)
         return everything.groupBy("node").agg(F.min("distance").alias("distance"))
 
     def detours(self, closures: DataFrame, limit: float) -> DataFrame:
         """The `distance` from `node` to `goal` without using `closed_way`, where it is at most `limit`."""
-        reached = self._solve(closures.select(*_SEARCH, "node"), limit)
-        return reached.groupBy(*_SEARCH).agg(F.min("distance").alias("distance"))
-
-    def _solve(self, starts: DataFrame, limit: float) -> DataFrame:
-        """Settle the distances of the shared nodes, and from those the distances asked for."""
-        known = frontier = starts.withColumns({"distance": F.lit(0.0), "found_in": F.lit(_NOWHERE)})
-        while self._has_shared_nodes:
+        starts = closures.select(F.col("closed_way").alias("search"), "closed_way", "goal", "node")
+        starts = starts.withColumn("limit", F.lit(float(limit)))
+        reached = self._solve(starts, starts.withColumn("node", F.col("goal")))
+        return reached.groupBy("closed_way", "goal").agg(F.min("distance").alias("distance"))
+
+    def routes(self, requests: DataFrame, with_ways: bool = False) -> DataFrame:
+        """The `distance` from `origin` to `destination`, and if asked for the `ways` that lead there, in order.
+
+        A route is found if it is no longer than the largest `limit` among the requests from its origin.
+        """
+        requests = materialize(requests.groupBy("origin", "destination").agg(F.max("limit").alias("limit")))
+        only_goal = F.when(F.count("*") == 1, F.min("destination")).alias("goal")
+        searches = requests.groupBy("origin").agg(F.max("limit").alias("limit"), only_goal)
+        searches = searches.withColumns({"search": F.col("origin"), "node": F.col("origin")})
+        wanted = requests.drop("limit").join(searches, "origin").withColumn("node", F.col("destination"))
+        reached = self._solve(searches, wanted, with_ways)
+        best = reached.groupBy("search", "node").agg(F.min(F.struct("distance", "ways")).alias("best"))
+        return best.select(F.col("search").alias("origin"), F.col("node").alias("destination"), "best.*")
+
+    def _solve(self, starts: DataFrame, wanted: DataFrame, with_ways: bool = False) -> DataFrame:
+        """Settle the labels of the shared nodes, and from those the labels of the `wanted` nodes."""
+        improved, known, total = self._seeds(starts, 0.0), None, {"rows": 0, "blocks": set()}
+        while True:
             # The block that found a label has already followed it up.
-            seeds = self._seeds(frontier).where(F.col("seed_block") != F.col("found_in"))
-            found = self._search(seeds, limit, report_shared=True).withColumn("is_new", F.lit(True))
-            labels = found.unionByName(known.withColumn("is_new", F.lit(False)))
-            best = labels.groupBy(*_SEARCH, "node").agg(F.min(F.struct("distance", "is_new", "found_in")).alias("best"))
-            known, facts = materialize_measured(best.select(*_SEARCH, "node", "best.*"), new=F.count_if("is_new"))
-            if not facts["new"]:
-                break
-            frontier = known.where("is_new")
-        return self._search(self._seeds(known), limit, report_shared=False)
-
-    def _seeds(self, labels: DataFrame) -> DataFrame:
-        return labels.join(self._nodes.select("node", F.col("block").alias("seed_block")), "node")
-
-    def _search(self, seeds: DataFrame, limit: float, report_shared: bool) -> DataFrame:
-        """Continue all searches from their seeds, in the blocks that have any."""
-
-        def search_block(block_seeds: pa.Table, nodes: pa.Table) -> pa.Table:
-            return _search_block(block_seeds, nodes, limit, report_shared)
-
-        busy = seeds.select(F.col("seed_block").alias("block")).distinct()
-        nodes = self._nodes.join(broadcast_if_small(busy, self._blocks), "block", "left_semi")
-        # Blocks are small in bytes but costly to search, so they are not merged into fewer tasks.
-        seed_groups = seeds.repartitionById(self._blocks, "seed_block").groupBy("seed_block")
-        node_groups = nodes.repartitionById(self._blocks, "block").groupBy("block")
-        return seed_groups.cogroup(node_groups).applyInArrow(search_block, from_arrow_schema(_LABELS))
-
-
-def _search_block(seeds: pa.Table, nodes: pa.Table, limit: float, report_shared: bool) -> pa.Table:
-    """Labels of the shared nodes, or else of each search's goal (of all nodes if it has no goal)."""
-    lists, block = nodes["exits"].combine_chunks(), nodes["block"][0].as_py()
-    links = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
-    ids = nodes["node"].to_numpy()
-    exits = {node: list(islice(links, count)) for node, count in zip(ids.tolist(), lists.value_lengths().to_numpy())}
-    shared = set(ids[nodes["shared"].to_numpy()].tolist())
-    searches = defaultdict(list)
-    for seed in seeds.to_pylist():
-        searches[seed["closed_way"], seed["goal"]].append((seed["distance"], seed["node"]))
-    labels = [
-        {"closed_way": closed_way, "goal": goal, "node": node, "distance": distance, "found_in": block}
-        for (closed_way, goal), queue in searches.items()
-        for node, distance in _settle(exits, queue, closed_way, goal, limit)
-        if (node in shared if report_shared else goal in (None, node))
-    ]
-    return pa.Table.from_pylist(labels, _LABELS)
-
-
-def _settle(
-    exits: dict, queue: list, closed_way: int | None, goal: int | None, limit: float
-) -> Iterator[tuple[int, float]]:
-    """Dijkstra's algorithm from several labelled nodes, ending at the goal or the limit."""
-    heapq.heapify(queue)
-    settled = set()
-    while queue and goal not in settled:
-        distance, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled.add(node)
-        yield node, distance
-        for neighbour, length, way in exits[node]:
-            if neighbour not in settled and way != closed_way and distance + length <= limit:
-                heapq.heappush(queue, (distance + length, neighbour))
+            is_news = F.col("block") != F.col("found_in")
+            improved, size = materialize_measured(improved, blocks=F.collect_set(F.when(is_news, F.col("block"))))
+            known = improved if known is None else known.unionByName(improved)
+            total = {"rows": total["rows"] + size["rows"], "blocks": total["blocks"].union(size["blocks"])}
+            if not size["blocks"]:
+                return self._search(known.unionByName(self._seeds(wanted, math.inf)), total, with_ways, is_last=True)
+            found = self._search(improved.where(is_news), size, with_ways, is_last=False).alias("new")
+            is_no_better = F.expr("new.search <=> old.search AND new.node = old.node AND new.distance >= old.distance")
+            better = found.join(known.where(F.col("block").isin(size["blocks"])).alias("old"), is_no_better, "left_anti")
+            best = better.groupBy(*_SEARCH, "node").agg(F.min(F.struct("distance", "ways", "found_in")).alias("best"))
+            improved = best.select(*_SEARCH, "node", "best.*").join(self._homes, "node")
+
+    def _seeds(self, rows: DataFrame, distance: float) -> DataFrame:
+        """A label in each block that has the row's node. An infinite distance marks a node as wanted."""
+        given = {name: F.col(name) for name in (*_SEARCH, "node") if name in rows.columns}
+        values = {"limit": math.inf, "distance": distance, "ways": F.array(), "found_in": _NOWHERE} | given
+        typed = (F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in from_arrow_schema(_LABELS))
+        return rows.select(*typed).join(self._homes, "node")
+
+    def _search(self, seeds: DataFrame, size: dict, with_ways: bool, is_last: bool) -> DataFrame:
+        """Continue all searches from their seeds. A block with many searches is shared among several tasks."""
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, links, shared, own in zip(*(batch[name] for name in ("block", "links", "shared", "seeds"))):
+                    block = _Block(number, links.values, shared.values.to_numpy())
+                    yield from block.search(pa.RecordBatch.from_struct_array(own.values), with_ways, is_last)
+
+        busy = sorted(size["blocks"])
+        parts = max(1, math.ceil(size["rows"] / max(len(busy), 1) / _SEEDS_PER_TASK))
+        work = seeds.groupBy("block", F.pmod(F.xxhash64("search"), F.lit(parts)).alias("part"))
+        work = work.agg(F.collect_list(F.struct(*_LABELS.names)).alias("seeds"))
+        blocks = self._blocks.where(F.col("block").isin(busy))
+        if parts == 1 and not is_last:
+            return blocks.join(broadcast_if_small(work, size["rows"]), "block").mapInArrow(search, from_arrow_schema(_LABELS))
+        # Tasks are small in bytes but costly to run, so their number is fixed rather than left to adaptive execution.
+        copies = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1))))
+        copies, work = (side.repartition(max(len(busy), 1) * parts, "block", "part") for side in (copies, work))
+        return copies.join(work.hint("merge"), ["block", "part"]).mapInArrow(search, from_arrow_schema(_LABELS))
+
+
+class _Block:
+    """One block's links in both directions, grouped by the node that they leave."""
+
+    def __init__(self, number: pa.Scalar, links: pa.StructArray, shared: np.ndarray):
+        a, b, lengths, ways = (column.to_numpy() for column in links.flatten())
+        self.number = number
+        self.nodes, ends = np.unique(np.append(a, b), return_inverse=True)
+        order = np.argsort(ends, kind="stable")
+        self.sources, self.targets = ends[order], np.roll(ends, len(a))[order]
+        self.lengths, self.ways = lengths[order % len(a)], ways[order % len(a)]
+        self.exits = np.bincount(ends)
+        self.first_exit = np.cumsum(self.exits) - self.exits
+        self.shared = np.searchsorted(self.nodes, shared)
+
+    def search(self, seeds: pa.RecordBatch, with_ways: bool, is_last: bool) -> Iterator[pa.RecordBatch]:
+        """The labels of the shared nodes or, in the last pass, of the wanted ones."""
+        seeds = seeds.sort_by([("search", "ascending"), ("distance", "descending")])
+        searches = seeds["search"].dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+        size, at_once = len(self.nodes), max(1, _DISTANCES_AT_ONCE // len(self.nodes))
+        for first in range(0, searches[-1] + 1, at_once):
+            start, stop = np.searchsorted(searches, [first, first + at_once])
+            own, rows = seeds.slice(start, stop - start), searches[start:stop] - first
+            settings = own.take(np.unique(rows, return_index=True)[1])
+            # A cell is a search's entry for a node.
+            cells = rows * size + np.searchsorted(self.nodes, own["node"].to_numpy())
+            distances, arrivals = self._settle(cells, own["distance"].to_numpy(), settings)
+            wanted = cells[np.isinf(own["distance"].to_numpy())]
+            cells = wanted if is_last else np.add.outer(np.arange(len(settings)) * size, self.shared).ravel()
+            cells = cells[np.isfinite(distances[cells])]
+            ways = self._trace(cells, arrivals, own["ways"]) if with_ways else pa.nulls(len(cells))
+            labels = [self.nodes[cells % size], distances[cells], ways, pa.repeat(self.number, len(cells))]
+            yield pa.record_batch([*settings.select(_SEARCH).take(cells // size).columns, *labels], schema=_LABELS)
+
+    def _settle(self, cells: np.ndarray, offers: np.ndarray, settings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Relax the exits of all improved cells at once until none improves.
+
+        Returns each cell's distance, and the link by which it was reached or the complement of its seed's index.
+        """
+        size, limits = len(self.nodes), settings["limit"].to_numpy().copy()
+        closed, goals = (settings[name].fill_null(np.iinfo(np.int64).min).to_numpy() for name in ("closed_way", "goal"))
+        ends_here = np.flatnonzero(np.isin(goals, self.nodes))
+        goal_cells = ends_here * size + np.searchsorted(self.nodes, goals[ends_here])
+        distances, arrivals = np.full(len(settings) * size, np.inf), np.empty(len(settings) * size, np.int32)
+        links = ~np.arange(len(cells))
+        while len(cells):
+            np.minimum.at(distances, cells, offers)
+            won = (offers == distances[cells]) & np.isfinite(offers)
+            arrivals[cells[won]] = links[won]
+            cells = cells[won & (arrivals[cells] == links)]
+            limits[ends_here] = np.minimum(limits[ends_here], distances[goal_cells])
+
+            searches, nodes = np.divmod(cells, size)
+            counts = self.exits[nodes]
+            links = np.repeat(self.first_exit[nodes] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            searches, offers = np.repeat(searches, counts), np.repeat(distances[cells], counts) + self.lengths[links]
+            cells = searches * size + self.targets[links]
+            better = (offers < distances[cells]) & (offers <= limits[searches]) & (self.ways[links] != closed[searches])
+            cells, offers, links = cells[better], offers[better], links[better]
+        return distances, arrivals
+
+    def _trace(self, cells: np.ndarray, arrivals: np.ndarray, seed_ways: pa.Array) -> pa.Array:
+        """The ways that lead to each cell: those to its seed, then those in this block."""
+        count, size = len(cells), len(self.nodes)
+        open_paths, seeds, owners, ways = np.arange(count), np.zeros(count, np.int64), [], []
+        while len(cells):
+            links = arrivals[cells]
+            seeds[open_paths[links < 0]] = ~links[links < 0]
+            open_paths, cells, links = open_paths[links >= 0], cells[links >= 0], links[links >= 0]
+            owners.append(open_paths)
+            ways.append(self.ways[links])
+            cells = cells - cells % size + self.sources[links]
+        earlier = seed_ways.take(seeds)
+        owners = np.concatenate([pc.list_parent_indices(earlier).to_numpy(), *reversed(owners)])
+        order = np.argsort(owners, kind="stable")
+        owners, ways = owners[order], np.concatenate([earlier.flatten().to_numpy(), *reversed(ways)])[order]
+        is_new = (np.diff(owners, prepend=-1) != 0) | (np.diff(ways, prepend=0) != 0)
+        return pa.ListArray.from_arrays(np.searchsorted(owners[is_new], np.arange(count + 1)), ways[is_new])

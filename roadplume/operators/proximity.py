@@ -5,12 +5,14 @@ is not shuffled at all while the tiled lines are small enough to broadcast.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.hexgrid import HexGrid
 from roadplume.functions.segments import Segment, axis_distance
+from roadplume.operators.lookup import Lookup
 from roadplume.operators.tiles import TILE, cover, tile_centre, with_tile
 from roadplume.runtime import lookup_table
 
@@ -33,12 +35,26 @@ def _tiled_axes(segments: DataFrame, radius: float, size: float) -> DataFrame:
 def join_near_segments(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:
     """Each point with the `key`, `axis` and `distance` of every single segment strictly closer than `radius`."""
     size = radius / 2
-    index = lookup_table(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"))
+    index = Lookup(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"), TILE)
     distance = _from_point(F.col("axis"))
-    pairs = with_tile(points, size).join(index, TILE).where(F.col("fills") | (distance < radius))
+    pairs = index.join(with_tile(points, size)).where(F.col("fills") | (distance < radius))
     return pairs.select(*points.columns, key, "axis", distance.alias("distance"))
 
 
+def sum_near_segments(
+    points: DataFrame, segments: DataFrame, key: str, radius: float, by: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Per `key` and value of `by`, the summed `amounts` of the points strictly closer to that key's one segment.
+
+    The points of a tile that is wholly within reach are summed first, so only those near the rim form pairs.
+    """
+    size, sums = radius / 3, [F.sum(name).alias(name) for name in amounts]
+    index, tiled = Lookup(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"), TILE), with_tile(points, size)
+    inner = index.join(tiled.groupBy(*TILE, by).agg(*sums)).where("fills")
+    rim = index.join(tiled).where(~F.col("fills") & (_from_point(F.col("axis")) < radius))
+    return inner.select(key, by, *amounts).unionAll(rim.select(key, by, *amounts)).groupBy(key, by).agg(*sums)
+
+
 def join_near_lines(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:
     """Each point with the `key` of every line strictly closer than `radius`, once per line."""
     size = radius / 2
@@ -48,7 +64,7 @@ def join_near_lines(points: DataFrame, segments: DataFrame, key: str, radius: fl
         .agg(F.when(~F.max("fills"), F.collect_list("axis")).alias("axes"))
     )
     is_near = F.col("axes").isNull() | F.exists("axes", lambda axis: _from_point(axis) < radius)
-    pairs = with_tile(points, size).join(lookup_table(lines, nested="axes"), TILE).where(is_near)
+    pairs = Lookup(lines, TILE, nested="axes").join(with_tile(points, size)).where(is_near)
     return pairs.select(*points.columns, key)
 
 

@@ -18,7 +18,7 @@ from roadplume.plans.common_sql import (
     within,
 )
 
-_LONGEST = f"""{POINTS}, {BRIDGES},
+WITH_LONGEST = f"""{POINTS}, {BRIDGES},
     longest AS (
         SELECT bridges.*, length_deg AS bridge_length FROM bridges JOIN bridge_lengths USING (bridge_id)
         ORDER BY length_deg DESC, bridge_id LIMIT 1),
@@ -66,17 +66,17 @@ PROJECT_BRIDGE_VERTICES = f"""
 BRIDGE_ZONE_CELLS = f"WITH {BRIDGES} SELECT *, {CELL_FACTS} FROM ({bridge_cells()})"
 BRIDGE_CELL_SETS = f"SELECT bridge_id, list(ix ORDER BY ix) AS ix_set FROM ({BRIDGE_ZONE_CELLS}) GROUP BY bridge_id"
 
-LONGEST_BRIDGE = f"WITH {_LONGEST} SELECT * FROM longest"
-SAMPLES_NEAR_LONGEST_BRIDGE = f"WITH {_LONGEST} SELECT {IDENTITY} FROM near"
-BRIDGE_VEHICLE_COUNT = f"WITH {_LONGEST} SELECT count(DISTINCT vehicle_id) AS vehicle_on_bridge FROM near"
-BRIDGE_VEHICLE_STATS = f"WITH {_LONGEST} SELECT * EXCLUDE (wait_rank) FROM vehicles"
-LONGEST_WAITING_VEHICLES = f"WITH {_LONGEST} SELECT * FROM vehicles WHERE wait_rank <= 20"
+LONGEST_BRIDGE = f"WITH {WITH_LONGEST} SELECT * FROM longest"
+SAMPLES_NEAR_LONGEST_BRIDGE = f"WITH {WITH_LONGEST} SELECT {IDENTITY} FROM near"
+BRIDGE_VEHICLE_COUNT = f"WITH {WITH_LONGEST} SELECT count(DISTINCT vehicle_id) AS vehicle_on_bridge FROM near"
+BRIDGE_VEHICLE_STATS = f"WITH {WITH_LONGEST} SELECT * EXCLUDE (wait_rank) FROM vehicles"
+LONGEST_WAITING_VEHICLES = f"WITH {WITH_LONGEST} SELECT * FROM vehicles WHERE wait_rank <= 20"
 
 LONGEST_BRIDGE_TRAFFIC = f"""
-    WITH {_LONGEST} SELECT * REPLACE (if(wait_rank <= 20, wait_rank, NULL) AS wait_rank) FROM vehicles"""
+    WITH {WITH_LONGEST} SELECT * REPLACE (if(wait_rank <= 20, wait_rank, NULL) AS wait_rank) FROM vehicles"""
 
 LONGEST_BRIDGE_SAMPLE_RELATIONS = f"""
-    WITH {_LONGEST}
+    WITH {WITH_LONGEST}
     SELECT {IDENTITY}, on_line AS line_intersects,
            on_line AND (head = tail OR [vehicle_x, vehicle_y] NOT IN (head, tail)) AS line_contains, distance_deg
     FROM samples JOIN measured USING (row_no), (SELECT coordinates[1] AS head, coordinates[-1] AS tail FROM longest)"""

@@ -42,6 +42,20 @@ def side(px: str, py: str, ends: str = "lon1 lat1 lon2 lat2") -> str:
     return f"(({x2} - {x1}) * ({py} - {y1}) - ({y2} - {y1}) * ({px} - {x1}))"
 
 
+def meet(s: str, e: str) -> str:
+    """A join condition: the segments of two tables share a point."""
+
+    def ends(table: str) -> str:
+        return f"{table}.lon1 {table}.lat1 {table}.lon2 {table}.lat2"
+
+    return " AND ".join(
+        f"""least({a}.lon1, {a}.lon2) <= greatest({b}.lon1, {b}.lon2)
+        AND least({a}.lat1, {a}.lat2) <= greatest({b}.lat1, {b}.lat2)
+        AND sign({side(f"{a}.lon1", f"{a}.lat1", ends(b))}) * sign({side(f"{a}.lon2", f"{a}.lat2", ends(b))}) <= 0"""
+        for a, b in ((s, e), (e, s))
+    )
+
+
 def cell(edge: str = "76", px: str = "x", py: str = "y") -> str:
     """A struct with the q and r of the nearest centre, found by measuring to those around the point."""
     column = f"({px} / ({edge} * sqrt(3)) - r / 2)"

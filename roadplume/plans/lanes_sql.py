@@ -65,12 +65,14 @@ STACKED_LANE_ENDPOINTS = f"""
     SELECT lane_id, 1 AS point_no, start_x AS lon, start_y AS lat FROM ends
     UNION ALL SELECT lane_id, 2, end_x, end_y FROM ends"""
 
-LANE_CENTRE_LINES = """
-    SELECT lane_id, list([lon, lat] ORDER BY stretch) AS coordinates
-    FROM (
+LANE_CENTRE_LINES = f"""
+    WITH {CHORDS},
+    means AS (
         SELECT lane_id, floor(vehicle_pos::DOUBLE / 10) AS stretch, avg(vehicle_x) AS lon, avg(vehicle_y) AS lat
         FROM emissions WHERE lane_id IS NOT NULL AND vehicle_pos + vehicle_x + vehicle_y IS NOT NULL GROUP BY ALL)
-    GROUP BY lane_id"""
+    SELECT lane_id, [[start_x, start_y]] || points[2:-2] || [[end_x, end_y]] AS coordinates
+    FROM ends
+    JOIN (SELECT lane_id, list([lon, lat] ORDER BY stretch) AS points FROM means GROUP BY lane_id) USING (lane_id)"""
 
 LANE_CHORDS = f"""
     WITH {CHORDS}

@@ -81,3 +81,8 @@ def gate_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_point_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly NOx and particle exposure at each monitoring point."""
     return shape_traffic.monitor_exposure(*_samples_and_shapes(spark, data_dir))
+
+
+def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ground that user-drawn zones share, where their totals count the same traffic twice."""
+    return shapes.overlaps(Tables(spark, data_dir).shapes())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadplume.analytics import matching, places, roads, ways
 from roadplume.jobs import city_bridges
+from roadplume.jobs.city_extracts import CityExtracts
 from roadplume.runtime import scratch_path
 from roadplume.sources.tables import Tables
 
@@ -116,3 +117,21 @@ def road_distance_to_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detour, up to 1.5 km, that closing each major-road bridge would force."""
     return roads.closure_detours(Tables(spark, data_dir).road_map())
+
+
+def bridge_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rivers, railways and roads that each major-road bridge crosses without joining them."""
+    return roads.bridge_spans(Tables(spark, data_dir).road_map())
+
+
+def trip_shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much farther than the shortest route over the roads each trip was driven."""
+    tables = Tables(spark, data_dir)
+    return roads.trip_routes(tables.samples(), tables.road_map())
+
+
+def split_map_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each city's stored extract holds after the map has been cut by city."""
+    extracts = CityExtracts(spark, scratch_path(spark, "extracts"))
+    extracts.write(Tables(spark, data_dir).street_map())
+    return extracts.inventory()

@@ -5,6 +5,7 @@ from roadplume.plans.common_sql import (
     TOTALS,
     TRAFFIC,
     distance,
+    meet,
     ray_test,
     segments,
     side,
@@ -12,6 +13,7 @@ from roadplume.plans.common_sql import (
     within,
 )
 from roadplume.plans.street_map import MAIN_CITY
+from roadplume.plans.vehicles_sql import VEHICLE_TRIPS
 
 _IS_BRIDGE = "tags['bridge'] = 'yes' AND (tags['highway'] LIKE '%primary%' OR tags['highway'] = 'secondary')"
 
@@ -222,3 +224,72 @@ BRIDGE_CLOSURE_DETOURS = f"""
         GROUP BY ALL)
     SELECT way_id AS bridge_id, length_m, detour_m
     FROM bridges LEFT JOIN reached ON closed = way_id AND node = tail WHERE head <> tail"""
+
+BRIDGE_SPANS = f"""
+    WITH {_WAYS},
+    obstacles AS (
+        SELECT way_id AS obstacle_id, tags['name'] AS obstacle_name,
+               [key FOR key IN ['waterway', 'railway', 'highway'] IF tags[key] IS NOT NULL][1] AS obstacle_kind
+        FROM sound WHERE obstacle_kind IS NOT NULL),
+    spans AS (
+        SELECT *, sum(metres) OVER (PARTITION BY way_id ORDER BY segment_no) - metres AS before
+        FROM way_segments SEMI JOIN bridges USING (way_id)),
+    meetings AS (
+        SELECT s.way_id AS bridge_id, e.way_id AS obstacle_id,
+               {side("s.lon1", "s.lat1", _EDGE)} AS d1, {side("s.lon2", "s.lat2", _EDGE)} AS d2,
+               greatest(0, least({_share("e.lon1", "e.lat1")}, {_share("e.lon2", "e.lat2")})) AS overlap_start,
+               before + s.metres * if(d1 = d2, overlap_start, d1 / (d1 - d2)) AS along_m
+        FROM spans s JOIN way_segments e ON {meet("s", "e")}),
+    joined AS (
+        SELECT one.way_id AS bridge_id, other.way_id AS obstacle_id
+        FROM osm_way_nodes one JOIN osm_way_nodes other USING (node_id))
+    SELECT bridge_id, obstacle_id, obstacle_kind, obstacle_name, min(along_m) AS along_m
+    FROM meetings JOIN obstacles USING (obstacle_id) ANTI JOIN joined USING (bridge_id, obstacle_id) GROUP BY ALL"""
+
+TRIP_SHORTEST_ROUTES = f"""
+    WITH RECURSIVE {_LINKS},
+    journeys AS MATERIALIZED (SELECT * FROM ({VEHICLE_TRIPS}) WHERE point_count > 1),
+    offers AS (
+        SELECT vehicle_id, trip_no, place, node_id,
+               sqrt(((lon - coordinates[place][1]) * 78901) ^ 2 + ((lat - coordinates[place][2]) * 111195) ^ 2) AS away
+        FROM journeys, (VALUES (1), (-1)) ends(place), (SELECT * FROM osm_nodes WHERE node_id IN (SELECT a FROM links))
+        QUALIFY away <= min(away) OVER (PARTITION BY vehicle_id, trip_no, place) + 1e-6),
+    snapped AS MATERIALIZED (
+        SELECT vehicle_id, trip_no, min(node_id) FILTER (place = 1) AS origin_node,
+               min(node_id) FILTER (place = -1) AS destination_node, length_m AS driven_m
+        FROM journeys LEFT JOIN offers USING (vehicle_id, trip_no) GROUP BY ALL),
+    reached(origin, node, shortest_m) USING KEY (origin, node) AS (
+        SELECT DISTINCT origin_node, origin_node, 0e0 FROM snapped
+        UNION ALL
+        SELECT fresh.origin, b, min(fresh.shortest_m + metres)
+        FROM reached fresh JOIN links ON a = fresh.node
+        LEFT JOIN recurring.reached known ON known.origin = fresh.origin AND known.node = b
+        WHERE known.node IS NULL OR fresh.shortest_m + metres < known.shortest_m
+        GROUP BY ALL)
+    SELECT snapped.*, shortest_m, driven_m - shortest_m AS excess_m
+    FROM snapped LEFT JOIN reached ON origin = origin_node AND node = destination_node"""
+
+SPLIT_MAP_BY_CITY = f"""
+    WITH {_AREAS},
+    covered AS MATERIALIZED ({ray_test("osm_nodes", "city_kind, city_id, node_id", "city_edges", "lon", "lat")}),
+    own_ways AS MATERIALIZED (
+        SELECT * FROM osm_ways JOIN (
+            SELECT city_kind, city_id, way_id FROM covered JOIN osm_way_nodes USING (node_id)
+            UNION SELECT city_kind, city_id, way_id FROM way_segments s JOIN city_edges e ON {meet("s", "e")})
+        USING (way_id)),
+    own_nodes AS (
+        SELECT * FROM osm_nodes JOIN (
+            SELECT city_kind, city_id, node_id FROM covered
+            UNION SELECT city_kind, city_id, node_id FROM own_ways JOIN osm_way_nodes USING (way_id))
+        USING (node_id))
+    SELECT city_kind, city_id, 'node' AS element_kind, node_id AS element_id, lon, lat, NULL AS tags,
+           NULL AS ref_count, NULL AS dangling_count
+    FROM own_nodes
+    UNION ALL
+    SELECT city_kind, city_id, 'way', way_id, NULL, NULL, first(tags), count(node_id), count(node_id) - count(lon)
+    FROM own_ways LEFT JOIN listed USING (way_id) GROUP BY city_kind, city_id, way_id
+    UNION ALL
+    SELECT city_kind, city_id, 'relation', relation_id, NULL, NULL, first(osm_relations.tags), first(parts),
+           first(parts) - count(*)
+    FROM own_ways JOIN (SELECT *, count(*) OVER (PARTITION BY relation_id) AS parts FROM osm_members) USING (way_id)
+    JOIN osm_relations USING (relation_id) GROUP BY city_kind, city_id, relation_id"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadplume.analytics import fleet, lane_flow, samples, stops, tracks
+from roadplume.analytics import fleet, following, lane_flow, samples, stops, tracks
 from roadplume.functions.geometry import point
 from roadplume.functions.readings import is_vehicle, position
 from roadplume.sources.tables import Tables
@@ -67,3 +67,8 @@ def fleet_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_high_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that emit far more NOx per unit of fuel than their class."""
     return fleet.high_emitters(Tables(spark, data_dir).samples())
+
+
+def following_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who follows whom on each lane, with the smallest gap and time to collision."""
+    return following.following_gaps(Tables(spark, data_dir).samples())

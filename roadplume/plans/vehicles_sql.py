@@ -130,3 +130,19 @@ DETECT_HIGH_EMITTERS = """
         SELECT *, median(abs(nox_per_fuel - class_median)) OVER (PARTITION BY vehicle_eclass) AS class_spread
         FROM centred)
     SELECT *, class_spread > 0 AND nox_per_fuel > class_median + 5 * class_spread AS is_high_emitter FROM spread"""
+
+FOLLOWING_GAPS = """
+    WITH kept AS (
+        SELECT * FROM emissions
+        WHERE vehicle_id > 0 AND timestep_time + vehicle_pos IS NOT NULL AND lane_id IS NOT NULL AND vehicle_speed >= 0
+        QUALIFY row_number() OVER (
+            PARTITION BY vehicle_id, timestep_time ORDER BY lane_id, vehicle_pos, vehicle_speed) = 1),
+    led AS (
+        SELECT lane_id, timestep_time, f.vehicle_id AS follower_id, l.vehicle_id AS leader_id,
+               l.vehicle_pos::DOUBLE - f.vehicle_pos AS gap, f.vehicle_speed::DOUBLE - l.vehicle_speed AS closing
+        FROM kept f JOIN kept l USING (lane_id, timestep_time) WHERE gap > 0
+        QUALIFY row_number() OVER (PARTITION BY follower_id, timestep_time ORDER BY l.vehicle_pos, leader_id) = 1)
+    SELECT lane_id, follower_id, leader_id, count(*) AS sample_count, min(timestep_time) AS first_time,
+           max(timestep_time) AS last_time, min(gap) AS min_gap_m, avg(gap) AS mean_gap_m,
+           min(gap / closing) FILTER (closing > 0) AS min_collision_seconds
+    FROM led GROUP BY ALL"""

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.roadplume.broadcastEntries"
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
-# Input of less than this size per core may come in too few pieces to keep all cores busy.
-_SMALL_BYTES_PER_CORE = 2**20
-_LEAST_BYTES_PER_TASK = 32 * 2**10
-
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -83,13 +79,16 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def fits_broadcast(spark: SparkSession, entries: int) -> bool:
+    return entries <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(rows: DataFrame, entries: int) -> DataFrame:
     """Mark a join side of at most `entries` entries for broadcast, unless that exceeds the limit.
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if entries <= limit else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, entries) else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame, nested: str | None = None) -> DataFrame:
@@ -101,13 +100,3 @@ def lookup_table(rows: DataFrame, nested: str | None = None) -> DataFrame:
     metrics = {"elements": F.sum(F.array_size(nested))} if nested else {}
     stored, size = materialize_measured(rows, **metrics)
     return broadcast_if_small(stored, size["rows"] + (size.get("elements") or 0))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores ahead of heavy per-row work. Larger inputs are not shuffled."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(cores, estimated_bytes // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows

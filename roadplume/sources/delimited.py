@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from roadplume.functions.numbers import read_decimal, read_whole
-from roadplume.runtime import write_table
+from roadplume.runtime import lookup_table, materialize, write_table
 from roadplume.sources.lines import Loaded, Paths, read_numbered_lines
 from roadplume.sources.versions import Versions
 
@@ -30,9 +30,9 @@ def read_csv(spark: SparkSession, paths: Paths, schema: StructType, multi_line:
     return spark.read.options(**CSV_READ_OPTIONS).csv(paths, schema, multiLine=multi_line)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new folder of files from which `read_csv` restores every value."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.partitionBy(*partition_by).options(**_DIALECT).csv(path)
 
 
 def _split_fields(line: Column) -> Column:
@@ -57,20 +57,20 @@ def read_csv_strictly(spark: SparkSession, paths: Paths, schema: StructType) ->
     fields survive, and `line_text` keeps its raw text. Spark's CSV reader cannot do this job: it drops lines
     of blanks, reads "1f" as a number and does not tell the order of lines.
     """
-    is_header = (F.col("split_start") == 0) & (F.col("line_no") == 1)
-    lines = read_numbered_lines(spark, paths).where(~is_header & (F.col("line_text") != ""))
+    lines = materialize(parse_lines(read_numbered_lines(spark, paths), schema))
+    headers = lines.where(F.col("split_start") == 0).groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    rows = lines.where(~F.col("line_text").eqNullSafe("")).join(lookup_table(headers), "line_no", "left_anti")
+    return rows.select("file_name", *schema.names, "damaged", "split_start", "line_no", "line_text")
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed fields of `line_text` and whether it is `damaged`. Only damaged lines keep their text."""
     values = [_read_field(F.get("fields", at), field.dataType).alias(field.name) for at, field in enumerate(schema)]
     typed = lines.withColumn("fields", _split_fields(F.col("line_text"))).select("*", *values)
     read_count = sum(F.col(name).isNotNull().cast("int") for name in schema.names)
     damaged = (F.size("fields") != len(schema)) | (F.size(F.array_remove("fields", "")) != read_count)
-    return typed.withColumn("damaged", damaged).select(
-        "file_name",
-        *schema.names,
-        "damaged",
-        "split_start",
-        "line_no",
-        F.when(F.col("damaged"), F.col("line_text")).alias("line_text"),
-    )
+    judged = typed.withColumn("damaged", damaged).drop("fields")
+    return judged.withColumn("line_text", F.when(F.col("damaged"), F.col("line_text")))
 
 
 def load_csv_files(spark: SparkSession, paths: Paths, schema: StructType, output: str) -> Loaded:

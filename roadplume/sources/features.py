@@ -1,11 +1,13 @@
 """GeoJSON Feature files: one Feature, or one array of Features, per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadplume.functions.arrays import only_if
 from roadplume.functions.geojson import line_feature, parse_feature, parse_line, parse_properties, split_features
-from roadplume.runtime import materialize, spread, write_table
+from roadplume.runtime import materialize, materialize_measured, write_table
 from roadplume.sources.lines import Loaded, Paths, read_lines
 from roadplume.sources.versions import Versions
 
@@ -13,40 +15,55 @@ from roadplume.sources.versions import Versions
 def bridge_lines(features: DataFrame) -> DataFrame:
     """`bridge_id`, `coordinates` and `properties` of the features whose geometry is a usable LineString."""
     line = only_if(parse_line(F.col("geometry")), F.isnotnull).alias("coordinates")
-    return spread(features).select("bridge_id", line, parse_properties(F.col("properties")).alias("properties"))
+    return features.select("bridge_id", line, parse_properties(F.col("properties")).alias("properties"))
 
 
 def _scan_features(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per Feature, and one with a null `feature` per piece of text that is none."""
+    """One row per piece of JSON `text`, with its members as `feature` if it is an object."""
     lines = read_lines(spark, paths).where(F.col("line_text").rlike(r"\S"))
     pieces = F.coalesce(split_features(F.col("line_text")), F.array("line_text"))
     texts = lines.select("file_name", F.explode(pieces).alias("text"))
     return texts.withColumn("feature", parse_feature(F.col("text")))
 
 
+def _problem() -> Column:
+    return F.when(F.col("feature").isNull(), "unreadable").when(~F.col("feature.type").eqNullSafe("Feature"), "no_feature")
+
+
 def read_bridge_features(spark: SparkSession, paths: Paths) -> DataFrame:
     """Features as `bridge_id`, `type`, `geometry` and `properties`, the last two still as JSON text.
 
-    A Feature without a whole-number id gets one from its content, and each further copy of it another.
+    Ids are unique. Of different Features with one whole-number id the first by content keeps it. The others, and
+    those without an id, get one from their content, and each further copy of the latter another. Text that is no
+    Feature, such as the lines of an indented file, is left out with a warning; `load_feature_files` lists it all.
     """
-    content = ["type", "geometry", "properties"]
-    features = _scan_features(spark, paths).select(only_if(F.col("feature"), F.isnotnull)).select("col.*")
-    copies = F.sequence(F.lit(1), F.when(F.col("feature_id").isNull(), F.col("count")).otherwise(1))
-    numbered = features.groupBy("feature_id", *content).count().withColumn("copy", F.explode(copies))
-    return numbered.select(F.coalesce("feature_id", F.xxhash64(*content, "copy")).alias("bridge_id"), *content)
+    content, is_feature = ["type", "geometry", "properties"], _problem().isNull()
+    scanned = _scan_features(spark, paths).select("file_name", "feature.*", is_feature.alias("is_feature"))
+    flawed_file = F.when(~F.col("is_feature"), F.col("file_name"))
+    scanned, found = materialize_measured(scanned, skipped=F.count(flawed_file), example=F.min(flawed_file))
+    if found["skipped"]:
+        warnings.warn(f"Skipped {found['skipped']} texts that are no GeoJSON Feature, as in {found['example']}", stacklevel=2)
+
+    own_id, from_content = F.col("feature_id"), F.xxhash64(*content, "feature_id", "copy")
+    copies = F.sequence(F.lit(1), F.when(own_id.isNull(), F.col("count")).otherwise(1))
+    numbered = scanned.where("is_feature").groupBy("feature_id", *content).count().withColumn("copy", F.explode(copies))
+    claim = F.coalesce(own_id, from_content)
+    is_first = F.row_number().over(Window.partitionBy(claim).orderBy(*content)) == 1
+    return numbered.select(F.when(is_first, claim).otherwise(from_content).alias("bridge_id"), *content)
 
 
 def load_feature_files(spark: SparkSession, paths: Paths, output: str) -> Loaded:
     """Publish the Features that have a usable line (`rows`) and all other text (`rejects`) under `output`."""
     parsed = _scan_features(spark, paths).withColumn("coordinates", parse_line(F.col("feature.geometry")))
-    is_usable = F.col("coordinates").isNotNull()
+    parsed = parsed.withColumn("problem", _problem().when(F.col("coordinates").isNull(), "no_usable_line"))
+    is_usable = F.col("problem").isNull()
     parsed = materialize(
         parsed.select(
             "file_name",
             "feature.feature_id",
             "coordinates",
             parse_properties(F.col("feature.properties")).alias("properties"),
-            F.when(F.col("feature").isNull(), "unreadable").otherwise("no_usable_line").alias("problem"),
+            "problem",
             F.when(~is_usable, F.col("text")).alias("text"),
         )
     )

@@ -1,18 +1,12 @@
 """Text files as rows of lines that know their file and their place in it."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Paths = str | list[str]
 
-_NUMBERED = "file_id long, file_name string, line_text string, split_start long, line_no long"
-
 
 class Loaded(NamedTuple):
     """What a loader has stored: the typed rows, and the raw text of whatever it could not fully read."""
@@ -32,22 +26,15 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths, separator: str | None = None) -> DataFrame:
-    """Lines with `split_start`, the byte at which their part of the file starts, and `line_no` in that part.
+    """Lines with `split_start`, the byte at which their part of the file starts, and a `line_no` that rises within it.
 
-    The two order the lines of a file, and (0, 1) is its first. `file_id` tells apart files of equal name.
-    Large files stay splittable and no line is shuffled.
+    The two order the lines of a file, and `file_id` tells apart files of equal name. Large files stay splittable and
+    no line is shuffled. The numbers are unique, but hold for one scan only: store the rows before using them twice.
     """
-    lines = spark.read.text(paths, lineSep=separator).select(
+    return spark.read.text(paths, lineSep=separator).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         _file_name(),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_no"),
     )
-    return lines.mapInArrow(_number_lines, _NUMBERED)
-
-
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters = defaultdict(lambda: count(1))
-    for batch in batches:
-        splits = zip(batch["file_id"].to_numpy().tolist(), batch["split_start"].to_numpy().tolist())
-        yield batch.append_column("line_no", pa.array([next(counters[split]) for split in splits], pa.int64()))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
-_MARKER = "_FINISHED"
+# The markers lie beside the versions, so one listing finds all that are finished.
+_MARKER = re.compile(r"_(v(\d{10})-[0-9a-f]{8})\.finished")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,7 +27,12 @@ def _locate(spark: SparkSession, path: str):
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's files and subfolders; none if it does not exist."""
     files, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    if not files.exists(location):
+        return []
+    # The listing crosses from the JVM as one text rather than by a call for each entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:] if len(paths) else []
 
 
 @dataclass(frozen=True)
@@ -39,18 +44,18 @@ class Versions:
 
     def paths(self, first: int = 0, last: int | None = None) -> list[str]:
         """The finished versions numbered from `first` to `last`, newest first."""
-        return list(dict(self._finished(first, last)).values())
+        return [path for number, path in self.finished().items() if first <= number and (last is None or number <= last)]
 
     def has(self, number: int) -> bool:
         return bool(self.paths(number, number))
 
     def last_number(self) -> int:
         """The number of the newest finished version, or -1."""
-        return next((number for number, _ in self._finished()), -1)
+        return max(self.finished(), default=-1)
 
     def latest(self) -> str:
         """The path of the newest finished version."""
-        for _, path in self._finished():
+        for path in self.paths():
             return path
         raise FileNotFoundError(f"{self.folder} holds no finished output")
 
@@ -59,18 +64,15 @@ class Versions:
         """Yield a new path to write to, and mark it finished if the block ends without an error."""
         if number is None:
             number = self.last_number() + 1
-        path = f"{self.folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-        yield path
-        files, marker = _locate(self.spark, f"{path}/{_MARKER}")
+        name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.folder}/{name}"
+        files, marker = _locate(self.spark, f"{self.folder}/_{name}.finished")
         files.create(marker, False).close()
 
-    def _finished(self, first: int = 0, last: int | None = None) -> Iterator[tuple[int, str]]:
-        files, folder = _locate(self.spark, self.folder)
-        for name in sorted(filter(_NAME.fullmatch, names_in(self.spark, self.folder)), reverse=True):
-            number = int(_NAME.fullmatch(name)[1])
-            is_wanted = first <= number and (last is None or number <= last)
-            if is_wanted and files.exists(folder.suffix(f"/{name}/{_MARKER}")):
-                yield number, f"{self.folder}/{name}"
+    def finished(self) -> dict[int, str]:
+        """The path of each finished version by its number, newest first."""
+        markers = filter(None, map(_MARKER.fullmatch, sorted(names_in(self.spark, self.folder), reverse=True)))
+        return {int(marker[2]): f"{self.folder}/{marker[1]}" for marker in markers}
 
 
 def read_parquet_parts(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

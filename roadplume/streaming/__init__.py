@@ -1,5 +1,4 @@
 """Structured Streaming jobs that keep stored tables up to date as samples arrive.
 
-By default a sample counts however late it arrives, so state is kept for good. The jobs whose state grows with
-time take a `lateness` in seconds; with it they forget older state and ignore samples that are later than that.
+A sample counts however late it arrives, so state is kept for good.
 """

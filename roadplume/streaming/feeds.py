@@ -5,7 +5,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,9 +15,6 @@ Trigger = Mapping[str, Any]
 # Process what has arrived and stop. The next start carries on from there.
 CATCH_UP: Trigger = {"availableNow": True}
 
-# Spark's watermark starts at the epoch, which would make samples at or before second 0 late from the outset.
-_EPOCH_SHIFT = 1e9
-
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", files_per_batch: int = 1000
@@ -41,15 +37,6 @@ def thin_repeats(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def with_event_time(rows: DataFrame, seconds: str, lateness: float | None, duration: float = 0.0) -> DataFrame:
-    """Add the column `seconds` as `event_time`, for use in the key of a stateful operator.
-
-    If `lateness` is given, a key expires that long after the `duration` that starts at its event time.
-    """
-    timed = rows.withColumn("event_time", F.timestamp_seconds(F.col(seconds).cast("double") + _EPOCH_SHIFT))
-    return timed if lateness is None else timed.withWatermark("event_time", f"{lateness + duration:f} seconds")
-
-
 def start(
     rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None], folder: str, trigger: Trigger
 ) -> StreamingQuery:

@@ -8,31 +8,24 @@ from roadplume.analytics import lanes
 from roadplume.analytics.lane_stats import slow_samples
 from roadplume.functions.readings import POLLUTANT_TOTALS, is_vehicle, period_no, pollutant_totals, present
 from roadplume.operators.ranking import top_ranked
-from roadplume.streaming.feeds import CATCH_UP, Trigger, start, with_event_time
-from roadplume.streaming.sinks import BatchLog, KeyedTable
+from roadplume.streaming.feeds import CATCH_UP, Trigger, start
+from roadplume.streaming.sinks import BatchLog, KeyedTable, SlottedLog
 
 
 class LaneEmissions:
     """Pollutant totals and mean speed per lane and time window."""
 
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 300, lateness: float | None = None):
+    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 300):
         totals = ", ".join(f"{name} double" for name in POLLUTANT_TOTALS)
         schema = f"lane_id string, window_start bigint, sample_count bigint, {totals}, avg_vehicle_speed double"
         self._table = KeyedTable(spark, f"{folder}/table", schema, ["lane_id", "window_start"])
-        self._folder, self._window_seconds, self._lateness = folder, window_seconds, lateness
+        self._folder, self._window_seconds = folder, window_seconds
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         window_start = period_no(self._window_seconds) * self._window_seconds
         placed = samples.where(present("timestep_time", "lane_id")).withColumn("window_start", window_start)
-        windows = (
-            with_event_time(placed, "window_start", self._lateness, self._window_seconds)
-            .groupBy("lane_id", "window_start", "event_time")
-            .agg(
-                F.count("*").alias("sample_count"),
-                *pollutant_totals(),
-                F.avg("vehicle_speed").alias("avg_vehicle_speed"),
-            )
-            .drop("event_time")
+        windows = placed.groupBy("lane_id", "window_start").agg(
+            F.count("*").alias("sample_count"), *pollutant_totals(), F.avg("vehicle_speed").alias("avg_vehicle_speed")
         )
         return start(windows, "update", self._table.upsert, self._folder, trigger)
 
@@ -65,34 +58,39 @@ class SlowTraffic:
     """Pairs of a sample and a lane measurement whose speed the vehicle runs well below.
 
     Either half of a pair may arrive at any time, so nothing could ever leave the state of a stream-to-stream
-    join. Both feeds are kept as Parquet instead, and each batch adds the pairs that have a new half. These
-    are ordinary joins, in which a busy lane is spread over many tasks and old periods are skipped.
+    join. Both feeds are kept as Parquet instead, filed by time slot, and each batch adds the pairs that have a new
+    half. It reads only the slots that it touches, by ordinary joins in which a busy lane is spread over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    # Slot numbers start again after this many, which bounds the folders whatever the timestamps are.
+    _SLOTS = 4096
+
+    def __init__(self, spark: SparkSession, folder: str, slot_seconds: float = 12_000.0):
         sample = "lane_id string, vehicle_id bigint, timestep_time float, vehicle_speed float"
         self._pairs = BatchLog(spark, f"{folder}/table", f"{sample}, interval_begin float, lane_speed float")
-        self._samples = BatchLog(spark, f"{folder}/samples", sample)
+        self._samples = SlottedLog(spark, f"{folder}/samples", sample)
         measurement = "lane_id string, interval_begin float, interval_end float, lane_speed float"
-        self._measurements = BatchLog(spark, f"{folder}/measurements", measurement)
-        self._folder = folder
+        self._measurements = SlottedLog(spark, f"{folder}/measurements", measurement)
+        self._folder, self._slot_seconds = folder, slot_seconds
 
     def start(self, samples: DataFrame, lane_stats: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        vehicles = samples.where(is_vehicle()).select(self._samples.schema.names)
-        arrivals = lanes.combine(lane_stats.select(self._measurements.schema.names).dropna(), vehicles)
+        vehicles = samples.where(is_vehicle()).select(self._samples.columns).dropna()
+        arrivals = lanes.combine(lane_stats.select(self._measurements.columns).dropna(), vehicles)
         return start(arrivals, "append", self._pair_up, self._folder, trigger)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _pair_up(self, arrivals: DataFrame, batch: int) -> None:
-        self._samples.append(arrivals.where(present("vehicle_id")), batch)
-        self._measurements.append(arrivals.where(present("lane_speed")), batch)
-        time, begin, end = F.col("timestep_time"), F.col("interval_begin"), F.col("interval_end")
-        extremes = arrivals.agg(F.min(time), F.max(time), F.min(begin), F.max(end)).first()
-        first_time, last_time, first_begin, last_end = map(F.lit, extremes)
-        measurements = self._measurements.read(last=batch).where((begin <= last_time) & (end > first_time))
-        earlier_samples = self._samples.read(last=batch - 1).where(time.between(first_begin, last_end))
-        of_new_samples = slow_samples(self._samples.read(batch, batch), measurements)
-        of_new_measurements = slow_samples(earlier_samples, self._measurements.read(batch, batch))
+        own, first, after = (F.col(name) / self._slot_seconds for name in ("timestep_time", "interval_begin", "interval_end"))
+        further = F.greatest(F.least(F.ceil(after) - 1.0 - F.floor(first), F.lit(self._SLOTS - 1)), F.lit(0))
+        spanned = F.pmod(F.pmod(F.floor(first), F.lit(self._SLOTS)) + F.col("slot"), F.lit(self._SLOTS))
+        samples = arrivals.where(present("vehicle_id")).withColumn("slot", F.pmod(F.floor(own), F.lit(self._SLOTS)))
+        measurements = arrivals.where(present("lane_speed")).withColumn("slot", F.explode(F.sequence(F.lit(0), further.cast("int"))))
+        new_samples, sample_slots = self._samples.append(samples, batch)
+        new_measurements, measured_slots = self._measurements.append(measurements.withColumn("slot", spanned), batch)
+
+        # A measurement is filed in every slot that it spans, and meets a sample only in the sample's own.
+        of_new_samples = slow_samples(new_samples, self._measurements.read(sample_slots, batch), "slot")
+        of_new_measurements = slow_samples(self._samples.read(measured_slots, batch - 1), new_measurements, "slot")
         self._pairs.append(of_new_samples.unionByName(of_new_measurements), batch)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadplume.sources.versions import Versions, read_parquet_parts
+from roadplume.sources.versions import Versions, names_in, read_parquet_parts
 
 
 class BatchLog:
@@ -42,6 +42,54 @@ class BatchLog:
         return self.read(newest, newest)
 
 
+class SlottedLog:
+    """The rows of all batches, filed by their `slot`, so that a reader opens only the slots that it needs.
+
+    Every `fan_in` batches are merged into one version, every `fan_in` of those again, and so on. A read therefore
+    touches a number of versions that grows only with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, fan_in: int = 16):
+        self._spark, self._versions, self._fan_in = spark, Versions(spark, folder), fan_in
+        self._schema = StructType.fromDDL(f"{schema}, slot bigint, batch bigint")
+        self.columns = self._schema.names[:-2]
+
+    def append(self, rows: DataFrame, batch: int) -> tuple[DataFrame, set[int]]:
+        """Store a batch, unless that was done before. Returns its stored rows and their slots."""
+        if not self._versions.has(batch):
+            merged = self._read(self._cover(batch - 1, first=batch + 1 - self._span(batch)))
+            own = rows.withColumn("batch", F.lit(batch)).select(self._schema.names)
+            with self._versions.publish(batch) as path:
+                filed = merged.unionByName(own).withColumn("folder", F.col("slot")).hint("rebalance", "folder")
+                filed.write.partitionBy("folder").parquet(path)
+        stored = self._read([batch]).where(F.col("batch") == batch)
+        return stored, {row.slot for row in stored.select("slot").distinct().collect()}
+
+    def read(self, slots: set[int], last: int) -> DataFrame:
+        """The rows of these slots in all batches up to `last`."""
+        return self._read(self._cover(last), slots)
+
+    def _span(self, batch: int) -> int:
+        """How many batches, ending with this one, its version holds."""
+        span = 1
+        while (batch + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
+
+    def _cover(self, last: int, first: int = 0) -> list[int]:
+        return [last, *self._cover(last - self._span(last), first)] if last >= first else []
+
+    def _read(self, versions: list[int], slots: set[int] | None = None) -> DataFrame:
+        finished = self._versions.finished()
+        folders = [
+            f"{finished[version]}/{name}"
+            for version in versions
+            for name in names_in(self._spark, finished[version])
+            if name.startswith("folder=") and (slots is None or int(name.removeprefix("folder=")) in slots)
+        ]
+        return read_parquet_parts(self._spark, folders, self._schema)
+
+
 class KeyedTable:
     """A table in which an upsert replaces all stored rows of the keys that it brings.
 

@@ -13,9 +13,9 @@ from roadplume.functions.frame import DEGREES
 from roadplume.functions.hexgrid import CITY_GRID, HexGrid
 from roadplume.functions.readings import period_no, present
 from roadplume.operators.containment import AreaIndex
+from roadplume.operators.lookup import Lookup
 from roadplume.operators.sequences import merge_spans, time_spans
-from roadplume.runtime import lookup_table
-from roadplume.streaming.feeds import CATCH_UP, Trigger, start, thin_repeats, with_event_time
+from roadplume.streaming.feeds import CATCH_UP, Trigger, start, thin_repeats
 from roadplume.streaming.sinks import KeyedTable
 
 _WINDOW = ["bridge_id", "window_start"]
@@ -33,36 +33,33 @@ class BridgeTraffic:
         slides_per_window: int = 3,
         radius: float = BRIDGE_RADIUS,
         grid: HexGrid = CITY_GRID,
-        lateness: float | None = None,
     ):
         schema = """bridge_id bigint, window_start bigint,
             sample_count bigint, vehicle_count bigint, avg_vehicle_speed double"""
         self._table = KeyedTable(bridges.sparkSession, f"{folder}/table", schema, _WINDOW)
-        self._cells = lookup_table(zone_cells(bridges, radius, grid))
-        self._folder, self._grid, self._lateness = folder, grid, lateness
+        self._cells = Lookup(zone_cells(bridges, radius, grid), ["q", "r"])
+        self._folder, self._grid = folder, grid
         self._slide, self._slides = slide_seconds, slides_per_window
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         newest = period_no(self._slide) * self._slide
         starts = F.array(*(newest - back * self._slide for back in range(self._slides)))
         timed = in_cells(samples.where(present("timestep_time")), self._grid)
-        matches = timed.join(self._cells, ["q", "r"]).withColumn("window_start", F.explode(starts))
+        used = timed.select("q", "r", "timestep_time", "vehicle_id", "vehicle_speed")
+        matches = self._cells.join(used).withColumn("window_start", F.explode(starts))
         vehicles = thin_repeats(matches.select(*_WINDOW, "vehicle_id").where(present("vehicle_id")))
-        speeds, vehicles = (
-            with_event_time(rows, "window_start", self._lateness, self._slide * self._slides)
-            for rows in (matches.select(*_WINDOW, "vehicle_speed"), vehicles)
-        )
         # A vehicle is counted when first seen in a window, so no state row has to hold a set of vehicles.
         totals = (
-            speeds.unionByName(vehicles.dropDuplicates(), allowMissingColumns=True)
-            .groupBy(*_WINDOW, "event_time")
+            matches.select(*_WINDOW, "vehicle_speed")
+            .unionByName(vehicles.dropDuplicates(), allowMissingColumns=True)
+            .groupBy(*_WINDOW)
             .agg(
                 F.count_if(~present("vehicle_id")).alias("sample_count"),
                 F.count("vehicle_id").alias("vehicle_count"),
                 F.avg("vehicle_speed").alias("avg_vehicle_speed"),
             )
         )
-        return start(totals.drop("event_time"), "update", self._table.upsert, self._folder, trigger)
+        return start(totals, "update", self._table.upsert, self._folder, trigger)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -75,18 +72,18 @@ class ZoneVisits:
     of the same zone and vehicle, which the result replaces, so a late sample can extend a visit or join two.
     """
 
-    def __init__(self, shapes: DataFrame, folder: str, max_gap: float = 10.0, lateness: float | None = None):
+    def __init__(self, shapes: DataFrame, folder: str, max_gap: float = 10.0):
         schema = "shape_id bigint, vehicle_id bigint, start_time float, end_time float, seconds_seen bigint"
         self._table = KeyedTable(shapes.sparkSession, f"{folder}/table", schema, _VISITOR)
         self._zones = AreaIndex(edges(zones(shapes)), ["shape_id"])
-        self._folder, self._max_gap, self._lateness = folder, max_gap, lateness
+        self._folder, self._max_gap = folder, max_gap
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         # Adding 0 makes -0.0 and 0.0 one key in the stream's state.
         time = (F.col("timestep_time") + 0).cast("float").alias("timestep_time")
         points = sample_points(tracked(samples), DEGREES, "vehicle_id", time)
         seconds = self._zones.join(points).where("NOT on_border").select(*_VISITOR, "timestep_time")
-        unseen = with_event_time(thin_repeats(seconds), "timestep_time", self._lateness).dropDuplicates()
+        unseen = thin_repeats(seconds).dropDuplicates()
         return start(unseen, "append", self._merge, self._folder, trigger)
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import FractionalType, StructType
 from roadplume.analytics.tracks import tracked
 from roadplume.functions.readings import present
 from roadplume.schemas import SAMPLES
-from roadplume.streaming.feeds import CATCH_UP, Trigger, start, thin_repeats, with_event_time
+from roadplume.streaming.feeds import CATCH_UP, Trigger, start, thin_repeats
 from roadplume.streaming.sinks import KeyedTable
 
 
@@ -24,13 +24,13 @@ def _fingerprint() -> Column:
 class DistinctSamples:
     """The sample feed without re-sent rows. Rows that lack a time or a vehicle go to a quarantine."""
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: float | None = None):
-        self._spark, self._folder, self._lateness = spark, folder, lateness
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         identified = present("timestep_time", "vehicle_id")
-        timed = with_event_time(thin_repeats(samples.where(identified)), "timestep_time", self._lateness)
-        distinct = timed.withColumn("key", _fingerprint()).dropDuplicates(["key", "event_time"]).select(SAMPLES.names)
+        keyed = thin_repeats(samples.where(identified)).withColumn("key", _fingerprint())
+        distinct = keyed.dropDuplicates(["key"]).select(SAMPLES.names)
         routed = distinct.unionByName(samples.where(~identified))
         return (
             routed.withColumn("shelf", F.when(identified, "rows").otherwise("quarantine"))

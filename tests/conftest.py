@@ -24,12 +24,18 @@ def spark(tmp_path_factory):
     return session
 
 
+class Folders(dict):
+    """Folders of tables by name. The supplied ones are looked up only by the tests that use them."""
+
+    def __missing__(self, name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Folders of tables: the supplied ones at each scale, a tangled made-up town, and tables without rows."""
-    supplied = {scale: os.path.join(os.environ["TEST_DATA_DIR"], scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
     built = {"tangled": tangled_town(), "empty": {}}
-    return supplied | {name: write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()}
+    return Folders({name: write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()})
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -70,6 +71,14 @@ def test_shortest_paths_and_detours(spark, configure, block_links):
     found = network.detours(table(spark, closures, "closed_way long, goal long, node long"), 200.0)
     assert_rows(found, [detour for detour in around if detour[2] <= 200])
 
+    from_origin = {origin: relaxed(links, [origin]) for origin in (0, 3, 70)}
+    requests = [(origin, node, 1e9) for origin in from_origin for node, _ in expected]
+    routes = network.routes(table(spark, requests, "origin long, destination long, limit double"), True).collect()
+    assert_rows([route[:3] for route in routes], [(a, *b) for a, reach in from_origin.items() for b in reach.items()])
+    for origin, destination, distance, ways in routes:
+        assert sum(links[way][2] for way in ways) == pytest.approx(distance)
+        assert reduce(lambda node, way: sum(links[way][:2]) - node, ways, origin) == destination
+
 
 @pytest.mark.parametrize("block_nodes", [1000, 20])
 def test_page_rank_solves_the_walk(spark, configure, block_nodes):

@@ -115,14 +115,21 @@ def test_lane_speeds_do_not_see_the_held_out_speeds(spark):
 
 def test_the_cell_forecast_beats_repeating_the_last_hour(spark, folders):
     report = models.cell_forecast_error(spark, folders["sf0.1"]).first()
-    assert report.forecast_rmse < report.baseline_rmse
+    assert report.hour_count >= 25 and report.forecast_rmse < report.baseline_rmse
+
+
+def test_a_stray_timestamp_does_not_move_the_forecast(spark, folders):
+    rows = Tables(spark, folders["sf0.01"]).samples()
+    with_stray = emission_forecast.forecast(rows.unionByName(samples(spark, [sample(time=400_000)])))
+    totals = [F.max("forecast_start"), F.sum("forecast_emission")]
+    assert_rows(with_stray.agg(*totals), emission_forecast.forecast(rows).agg(*totals).collect(), tolerance=0.05)
 
 
 def test_steady_cells_are_forecast_exactly(spark):
     levels = {0: 4, 132: 1, 5000: 2}
     rows = [sample(time=3600 * hour, x=x, emits=level) for hour in range(9) for x, level in levels.items()]
     forecast = emission_forecast.forecast(samples(spark, [*rows, sample(time=None), sample(x=None)]))
-    expected = [(0, 28801.0, 20.0), (1, 28801.0, 5.0), (38, 28801.0, 10.0)]
+    expected = [(0, 32400.0, 20.0), (1, 32400.0, 5.0), (38, 32400.0, 10.0)]
     assert_rows(forecast.select("q", "forecast_start", "forecast_emission"), expected, tolerance=1e-6)
 
 

@@ -3,14 +3,18 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
-from roadplume.analytics import cell_sketches, matching, tracks
-from roadplume.functions.frame import CITY_FRAME
+from roadplume.analytics import cell_sketches, matching, places, shapes, tracks
+from roadplume.functions.frame import CITY_FRAME, DEGREES
+from roadplume.functions.wkt import multipolygon_wkt
+from roadplume.jobs.city_extracts import CityExtracts
 from roadplume.plans import bridges, cells, cells_sql, lanes, lanes_sql, street_map, street_map_sql, vehicles
 from roadplume.plans.common_sql import TRACKS
+from roadplume.schemas import SHAPES
+from roadplume.sources.tables import Tables
 from tests import brute_force, builders
 from tests.builders import BRIDGE, STREET, sample, samples
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
@@ -122,10 +126,13 @@ def test_simplified_tracks(spark, data_dir):
     assert len(kept) <= 1.02 * needed
 
 
-def test_a_very_long_trip_is_simplified_leg_by_leg(spark):
-    straight = samples(spark, [sample(time=1000 + step, x=10 * step) for step in range(250)])
-    kept = tracks.simplified(straight, leg_seconds=100).select("trip_no", "timestep_time")
-    assert_rows(kept, [(1, 1000.0 + step) for step in (0, 99, 100, 199, 200, 249)])
+def test_a_very_long_straight_trip_keeps_two_points(spark):
+    straight = samples(spark, [sample(time=time, x=time) for time in range(0, 30_001, 10)])
+    assert_rows(tracks.simplified(straight).select("trip_no", "timestep_time"), [(1, 0.0), (1, 30_000.0)])
+
+
+def test_no_centre_line_has_a_single_point(spark, data_dir):
+    assert lanes.lane_centre_lines(spark, data_dir).where("size(coordinates) < 2").isEmpty()
 
 
 def test_matching_tells_crossing_a_bridge_from_passing_under_it(spark):
@@ -135,14 +142,18 @@ def test_matching_tells_crossing_a_bridge_from_passing_under_it(spark):
     over = [sample(1, time, x=20 * time - 100, y=4) for time in range(11)]
     under = [sample(2, time, x=4, y=10 * time - 50) for time in range(11)]
     under[8] = sample(2, 8, x=900, y=900)
-    inputs = samples(spark, [*over, *under, {}]), builders.street_map(spark, nodes, ways)
-    assert_rows(matching.bridge_users(*inputs), [(11, 1, 1)])
+    on_the_hour = [sample(3, time, x=4, y=max(10 * time - 36_000, -50)) for time in (*range(0, 3595, 5), *range(3595, 3601))]
+    unseen = [sample(4, time, x=20 * time - 180, y=4) for time in range(19) if not 5 <= time <= 13]
+    inputs = samples(spark, [*over, *under, *on_the_hour, *unseen, {}]), builders.street_map(spark, nodes, ways)
+    assert_rows(matching.bridge_users(*inputs), [(11, 2, 2)])
     matched = matching.match_tracks(*inputs)
     assert_rows(
-        matched.select("vehicle_id", "way_id", "point_count", "is_connected", "on_bridge"),
+        matched.select("vehicle_id", "stretch_no", "way_id", "point_count", "is_connected", "on_bridge"),
         [
-            *((1, 10, 4, None, False), (1, 11, 3, True, True), (1, 12, 4, True, False)),
-            *((2, 13, 8, None, False), (2, None, 1, None, None), (2, 13, 2, True, False)),
+            *((1, 1, 10, 4, None, False), (1, 2, 11, 3, True, True), (1, 3, 12, 4, True, False)),
+            *((2, 1, 13, 8, None, False), (2, 2, None, 1, None, None), (2, 3, 13, 2, True, False)),
+            (3, 1, 13, len(on_the_hour), None, False),
+            *((4, 1, 10, 5, None, False), (4, 2, 11, 0, True, True), (4, 3, 12, 5, True, False)),
         ],
     )
 
@@ -166,7 +177,7 @@ def test_matching_recovers_the_roads_behind_noisy_tracks(spark):
     grid = builders.street_map(spark, nodes, {way: (link, STREET) for way, link in enumerate(links)})
     matched = {
         (stretch.vehicle_id, time): stretch.way_id
-        for stretch in matching.match_tracks(samples(spark, rows), grid).collect()
+        for stretch in matching.match_tracks(samples(spark, rows), grid).where("point_count > 0").collect()
         for time in range(int(stretch.enter_time), int(stretch.leave_time) + 1)
     }
     assert len(matched.items() & driven.items()) >= 0.95 * len(driven)
@@ -176,3 +187,34 @@ def test_matched_paths_hold_every_track_point_and_are_connected(spark, folders):
     stretches = street_map.match_tracks_to_roads(spark, folders["sf0.01"]).toPandas()
     assert [(stretches.point_count.sum(),)] == sql_rows(f"WITH {TRACKS} SELECT count(*) FROM track", folders["sf0.01"])
     assert stretches.is_connected.dropna().mean() > 0.99
+
+
+def test_zone_overlaps_agree_with_a_geometry_library(spark, folders):
+    drawn, square_metres = Tables(spark, folders["sf0.01"]).shapes(), CITY_FRAME.x_scale * CITY_FRAME.y_scale
+    zones = shapes.zones(drawn)
+    texts = sorted(zones.select("shape_id", multipolygon_wkt(zones.parts)).collect())
+    outlines = {key: zone for key, text in texts if (zone := brute_force.jts_geometry(spark, text)).isValid()}
+    expected = [
+        (a, b, area * square_metres, area / outlines[a].getArea(), area / outlines[b].getArea())
+        for a, b in combinations(outlines, 2)
+        if outlines[a].intersects(outlines[b])
+        and (area := outlines[a].intersection(outlines[b]).getArea()) * square_metres > 1
+    ]
+    found = [row for row in shapes.overlaps(drawn).collect() if {row[0], row[1]} <= outlines.keys()]
+    assert len(expected) > 10
+    assert_rows(found, expected, tolerance=1e-6)
+
+
+def test_overlaps_follow_the_odd_even_rule(spark):
+    rings = ["0 0, 8 8, 8 0, 0 8, 0 0", "0 0, 4 0, 4 8, 0 8, 0 0", "-9 -9, 20 -9, 20 20, -9 20, -9 -9), (0 0, 8 0, 8 8, 0 8, 0 0"]
+    drawn = builders.table(spark, [(key, None, f"POLYGON (({text}))") for key, text in enumerate(rings)], SHAPES)
+    assert_rows(shapes.overlaps(drawn, frame=DEGREES), [(0, 1, 16.0, 0.5, 0.5)])
+
+
+def test_a_city_extract_gives_the_same_bridges_as_the_whole_map(spark, folders, tmp_path):
+    country, extracts = Tables(spark, folders["sf0.001"]).street_map(), CityExtracts(spark, str(tmp_path))
+    extracts.write(country)
+    city = places.find_city(country, street_map.MAIN_CITY)
+    alone = extracts.city(*city.areas.first()[:2])
+    found = places.bridges_in(alone, places.find_city(alone, street_map.MAIN_CITY))
+    assert_rows(found, places.bridges_in(country, city).collect())

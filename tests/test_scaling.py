@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from roadplume.analytics import lanes as lane_analytics
 from roadplume.operators.blocks import BLOCK_SIZE_SETTING
+from roadplume.operators.lookup import KeyFilter
 from roadplume.operators.proximity import join_near_lines
 from roadplume.operators.tiles import explode_segments
 from roadplume.plans import analyst, bridges, cells, hotspot, lanes, shapes, vehicles
 from roadplume.runtime import BROADCAST_LIMIT_SETTING, lookup_table, materialize, scratch_path
-from tests.builders import lines
+from roadplume.schemas import SAMPLES
+from roadplume.sources.delimited import parse_lines, read_csv_strictly
+from roadplume.sources.lines import read_numbered_lines
+from tests.builders import lines, write_files
 from tests.compare import QUERIES, assert_matches_sql, checking_sql
 
 
@@ -60,9 +64,48 @@ def test_a_vehicles_samples_are_never_sorted_in_one_window(spark, folders, query
     assert set(windows) == {"block"}
 
 
-@pytest.mark.parametrize("query", [lanes.hourly_hotspots, cells.thin_samples_for_map])
-def test_the_best_per_group_are_picked_before_the_shuffle(spark, folders, query):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(query(spark, folders["sf0.001"])))
+def test_the_best_per_group_are_picked_before_the_shuffle(spark, folders):
+    totals = spark.range(9).selectExpr("id % 2 AS hour_no", "string(id) AS lane_id", "id AS total_emission")
+    for rows in (lane_analytics.leading_lanes(totals, 3), cells.thin_samples_for_map(spark, folders["sf0.001"])):
+        assert re.search("WindowGroupLimit.*Partial", plan_of(rows))
+
+
+@pytest.mark.parametrize(
+    "query, pattern, most",
+    [
+        (hotspot.hotspot_lane_sample_join, "Exchange hashpartitioning", 0),
+        (lanes.hourly_hotspots, r"SortMergeJoin \[hour_no#\w+]", 0),
+        (vehicles.vehicle_trips, "Exchange hashpartitioning", 2),
+        (vehicles.vehicle_trips, "FileScan", 1),
+    ],
+)
+def test_plans_do_not_rely_on_automatic_broadcasts(spark, folders, configure, query, pattern, most):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert len(re.findall(pattern, plan_of(query(spark, folders["sf0.001"])))) <= most
+
+
+@pytest.mark.parametrize(
+    "name, keys", [("bridge_grid_traffic", "q r vehicle_id"), ("all_lane_zone_traffic", "tile_x tile_y vehicle_id")]
+)
+def test_samples_are_summed_per_place_and_vehicle_before_a_shuffled_join(spark, folders, as_if_large, name, keys):
+    rows = QUERIES[name](spark, folders["sf0.001"])
+    assert re.search(r"keys=\[" + ", ".join(rf"{key}#\w+" for key in keys.split()), plan_of(rows))
+    assert_matches_sql(rows, checking_sql(name), folders["sf0.001"])
+
+
+def test_the_extent_of_the_zones_reaches_the_sample_scan(spark, folders):
+    assert "GreaterThanOrEqual(vehicle_x" in plan_of(shapes.zone_emission_totals(spark, folders["sf0.001"]))
+
+
+def test_a_key_filter_keeps_every_match_and_little_else(spark):
+    thinned = KeyFilter(spark.range(0, 100_000, 100), ["id"]).thin(spark.range(100_000).selectExpr("int(id) AS id"))
+    assert thinned.where("id % 100 = 0").count() == 1000 and thinned.count() < 1010
+
+
+def test_lines_are_numbered_and_parsed_without_python_or_a_shuffle(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": ["header", "1;2"]})
+    for rows in (parse_lines(read_numbered_lines(spark, folder), SAMPLES), read_csv_strictly(spark, folder, SAMPLES)):
+        assert not re.search("Python|InArrow|Pandas|Exchange hashpartitioning", plan_of(rows))
 
 
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, configure):

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from roadplume.analytics.ways import way_lines
 from roadplume.schemas import LANE_STATS, SAMPLES
 from roadplume.sources import delimited, features, map_xml
+from roadplume.sources.inputs import read_bridges
 from roadplume.sources.lane_store import LaneStore
 from roadplume.sources.sample_inbox import SampleInbox
 from roadplume.sources.sample_store import MapWindow, SampleStore
@@ -75,20 +76,36 @@ def test_split_files_lose_only_their_first_line_and_keep_their_order(spark, tmp_
 
 
 def test_feature_files_in_both_layouts(spark, tmp_path):
-    named = json.dumps({"id": 7, "geometry": LINE, "properties": {"name": ' Ж "x" '}})
+    named = json.dumps({"type": "Feature", "id": 7, "geometry": LINE, "properties": {"name": ' Ж "x" '}})
     bare = json.dumps({"type": "Feature", "geometry": LINE, "properties": None})
-    unusable = json.dumps({"geometry": {"type": "Point", "coordinates": [1, 2]}})
+    unusable = json.dumps({"type": "Feature", "geometry": {"type": "Point", "coordinates": [1, 2]}})
     lines = [f" [{named}, {bare}, {unusable}, 5][{named}]", f"{bare} trailing", "", "[]", "]", named[:-1], f"[{named},"]
-    folder = write_files(tmp_path / "in", {"f.json": lines})
+    folder = write_files(tmp_path / "in", {"f.json": [*lines, json.dumps({"type": "Other", "geometry": LINE})]})
 
     loaded = features.load_feature_files(spark, folder, str(tmp_path / "out"))
     without_id = ("f.json", None, LINE["coordinates"], None)
     assert_rows(loaded.rows, [("f.json", 7, LINE["coordinates"], {"name": ' Ж "x" '}), without_id, without_id], 0)
-    assert_rows(loaded.rejects.groupBy("problem").count(), [("unreadable", 4), ("no_usable_line", 1)])
-    ids = [row.bridge_id for row in features.bridge_lines(features.read_bridge_features(spark, folder)).collect()]
+    problems = [("unreadable", 4), ("no_usable_line", 1), ("no_feature", 1)]
+    assert_rows(loaded.rejects.groupBy("problem").count(), problems)
+    with pytest.warns(UserWarning, match="Skipped 5 .* f.json"):
+        ids = [row.bridge_id for row in read_bridges(spark, folder).collect()]
     assert len(set(ids)) == 3 and 7 in ids
 
 
+def test_different_features_with_one_id_stay_apart(spark, tmp_path):
+    elsewhere = {"type": "LineString", "coordinates": [[1, 2], [3, 4]]}
+    first, second = (json.dumps({"type": "Feature", "id": 1, "geometry": line}) for line in (LINE, elsewhere))
+    folder = write_files(tmp_path, {"a.json": [first], "b.json": [second], "c.json": [first]})
+    ids = [row.bridge_id for row in read_bridges(spark, folder).collect()]
+    assert len(ids) == len(set(ids)) == 2 and 1 in ids
+
+
+def test_an_indented_feature_file_is_reported(spark, tmp_path):
+    folder = write_files(tmp_path, {"pretty.json": [json.dumps({"type": "Feature", "geometry": LINE}, indent=1)]})
+    with pytest.warns(UserWarning, match="pretty.json"):
+        assert read_bridges(spark, folder).isEmpty()
+
+
 def test_an_export_is_valid_geojson_and_supersedes_the_one_before(spark, tmp_path):
     schema = "bridge_id long, coordinates array<array<double>>, properties map<string,string>"
     tags = {"name": ' Ж "x" \\ \n'}

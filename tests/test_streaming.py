@@ -4,12 +4,15 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadplume.operators.lookup import Lookup
+from roadplume.runtime import BROADCAST_LIMIT_SETTING
 from roadplume.schemas import BRIDGE_FEATURES, LANE_STATS, SAMPLES, SHAPES
 from roadplume.sources.features import bridge_lines
-from roadplume.streaming.feeds import read_feed, thin_repeats
+from roadplume.streaming.feeds import CATCH_UP, read_feed, start, thin_repeats
 from roadplume.streaming.lanes import HotspotRanking, LaneEmissions, SlowTraffic
-from roadplume.streaming.sinks import KeyedTable
+from roadplume.streaming.sinks import KeyedTable, SlottedLog
 from roadplume.streaming.spatial import BridgeTraffic, ZoneVisits
 from roadplume.streaming.vehicles import DistinctSamples, VehiclePositions
 from tests.builders import sample, samples, table
@@ -151,11 +154,45 @@ def test_slow_traffic_pairs_whichever_side_comes_first(spark, replay):
         (ZoneVisits, "shapes", "sum(seconds_seen)"),
     ],
 )
-def test_a_lateness_frees_old_state_and_ignores_only_what_is_later(
-    request, replay, job_class, first_argument, samples_taken
+def test_no_sample_is_too_late_even_without_broadcasts(
+    request, replay, configure, job_class, first_argument, samples_taken
 ):
-    job = job_class(request.getfixturevalue(first_argument), replay.output, lateness=1000)
-    replay.deliver(job, [sample(time=0), sample(time=50_000)])
-    assert sum(state.numRowsRemoved for batch in replay.query.recentProgress for state in batch.stateOperators) > 0
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    job = job_class(request.getfixturevalue(first_argument), replay.output)
+    replay.deliver(job, [sample(time=0), sample(time=5_000_000)])
     result = replay.deliver(job, [sample(time=1), sample(time=49_001)])
-    assert result.selectExpr(samples_taken).first()[0] == 3
+    assert result.selectExpr(samples_taken).first()[0] == 4
+
+
+def test_a_cell_with_a_third_of_a_stream_is_joined_in_several_tasks(spark, tmp_path, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) AS cell")
+    rows.write.parquet(str(tmp_path / "feed"))
+    joined = Lookup(spark.range(2000).toDF("cell"), ["cell"]).join(read_feed(spark, str(tmp_path / "feed"), rows.schema))
+    per_task = []
+
+    def count(batch, _) -> None:
+        per_task.extend(batch.withColumn("task", F.spark_partition_id()).where("cell = 0").groupBy("task").count().collect())
+
+    start(joined, "append", count, str(tmp_path), CATCH_UP).awaitTermination()
+    assert sum(row["count"] for row in per_task) == 1000 and max(row["count"] for row in per_task) < 400
+
+
+def test_a_slotted_log_opens_only_the_wanted_slots_of_few_versions(spark, tmp_path):
+    log = SlottedLog(spark, str(tmp_path), "value long", fan_in=2)
+    for batch in range(5):
+        own, slots = log.append(table(spark, [(batch, 0), (batch, 1 + batch)], "value long, slot long"), batch)
+        assert own.count() == 2 and slots == {0, 1 + batch}
+    assert_rows(log.read({0}, 4).select("value"), zip(range(5)))
+    assert len({Path(file).parent for file in log.read({0}, 4).inputFiles()}) == 2
+    assert {Path(file).parent.name for file in log.read({2, 9}, 4).inputFiles()} == {"folder=2"}
+    assert log.read({5}, 3).isEmpty()
+
+
+def test_a_late_measurement_reads_only_its_own_slots(spark, replay):
+    job = SlowTraffic(spark, replay.output, slot_seconds=100)
+    replay.deliver(job, [sample(time=time, speed=1) for time in (50, 150, 5050)], [])
+    # Made-up garbage in another slot shows that its folder is never opened.
+    (next(Path(replay.output).glob("samples/*/folder=50")) / "part-garbage.parquet").write_text("garbage")
+    late = {"lane_id": "a_0", "interval_begin": 0.0, "interval_end": 200.0, "lane_speed": 9.0}
+    assert_rows(replay.deliver(job, [], [late]).select("timestep_time"), [(50.0,), (150.0,)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadplume.operators.copies import expand_copies, measure_once, sample_per_group
 from roadplume.operators.intervals import join_intervals
 from roadplume.operators.ranking import group_medians, with_rank
-from roadplume.operators.sequences import sessions, state_runs, with_neighbours, with_sessions
+from roadplume.operators.sequences import merge_spans, sessions, state_runs, time_spans, with_neighbours
 from tests.builders import table
 from tests.compare import assert_rows
 
@@ -80,8 +80,8 @@ def test_sessions_end_at_gaps_and_take_repeated_times(events):
     assert_rows(summaries, [(run[0][0], run[0][1], run[-1][1], 2 * len(run)) for run in runs])
 
     numbered = (pair for _, own in groupby(runs, lambda run: run[0][0]) for pair in enumerate(own, 1))
-    expected = [(*row, number, run[0][1]) for number, run in numbered for row in run]
-    assert_rows(with_sessions(events, "key", "time", 5.0), expected)
+    expected = [(run[0][0], number, run[0][1], run[-1][1]) for number, run in numbered]
+    assert_rows(merge_spans(time_spans(events, ["key"], "time", 5.0, {}), ["key"], 5.0, {}, "number"), expected)
 
 
 def test_interval_join_with_overlapping_empty_and_long_intervals(spark, events):
