@@ -12,7 +12,8 @@ def following_gaps(samples: DataFrame) -> DataFrame:
     A vehicle's leader is the next one strictly ahead on its lane at the same time; of several at one position, the
     one with the smallest id. A task sorts only the vehicles that are on one lane at one moment.
     """
-    usable = samples.where(is_vehicle() & present("timestep_time", "lane_id", "vehicle_pos") & (F.col("vehicle_speed") >= 0))
+    placed = present("timestep_time", "lane_id", "vehicle_pos")
+    usable = samples.where(is_vehicle() & placed & (F.col("vehicle_speed") >= 0))
     state = F.min(F.struct("lane_id", "vehicle_pos", "vehicle_speed")).alias("state")
     states = usable.groupBy("vehicle_id", "timestep_time").agg(state).select("vehicle_id", "timestep_time", "state.*")
 

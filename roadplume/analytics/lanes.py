@@ -211,7 +211,8 @@ def zone_traffic(samples: DataFrame, radius: float = ZONE_RADIUS, frame: Frame =
     points = sample_points(samples.where(readings.is_vehicle()).withColumns(amounts), frame, "vehicle_id", *amounts)
 
     def traffic(segments: DataFrame) -> DataFrame:
-        return sum_near_segments(points, segments, "lane_id", radius, "vehicle_id", list(amounts)).groupBy("lane_id").agg(
+        per_vehicle = sum_near_segments(points, segments, "lane_id", radius, "vehicle_id", list(amounts))
+        return per_vehicle.groupBy("lane_id").agg(
             F.sum("sample_count").alias("sample_count"),
             F.count("*").alias("vehicle_count"),
             F.sum("nearby_emission").alias("nearby_emission"),

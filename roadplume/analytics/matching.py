@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -151,7 +151,8 @@ def _gap_routes(trips: DataFrame, links: DataFrame, radius: float) -> DataFrame:
     requests = materialize(gaps.where(is_open).withColumns(ends))
     found = requests.join(road_network(links).routes(requests, with_ways=True), ["origin", "destination"])
     cost = _TURN_COST + F.abs(F.col("distance") + to_the_nodes - F.col("straight")) / tolerance
-    via = F.expr("filter(ways, (way, i) -> (i > 0 OR way != leaving_way) AND (i < size(ways) - 1 OR way != arriving_way))")
+    via = F.expr("""filter(ways, (way, i) ->
+        (i > 0 OR way != leaving_way) AND (i < size(ways) - 1 OR way != arriving_way))""")
     step = ["timestep_time", "leaving_way", "arriving_way"]
     return (
         found.where(F.col("distance") <= F.col("limit"))
@@ -174,7 +175,8 @@ def _price(moves: pa.Table, options: pa.RecordBatch, routes: pa.RecordBatch) ->
     turns = moves.append_column("move", pa.array(np.arange(len(moves)))).filter(~stays)
     nodes = pa.table({"option": pc.list_parent_indices(options["nodes"]), "node": options["nodes"].flatten()})
     inner = {"join_type": "inner", "use_threads": False}
-    at_junction = turns.join(nodes, "source", "option", **inner).join(nodes, ["target", "node"], ["option", "node"], **inner)
+    left_at = turns.join(nodes, "source", "option", **inner)
+    at_junction = left_at.join(nodes, ["target", "node"], ["option", "node"], **inner)
     costs[at_junction["move"].to_numpy()] = _TURN_COST
     numbered = pa.table(routes.drop_columns("via")).append_column("route", pa.array(np.arange(len(routes))))
     routed = turns.join(numbered, ["trip", "timestep_time", "leaving_way", "arriving_way"], **inner)
@@ -193,7 +195,8 @@ def _stretches(trips: pa.RecordBatch) -> pa.RecordBatch:
     is_first = np.diff(trip[seen], prepend=-1) != 0
 
     sources, targets = transitions(counts, is_first)
-    ends = {"source": sources, "target": targets, "leaving_way": option_way[sources], "arriving_way": option_way[targets]}
+    ends = {"source": sources, "target": targets}
+    ends |= {"leaving_way": option_way[sources], "arriving_way": option_way[targets]}
     arrival = {"trip": trip[option_point[targets]], "timestep_time": time[option_point[targets]]}
     costs, taken = _price(pa.table(ends | arrival), options, routes)
     chosen, moves = cheapest_paths(counts, is_first, (distance / _POSITION_NOISE) ** 2 / 2, costs)
@@ -210,6 +213,7 @@ def _stretches(trips: pa.RecordBatch) -> pa.RecordBatch:
     sizes, route = np.diff(starts, append=len(points)), per_point(taken[moves], later, -1)[starts]
     via = routes["via"].take(pa.array(route, mask=route < 0))
     number = np.cumsum(via.value_lengths().fill_null(0).to_numpy() + 1)
+    offsets = np.add.reduceat(per_point(distance[chosen], seen, 0), starts) / sizes
     columns = {
         **{name: trips[name].take(trip[starts]) for name in TRIP},
         "stretch_no": number - number[np.searchsorted(trip[starts], trip[starts])] + 1,
@@ -217,7 +221,7 @@ def _stretches(trips: pa.RecordBatch) -> pa.RecordBatch:
         "enter_time": time[starts],
         "leave_time": time[starts + sizes - 1],
         "point_count": sizes,
-        "mean_offset_m": pa.array(np.add.reduceat(per_point(distance[chosen], seen, 0), starts) / sizes, mask=~on_map[starts]),
+        "mean_offset_m": pa.array(offsets, mask=~on_map[starts]),
         "is_connected": pa.array(connected[starts] > 0, mask=connected[starts] < 0),
         "via": via,
         "last_seen": time[starts - 1],

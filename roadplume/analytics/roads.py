@@ -114,7 +114,8 @@ def closure_detours(street_map: StreetMap, limit: float = 1500.0, frame: Frame =
     closures = roads.where("is_bridge AND head != tail").select(
         F.col("way_id").alias("closed_way"), F.col("head").alias("node"), F.col("tail").alias("goal"), _length(frame)
     )
-    detours = closures.join(road_network(road_links(roads, frame)).detours(closures, limit), ["closed_way", "goal"], "left")
+    network = road_network(road_links(roads, frame))
+    detours = closures.join(network.detours(closures, limit), ["closed_way", "goal"], "left")
     return detours.select(F.col("closed_way").alias("bridge_id"), "length_m", F.col("distance").alias("detour_m"))
 
 
@@ -122,7 +123,7 @@ def bridge_spans(street_map: StreetMap, frame: Frame = CITY_FRAME) -> DataFrame:
     """Each river, railway and road that a major-road bridge meets without a common node, and how far along it does."""
     kind = F.coalesce(*(F.when(tag(key).isNotNull(), key) for key in _OBSTACLE_KEYS)).alias("obstacle_kind")
     lines = materialize(sound_lines(street_map, kind.isNotNull()).select("way_id", "tags", "node_ids", "coordinates"))
-    bridges = lines.where(is_major_bridge()).selectExpr("way_id AS bridge_id", "coordinates", "node_ids AS bridge_nodes")
+    bridges = lines.where(is_major_bridge()).drop("tags").toDF("bridge_id", "bridge_nodes", "coordinates")
     obstacles = lines.withColumnRenamed("way_id", "obstacle_id")
 
     length, span = Segment.unpack().length(), Segment.unpack("other")
@@ -147,11 +148,12 @@ def trip_routes(samples: DataFrame, street_map: StreetMap, frame: Frame = CITY_F
     are connected, it is repeated with a wider reach, so no route is missed and few searches cover much of the map.
     """
     roads, ends = _roads(street_map), {"origin": 1, "destination": -1}
-    spots = {end: F.struct(*frame.project(*(F.element_at("coordinates", at)[axis] for axis in (0, 1)))) for end, at in ends.items()}
+    positions = {end: F.element_at("coordinates", place) for end, place in ends.items()}
+    spots = {end: F.struct(*frame.project(position[0], position[1])) for end, position in positions.items()}
     spots = [spot.cast("struct<x: double, y: double>").alias(f"{end}_spot") for end, spot in spots.items()]
     journeys = materialize(trips(samples, frame=frame).where("point_count > 1").select(*TRIP, "length_m", *spots))
 
-    stops = roads.select("way_id", F.inline(F.arrays_zip("node_ids", frame.project_line(F.col("positions")))).alias("node", "at"))
+    stops = roads.select(F.inline(F.arrays_zip("node_ids", frame.project_line(F.col("positions")))).alias("node", "at"))
     nodes = stops.select("node", Segment.between(F.col("at"), F.col("at")).pack().alias("segment"))
     points = journeys.select(F.inline(F.array("origin_spot", "destination_spot"))).distinct()
     links = road_links(roads, frame)

@@ -78,7 +78,8 @@ def grid_cover(shapes: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
 
 def overlaps(shapes: DataFrame, min_area: float = 1.0, frame: Frame = CITY_FRAME) -> DataFrame:
     """Each pair of zones that share more than `min_area` of ground, and what part of either zone that is."""
-    shared = materialize(shared_areas(edges(zones(shapes), frame), "shape_id").toDF("shape_id", "other_shape_id", "shared_m2"))
+    shared = shared_areas(edges(zones(shapes), frame), "shape_id")
+    shared = materialize(shared.toDF("shape_id", "other_shape_id", "shared_m2"))
     is_own = F.col("shape_id") == F.col("other_shape_id")
     pairs = shared.where(~is_own & (F.col("shared_m2") > min_area))
     for key, share in (("shape_id", "shape_share"), ("other_shape_id", "other_share")):

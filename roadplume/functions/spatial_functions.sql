@@ -103,7 +103,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION geo_free_arcs(discs {centres}) RETURNS {arc
 RETURN flatten(transform(discs, d -> transform(
     array(sort_array(transform(
         transform(
-            filter(discs, o -> abs(o.x - d.x) < 2 * {disc_radius}D AND hypot(o.x - d.x, o.y - d.y) < 2 * {disc_radius}D),
+            filter(discs, o -> pow(o.x - d.x, 2) + pow(o.y - d.y, 2) < pow(2 * {disc_radius}D, 2)),
             o -> named_struct(
                 'disc', o, 'towards', atan2(o.y - d.y, o.x - d.x),
                 'half', if(o = d, 0D, acos(hypot(o.x - d.x, o.y - d.y) / 2 / {disc_radius}D)))),
@@ -113,7 +113,8 @@ RETURN flatten(transform(discs, d -> transform(
     covers -> aggregate(
         covers,
         named_struct(
-            'free', named_struct('angle', array_max(covers.until).angle - 2 * pi(), 'disc', array_max(covers.until).disc),
+            'free', named_struct(
+                'angle', array_max(covers.until).angle - 2 * pi(), 'disc', array_max(covers.until).disc),
             'arcs', CAST(array() AS {arcs})),
         (walk, cover) -> named_struct(
             'free', greatest(walk.free, cover.until),

@@ -37,7 +37,8 @@ def split_by_city(street_map: StreetMap) -> StreetMap:
     covered = materialize(covered.withColumnsRenamed(as_city).select(*CITY, "node_id"))
     crossing = outlines.join_lines(explode_segments(cities.ways.where(is_sound()), "way_id"), "way_id")
     listing = street_map.way_nodes.join(covered, "node_id").select(*CITY, "way_id")
-    ways = materialize(listing.unionByName(crossing.withColumnsRenamed(as_city)).distinct().join(street_map.ways, "way_id"))
+    ways = listing.unionByName(crossing.withColumnsRenamed(as_city)).distinct()
+    ways = materialize(ways.join(street_map.ways, "way_id"))
 
     way_nodes = ways.drop("tags").join(street_map.way_nodes, "way_id")
     nodes = covered.unionByName(way_nodes.select(covered.columns)).distinct().join(street_map.nodes, "node_id")
@@ -74,7 +75,8 @@ class CityExtracts:
         def with_counts(kind: str, listing: str, part: str) -> DataFrame:
             present = self._table(f"{part}s").select(*CITY, f"{part}_id", F.lit(True).alias("is_there"))
             listed = self._table(listing).join(present, [*CITY, f"{part}_id"], "left").groupBy(*CITY, f"{kind}_id")
-            counts = listed.agg(F.count("*").alias("ref_count"), F.count_if(F.isnull("is_there")).alias("dangling_count"))
+            dangling = F.count_if(F.isnull("is_there")).alias("dangling_count")
+            counts = listed.agg(F.count("*").alias("ref_count"), dangling)
             return self._table(f"{kind}s").join(counts, [*CITY, f"{kind}_id"], "left").fillna(0)
 
         tables = {

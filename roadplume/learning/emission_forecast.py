@@ -19,11 +19,9 @@ from roadplume.functions.hexgrid import CITY_GRID, NEIGHBOUR_STEPS, HexGrid, cel
 from roadplume.functions.readings import SECONDS_PER_HOUR, emission, hour_no, present
 from roadplume.runtime import broadcast_if_small, materialize, materialize_measured
 
-FEATURES = (
-    *(f"{whose}_{when}" for whose in ("own", "around") for when in ("recent", "daily", "mean")),
-    "share_of_recent",
-    "share_of_daily",
-)
+_ALWAYS_KNOWN = ("own_recent", "own_mean", "around_recent", "around_mean", "share_of_recent")
+# On the first day there is no earlier one. The other features then stand in for it, with weights of their own.
+FEATURES = (*_ALWAYS_KNOWN, "own_daily", "around_daily", "share_of_daily", *(f"early_{name}" for name in _ALWAYS_KNOWN))
 
 # An hour is observed if it has this share of the samples of an average hour.
 _OBSERVED_SHARE = 0.02
@@ -121,11 +119,11 @@ def _features(samples: DataFrame, grid: HexGrid) -> DataFrame:
     names, in_order = ("own", "around", "map"), Window.partitionBy("q", "r").orderBy("hour_no")
     series = series.withColumns({f"{name}_recent": F.lag(name, default=0.0).over(in_order) for name in names})
     series = series.withColumns({f"{name}_mean": F.coalesce(mean_before(name), F.lit(0.0)) for name in names})
-    # On the first day there is no earlier one, so the last hour stands in.
-    daily = {f"{name}_daily": F.coalesce(mean_before(name, F.pmod("hour_no", F.lit(24))), f"{name}_recent") for name in names}
+    series = series.withColumns({f"{name}_daily": mean_before(name, F.pmod("hour_no", F.lit(24))) for name in names})
     share = F.coalesce(F.try_divide("own_mean", "map_mean"), F.lit(0.0))
-    shares = {f"share_of_{when}": share * F.col(f"map_{when}") for when in ("recent", "daily")}
-    return series.withColumns(daily).withColumns(shares).select("q", "r", "hour_no", "own", *FEATURES)
+    series = series.withColumns({f"share_of_{when}": share * F.col(f"map_{when}") for when in ("recent", "daily")})
+    series = series.withColumns({f"early_{name}": F.when(~present("own_daily"), F.col(name)) for name in _ALWAYS_KNOWN})
+    return series.select("q", "r", "hour_no", "own", *FEATURES).fillna(0.0)
 
 
 def _hours(history: DataFrame) -> DataFrame:
@@ -154,6 +152,7 @@ def _fit_weights(products: np.ndarray) -> np.ndarray:
     for _ in range(_SWEEPS):
         for index in range(len(FEATURES)):
             row, scale = products[:, index], products[:, index, index]
-            step = np.divide(row[:, -1] - (row[:, :-1] * weights).sum(axis=1), scale, np.zeros_like(scale), where=scale > 0)
+            unexplained = row[:, -1] - (row[:, :-1] * weights).sum(axis=1)
+            step = np.divide(unexplained, scale, np.zeros_like(scale), where=scale > 0)
             weights[:, index] = np.maximum(weights[:, index] + step, 0)
     return weights

@@ -58,9 +58,14 @@ def _find_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.R
     nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
     by_hash = np.argsort(hash_array(hash_array(nodes) + np.uint64(seed)))
     a, b = np.argsort(by_hash)[numbers.reshape(2, -1)]
-    leader = np.arange(len(nodes))
-    while (leader[a] != leader[b]).any():
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    yield pa.record_batch({"_node": nodes[by_hash], "a": nodes[by_hash][leader]})
+    yield pa.record_batch({"_node": nodes[by_hash], "a": nodes[by_hash][local_roots(len(nodes), a, b)]})
+
+
+def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of `count` indexes, the smallest one that the links between `a` and `b` lead to."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

@@ -109,7 +109,8 @@ class AreaIndex:
 
     def __init__(self, edges: DataFrame, keys: Sequence[str], tile_size: float = DEGREE_TILE):
         size = _tile_size(tile_size)
-        extent = {axis: F.array(F.min(F.col(f"tile_{axis}") * size), F.max((F.col(f"tile_{axis}") + 1) * size)) for axis in "xy"}
+        corners = {axis: F.col(f"tile_{axis}") * size for axis in "xy"}
+        extent = {axis: F.array(F.min(corner), F.max(corner + size)) for axis, corner in corners.items()}
         tiles = _area_tiles(edges, keys, tile_size)
         self._tiles = Lookup(tiles, ["level", *TILE], nested="edges", levels=F.collect_set("level"), **extent)
         self._levels = sorted(self._tiles.facts["levels"]) or [0]
@@ -123,7 +124,8 @@ class AreaIndex:
         # Behind a generator the border test runs once, although the filter and the result both use it.
         on_border = F.explode(F.array((F.size("edges") > 0) & _is_on_border(x, y)))
         tested = self._candidates(points.where(in_extent), with_tile).withColumn("on_border", on_border)
-        return tested.where(F.col("on_border") | _is_in_odd_rings(x, y)).select(*points.columns, *self.keys, "on_border")
+        covered = tested.where(F.col("on_border") | _is_in_odd_rings(x, y))
+        return covered.select(*points.columns, *self.keys, "on_border")
 
     def join_lines(self, segments: DataFrame, key: str) -> DataFrame:
         """The distinct pairs of a line's `key` and an area's keys where the two share a point."""

@@ -93,7 +93,8 @@ class Network:
                 return self._search(known.unionByName(self._seeds(wanted, math.inf)), total, with_ways, is_last=True)
             found = self._search(improved.where(is_news), size, with_ways, is_last=False).alias("new")
             is_no_better = F.expr("new.search <=> old.search AND new.node = old.node AND new.distance >= old.distance")
-            better = found.join(known.where(F.col("block").isin(size["blocks"])).alias("old"), is_no_better, "left_anti")
+            in_busy_blocks = known.where(F.col("block").isin(size["blocks"])).alias("old")
+            better = found.join(in_busy_blocks, is_no_better, "left_anti")
             best = better.groupBy(*_SEARCH, "node").agg(F.min(F.struct("distance", "ways", "found_in")).alias("best"))
             improved = best.select(*_SEARCH, "node", "best.*").join(self._homes, "node")
 
@@ -119,7 +120,8 @@ class Network:
         work = work.agg(F.collect_list(F.struct(*_LABELS.names)).alias("seeds"))
         blocks = self._blocks.where(F.col("block").isin(busy))
         if parts == 1 and not is_last:
-            return blocks.join(broadcast_if_small(work, size["rows"]), "block").mapInArrow(search, from_arrow_schema(_LABELS))
+            in_place = blocks.join(broadcast_if_small(work, size["rows"]), "block")
+            return in_place.mapInArrow(search, from_arrow_schema(_LABELS))
         # Tasks are small in bytes but costly to run, so their number is fixed rather than left to adaptive execution.
         copies = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1))))
         copies, work = (side.repartition(max(len(busy), 1) * parts, "block", "part") for side in (copies, work))

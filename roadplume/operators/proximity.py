@@ -49,7 +49,8 @@ def sum_near_segments(
     The points of a tile that is wholly within reach are summed first, so only those near the rim form pairs.
     """
     size, sums = radius / 3, [F.sum(name).alias(name) for name in amounts]
-    index, tiled = Lookup(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"), TILE), with_tile(points, size)
+    index = Lookup(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"), TILE)
+    tiled = with_tile(points, size)
     inner = index.join(tiled.groupBy(*TILE, by).agg(*sums)).where("fills")
     rim = index.join(tiled).where(~F.col("fills") & (_from_point(F.col("axis")) < radius))
     return inner.select(key, by, *amounts).unionAll(rim.select(key, by, *amounts)).groupBy(key, by).agg(*sums)

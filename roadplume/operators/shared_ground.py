@@ -31,7 +31,8 @@ def shared_areas(edges: DataFrame, key: str, tile_size: float = 512.0) -> DataFr
     bands = materialize(
         cover_rows(slanted, tile_size)
         .groupBy(key, "tile_y")
-        .agg(F.collect_list("segment").alias("edges"), F.min("first_tile_x").alias("west"), F.max("last_tile_x").alias("east"))
+        .agg(F.collect_list("segment"), F.min("first_tile_x"), F.max("last_tile_x"))
+        .toDF(key, "tile_y", "edges", "west", "east")
     )
     tiles = bands.select(key, "tile_y", "west", F.explode(F.sequence("west", "east")).alias("tile_x"))
     others = tiles.withColumnsRenamed({key: "other", "west": "other_west"}).hint("merge")

@@ -74,7 +74,9 @@ CORRIDOR_TRAFFIC = """
 """
 
 TILED_SHAPES = """
-    WITH parsed AS (SELECT shape_id, geo_multipolygon_from_wkt(wkt) AS zone, geo_point_from_wkt(wkt) AS spot FROM shapes)
+    WITH parsed AS (
+        SELECT shape_id, geo_multipolygon_from_wkt(wkt) AS zone, geo_point_from_wkt(wkt) AS spot FROM shapes
+    )
     SELECT shape_id, array_size(zone) AS polygon_count, spot, geo_tile(spot, :tile) AS own_tile,
            geo_multipolygon_area(geo_multipolygon_to_metres(zone)) AS area_m2,
            geo_tiles(geo_sides(flatten(zone)), :tile) AS tiles

@@ -27,7 +27,8 @@ def _scan_features(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _problem() -> Column:
-    return F.when(F.col("feature").isNull(), "unreadable").when(~F.col("feature.type").eqNullSafe("Feature"), "no_feature")
+    is_other = ~F.col("feature.type").eqNullSafe("Feature")
+    return F.when(F.col("feature").isNull(), "unreadable").when(is_other, "no_feature")
 
 
 def read_bridge_features(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -42,7 +43,8 @@ def read_bridge_features(spark: SparkSession, paths: Paths) -> DataFrame:
     flawed_file = F.when(~F.col("is_feature"), F.col("file_name"))
     scanned, found = materialize_measured(scanned, skipped=F.count(flawed_file), example=F.min(flawed_file))
     if found["skipped"]:
-        warnings.warn(f"Skipped {found['skipped']} texts that are no GeoJSON Feature, as in {found['example']}", stacklevel=2)
+        message = f"Skipped {found['skipped']} texts that are no GeoJSON Feature, as in {found['example']}"
+        warnings.warn(message, stacklevel=2)
 
     own_id, from_content = F.col("feature_id"), F.xxhash64(*content, "feature_id", "copy")
     copies = F.sequence(F.lit(1), F.when(own_id.isNull(), F.col("count")).otherwise(1))

@@ -44,7 +44,8 @@ class Versions:
 
     def paths(self, first: int = 0, last: int | None = None) -> list[str]:
         """The finished versions numbered from `first` to `last`, newest first."""
-        return [path for number, path in self.finished().items() if first <= number and (last is None or number <= last)]
+        numbered = self.finished().items()
+        return [path for number, path in numbered if first <= number and (last is None or number <= last)]
 
     def has(self, number: int) -> bool:
         return bool(self.paths(number, number))

@@ -82,11 +82,13 @@ class SlowTraffic:
         return self._pairs.read()
 
     def _pair_up(self, arrivals: DataFrame, batch: int) -> None:
-        own, first, after = (F.col(name) / self._slot_seconds for name in ("timestep_time", "interval_begin", "interval_end"))
+        times = ("timestep_time", "interval_begin", "interval_end")
+        own, first, after = (F.col(name) / self._slot_seconds for name in times)
         further = F.greatest(F.least(F.ceil(after) - 1.0 - F.floor(first), F.lit(self._SLOTS - 1)), F.lit(0))
         spanned = F.pmod(F.pmod(F.floor(first), F.lit(self._SLOTS)) + F.col("slot"), F.lit(self._SLOTS))
         samples = arrivals.where(present("vehicle_id")).withColumn("slot", F.pmod(F.floor(own), F.lit(self._SLOTS)))
-        measurements = arrivals.where(present("lane_speed")).withColumn("slot", F.explode(F.sequence(F.lit(0), further.cast("int"))))
+        steps = F.explode(F.sequence(F.lit(0), further.cast("int")))
+        measurements = arrivals.where(present("lane_speed")).withColumn("slot", steps)
         new_samples, sample_slots = self._samples.append(samples, batch)
         new_measurements, measured_slots = self._measurements.append(measurements.withColumn("slot", spanned), batch)
 

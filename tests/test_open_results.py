@@ -142,7 +142,8 @@ def test_matching_tells_crossing_a_bridge_from_passing_under_it(spark):
     over = [sample(1, time, x=20 * time - 100, y=4) for time in range(11)]
     under = [sample(2, time, x=4, y=10 * time - 50) for time in range(11)]
     under[8] = sample(2, 8, x=900, y=900)
-    on_the_hour = [sample(3, time, x=4, y=max(10 * time - 36_000, -50)) for time in (*range(0, 3595, 5), *range(3595, 3601))]
+    times = [*range(0, 3595, 5), *range(3595, 3601)]
+    on_the_hour = [sample(3, time, x=4, y=max(10 * time - 36_000, -50)) for time in times]
     unseen = [sample(4, time, x=20 * time - 180, y=4) for time in range(19) if not 5 <= time <= 13]
     inputs = samples(spark, [*over, *under, *on_the_hour, *unseen, {}]), builders.street_map(spark, nodes, ways)
     assert_rows(matching.bridge_users(*inputs), [(11, 2, 2)])
@@ -206,7 +207,8 @@ def test_zone_overlaps_agree_with_a_geometry_library(spark, folders):
 
 
 def test_overlaps_follow_the_odd_even_rule(spark):
-    rings = ["0 0, 8 8, 8 0, 0 8, 0 0", "0 0, 4 0, 4 8, 0 8, 0 0", "-9 -9, 20 -9, 20 20, -9 20, -9 -9), (0 0, 8 0, 8 8, 0 8, 0 0"]
+    bow_tie, west_half = "0 0, 8 8, 8 0, 0 8, 0 0", "0 0, 4 0, 4 8, 0 8, 0 0"
+    rings = [bow_tie, west_half, "-9 -9, 20 -9, 20 20, -9 20, -9 -9), (0 0, 8 0, 8 8, 0 8, 0 0"]
     drawn = builders.table(spark, [(key, None, f"POLYGON (({text}))") for key, text in enumerate(rings)], SHAPES)
     assert_rows(shapes.overlaps(drawn, frame=DEGREES), [(0, 1, 16.0, 0.5, 0.5)])
 

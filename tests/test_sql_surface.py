@@ -8,6 +8,7 @@ from roadplume.analytics import views
 from roadplume.functions.frame import CITY_FRAME
 from roadplume.functions.sql import register_functions
 from roadplume.plans import analyst
+from roadplume.plans.common_sql import POINTS
 from roadplume.sources.tables import Tables
 from tests import brute_force
 from tests.builders import lines, sample, samples
@@ -26,9 +27,10 @@ def session(spark):
 def test_every_multipolygon_has_its_area_and_text(session, folders):
     shapes = Tables(session, folders["sf0.1"]).shapes().where("wkt ILIKE '%MULTIPOLYGON%'")
     parsed = shapes.selectExpr("geo_multipolygon_from_wkt(wkt) AS parts")
-    rows = [row for row in parsed.selectExpr("geo_multipolygon_wkt(parts)", "geo_multipolygon_area(parts)").collect() if row[0]]
+    described = parsed.selectExpr("geo_multipolygon_wkt(parts)", "geo_multipolygon_area(parts)")
+    rows = [row for row in described.collect() if row[0]]
     assert len(rows) == 100
-    assert [area for _, area in rows] == pytest.approx([brute_force.jts_geometry(session, wkt).getArea() for wkt, _ in rows])
+    assert all(area == pytest.approx(brute_force.jts_geometry(session, wkt).getArea()) for wkt, area in rows)
 
 
 def test_points_and_lines_against_an_outline_with_a_hole_and_an_island(session):
@@ -36,7 +38,8 @@ def test_points_and_lines_against_an_outline_with_a_hole_and_an_island(session):
     starts = [(chance.randrange(-2, 24), chance.randrange(-2, 10)) for _ in range(150)]
     drawn = [[(x, y), (x + chance.randrange(1, 4), y + chance.randrange(-2, 3)), (x + 1, y + 2)] for x, y in starts]
     drawn += [[(3, 3), (5, 5)], [(-1, 1), (9, 1)]]
-    found = lines(session, enumerate(drawn)).selectExpr("*", f"geo_multipolygon_from_wkt('{ISLANDS}') AS parts").selectExpr(
+    beside = lines(session, enumerate(drawn)).selectExpr("*", f"geo_multipolygon_from_wkt('{ISLANDS}') AS parts")
+    found = beside.selectExpr(
         "id",
         "geo_line_meets_area(coordinates, flatten(parts))",
         "geo_multipolygon_contains(parts, coordinates[0])",
@@ -44,7 +47,8 @@ def test_points_and_lines_against_an_outline_with_a_hole_and_an_island(session):
     )
     expected = []
     for number, line in enumerate(drawn):
-        whole, start = (brute_force.jts_geometry(session, text) for text in (brute_force.line_text(line), "POINT (%d %d)" % line[0]))
+        whole = brute_force.jts_geometry(session, brute_force.line_text(line))
+        start = whole.getStartPoint()
         expected.append((number, outline.intersects(whole), outline.contains(start), outline.intersects(start)))
     assert_rows(found, expected)
 
@@ -68,7 +72,7 @@ def test_traffic_along_a_bent_line(session):
 
 
 def test_corridors_count_the_samples_inside_their_own_polygons(session, folders):
-    sql = "SELECT vehicle_id, vehicle_x, vehicle_y FROM emissions WHERE vehicle_id > 0 AND vehicle_x + vehicle_y NOTNULL"
+    sql = f"WITH {POINTS} SELECT vehicle_id, vehicle_x, vehicle_y FROM points WHERE vehicle_id > 0"
     points = [(vehicle, CITY_FRAME.project(lon, lat)) for vehicle, lon, lat in sql_rows(sql, folders["tangled"])]
     corridors = analyst.sql_line_corridors(session, folders["tangled"]).collect()
     rings = {(row.line_kind, row.line_id): row.zone for row in session.table("corridors").drop("tiles").collect()}

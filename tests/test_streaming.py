@@ -168,11 +168,13 @@ def test_a_cell_with_a_third_of_a_stream_is_joined_in_several_tasks(spark, tmp_p
     configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(3000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) AS cell")
     rows.write.parquet(str(tmp_path / "feed"))
-    joined = Lookup(spark.range(2000).toDF("cell"), ["cell"]).join(read_feed(spark, str(tmp_path / "feed"), rows.schema))
+    feed = read_feed(spark, str(tmp_path / "feed"), rows.schema)
+    joined = Lookup(spark.range(2000).toDF("cell"), ["cell"]).join(feed)
     per_task = []
 
     def count(batch, _) -> None:
-        per_task.extend(batch.withColumn("task", F.spark_partition_id()).where("cell = 0").groupBy("task").count().collect())
+        in_hot_cell = batch.withColumn("task", F.spark_partition_id()).where("cell = 0")
+        per_task.extend(in_hot_cell.groupBy("task").count().collect())
 
     start(joined, "append", count, str(tmp_path), CATCH_UP).awaitTermination()
     assert sum(row["count"] for row in per_task) == 1000 and max(row["count"] for row in per_task) < 400
