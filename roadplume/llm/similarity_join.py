@@ -6,6 +6,9 @@ ones. Each text picks its own m, and a pair is verified only if its prefixes sha
 Pairs of texts never become rows. Texts that look alike are gathered into blocks of bounded size, the prefix join
 pairs blocks, and one task filters and verifies a pair of blocks and returns one row for each linked text. A large
 group of near copies is thereby spread over many tasks, and exact copies are joined only once.
+
+Counting the links of a group of near copies takes time in proportion to their number. Where only the classes are
+wanted, such a group is first linked through one of its blocks, and texts that are then in one class meet no more.
 """
 
 from collections.abc import Iterator
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from roadplume.llm import corpus
 from roadplume.llm.batches import ranks_within
 from roadplume.llm.shingles import ordered_sets
-from roadplume.operators.components import with_component
+from roadplume.operators.components import local_roots, with_component
+from roadplume.runtime import broadcast_if_small
 
 BLOCK_TEXTS = 512
 _BLOCK_SHINGLES = 2**17
@@ -28,15 +32,18 @@ _MATRIX_COLUMNS = 4096
 _ROW_OVERHEAD_BYTES = 64
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id and n_links.
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id and, with `count_links`, n_links.
 
     A document's set holds its distinct runs of `shingle_words` words, with A to Z in lower case; a shorter text is a
     single shingle. Two documents link if their Jaccard similarity is `threshold` or more. `component_id` is the
     smallest doc_id that links lead to, and `n_links` counts the other rows linked directly, repeated rows included.
     A document without words has an empty set and no links. A null doc_id never names a class that has another.
     """
-    return _classes(docs, shingle_words, threshold).select("doc_id", "n_shingles", "component_id", "n_links")
+    classes = _classes(docs, shingle_words, threshold, count_links)
+    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -44,7 +51,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     It is the row with the smallest doc_id. Ties go to the smallest digest of the text, and then to any one row.
     """
-    classes = _classes(docs, shingle_words, threshold).where(F.col("n_links") > 0)
+    classes = _classes(docs, shingle_words, threshold, count_links=False).where(F.col("n_links") > 0)
     linked = corpus.store(classes.groupBy(F.struct("doc_id", "digest").alias("key"), "is_leader").count())
     key = F.struct("doc_id", corpus.text_digest().alias("digest"))
     contested = linked.where(~F.col("is_leader") | (F.col("count") > 1))
@@ -53,7 +60,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     return others.unionAll(tied.dropDuplicates(["doc_id", "text"]))
 
 
-def _classes(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+def _classes(docs: DataFrame, shingle_words: int, similarity: float, count_links: bool) -> DataFrame:
+    """Each row with its class. Without `count_links`, `n_links` tells only whether there are any."""
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word.")
     threshold = Fraction(similarity).limit_denominator(10_000)
@@ -64,11 +72,11 @@ def _classes(docs: DataFrame, shingle_words: int, similarity: float) -> DataFram
     texts, size = corpus.store_measured(numbered, bytes=F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES))
     sets = corpus.store(ordered_sets(texts, size["bytes"] or 0, shingle_words, threshold))
 
-    members = _with_block(corpus.store(sets.dropna().join(texts.select("node", "copies"), "node")))
-    links = corpus.store(_verify(_candidate_blocks(members, threshold), members, threshold))
+    members = corpus.store(sets.dropna().join(texts.select("node", "copies"), "node"))
+    links = _links(members.withColumn("settled", F.lit(None).cast("long")), threshold, count_links)
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     nodes = texts.drop("text").join(sets.select("node", "size"), "node").join(degrees, "node", "left")
-    nodes = corpus.store(with_component(nodes, "node", links.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    nodes = corpus.store(_with_class(nodes, links))
 
     leader = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")).alias("leader")
     leaders = corpus.store_lookup(nodes.where(F.col("partners") > 0).groupBy("component").agg(leader))
@@ -83,25 +91,63 @@ def _classes(docs: DataFrame, shingle_words: int, similarity: float) -> DataFram
     )
 
 
-def _with_block(sets: DataFrame) -> DataFrame:
-    """Cut each family into blocks of about `BLOCK_TEXTS` texts and `_BLOCK_SHINGLES` shingles at most."""
+def _with_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    return with_component(nodes, "node", links.selectExpr("node AS a", "root AS b"))
+
+
+def _links(members: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """The rows of `_verify`. Texts with one value of `settled` are known to share a class and are not compared."""
+    blocked, large_families = _with_block(members)
+    if count_links or not large_families:
+        return _verify(_candidate_blocks(blocked, threshold), blocked, threshold)
+    crowded = blocked.where(F.col("blocks") > 1)
+    first_block = F.xxhash64("family", F.lit(0).cast("long")).alias("a")
+    early = _verify(crowded.select(first_block, F.col("block").alias("b")).distinct(), crowded, threshold)
+    classed = corpus.store(_with_class(members.drop("settled"), early))
+    large = classed.groupBy("component").count().where(F.col("count") > BLOCK_TEXTS // 8)
+    classed = classed.join(corpus.store_lookup(large.withColumn("settled", F.col("component"))), "component", "left")
+    blocked, _ = _with_block(classed.withColumn("family", F.coalesce("settled", "family")))
+    return early.unionByName(_verify(_candidate_blocks(blocked, threshold), blocked, threshold))
+
+
+def _with_block(members: DataFrame) -> tuple[DataFrame, int]:
+    """Cut each family into blocks of bounded size. Also returns the number of families that need several."""
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / _BLOCK_SHINGLES)).alias("blocks")
-    large = corpus.store_lookup(sets.groupBy("family").agg(blocks).where(F.col("blocks") > 1))
-    return sets.join(large, "family", "left").withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks")))
+    large, size = corpus.store_measured(members.groupBy("family").agg(blocks).where(F.col("blocks") > 1))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks"))
+    blocked = members.join(broadcast_if_small(large, size["rows"]), "family", "left").withColumn("block", block)
+    return blocked, size["rows"]
 
 
 def _candidate_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs `a` <= `b` of blocks whose prefixes share enough shingles, between sets of compatible sizes."""
-    prefixes = members.select("block", "size", "matches", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
-    summary = [F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("matches").alias("matches")]
-    postings = corpus.store(prefixes.groupBy("shingle", "block").agg(F.count("*").alias("texts"), *summary))
+    """The pairs `a`, `b` of blocks whose prefixes share enough shingles, between sets of compatible sizes."""
+    shingle = F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle")
+    postings = members.select("*", shingle).groupBy("shingle", "block", "settled").agg(
+        F.count("*").alias("texts"),
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
+        F.min("matches").alias("matches"),
+    )
+    postings = corpus.store(postings.withColumn("party", F.coalesce("settled", "block")))
+    with_itself = postings.where("texts > 1 AND settled IS NULL").selectExpr("block AS a", "block AS b").distinct()
+
+    # A posting first finds the other parties that have its shingle, so the blocks of one settled class never meet.
+    parties = corpus.store_join_side(postings.selectExpr("shingle", "party AS other").distinct())
     meet = F.expr(f"""
-        a.shingle = b.shingle AND (a.block < b.block OR a.block = b.block AND a.texts > 1)
+        a.shingle = b.shingle AND a.other = b.party
         AND a.largest * {threshold.denominator} >= b.smallest * {threshold.numerator}
         AND b.largest * {threshold.denominator} >= a.smallest * {threshold.numerator}""")
-    shared = postings.alias("a").join(postings.alias("b"), meet)
-    pairs = shared.groupBy(F.col("a.block").alias("a"), F.col("b.block").alias("b"))
-    return pairs.agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough")).where("enough").select("a", "b")
+    return (
+        postings.join(parties, "shingle")
+        .where("party < other")
+        .alias("a")
+        .join(postings.alias("b"), meet)
+        .groupBy(F.col("a.block").alias("a"), F.col("b.block").alias("b"))
+        .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"))
+        .where("enough")
+        .select("a", "b")
+        .unionByName(with_itself)
+    )
 
 
 def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -118,7 +164,7 @@ def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFr
             ]
             yield pa.record_batch(list(np.hstack(found)), ["node", "root", "partners"])
 
-    return filled.select("left", "right").mapInArrow(link, "node long, root long, partners long")
+    return corpus.store(filled.select("left", "right").mapInArrow(link, "node long, root long, partners long"))
 
 
 class _Block(NamedTuple):
@@ -144,7 +190,8 @@ class _Block(NamedTuple):
 
 def _link_blocks(left: _Block, right: _Block, threshold: Fraction) -> np.ndarray:
     shared_in_prefixes = _overlaps(left, left.in_prefix, right, right.in_prefix)
-    candidates = (shared_in_prefixes >= np.minimum.outer(left.matches, right.matches)) & (left.node[:, None] != right.node)
+    required = np.minimum.outer(left.matches, right.matches)
+    candidates = (shared_in_prefixes >= required) & (left.node[:, None] != right.node)
     if not candidates.any():
         return np.empty((3, 0), np.int64)
     overlap = _overlaps(left, candidates.any(axis=1)[left.owner], right, candidates.any(axis=0)[right.owner])
@@ -156,7 +203,7 @@ def _link_blocks(left: _Block, right: _Block, threshold: Fraction) -> np.ndarray
     if left.node[0] != right.node[0]:
         columns += len(nodes)
         nodes, partners = np.append(nodes, right.node), np.append(partners, left.copies @ linked)
-    return np.stack([nodes, nodes[_roots(len(nodes), rows, columns)], partners])[:, partners > 0]
+    return np.stack([nodes, nodes[local_roots(len(nodes), rows, columns)], partners])[:, partners > 0]
 
 
 def _overlaps(left: _Block, left_mask: np.ndarray, right: _Block, right_mask: np.ndarray) -> np.ndarray:
@@ -175,13 +222,3 @@ def _overlaps(left: _Block, left_mask: np.ndarray, right: _Block, right_mask: np
             matrix[owner[inside], column[inside] - first] = 1
         overlaps += (matrices[0] @ matrices[1].T).astype(np.int64)
     return overlaps
-
-
-def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index in each index's component."""
-    root = np.arange(count)
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return root

@@ -12,7 +12,7 @@ from tests.llm.documents import documents, numbered, odd_rows, plain_rows, prose
 
 def classes_by_all_pairs(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
     texts = [words_of((row[1] or "").encode().lower().decode()) for row in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in texts]
     members, links = [{place} for place in range(len(rows))], [0] * len(rows)
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         shared = len(first & second)
@@ -40,13 +40,15 @@ def tangled_texts() -> list[str]:
     return [*texts, "Same\tWords", "same words ", "ÄB c", "äb c", *[prose("copied", 50)] * 40, prose("no id", 80)]
 
 
-@pytest.mark.parametrize("width, threshold", [(3, "0.9"), (5, "0.8"), (2, "0.5")])
-def test_classes_match_a_comparison_of_all_pairs(spark, monkeypatch, width, threshold):
+@pytest.mark.parametrize(
+    "width, threshold, count_links", [(3, "0.9", True), (5, "0.8", True), (2, "0.5", True), (3, "0.9", False)]
+)
+def test_classes_match_a_comparison_of_all_pairs(spark, monkeypatch, width, threshold, count_links):
     monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", 8)
     monkeypatch.setattr(shingles, "PARCEL_BYTES", 50_000)
     rows = numbered(tangled_texts()) + odd_rows() + [(9100, prose("long", 29_000), "en", "web")]
-    found = similarity_join.similarity_classes(documents(spark, rows), width, float(threshold))
-    assert_rows(found, classes_by_all_pairs(rows, width, Fraction(threshold)))
+    found = similarity_join.similarity_classes(documents(spark, rows), width, float(threshold), count_links)
+    assert_rows(found, [row[: 3 + count_links] for row in classes_by_all_pairs(rows, width, Fraction(threshold))])
 
 
 def test_prefixes_grow_while_further_shingles_are_cheap():
