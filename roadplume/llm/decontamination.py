@@ -5,11 +5,14 @@ and the windows that agree on where the question starts form an alignment. It co
 consistently, which is what tells a re-parameterised question from a text that merely has the same form.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplume.functions.arrays import bind
 from roadplume.llm import corpus
+from roadplume.operators.lookup import KeyFilter
 
 WINDOW = 8
 # A window needs this many tokens that are no placeholders to say anything about where a text comes from.
@@ -27,15 +30,13 @@ _UNIT_NAMES = """millimeter millimetre centimeter centimetre meter metre kilomet
     kilogram ounce pound ton tonne milliliter millilitre liter litre cup pint quart gallon second minute hour day week
     month year cent dollar euro rupee degree acre hectare watt volt joule""".split()
 _UNIT_SIGNS = "% $ € £ ¥ ° mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min h hr mph kph kw kwh".split()
-_UNITS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *"inch inches foot feet percent yen".split(), *_UNIT_SIGNS]
+_IRREGULAR_UNITS = "inch inches foot feet percent yen".split()
+_UNITS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_IRREGULAR_UNITS, *_UNIT_SIGNS]
 _PRONOUNS = "he she they him her them his hers their theirs himself herself themselves".split()
 _COMMON_WORDS = """a after all an and are as at be before but by calculate can compute did do does each every find for
     from given how if in is it its let no not of on or so solve suppose that the then there these this to was we were
     what when where which while who why will with you""".split()
 
-# The filter has at most 2^20 rows of 64 bits, however large the benchmark is.
-_FILTER_ROW_BITS = 20
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, enough_tokens: int = 20
@@ -100,11 +101,12 @@ def _windows(tokens: Column, width: Column) -> Column:
     def windows(template: Column, values: Column) -> Column:
         def window(start: Column) -> Column:
             form, filling = F.slice(template, start, width), F.slice(values, start, width)
-            return F.struct(start.alias("start"), F.xxhash64(form).alias("hash"), form.alias("template"), filling.alias("values"))
+            fields = {"start": start, "hash": F.xxhash64(form), "template": form, "values": filling}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         return F.transform(corpus.window_starts(template, width), window)
 
-    return F.inline(bind(template_of(tokens), lambda template: bind(_lower(tokens), lambda values: windows(template, values))))
+    return F.inline(bind(template_of(tokens), lambda template: bind(_lower(tokens), partial(windows, template))))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -120,29 +122,21 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     return windows.where(fixed >= MIN_FIXED_TOKENS).withColumnsRenamed({"start": "item_start", "values": "item_values"})
 
 
-def _filter_entry() -> tuple[Column, Column]:
-    """The row of a blocked Bloom filter that holds a `hash`, and its three bits there."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12))
-    return F.shiftrightunsigned("hash", 64 - _FILTER_ROW_BITS), F.expr(bits)
-
-
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float, enough_tokens: int) -> DataFrame:
     """Per contaminated text: digest, n_items and its `best` match."""
     index, found = corpus.store_measured(_item_windows(benchmark).distinct(), widths=F.collect_set("width"))
     widths = sorted(found["widths"]) or [WINDOW]
-    row, bits = _filter_entry()
-    bloom = F.broadcast(corpus.store(index.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("filter_bits"))))
-    may_occur = (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    known = KeyFilter(index, ["hash"])
 
     # Every window of the corpus is hashed, but only those that pass the filter leave their task.
     hashes = bind(template_of(_tokens()), lambda bound: F.concat(*(corpus.window_hashes(bound, n) for n in widths)))
     digested = docs.select(corpus.text_digest().alias("digest"), "text")
-    probes = digested.select("digest", F.explode(hashes).alias("hash")).join(bloom, may_occur, "left_semi")
+    probes = known.thin(digested.select("digest", F.explode(hashes).alias("hash")))
     hits = corpus.store(probes).join(index, "hash", "left_semi").select("digest")
     suspects = corpus.store(corpus.select_by_key(digested, F.col("digest"), hits, listed=True).distinct())
 
     sized = suspects.withColumn("width", F.explode(F.lit(widths)))
-    windows = sized.select("digest", _windows(_tokens(), F.col("width"))).join(bloom, may_occur, "left_semi")
+    windows = known.thin(sized.select("digest", _windows(_tokens(), F.col("width"))))
     matches = _consistent_matches(windows.join(index, ["hash", "template"]))
     held = matches.where((F.col("coverage") >= min_coverage) | (F.col("covered") >= enough_tokens))
     rank = F.struct((-F.col("coverage")).alias("lack"), "changed_slots", "item.item_id", "coverage")
@@ -153,7 +147,8 @@ def _consistent_matches(shared: DataFrame) -> DataFrame:
     """From shared windows to the tokens `covered`, `coverage` and `changed_slots` per text and item."""
     token = F.expr("""explode(transform(template, (kind, i) ->
         named_struct('place', item_start + i, 'kind', kind, 'original', item_values[i], 'found', values[i])))""")
-    tokens = shared.select("digest", "item", (F.col("start") - F.col("item_start")).alias("shift"), token.alias("token"))
+    shift = F.col("start") - F.col("item_start")
+    tokens = shared.select("digest", "item", shift.alias("shift"), token.alias("token"))
     alignments = tokens.groupBy("digest", "item", "shift").agg(
         F.collect_set("token.place").alias("places"),
         F.expr("collect_set(token) FILTER (WHERE token.kind LIKE '<%') AS slots"),

@@ -3,7 +3,8 @@
 import json
 import math
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -33,21 +34,20 @@ class Forest:
 
     def probability(self, features: Column) -> Column:
         """The mean of the trees' votes on an array of features."""
-        leaves, trees = _constant(self.leaves, "double"), F.sequence(F.lit(0), F.lit(len(self.leaves) - 1))
+        trees = F.sequence(F.lit(0), F.lit(len(self.leaves) - 1))
 
-        def votes(bound: Column) -> Column:
-            return F.transform(trees, lambda tree: leaves[tree][self.node(tree, bound, self.depth) - 2**self.depth])
+        def votes(forest: Column, values: Column) -> Column:
+            def vote(tree: Column) -> Column:
+                return forest["leaves"][tree][_node(forest, tree, values, self.depth) - 2**self.depth]
 
-        return total(bind(features, votes)) / len(self.leaves)
+            return F.transform(trees, vote)
 
-    def node(self, tree: Column, values: Column, steps: int) -> Column:
-        """The node that an array of features reaches after so many steps."""
-        features, thresholds = _constant(self.features, "int"), _constant(self.thresholds, "int")
+        return total(bind(self.literal(), lambda forest: bind(features, partial(votes, forest)))) / len(self.leaves)
 
-        def step(node: Column, _: Column) -> Column:
-            return 2 * node + (values[features[tree][node]] > thresholds[tree][node]).cast("int")
-
-        return F.aggregate(F.array_repeat(F.lit(0), steps), F.lit(1), step)
+    def literal(self) -> Column:
+        """The forest as one constant struct."""
+        schema = "features array<array<int>>, thresholds array<array<int>>, leaves array<array<double>>"
+        return F.from_json(F.lit(json.dumps(asdict(self), separators=(",", ":"))), schema)
 
 
 def train_forest(examples: DataFrame, trees: int = 24, depth: int = 8, feature_share: float = 0.4) -> Forest:
@@ -65,8 +65,12 @@ def train_forest(examples: DataFrame, trees: int = 24, depth: int = 8, feature_s
 
     # A node that is not split sends every row to the left, where other features get their turn.
     forest = Forest(depth, *([[value] * 2**depth for _ in range(trees)] for value in (0, MAX_FEATURE, 0.0)))
+
+    def reached(steps: int) -> Column:
+        return bind(forest.literal(), lambda grown: _node(grown, F.col("tree"), F.col("features"), steps))
+
     for level in range(depth):
-        routed = bagged.withColumn("node", forest.node(F.col("tree"), F.col("features"), level))
+        routed = bagged.withColumn("node", reached(level))
         values = routed.select("tree", "node", "label", "weight", F.posexplode("features").alias("feature", "value"))
         offered = values.where(uniform("tree", "node", "feature") < feature_share)
         histograms = defaultdict(list)
@@ -78,7 +82,7 @@ def train_forest(examples: DataFrame, trees: int = 24, depth: int = 8, feature_s
             if gain > best[tree, node]:
                 best[tree, node], forest.features[tree][node], forest.thresholds[tree][node] = gain, feature, threshold
 
-    leaf = forest.node(F.col("tree"), F.col("features"), depth) - 2**depth
+    leaf = reached(depth) - 2**depth
     for tree, index, rows, positives in bagged.withColumn("leaf", leaf).groupBy("tree", "leaf").agg(*sums).collect():
         forest.leaves[tree][index] = positives / rows
     return forest
@@ -99,5 +103,10 @@ def _best_split(histogram: list[list[int]]) -> tuple[float, int]:
     return gain(last_left), (values[last_left] + values[last_left + 1] - 1) // 2
 
 
-def _constant(table: list[list], cell_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), f"array<array<{cell_type}>>")
+def _node(forest: Column, tree: Column, values: Column, steps: int) -> Column:
+    """The node of a tree that an array of features reaches after so many steps."""
+
+    def step(node: Column, _: Column) -> Column:
+        return 2 * node + (values[forest["features"][tree][node]] > forest["thresholds"][tree][node]).cast("int")
+
+    return F.aggregate(F.array_repeat(F.lit(0), steps), F.lit(1), step)

@@ -111,7 +111,8 @@ def _verdicts(docs: DataFrame, false_alarms: float, support: float, min_group: i
     vectors = described.where(~base_failed).select("source_group", "language_group", "vector").distinct()
     vectors, size = corpus.store_measured(vectors)
     peers = corpus.store(_peer_groups(vectors, size["rows"], min_group))
-    memberships = vectors.select(F.explode(F.array("source_group", "language_group", F.lit(0))).alias("group"), "vector")
+    groups = F.array("source_group", "language_group", F.lit(0))
+    memberships = vectors.select(F.explode(groups).alias("group"), "vector")
     members = corpus.store(memberships.join(corpus.store_lookup(peers.select("group").distinct()), "group"))
     models = fit_robust_covariance(members, list(_RESOLUTIONS.values()), support)
 

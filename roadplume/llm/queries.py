@@ -40,15 +40,15 @@ def starter_secret_model(docs: DataFrame) -> secret_scan.SecretModel:
     return secret_scan.train_secret_model(starter_findings(docs.sparkSession, dictionary), dictionary)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the sequences of 1024 tokens, with a checksum of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of at most 1024 byte-level BPE ids, each with a checksum of its ids."""
     pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"))
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
-    return packing_manifest(read_table(spark, folder))
+    return packing.place_pieces(checksummed_pieces(read_table(spark, folder)).drop("ids"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

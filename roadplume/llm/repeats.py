@@ -52,12 +52,14 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = SH
     marks = _repeated_ranges(texts.drop("doc_id"), min_length, max(1, min_length * 2 // 3), shard_bytes)
     ranges = marks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
     marked = texts.join(corpus.store_join_side(ranges), _DOCUMENT, "left").select("doc_id", "text", "ranges")
-    return map_texts(marked, _cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
+    return map_texts(marked, _cut_out, schema)
 
 
 def _repeated_ranges(passages: DataFrame, min_length: int, choices: int, shard_bytes: int) -> DataFrame:
     """Ranges of documents that cover the repeated windows of `passages`. A window has `choices` possible anchors."""
-    schema = "document long, text_hash long, origin int, start int, length int, anchor long, content long, periodic boolean"
+    schema = """document long, text_hash long, origin int, start int, length int,
+        anchor long, content long, periodic boolean"""
     excerpts = corpus.store(map_texts(passages, lambda batch: _excerpts(batch, min_length, choices), schema))
     recurs = (F.count("*") > 1) | F.bool_or("periodic")
     recurring = excerpts.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor")
@@ -95,7 +97,8 @@ def _fetch(passages: DataFrame, wanted: DataFrame) -> DataFrame:
     request = F.struct("anchor", "single", "crowded", "start", "length")
     requests = corpus.store_join_side(wanted.groupBy(*_PASSAGE).agg(F.collect_list(request).alias("requests")))
     cut = F.expr("""inline(flatten(transform(array(text), whole -> transform(requests, r -> struct(
-        r.anchor, r.single, r.crowded, r.start AS origin, substring(whole, r.start - origin + 1, r.length) AS text)))))""")
+        r.anchor, r.single, r.crowded, r.start AS origin,
+        substring(whole, r.start - origin + 1, r.length) AS text)))))""")
     return passages.join(requests, _PASSAGE).select(*_DOCUMENT, cut).distinct()
 
 

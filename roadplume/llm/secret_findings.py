@@ -12,6 +12,7 @@ from roadplume.llm.secret_scan import CODE_WORDS
 # Names that values are assigned to, ways of assigning, prefixes of well-known keys, and typical paths.
 _SECRET_NAMES = "token password passwd secret api_key apikey client_secret access_token auth_token db_password".split()
 _HARMLESS_NAMES = "commit sha1 sha256 md5 checksum digest etag revision integrity request_id uuid".split()
+_PLAIN_NAMES = "name title class see".split()
 _ASSIGNMENTS = ["=", " = ", ": ", '="', ' = "', " = '", '": "']
 _KEY_PREFIXES = "ghp_ gho_ glpat- sk_live_ sk- xoxb- AIza npm_ hf_ eyJ".split()
 _PATHS = ["", "", "web", "forum", "src/client.py", "config/settings.yml", "deploy/.env", "docs/setup.md"]
@@ -27,7 +28,7 @@ def starter_findings(spark: SparkSession, dictionary: list[str], rows: int = 600
             "size": 16 + _below(32, "size"),
             "secret_name": F.concat(_one_of(_SECRET_NAMES, "name"), _one_of(_ASSIGNMENTS, "assignment")),
             "harmless_name": F.concat(_one_of(_HARMLESS_NAMES, "name"), _one_of([" ", *_ASSIGNMENTS], "assignment")),
-            "plain_name": F.concat(_one_of(["name", "title", "class", "see"], "name"), _one_of(_ASSIGNMENTS, "assignment")),
+            "plain_name": F.concat(_one_of(_PLAIN_NAMES, "name"), _one_of(_ASSIGNMENTS, "assignment")),
             "prose": _words(dictionary),
             "code": _words(CODE_WORDS),
         }
@@ -53,7 +54,9 @@ def _kinds() -> list[Column]:
     hexadecimal, noise, size, bare = F.col("hex"), F.col("noise"), F.col("size"), F.lit("")
     secret_name, harmless_name, plain_name = F.col("secret_name"), F.col("harmless_name"), F.col("plain_name")
     random_text, compound = F.left(noise, size), F.left(F.concat_ws("", "prose"), 16 + _below(8, "compound"))
-    access_key = F.concat(_one_of(["AKIA", "ASIA"], "prefix"), F.left(F.translate(F.upper(noise), "0189", ""), F.lit(16)))
+    base32 = F.translate(F.upper(noise), "0189", "")
+    access_key = F.concat(_one_of(["AKIA", "ASIA"], "prefix"), F.left(base32, F.lit(16)))
+    address = F.concat_ws("/", F.lit("//www.example.org"), F.slice("code", 1, 3), _below(3000, "page").cast("string"))
     identifier = F.slice("code", 1, 3 + _below(3, "words"))
     uuid = F.regexp_replace(F.md5(noise), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     secrets = [
@@ -80,7 +83,7 @@ def _kinds() -> list[Column]:
         (plain_name, F.left(compound, 8 + _below(12, "short"))),
         (bare, F.concat_ws("", F.transform(identifier, lambda word: F.initcap(word)))),
         (bare, F.replace(F.concat_ws("_", identifier), F.lit("_"), _one_of(["_", "-", "/"], "separator"))),
-        (F.lit("https:"), F.concat_ws("/", F.lit("//www.example.org"), identifier, _below(3000, "page").cast("string"))),
+        (F.lit("https:"), address),
         (secret_name, F.concat_ws("_", identifier)),
         (secret_name, F.repeat(_one_of(["x", "0", "*"], "mask"), size.cast("int"))),
     ]

@@ -121,7 +121,10 @@ def _running_totals(numbers: Column) -> Column:
         stride = F.pow(2, step).cast("int")
         return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - stride), F.lit(0)))
 
-    return bind(numbers, lambda bound: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, add_shifted))
+    def totals(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, add_shifted)
+
+    return bind(numbers, totals)
 
 
 def _features(value: Column, before: Column, after: Column, path: Column, dictionary: list[str]) -> Column:

@@ -39,7 +39,8 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fract
     """
     parcels = max(1, math.ceil(text_bytes / PARCEL_BYTES))
     counters = math.ceil(parcels / _PARCELS_PER_COUNTER)
-    question_ddl, answer_ddl = "parcel long, counter long, keys binary, counts binary", "parcel long, counter long, levels binary"
+    question_ddl = "parcel long, counter long, keys binary, counts binary"
+    answer_ddl = "parcel long, counter long, levels binary"
     set_ddl = "node long, size long, shingles array<long>, prefix int, matches int, family long"
     question_schema, answer_schema, set_schema = map(arrow_schema, (question_ddl, answer_ddl, set_ddl))
 
@@ -71,7 +72,8 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fract
         return pa.Table.from_pylist(rows, set_schema)
 
     def by_parcel():
-        return texts.select("node", "text", F.pmod(F.xxhash64("node"), F.lit(parcels)).alias("parcel")).groupBy("parcel")
+        parcel = F.pmod(F.xxhash64("node"), F.lit(parcels)).alias("parcel")
+        return texts.select("node", "text", parcel).groupBy("parcel")
 
     answers = by_parcel().applyInArrow(ask, question_ddl).groupBy("counter").applyInArrow(answer, answer_ddl)
     return by_parcel().cogroup(answers.groupBy("parcel")).applyInArrow(describe, set_ddl)

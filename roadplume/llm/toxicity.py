@@ -119,13 +119,15 @@ def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[tuple[in
 
 def _examples(labelled: DataFrame, max_documents: int) -> DataFrame:
     """Normalised `text`, `toxic` and `fold` of one document per label and min-hash."""
-    usable = labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("long"), corpus.whole_text().alias("text"))
+    usable = labelled.where(F.col("toxic").isin(0, 1))
+    usable = usable.select(F.col("toxic").cast("long"), corpus.whole_text().alias("text"))
     usable = corpus.store(usable.withColumn("draw", corpus.uniform("text")))
     draws = usable.select("draw", "toxic").distinct()
     # The cut-off is looked for among a thinned set of draws, so no task sorts more than a few times the bound.
     thinned = draws.where(F.col("draw") * draws.count() < 2 * max_documents + 100)
     cutoff = thinned.orderBy("draw").offset(max_documents).first()
-    sample = usable.where(F.col("draw") < (cutoff.draw if cutoff else 1.0)).withColumn("text", F.make_valid_utf8("text"))
+    sample = usable.where(F.col("draw") < (cutoff.draw if cutoff else 1.0))
+    sample = sample.withColumn("text", F.make_valid_utf8("text"))
 
     normalised = map_texts(
         sample, lambda batch: {"toxic": batch["toxic"], "text": letters_only(batch["text"])}, "toxic long, text string"

@@ -7,10 +7,14 @@ from tests.compare import assert_rows
 from tests.llm.documents import documents, numbered, odd_rows, plain_rows, prose, uses_python
 
 # Questions made up for the tests.
-WALK = "{0} walks {2} {4} to the market and meets {1} there. {1} then walks {3} {4} more. How far has {0} got if the {2} {4} count twice?"
+WALK = (
+    "{0} walks {2} {4} to the market and meets {1} there. {1} then walks {3} {4} more. "
+    "How far has {0} got if the {2} {4} count twice?"
+)
 ORIGINAL = WALK.format("Alice", "Bob", 3, 5, "miles")
 PASSAGE = prose("item", 60)
-ITEMS = [(1, ORIGINAL), (7, ORIGINAL), (2, PASSAGE), (3, "What is the cube root of 27?"), (4, None), (5, "12 + 7"), (None, "")]
+ITEMS = [(1, ORIGINAL), (7, ORIGINAL), (2, PASSAGE), (3, "What is the cube root of 27?")]
+ITEMS += [(4, None), (5, "12 + 7"), (None, "")]
 
 LEAKS = {
     ORIGINAL: (1, 0),
@@ -23,8 +27,8 @@ LEAKS = {
     "what is the cube root of 64": (3, 1),
 }
 CLEAN = [
-    "Dana walks 2 km to the market and meets Eli there. Finn then walks 4 km more. How far has Gus got if the 2 km count twice?",
-    "Dana walks 2 km to the market and meets Eli there. Eli then walks 4 km more. How far has Dana got if the 9 km count twice?",
+    WALK.format("Dana", "Eli", 2, 4, "km").replace("Eli then", "Finn then").replace("has Dana", "has Gus"),
+    WALK.format("Dana", "Eli", 2, 4, "km").replace("the 2 km", "the 9 km"),
     WALK.format("Dana", "Dana", 2, 4, "km"),
     " ".join(PASSAGE.split()[:10]),
     "13 + 9",
@@ -33,7 +37,8 @@ CLEAN = [
 
 def corpus() -> tuple[list[tuple], list[tuple]]:
     def embedded(texts, first: int) -> list[tuple]:
-        return numbered((f"{prose(text, 3000 if text == ORIGINAL else 40)} {text} {prose(1, 9)}" for text in texts), first)
+        hosts = (f"{prose(text, 3000 if text == ORIGINAL else 40)} {text} {prose(1, 9)}" for text in texts)
+        return numbered(hosts, first)
 
     return embedded(LEAKS, 0), embedded(CLEAN, 100) + odd_rows()
 

@@ -25,7 +25,8 @@ def test_dictionaries_are_bounded_and_ignore_copies_and_order(spark, dictionarie
 
 def test_unseen_texts_get_the_language_of_their_larger_part(spark, dictionaries):
     cases = [(prose(f"new {n}", n, lang), lang) for n in (15, 60, 900) for lang in LANGUAGES]
-    cases += [(prose("loud", 60, "de").upper().replace(" ", "!! "), "de"), (prose(1, 2000) + prose(1, 9000, "fr"), "fr")]
+    cases.append((prose("loud", 60, "de").upper().replace(" ", "!! "), "de"))
+    cases.append((prose(1, 2000) + prose(1, 9000, "fr"), "fr"))
     rows = numbered((text for text, _ in cases), lang="misleading")
     found = language.identify_language(documents(spark, rows), dictionaries).orderBy("doc_id").collect()
     assert [row.language for row in found] == [lang for _, lang in cases]
@@ -36,7 +37,8 @@ def test_texts_without_letters_are_undetermined(spark, dictionaries):
     rows = [*odd_rows(), (1, "12 + 3 😀", "en", "web")]
     found = language.identify_language(documents(spark, rows), dictionaries).collect()
     assert len(found) == len(rows)
-    assert {(row.doc_id, row.score) for row in found if row.closest == "und"} == {(n, 0) for n in (1, 9001, 9002, 9003, None)}
+    undetermined = {row.doc_id: row.score for row in found if row.closest == "und"}
+    assert undetermined == dict.fromkeys([1, 9001, 9002, 9003, None], 0)
 
 
 def test_a_tie_is_rejected_and_without_dictionaries_nothing_is_known(spark, dictionaries):

@@ -106,7 +106,8 @@ def test_exactly_the_documents_with_a_token_or_an_item_are_flagged(results, supp
 
     with_token = {row[0] for row in supplied["documents"] if 'token = "' in row[1].lower()}
     assert {row.doc_id for row in results[queries.secret_findings] if row.n_secrets} == with_token
-    items, texts = [letters(text) for _, text in supplied["benchmark"]], {r[0]: letters(r[1]) for r in supplied["documents"]}
+    items = [letters(text) for _, text in supplied["benchmark"]]
+    texts = {row[0]: letters(row[1]) for row in supplied["documents"]}
     with_item = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     assert {row.doc_id for row in results[queries.benchmark_leaks] if row.contaminated} == with_item
 

@@ -72,18 +72,20 @@ def test_redaction_keeps_every_row_and_copes_with_thousands_of_findings(spark, m
 
 def test_triaged_findings_teach_the_model_to_weigh_the_path(spark):
     values = [value for _, _, value, _ in planted(SECRETS[:1], 0)]
-    findings = [(path, "token=", value, None, path != "tests/a.py") for value in values for path in ("tests/a.py", None)]
+    findings = [(path, "token=", value, None, path is None) for value in values for path in ("tests/a.py", None)]
     schema = "path string, before string, value string, after string, is_secret boolean"
     triaged = secret_scan.train_secret_model(table(spark, [*findings, (None,) * 5], schema), ["word"])
     rows = [(1, f"token={values[0]}", "en", "tests/b.py"), (2, f"token={values[0]}", "en", "src/b.py")]
-    assert_rows(secret_scan.scan_secrets(documents(spark, rows), triaged).select("doc_id", "n_secrets"), [(1, 0), (2, 1)])
+    scanned = secret_scan.scan_secrets(documents(spark, rows), triaged)
+    assert_rows(scanned.select("doc_id", "n_secrets"), [(1, 0), (2, 1)])
 
 
 def test_the_forest_learns_an_interaction_and_nothing_from_nothing(spark):
     chance = random.Random(0)
     points = [[chance.randrange(32) for _ in range(4)] for _ in range(2500)]
     rows = [(point, (point[0] > 10) != (point[1] > 20)) for point in points]
-    training, held_out = (table(spark, part, "features array<int>, label boolean") for part in (rows[:2000], rows[2000:]))
+    schema = "features array<int>, label boolean"
+    training, held_out = table(spark, rows[:2000], schema), table(spark, rows[2000:], schema)
     right = (train_forest(training).probability(F.col("features")) >= 0.5) == F.col("label")
     assert held_out.where(right).count() >= 475
     untrained = train_forest(training.limit(0), depth=1).probability(F.col("features"))

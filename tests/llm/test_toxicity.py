@@ -27,7 +27,8 @@ def best_segments(scores: list[int], offset: int = 0) -> list[tuple[int, int, in
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.integers(-5, 5), max_size=16))
 def test_the_linear_scan_finds_all_maximal_segments(scores):
-    rises = [(at, total - score, total) for at, (score, total) in enumerate(zip(scores, accumulate(scores))) if score > 0]
+    totals = list(accumulate(scores, initial=0))
+    rises = [(at, totals[at], totals[at + 1]) for at, score in enumerate(scores) if score > 0]
     assert toxicity.maximal_segments(rises) == best_segments(scores)
 
 
@@ -46,7 +47,8 @@ def model(spark):
 
 
 def test_unseen_documents_are_told_apart(spark, model):
-    rows = numbered(map(insulting, range(400, 430))) + numbered((prose(-n, 150) for n in range(1, 100)), 100) + odd_rows()
+    clean = numbered((prose(-n, 150) for n in range(1, 100)), 100) + odd_rows()
+    rows = numbered(map(insulting, range(400, 430))) + clean
     scored = toxicity.score_toxicity(documents(spark, rows), model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.3} == set(range(30))
