@@ -7,7 +7,7 @@ folder, so a lost executor never sends the job back further than the start of a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadplume.llm import decontamination, quality, queries, secret_scan, similarity_join
+from roadplume.llm import decontamination, packing, quality, queries, secret_scan, similarity_join
 from roadplume.llm.corpus import store
 
 
@@ -33,8 +33,11 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 1024, one row per piece. A null or empty text is its end mark alone."""
-    return queries.packing_manifest(docs)
+    """Place every token in a sequence of 1024: one row per piece, with its ids, ready for `assemble_sequences`.
+
+    A null or empty text is its end mark alone.
+    """
+    return packing.place_pieces(queries.checksummed_pieces(docs))
 
 
 STAGES = [
