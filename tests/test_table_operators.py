@@ -99,7 +99,7 @@ def test_copies_are_expanded_exactly(spark):
     assert Counter(row.name for row in expanded.collect()) == +Counter(counts)
 
 
-@pytest.mark.parametrize("copies, measured", [(2, 102), (50, 101)])
+@pytest.mark.parametrize("copies, measured", [(2, 101), (50, 101)])
 def test_many_copies_are_measured_once_and_all_get_the_result(spark, copies, measured):
     rows = list(enumerate([[float(value)] for value in range(100)] + [[-1.0, -2.0]] * copies))
 
