@@ -3,6 +3,9 @@
 Both sides become templates, in which those values are typed placeholders. Hashes of template windows are joined,
 and the windows that agree on where the question starts form an alignment. It counts only if its slots are filled
 consistently, which is what tells a re-parameterised question from a text that merely has the same form.
+
+Stock wording, such as an opening phrase that many items share, is looked up only for the texts and items that some
+other window has already paired. A phrase that is also common in the corpus so pairs nothing, and no match is lost.
 """
 
 from functools import partial
@@ -17,6 +20,8 @@ from roadplume.operators.lookup import KeyFilter
 WINDOW = 8
 # A window needs this many tokens that are no placeholders to say anything about where a text comes from.
 MIN_FIXED_TOKENS = 4
+# A window that more items than this have may be stock wording. No result depends on the number.
+STOCK_ITEMS = 8
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}|[%$€£¥°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*+\p{Ll}"
@@ -122,29 +127,48 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     return windows.where(fixed >= MIN_FIXED_TOKENS).withColumnsRenamed({"start": "item_start", "values": "item_values"})
 
 
+def _stock_windows(index: DataFrame, suffices: Column) -> DataFrame:
+    """Each item's widely shared windows, provided that all of them together cover too little of it for a match."""
+    common = index.groupBy("hash").agg(F.count_distinct("item").alias("items")).where(F.col("items") > STOCK_ITEMS)
+    windows = index.join(common, "hash", "left_semi")
+    place = F.explode(F.sequence("item_start", F.col("item_start") + F.col("width") - 1)).alias("place")
+    reach = windows.select("item", place).groupBy("item").agg(F.count_distinct("place").alias("covered"))
+    return windows.join(reach.where(~suffices), "item", "left_semi")
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float, enough_tokens: int) -> DataFrame:
     """Per contaminated text: digest, n_items and its `best` match."""
+    coverage = F.col("covered") / F.col("item.length")
+    suffices = (coverage >= min_coverage) | (F.col("covered") >= enough_tokens)
+    held = _consistent_matches(_shared_windows(docs, benchmark, suffices)).where(suffices)
+    rank = F.struct((-coverage).alias("lack"), "changed_slots", "item.item_id", coverage.alias("coverage"))
+    return held.groupBy("digest").agg(F.count("*").alias("n_items"), F.min(rank).alias("best"))
+
+
+def _shared_windows(docs: DataFrame, benchmark: DataFrame, suffices: Column) -> DataFrame:
+    """Every window that a text and an item have in common, unless they share nothing but stock wording."""
     index, found = corpus.store_measured(_item_windows(benchmark).distinct(), widths=F.collect_set("width"))
     widths = sorted(found["widths"]) or [WINDOW]
     known = KeyFilter(index, ["hash"])
+    stock = corpus.store(_stock_windows(index, suffices))
+    telling = index.join(stock, ["item", "hash"], "left_anti")
 
     # Every window of the corpus is hashed, but only those that pass the filter leave their task.
     hashes = bind(template_of(_tokens()), lambda bound: F.concat(*(corpus.window_hashes(bound, n) for n in widths)))
     digested = docs.select(corpus.text_digest().alias("digest"), "text")
     probes = known.thin(digested.select("digest", F.explode(hashes).alias("hash")))
-    hits = corpus.store(probes).join(index, "hash", "left_semi").select("digest")
+    hits = corpus.store(probes).join(telling, "hash", "left_semi").select("digest")
     suspects = corpus.store(corpus.select_by_key(digested, F.col("digest"), hits, listed=True).distinct())
 
     sized = suspects.withColumn("width", F.explode(F.lit(widths)))
-    windows = known.thin(sized.select("digest", _windows(_tokens(), F.col("width"))))
-    matches = _consistent_matches(windows.join(index, ["hash", "template"]))
-    held = matches.where((F.col("coverage") >= min_coverage) | (F.col("covered") >= enough_tokens))
-    rank = F.struct((-F.col("coverage")).alias("lack"), "changed_slots", "item.item_id", "coverage")
-    return held.groupBy("digest").agg(F.count("*").alias("n_items"), F.min(rank).alias("best"))
+    windows = corpus.store(known.thin(sized.select("digest", _windows(_tokens(), F.col("width")))))
+    shared = windows.join(telling, ["hash", "template"])
+    wanted = shared.select("digest", "item").distinct().join(stock, "item")
+    return shared.unionByName(wanted.join(windows, ["digest", "hash", "template"]))
 
 
 def _consistent_matches(shared: DataFrame) -> DataFrame:
-    """From shared windows to the tokens `covered`, `coverage` and `changed_slots` per text and item."""
+    """From shared windows to the tokens `covered` and the `changed_slots` per text and item."""
     token = F.expr("""explode(transform(template, (kind, i) ->
         named_struct('place', item_start + i, 'kind', kind, 'original', item_values[i], 'found', values[i])))""")
     shift = F.col("start") - F.col("item_start")
@@ -165,6 +189,5 @@ def _consistent_matches(shared: DataFrame) -> DataFrame:
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
     return alignments.where(one_value_each & names_stay_apart).groupBy("digest", "item").agg(
         covered.alias("covered"),
-        (covered / F.col("item.length")).alias("coverage"),
         F.min_by(changed, F.struct(-F.size("places"), changed)).alias("changed_slots"),
     )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from roadplume.llm import decontamination
 from roadplume.runtime import BROADCAST_LIMIT_SETTING
@@ -60,3 +61,27 @@ def test_the_filter_drops_rows_by_their_text_whatever_their_id(spark):
     benchmark = table(spark, ITEMS, "item_id long, text string")
     assert_rows(plain_rows(decontamination.drop_contaminated(documents(spark, leaking + clean), benchmark)), clean)
     assert decontamination.drop_contaminated(documents(spark, leaking), benchmark.limit(0)).count() == len(leaking)
+
+
+OPENING = "which of the following statements is most likely to be true about"
+
+
+def items_opening_with(spark, opening: str):
+    return table(spark, [(n, f"{opening} {prose(n, 30).lower()}") for n in range(40)], "item_id long, text string")
+
+
+def test_a_phrase_common_on_both_sides_pairs_no_text_with_an_item(spark):
+    texts = [f"{OPENING} cats {prose(f'other {n}', 30)}" for n in range(60)] + [f"{OPENING} {prose(5, 30).lower()}"]
+    docs, benchmark = documents(spark, numbered(texts)), items_opening_with(spark, OPENING)
+    shared = decontamination._shared_windows(docs, benchmark, F.col("covered") >= 20)
+    assert_rows(shared.groupBy("item.item_id").agg(F.count_distinct("digest"), F.min("item_start")), [(5, 1, 1)])
+
+
+@pytest.mark.parametrize("stock_items", [0, 8, 1000])
+def test_shared_wording_counts_towards_a_match_however_common_it_is(spark, monkeypatch, stock_items):
+    monkeypatch.setattr(decontamination, "STOCK_ITEMS", stock_items)
+    instruction, part = prose("instruction", 25).lower(), " ".join(prose(5, 30).lower().split()[10:19])
+    benchmark = items_opening_with(spark, OPENING).unionAll(items_opening_with(spark, instruction))
+    docs = documents(spark, numbered([OPENING, part, f"{OPENING} {prose('aside', 20)} {part}", instruction]))
+    found = decontamination.find_contamination(docs, benchmark).select("doc_id", "n_items", "item_id", "coverage")
+    assert_rows(found, [(0, 0, None, None), (1, 0, None, None), (2, 1, 5, 21 / 42), (3, 40, 0, 25 / 55)])
