@@ -21,11 +21,13 @@ class SampleInbox:
     """A growing table of samples together with the record of the files that it came from.
 
     Each load publishes its rows and its list of files as one version. A load that is stopped publishes
-    neither, so the next one picks up the same files.
+    neither, so the next one picks up the same files. Whenever the record has come to lie in `merge_at` lists, they
+    are merged into one, so a load opens fewer than that however many came before it.
     """
 
     spark: SparkSession
     folder: str
+    merge_at: int = 16
 
     def load_new_files(self, landing: str, files_per_load: int = 10_000) -> int:
         """Load the files anywhere under `landing` whose names are not on record. Returns their number."""
@@ -38,20 +40,21 @@ class SampleInbox:
             files = materialize(unseen.orderBy("file_name").limit(files_per_load))
             paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.collect()]
             if paths:
-                with Versions(self.spark, self.folder).publish() as version:
+                with self._loads.publish() as version:
                     read_csv_strictly(self.spark, paths, SAMPLES).select(_ROWS.names).write.parquet(f"{version}/rows")
                     files.write.parquet(f"{version}/files")
+                self._merge_record()
             loaded += len(paths)
             if len(paths) < files_per_load:
                 return loaded
 
     def rows(self) -> DataFrame:
         """All stored samples with their `file_name`, and the `line_text` of those that are `damaged`."""
-        return self._read("rows", _ROWS)
+        return read_parquet_parts(self.spark, [f"{version}/rows" for version in self._loads.paths()], _ROWS)
 
     def files(self) -> DataFrame:
         """The name of every loaded file and the path it was read from."""
-        return self._read("files", _FILES)
+        return read_parquet_parts(self.spark, self._record(), _FILES)
 
     def summary(self) -> DataFrame:
         """Per loaded file, even one without rows: its row count, time range and total CO2."""
@@ -63,6 +66,22 @@ class SampleInbox:
         )
         return self.files().select("file_name").join(totals, "file_name", "left").fillna(0, "row_count")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        versions = Versions(self.spark, self.folder).paths()
-        return read_parquet_parts(self.spark, [f"{version}/{table}" for version in versions], schema)
+    @property
+    def _loads(self) -> Versions:
+        return Versions(self.spark, self.folder)
+
+    @property
+    def _merged(self) -> Versions:
+        """Version n lists the files of all loads up to number n."""
+        return Versions(self.spark, f"{self.folder}/record")
+
+    def _record(self) -> list[str]:
+        """The folders that together list each loaded file once."""
+        covered = self._merged.last_number()
+        later = [f"{version}/files" for version in self._loads.paths(first=covered + 1)]
+        return self._merged.paths(covered, covered) + later
+
+    def _merge_record(self) -> None:
+        if len(self._record()) >= self.merge_at:
+            with self._merged.publish(self._loads.last_number()) as path:
+                self.files().hint("rebalance").write.parquet(path)

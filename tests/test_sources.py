@@ -178,6 +178,16 @@ def test_sample_files_are_loaded_once_across_deliveries_and_a_stop(spark, tmp_pa
     assert_rows(inbox.summary(), [(name, *figures) for name, figures in zip(files, expected)])
 
 
+def test_the_record_of_loaded_files_stays_in_few_folders(spark, tmp_path):
+    names, inbox = [f"{number}.csv" for number in range(6)], SampleInbox(spark, str(tmp_path / "store"), merge_at=3)
+    landing = write_files(tmp_path / "landing", {name: ["h", "1"] for name in names})
+    inbox.files().write.parquet(str(tmp_path / "store" / "record" / "v0000000009-0000dead"))
+    assert inbox.load_new_files(landing, files_per_load=1) == 6
+    assert len({path.rpartition("/")[0] for path in inbox.files().inputFiles()}) == 2
+    assert inbox.load_new_files(landing) == 0
+    assert_rows(inbox.summary().select("file_name", "row_count"), [(name, 1) for name in names])
+
+
 def measurement(lane, entered, **others):
     return {"lane_id": lane, "interval_begin": 0.0, "lane_entered": entered, **others}
 
