@@ -27,7 +27,9 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         blocks = max(block_count(links.sparkSession, size["rows"]), 1 if layers else MIN_BLOCKS)
         both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         shrink = partial(_find_leaders, seed=len(layers))
-        leaders = materialize(both_ways.repartitionByRange(blocks, "a", "b").mapInArrow(shrink, "_node long, a long"))
+        # The leaders of a last block are final only if one task sees all its links, so that block has no key.
+        dealt = both_ways.repartition(1) if blocks == 1 else both_ways.repartitionByRange(blocks, "a", "b")
+        leaders = materialize(dealt.mapInArrow(shrink, "_node long, a long"))
         if blocks == 1:
             layers.append(leaders.withColumnRenamed("a", "b"))
             break

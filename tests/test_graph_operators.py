@@ -122,3 +122,12 @@ def test_density_clusters(spark):
         for spot, weight in weights.items()
     ]
     assert_rows(with_density_cluster(table(spark, expected, "x long, y long, weight long"), 20.0, 4), expected)
+
+
+def test_components_do_not_depend_on_how_many_ranges_the_links_are_cut_into(spark, monkeypatch):
+    nodes = spark.range(40)
+    by_range = type(nodes).repartitionByRange
+    monkeypatch.setattr(type(nodes), "repartitionByRange", lambda rows, _, *keys: by_range(rows, 16, *keys))
+    labelled = with_component(nodes, "id", spark.range(38).selectExpr("id AS a", "id + 2 AS b"))
+    members = labelled.groupBy("component").agg({"id": "collect_list"}).collect()
+    assert sorted(sorted(ids) for _, ids in members) == [list(range(0, 40, 2)), list(range(1, 40, 2))]
