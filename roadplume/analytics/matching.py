@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,7 +22,7 @@ from roadplume.analytics.tracks import TRIP, TRIP_GAP, gather_trips, track_point
 from roadplume.analytics.ways import is_major_bridge, is_road, sound_lines, tag
 from roadplume.functions.arrays import bind, consecutive
 from roadplume.functions.frame import CITY_FRAME, Frame
-from roadplume.functions.segments import axis_position
+from roadplume.functions.segments import Segment, axis_position
 from roadplume.operators.proximity import join_near_lines, join_near_segments
 from roadplume.operators.tiles import explode_segments
 from roadplume.operators.viterbi import cheapest_paths, transitions
@@ -38,6 +38,8 @@ _BREAK_COST = 25.0
 _DETOUR_PER_SECOND = 1.0
 _TOP_SPEED = 60.0
 
+_SIDES = ("leaving", "arriving")
+
 _STRETCHES = pa.schema(
     {
         "vehicle_id": pa.int64(),
@@ -74,13 +76,18 @@ def match_tracks(
     with no road within `radius` count in a stretch with a null `way_id`.
     """
     links = materialize(road_links(sound_lines(street_map, is_road()), frame))
-    points = _with_options(sample_points(track_points(samples), frame, "vehicle_id", "timestep_time"), links, radius)
-    trips = materialize(gather_trips(points, "x", "y", "options").select(*TRIP, "points"))
+    points = _with_links(sample_points(track_points(samples), frame, "vehicle_id", "timestep_time"), links, radius)
+    # Positions are needed only at the ends of gaps.
+    unplaced = F.transform("points", lambda point: point.dropFields("x", "y")).alias("points")
+    trips = materialize(gather_trips(points, "x", "y", "links").select(*TRIP, unplaced, _gaps(radius).alias("gaps")))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_stretches, batches)
 
-    routed = trips.join(_gap_routes(trips, links, radius), TRIP, "left")
+    # Only trips with gaps are shuffled to meet their routes.
+    has_gaps = F.size("gaps") > 0
+    routed = trips.where(has_gaps).join(_gap_routes(trips, links, radius).hint("merge"), TRIP, "left")
+    routed = routed.unionByName(trips.where(~has_gaps), allowMissingColumns=True).drop("gaps")
     stretches = routed.mapInArrow(match, from_arrow_schema(_STRETCHES)).selectExpr(*TRIP, _WITH_UNSEEN)
     on_bridge = F.coalesce(tag("bridge") != "no", F.lit(False)).alias("on_bridge")
     roads = street_map.ways.where(is_road()).select("way_id", tag("highway").alias("highway"), on_bridge)
@@ -106,50 +113,78 @@ def bridge_users(
     return bridges.select("way_id").join(users, "way_id", "left").fillna(0).withColumnRenamed("way_id", "bridge_id")
 
 
-def _with_options(points: DataFrame, links: DataFrame, radius: float) -> DataFrame:
-    """Add `options`, one per way within the radius: its `distance`, its `nodes` around the point, and the two `ends`
-    of its nearest link, each with the metres along the link from there to the point."""
+def _with_links(points: DataFrame, links: DataFrame, radius: float) -> DataFrame:
+    """Add the `links` within the radius: their `way_id`, `distance` and nodes `a` and `b`, sorted in that order.
+
+    They are shuffled once, by vehicle, which also serves every step that gathers the points into trips.
+    """
     labelled = links.select(F.struct("way_id", "a", "b").alias("link"), "segment")
-    along, length = axis_position(F.col("axis"), F.col("x"), F.col("y")), 2 * F.col("axis.half")
-    nearest = F.struct("distance", "link.a", "link.b", along.alias("to_a"), (length - along).alias("to_b"))
-    ends = F.array(*(F.struct(F.col(f"at.{end}").alias("node"), F.col(f"at.to_{end}").alias("metres")) for end in "ab"))
-    per_way = (
-        join_near_segments(points, labelled, "link", radius)
-        .groupBy(*points.columns, "link.way_id")
-        .agg(F.min(nearest).alias("at"), F.array_union(F.collect_set("link.a"), F.collect_set("link.b")).alias("nodes"))
-        .select(*points.columns, F.struct("way_id", "at.distance", "nodes", ends.alias("ends")).alias("option"))
+    link, moment = F.struct("link.way_id", "distance", "link.a", "link.b"), ["vehicle_id", "timestep_time"]
+    return (
+        join_near_segments(points, labelled, "link", radius, tile_size=2 * radius)
+        .select(*moment, link.alias("link"))
+        .unionByName(points, allowMissingColumns=True)
+        .repartition("vehicle_id")
+        .groupBy(*moment)
+        .agg(F.max("x").alias("x"), F.max("y").alias("y"), F.sort_array(F.collect_list("link")).alias("links"))
+    )
+
+
+def _gaps(radius: float) -> Column:
+    """The steps between a trip's consecutive points on the map that are long enough to have skipped a road."""
+
+    def nearest_per_way(point: Column) -> Column:
+        def is_first(link: Column, index: Column) -> Column:
+            return ~F.get(point["links"], index - 1)["way_id"].eqNullSafe(link["way_id"])
+
+        return F.filter(point["links"], is_first)
+
+    def gap(start: Column, end: Column) -> Column:
+        facts = {
+            "timestep_time": end["timestep_time"],
+            "straight": F.hypot(end["x"] - start["x"], end["y"] - start["y"]),
+            "seconds": end["timestep_time"].cast("double") - start["timestep_time"],
+        }
+        for side, point in zip(_SIDES, (start, end)):
+            facts |= {f"{side}_x": point["x"], f"{side}_y": point["y"], f"{side}_links": nearest_per_way(point)}
+        is_gap = (facts["straight"] > radius) & (facts["seconds"] <= TRIP_GAP)
+        return F.when(is_gap, F.struct(*(fact.alias(name) for name, fact in facts.items())))
+
+    on_map = F.filter("points", lambda point: F.size(point["links"]) > 0)
+    return F.array_compact(bind(on_map, lambda seen: consecutive(seen, gap)))
+
+
+def _at_nodes(gaps: DataFrame, side: str, links: DataFrame) -> DataFrame:
+    """Replace the point on one side of each gap by every `node` of its links, with the `metres` along the link."""
+    axes = links.select("way_id", "a", "b", Segment.unpack().axis().alias("axis"))
+    x, y, near = (f"{side}_{name}" for name in ("x", "y", "links"))
+    along = axis_position(F.col("axis"), F.col(x), F.col(y))
+    metres = {"a": along, "b": 2 * F.col("axis.half") - along}
+    ends = (F.struct(F.col(end).alias(f"{side}_node"), metres[end].alias(f"{side}_metres")) for end in "ab")
+    return (
+        gaps.select("*", F.inline(near))
+        .join(axes.hint("merge"), ["way_id", "a", "b"])
+        .select(*gaps.drop(x, y, near).columns, F.col("way_id").alias(f"{side}_way"), F.inline(F.array(*ends)))
     )
-    everywhere = per_way.unionByName(points, allowMissingColumns=True)
-    return everywhere.groupBy(*points.columns).agg(F.sort_array(F.collect_list("option")).alias("options"))
 
 
 def _gap_routes(trips: DataFrame, links: DataFrame, radius: float) -> DataFrame:
-    """Per trip, the plausible `routes` between consecutive points that are far enough apart to have skipped a road.
+    """Per trip, the plausible `routes` across its gaps.
 
     A route has the time at which it arrives, the ways that it joins, its cost and the ways `via` which it leads.
     """
-    on_map = F.filter("points", lambda point: F.size(point["options"]) > 0)
-    steps = bind(on_map, lambda seen: consecutive(seen, lambda a, b: F.struct(a.alias("start"), b.alias("end"))))
-    gaps = trips.select(*TRIP, F.inline_outer(steps)).selectExpr(
-        *TRIP,
-        "end.timestep_time",
-        "hypot(end.x - start.x, end.y - start.y) AS straight",
-        "double(end.timestep_time) - start.timestep_time AS seconds",
-        "start.options AS leaving",
-        "end.options AS arriving",
-    )
-    gaps = gaps.where((F.col("straight") > radius) & (F.col("seconds") <= TRIP_GAP))
-    for side in ("leaving", "arriving"):
-        gaps = gaps.withColumn(side, F.explode(side)).withColumn(f"{side}_way", F.col(side)["way_id"])
-        gaps = gaps.withColumn(side, F.explode(F.col(side)["ends"]))
+    gaps = trips.select(*TRIP, F.inline("gaps"))
+    for side in _SIDES:
+        gaps = _at_nodes(gaps, side, links)
 
     tolerance = _POSITION_NOISE + _DETOUR_PER_SECOND * F.col("seconds")
     longest = F.least(F.col("straight") + _BREAK_COST * tolerance, _TOP_SPEED * F.col("seconds") + 2 * radius)
-    to_the_nodes = F.col("leaving.metres") + F.col("arriving.metres")
-    ends = {"origin": F.col("leaving.node"), "destination": F.col("arriving.node"), "limit": longest - to_the_nodes}
+    to_the_nodes = F.col("leaving_metres") + F.col("arriving_metres")
+    ends = {"origin": F.col("leaving_node"), "destination": F.col("arriving_node"), "limit": longest - to_the_nodes}
     is_open = (F.col("leaving_way") != F.col("arriving_way")) & (longest >= F.greatest("straight", to_the_nodes))
     requests = materialize(gaps.where(is_open).withColumns(ends))
-    found = requests.join(road_network(links).routes(requests, with_ways=True), ["origin", "destination"])
+    routes = road_network(links).routes(requests, with_ways=True)
+    found = requests.join(routes.hint("merge"), ["origin", "destination"])
     cost = _TURN_COST + F.abs(F.col("distance") + to_the_nodes - F.col("straight")) / tolerance
     via = F.expr("""filter(ways, (way, i) ->
         (i > 0 OR way != leaving_way) AND (i < size(ways) - 1 OR way != arriving_way))""")
@@ -168,12 +203,19 @@ def _elements(lists: pa.Array, parent: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(lists.flatten()).append_column(parent, pc.list_parent_indices(lists))
 
 
-def _price(moves: pa.Table, options: pa.RecordBatch, routes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _options(points: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Table]:
+    """Each point's nearest link on every way around it, and per such `option` each `node` of the way's near links."""
+    links = _elements(points["links"], "point")
+    is_nearest = np.diff(np.stack([links["point"].to_numpy(), links["way_id"].to_numpy()]), prepend=-1).any(axis=0)
+    nodes = {"option": np.tile(np.cumsum(is_nearest) - 1, 2), "node": pa.concat_arrays([links["a"], links["b"]])}
+    return links.filter(is_nearest), pa.table(nodes)
+
+
+def _price(moves: pa.Table, nodes: pa.Table, routes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The cost of each move from a `source` option to a `target` option, and the route that it takes or -1."""
     costs, taken = np.full(len(moves), _BREAK_COST), np.full(len(moves), -1)
     stays = pc.equal(moves["leaving_way"], moves["arriving_way"]).to_numpy()
     turns = moves.append_column("move", pa.array(np.arange(len(moves)))).filter(~stays)
-    nodes = pa.table({"option": pc.list_parent_indices(options["nodes"]), "node": options["nodes"].flatten()})
     inner = {"join_type": "inner", "use_threads": False}
     left_at = turns.join(nodes, "source", "option", **inner)
     at_junction = left_at.join(nodes, ["target", "node"], ["option", "node"], **inner)
@@ -188,7 +230,7 @@ def _price(moves: pa.Table, options: pa.RecordBatch, routes: pa.RecordBatch) ->
 def _stretches(trips: pa.RecordBatch) -> pa.RecordBatch:
     """Choose an option for every point of a batch of trips, and merge the runs of points on one way."""
     points, routes = _elements(trips["points"], "trip"), _elements(trips["routes"], "trip")
-    options = _elements(points["options"], "point")
+    options, nodes = _options(points)
     trip, time = points["trip"].to_numpy(), points["timestep_time"].to_numpy()
     option_point, option_way, distance = (options[name].to_numpy() for name in ("point", "way_id", "distance"))
     seen, counts = np.unique(option_point, return_counts=True)
@@ -198,7 +240,7 @@ def _stretches(trips: pa.RecordBatch) -> pa.RecordBatch:
     ends = {"source": sources, "target": targets}
     ends |= {"leaving_way": option_way[sources], "arriving_way": option_way[targets]}
     arrival = {"trip": trip[option_point[targets]], "timestep_time": time[option_point[targets]]}
-    costs, taken = _price(pa.table(ends | arrival), options, routes)
+    costs, taken = _price(pa.table(ends | arrival), nodes, routes)
     chosen, moves = cheapest_paths(counts, is_first, (distance / _POSITION_NOISE) ** 2 / 2, costs)
 
     def per_point(values: np.ndarray, at: np.ndarray, elsewhere) -> np.ndarray:

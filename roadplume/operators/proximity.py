@@ -32,9 +32,14 @@ def _tiled_axes(segments: DataFrame, radius: float, size: float) -> DataFrame:
     )
 
 
-def join_near_segments(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:
-    """Each point with the `key`, `axis` and `distance` of every single segment strictly closer than `radius`."""
-    size = radius / 2
+def join_near_segments(
+    points: DataFrame, segments: DataFrame, key: str, radius: float, tile_size: float | None = None
+) -> DataFrame:
+    """Each point with the `key`, `axis` and `distance` of every single segment strictly closer than `radius`.
+
+    Tiles are half the radius wide by default. Wider ones give the same rows from fewer copies of each segment.
+    """
+    size = tile_size or radius / 2
     index = Lookup(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"), TILE)
     distance = _from_point(F.col("axis"))
     pairs = index.join(with_tile(points, size)).where(F.col("fills") | (distance < radius))
