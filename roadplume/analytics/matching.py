@@ -7,6 +7,7 @@ in the track the route along the roads should be about as long as the straight l
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ _BREAK_COST = 25.0
 # Each second without a sample makes this many more metres of detour as likely, and no vehicle exceeds this speed.
 _DETOUR_PER_SECOND = 1.0
 _TOP_SPEED = 60.0
+# The search holds some 200 bytes per move from a road near one point to a road near the next.
+_MOVES_AT_ONCE = 2**18
 
 _SIDES = ("leaving", "arriving")
 
@@ -82,7 +85,7 @@ def match_tracks(
     trips = materialize(gather_trips(points, "x", "y", "links").select(*TRIP, unplaced, _gaps(radius).alias("gaps")))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_stretches, batches)
+        return (_stretches(portion) for batch in batches for portion in _portions(batch))
 
     # Only trips with gaps are shuffled to meet their routes.
     has_gaps = F.size("gaps") > 0
@@ -203,6 +206,15 @@ def _elements(lists: pa.Array, parent: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(lists.flatten()).append_column(parent, pc.list_parent_indices(lists))
 
 
+def _portions(trips: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between trips, so that the memory of a search does not depend on how many trips arrive together."""
+    points = _elements(trips["points"], "trip")
+    most_moves = points["links"].value_lengths().to_numpy().astype(np.int64) ** 2 + 1
+    per_trip = np.bincount(points["trip"].to_numpy(), most_moves, minlength=len(trips))
+    firsts = np.unique((np.cumsum(per_trip) - per_trip) // _MOVES_AT_ONCE, return_index=True)[1]
+    return (trips.slice(first, stop - first) for first, stop in pairwise([*firsts, len(trips)]))
+
+
 def _options(points: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Table]:
     """Each point's nearest link on every way around it, and per such `option` each `node` of the way's near links."""
     links = _elements(points["links"], "point")

@@ -1,5 +1,10 @@
 """What map matching shuffles and holds in memory as trips grow in number."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
+
 from roadplume.analytics import matching
 from roadplume.runtime import materialize
 from tests.builders import STREET, sample, samples, street_map
@@ -19,3 +24,32 @@ def test_the_roads_near_each_point_are_shuffled_once_on_their_way_into_trips(spa
     matched = matching.match_tracks(samples(spark, [sample(time=time, x=10 * time) for time in range(10)]), road)
     assert plans[0].split("Join")[0].count("Exchange hashpartitioning") == 1
     assert_rows(matched.select("way_id", "point_count"), [(10, 10)])
+
+
+def search_with_peak(trip_count: int) -> tuple[list[tuple], int]:
+    """The stretches of one batch of trips along five parallel roads, and the most bytes held to find them."""
+    links = [{"way_id": way, "distance": 1.0 + way, "a": 2 * way, "b": 2 * way + 1} for way in range(5)]
+    points = pa.array([[{"timestep_time": np.float32(time), "links": links} for time in range(100)]])
+    step = {"timestep_time": pa.float32(), "leaving_way": pa.int64(), "arriving_way": pa.int64()}
+    route = pa.struct(step | {"cost": pa.float64(), "via": pa.list_(pa.int64())})
+    trips = pa.record_batch(
+        {
+            "vehicle_id": np.arange(trip_count),
+            "trip_no": np.ones(trip_count, np.int32),
+            "points": points.take(np.zeros(trip_count, int)),
+            "routes": pa.nulls(trip_count, pa.list_(route)),
+        }
+    )
+    tracemalloc.start()
+    try:
+        stretches = pa.Table.from_batches(map(matching._stretches, matching._portions(trips))).to_pydict()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    return list(zip(*(stretches[name] for name in ("vehicle_id", "stretch_no", "way_id", "point_count")))), peak
+
+
+def test_the_memory_of_a_search_does_not_grow_with_the_trips_in_a_batch():
+    (_, for_few), (stretches, for_many) = search_with_peak(150), search_with_peak(900)
+    assert stretches == [(vehicle, 1, 0, 100) for vehicle in range(900)]
+    assert for_many < 1.5 * for_few
