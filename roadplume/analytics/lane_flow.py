@@ -64,6 +64,6 @@ def flow_rank(samples: DataFrame, damping: float = 0.85) -> DataFrame:
     ends = leaving.unionByName(entering, allowMissingColumns=True).fillna(0)
     degrees = ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("in_weight", "out_weight")))
     place = z_order(F.avg("vehicle_x"), F.avg("vehicle_y"), DEGREE_TILE).alias("place")
-    nodes = degrees.join(samples.groupBy(F.col("lane_id").alias("node")).agg(place), "node", "left")
-    ranked = degrees.join(page_rank(nodes, links, damping), "node")
+    nodes = degrees.join(samples.groupBy(F.col("lane_id").alias("node")).agg(place).hint("merge"), "node", "left")
+    ranked = degrees.join(page_rank(nodes, links, damping).hint("merge"), "node")
     return ranked.toDF("lane_id", "in_moves", "out_moves", "flow_score")

@@ -3,7 +3,8 @@
 A node's score is proportional to the visits that it gets if one walker starts at every node and goes on with
 probability `damping` per step. Each pass follows the waiting walkers until they stop or leave their block, so
 only those that cross between blocks need another pass. A task sees only the links within its block; all
-others, such as most links of a hub, go through an ordinary join.
+others, such as most links of a hub, go through an ordinary join. Joins always shuffle: both sides grow with the
+graph, and a broadcast would take one of them through the driver again in every pass.
 """
 
 from itertools import product
@@ -35,7 +36,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     nodes = with_block(nodes.select("node", "out_weight", "place"), ["place", "node"])
     targets = nodes.select(F.col("node").alias("target"), F.col("block").alias("target_block"))
     chance = (F.col("weight") / F.col("out_weight") * damping).alias("chance")
-    steps = links.join(nodes, "node").join(targets, "target")
+    steps = links.join(nodes.hint("merge"), "node").join(targets.hint("merge"), "target")
     steps = materialize(steps.select("block", "node", "target_block", "target", chance))
     inner, crossing = steps.where("block = target_block").groupBy("block"), steps.where("block != target_block")
 
@@ -50,7 +51,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         new_gains += 1
         if new_gains == len(_GAINS):
             walked, new_gains = _extrapolate(walked), 1
-        arriving = crossing.join(walked, ["block", "node"])
+        arriving = crossing.join(walked.where(F.col(_LATEST) != 0).hint("merge"), ["block", "node"])
         arriving = arriving.selectExpr("target_block AS block", "target AS node", f"{_LATEST} * chance AS waiting")
         both = walked.withColumn("waiting", F.lit(0.0)).unionByName(arriving, allowMissingColumns=True)
         state = both.groupBy("block", "node").agg(*(F.sum(name).alias(name) for name in amounts))

@@ -13,6 +13,7 @@ from roadplume.operators.components import with_component
 from roadplume.operators.density import with_density_cluster
 from roadplume.operators.pagerank import page_rank
 from roadplume.operators.paths import Network
+from roadplume.runtime import materialize_measured
 from tests.builders import table
 from tests.compare import assert_rows
 
@@ -131,3 +132,17 @@ def test_components_do_not_depend_on_how_many_ranges_the_links_are_cut_into(spar
     labelled = with_component(nodes, "id", spark.range(38).selectExpr("id AS a", "id + 2 AS b"))
     members = labelled.groupBy("component").agg({"id": "collect_list"}).collect()
     assert sorted(sorted(ids) for _, ids in members) == [list(range(0, 40, 2)), list(range(1, 40, 2))]
+
+
+def test_page_rank_broadcasts_nothing_in_any_pass(spark, monkeypatch):
+    plans = []
+
+    def store(rows, **metrics):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize_measured(rows, **metrics)
+
+    monkeypatch.setattr("roadplume.operators.pagerank.materialize_measured", store)
+    nodes = table(spark, [("a", 1, 1), ("b", 0, 2)], "node string, out_weight long, place long")
+    scores = page_rank(nodes, table(spark, [("a", "b", 1)], "node string, target string, weight long"))
+    assert_rows(scores, [("a", 1 / 2.85), ("b", 1.85 / 2.85)])
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
