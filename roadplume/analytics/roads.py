@@ -160,19 +160,19 @@ def trip_routes(samples: DataFrame, street_map: StreetMap, frame: Frame = CITY_F
     nearest = materialize(with_component(join_nearest_line(points, nodes, "node"), "node", links))
     for end in ends:
         snapped = nearest.select(F.struct("x", "y"), "node", "component").toDF(f"{end}_spot", end, f"{end}_component")
-        journeys = journeys.join(snapped, f"{end}_spot", "left")
+        journeys = journeys.join(snapped.hint("merge"), f"{end}_spot", "left")
 
     network, found = road_network(links), None
     pending = journeys.where("origin_component = destination_component").groupBy(*ends)
     pending = pending.agg((1.25 * F.max("length_m") + 1000).alias("limit"))
     while True:
-        tried = pending.join(network.routes(pending).drop("ways"), list(ends), "left")
+        tried = pending.join(network.routes(pending).drop("ways").hint("merge"), list(ends), "left")
         tried, size = materialize_measured(tried, found=F.count("distance"))
         found = tried.dropna() if found is None else found.unionByName(tried.dropna())
         if size["found"] == size["rows"]:
             break
         pending = tried.where(F.col("distance").isNull()).select(*ends, (8 * F.col("limit")).alias("limit"))
-    return journeys.join(found, list(ends), "left").select(
+    return journeys.join(found.hint("merge"), list(ends), "left").select(
         *TRIP,
         *(F.col(end).alias(f"{end}_node") for end in ends),
         F.col("length_m").alias("driven_m"),

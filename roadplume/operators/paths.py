@@ -3,7 +3,8 @@
 The network is cut into compact blocks, each stored once as flat arrays. Within a block all searches run to the end
 together; between blocks, Spark passes on the improved distances of the nodes that blocks share, until nothing
 improves. A pass reads only the blocks that have work and writes only the labels that improved. The number of passes
-is the number of blocks that a path visits, not its number of links.
+is the number of blocks that a path visits, not its number of links. Labels are joined by shuffles, since a broadcast
+would take them through the driver again in every pass.
 """
 
 import math
@@ -33,7 +34,11 @@ _LABELS = pa.schema(
     }
 )
 _NOWHERE = -1
+# Tasks are this small while there are idle cores. Then they grow, as each costs a copy of its block and a report.
 _SEEDS_PER_TASK = 2000
+_MOST_SEEDS_PER_TASK = 50_000
+# So few seeds are sent to their blocks, which saves the shuffle of the blocks.
+_MOST_SEEDS_BROADCAST = 10_000
 _DISTANCES_AT_ONCE = 2**22
 
 
@@ -45,8 +50,9 @@ class Network:
         self._homes = materialize(links.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct())
         homes = self._homes.groupBy("node").agg(F.collect_list("block").alias("blocks"))
         shared = homes.where(F.size("blocks") > 1).select("node", F.explode("blocks").alias("block"))
+        self._shared = materialize(shared)
         parts = links.select("block", F.struct("a", "b", "length", "way_id").alias("link"))
-        blocks = parts.unionByName(shared, allowMissingColumns=True).groupBy("block").agg(
+        blocks = parts.unionByName(self._shared, allowMissingColumns=True).groupBy("block").agg(
             F.sort_array(F.collect_list("link")).alias("links"), F.collect_list("node").alias("shared")
         )
         path = scratch_path(spark, "network")
@@ -75,7 +81,7 @@ class Network:
         only_goal = F.when(F.count("*") == 1, F.min("destination")).alias("goal")
         searches = requests.groupBy("origin").agg(F.max("limit").alias("limit"), only_goal)
         searches = searches.withColumns({"search": F.col("origin"), "node": F.col("origin")})
-        wanted = requests.drop("limit").join(searches, "origin").withColumn("node", F.col("destination"))
+        wanted = requests.drop("limit").join(searches.hint("merge"), "origin").withColumn("node", F.col("destination"))
         reached = self._solve(searches, wanted, with_ways)
         best = reached.groupBy("search", "node").agg(F.min(F.struct("distance", "ways")).alias("best"))
         return best.select(F.col("search").alias("origin"), F.col("node").alias("destination"), "best.*")
@@ -94,16 +100,16 @@ class Network:
             found = self._search(improved.where(is_news), size, with_ways, is_last=False).alias("new")
             is_no_better = F.expr("new.search <=> old.search AND new.node = old.node AND new.distance >= old.distance")
             in_busy_blocks = known.where(F.col("block").isin(size["blocks"])).alias("old")
-            better = found.join(in_busy_blocks, is_no_better, "left_anti")
+            better = found.join(in_busy_blocks.hint("merge"), is_no_better, "left_anti")
             best = better.groupBy(*_SEARCH, "node").agg(F.min(F.struct("distance", "ways", "found_in")).alias("best"))
-            improved = best.select(*_SEARCH, "node", "best.*").join(self._homes, "node")
+            improved = best.select(*_SEARCH, "node", "best.*").join(self._shared.hint("merge"), "node")
 
     def _seeds(self, rows: DataFrame, distance: float) -> DataFrame:
         """A label in each block that has the row's node. An infinite distance marks a node as wanted."""
         given = {name: F.col(name) for name in (*_SEARCH, "node") if name in rows.columns}
         values = {"limit": math.inf, "distance": distance, "ways": F.array(), "found_in": _NOWHERE} | given
         typed = (F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in from_arrow_schema(_LABELS))
-        return rows.select(*typed).join(self._homes, "node")
+        return rows.select(*typed).join(self._homes.hint("merge"), "node")
 
     def _search(self, seeds: DataFrame, size: dict, with_ways: bool, is_last: bool) -> DataFrame:
         """Continue all searches from their seeds. A block with many searches is shared among several tasks."""
@@ -115,11 +121,11 @@ class Network:
                     yield from block.search(pa.RecordBatch.from_struct_array(own.values), with_ways, is_last)
 
         busy = sorted(size["blocks"])
-        parts = max(1, math.ceil(size["rows"] / max(len(busy), 1) / _SEEDS_PER_TASK))
+        parts = _tasks_per_block(size["rows"], max(len(busy), 1), seeds.sparkSession.sparkContext.defaultParallelism)
         work = seeds.groupBy("block", F.pmod(F.xxhash64("search"), F.lit(parts)).alias("part"))
         work = work.agg(F.collect_list(F.struct(*_LABELS.names)).alias("seeds"))
         blocks = self._blocks.where(F.col("block").isin(busy))
-        if parts == 1 and not is_last:
+        if parts == 1 and size["rows"] <= _MOST_SEEDS_BROADCAST and not is_last:
             in_place = blocks.join(broadcast_if_small(work, size["rows"]), "block")
             return in_place.mapInArrow(search, from_arrow_schema(_LABELS))
         # Tasks are small in bytes but costly to run, so their number is fixed rather than left to adaptive execution.
@@ -128,6 +134,12 @@ class Network:
         return copies.join(work.hint("merge"), ["block", "part"]).mapInArrow(search, from_arrow_schema(_LABELS))
 
 
+def _tasks_per_block(seeds: int, blocks: int, cores: int) -> int:
+    """Enough tasks to give every core two, and more only where their seeds would not fit otherwise."""
+    tasks = max(min(seeds / _SEEDS_PER_TASK, 2 * cores), seeds / _MOST_SEEDS_PER_TASK)
+    return max(1, math.ceil(tasks / blocks))
+
+
 class _Block:
     """One block's links in both directions, grouped by the node that they leave."""
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from functools import reduce
 from itertools import pairwise
 
@@ -146,3 +147,22 @@ def test_page_rank_broadcasts_nothing_in_any_pass(spark, monkeypatch):
     scores = page_rank(nodes, table(spark, [("a", "b", 1)], "node string, target string, weight long"))
     assert_rows(scores, [("a", 1 / 2.85), ("b", 1.85 / 2.85)])
     assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_many_searches_take_few_tasks_and_no_broadcast(spark, monkeypatch):
+    plans, cores = [], spark.sparkContext.defaultParallelism
+
+    def store(rows, **metrics):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize_measured(rows, **metrics)
+
+    monkeypatch.setattr("roadplume.operators.paths.materialize_measured", store)
+    monkeypatch.setattr("roadplume.operators.paths._SEEDS_PER_TASK", 1)
+    monkeypatch.setattr("roadplume.operators.paths._MOST_SEEDS_BROADCAST", 0)
+    chain = spark.range(10 * cores)
+    network = Network(chain.selectExpr("id AS a", "id + 1 AS b", "1D AS length", "id AS way_id", "id AS place"))
+    routes = network.routes(chain.selectExpr("id + 1 AS origin", "0L AS destination", "1e9 AS limit"))
+    assert_rows(routes.select("origin", "distance"), [(node + 1, node + 1.0) for node in range(10 * cores)])
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    tasks = re.findall(r"part#\w+, (\d+)\), REPARTITION_BY_NUM", "".join(plans))
+    assert max(map(int, tasks)) <= 2 * cores
