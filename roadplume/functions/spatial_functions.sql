@@ -172,13 +172,17 @@ RETURN array_min(zip_with(slice(line, 1, size(line) - 1), slice(line, 2, size(li
         abs((b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])), hypot(b[0] - a[0], b[1] - a[1]))
 END));
 
--- The segments of some lines that reach a point's height, with their ends a and b relative to the point.
+-- The segments of some lines that reach a point's height, with their ends a and b relative to the point. Single
+-- sides at another height are set aside first, which costs far less than walking them.
 CREATE OR REPLACE TEMPORARY FUNCTION geo_segments_level_with(lines {polygon}, p {point})
 RETURNS ARRAY<STRUCT<ax DOUBLE, ay DOUBLE, bx DOUBLE, by DOUBLE>>
-RETURN if(p IS NULL, NULL, flatten(transform(lines, line -> transform(
-    filter(sequence(1, size(line) - 1), i -> (line[i - 1][1] - p[1]) * (line[i][1] - p[1]) <= 0),
-    i -> named_struct(
-        'ax', line[i - 1][0] - p[0], 'ay', line[i - 1][1] - p[1], 'bx', line[i][0] - p[0], 'by', line[i][1] - p[1])))));
+RETURN if(p IS NULL, NULL, flatten(transform(
+    filter(lines, line -> if(size(line) = 2, (line[0][1] - p[1]) * (line[1][1] - p[1]) > 0, false) IS NOT TRUE),
+    line -> transform(
+        filter(sequence(1, size(line) - 1), i -> (line[i - 1][1] - p[1]) * (line[i][1] - p[1]) <= 0),
+        i -> named_struct(
+            'ax', line[i - 1][0] - p[0], 'ay', line[i - 1][1] - p[1],
+            'bx', line[i][0] - p[0], 'by', line[i][1] - p[1])))));
 
 -- Where a point lies: 1 inside a polygon, 0 on its border, -1 outside.
 CREATE OR REPLACE TEMPORARY FUNCTION geo_locate(rings {polygon}, p {point}) RETURNS INT
@@ -252,10 +256,10 @@ RETURN transform(line, p -> reverse(p));
 CREATE OR REPLACE TEMPORARY FUNCTION geo_tile(p {point}, width DOUBLE) RETURNS BIGINT
 RETURN floor(p[0] / width) * {id_stride}L + floor(p[1] / width);
 
--- The tiles that some sides enclose or touch. Each has as its `part` the sides that reach its row of tiles, and
--- for a point or a side that starts in the tile, that part tests like the whole shape.
-CREATE OR REPLACE TEMPORARY FUNCTION geo_tiles(sides {polygon}, width DOUBLE)
-RETURNS ARRAY<STRUCT<tile BIGINT, part {polygon}>>
+-- The tiles between the outermost of some sides, row by row. Each has as its `part` the sides that reach its row
+-- and do not lie wholly to its west. `on_border` tells whether one of them may pass through the tile.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_tile_parts(sides {polygon}, width DOUBLE)
+RETURNS ARRAY<STRUCT<tile BIGINT, part {polygon}, on_border BOOLEAN, middle_y DOUBLE>>
 RETURN flatten(transform(
     filter(
         transform(
@@ -267,7 +271,26 @@ RETURN flatten(transform(
         band -> size(band.part) > 0),
     band -> transform(
         sequence(floor(array_min(flatten(band.part))[0] / width), floor(array_max(flatten(band.part))[0] / width)),
-        x -> named_struct('tile', x * {id_stride}L + band.y, 'part', band.part))));
+        x -> named_struct(
+            'tile', x * {id_stride}L + band.y,
+            'part', filter(band.part, s -> greatest(s[0][0], s[1][0]) / width >= x),
+            'on_border', exists(band.part, s ->
+                least(s[0][0], s[1][0]) / width < x + 1 AND greatest(s[0][0], s[1][0]) / width >= x),
+            'middle_y', (band.y + 0.5D) * width))));
+
+-- The tiles that some sides enclose or touch. For a point or a side that starts in a tile, that tile's `part` tests
+-- like the whole shape as far as the tile reaches.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_tiles(sides {polygon}, width DOUBLE)
+RETURNS ARRAY<STRUCT<tile BIGINT, part {polygon}>>
+RETURN transform(geo_tile_parts(sides, width), t -> named_struct('tile', t.tile, 'part', t.part));
+
+-- The tiles that hold points of an area. One that `is_inside` altogether needs no test and has no `part`.
+CREATE OR REPLACE TEMPORARY FUNCTION geo_area_tiles(rings {polygon}, width DOUBLE)
+RETURNS ARRAY<STRUCT<tile BIGINT, is_inside BOOLEAN, part {polygon}>>
+RETURN transform(
+    filter(geo_tile_parts(geo_sides(rings), width), t ->
+        t.on_border OR size(filter(t.part, s -> (s[0][1] > t.middle_y) != (s[1][1] > t.middle_y))) % 2 = 1),
+    t -> named_struct('tile', t.tile, 'is_inside', NOT t.on_border, 'part', if(t.on_border, t.part, NULL)));
 
 -- The hexagonal grid at any cell size. Points, rings and the edge are in metres. This is the id of a point's cell.
 CREATE OR REPLACE TEMPORARY FUNCTION geo_cell(p {point}, edge DOUBLE) RETURNS BIGINT

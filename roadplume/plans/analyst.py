@@ -12,6 +12,8 @@ from roadplume.sources.tables import Tables
 
 STUDY_LINE = "LINESTRING (20.455 44.798, 20.465 44.801)"
 STUDY_RADIUS = 0.002
+# A tile with more samples than this is shared among several tasks.
+SAMPLES_PER_SHARE = 10_000
 
 POLLUTING_LANE_LINES = """
     SELECT lane_id, total_emission, geo_length(line) AS chord_deg, geo_line_wkt(line) AS line_wkt
@@ -56,16 +58,34 @@ CORRIDORS = """
         SELECT 'shape', shape_id, geo_to_metres(geo_line_from_wkt(wkt)) FROM shapes
     ),
     buffered AS (SELECT line_kind, line_id, geo_length(line) AS length_m, geo_buffer(line, :radius) AS zone FROM lines)
-    SELECT *, geo_tiles(geo_sides(zone), :tile) AS tiles FROM buffered
+    SELECT *, geo_area_tiles(zone, :tile) AS tiles FROM buffered
 """
 
-CORRIDOR_TRAFFIC = """
-    WITH spots AS (SELECT vehicle_id, geo_point_to_metres(location) AS spot FROM samples WHERE vehicle_id > 0),
-    placed AS (SELECT *, geo_tile(spot, :tile) AS tile FROM spots),
-    parts AS (SELECT line_kind, line_id, inline(tiles) FROM corridors),
+_PLACED = """
+    spots AS (SELECT vehicle_id, geo_point_to_metres(location) AS spot FROM samples WHERE vehicle_id > 0),
+    placed AS (SELECT *, geo_tile(spot, :tile) AS tile FROM spots)
+"""
+
+# Adaptive execution splits a tile by its bytes, long after its polygon tests have come to hold up the whole join.
+CROWDED_TILES = f"""
+    WITH {_PLACED}
+    SELECT tile, ceil(count(*) / :share) AS shares FROM placed GROUP BY tile HAVING shares > 1
+"""
+
+CORRIDOR_TRAFFIC = f"""
+    WITH {_PLACED},
+    dealt AS (
+        SELECT /*+ BROADCAST(crowded_tiles) */ *, pmod(xxhash64(vehicle_id, spot), coalesce(shares, 1)) AS share
+        FROM placed LEFT JOIN crowded_tiles USING (tile)
+    ),
+    parts AS (
+        SELECT /*+ BROADCAST(crowded_tiles) */ *, explode(sequence(0L, coalesce(shares, 1) - 1)) AS share
+        FROM (SELECT line_kind, line_id, inline(tiles) FROM corridors) LEFT JOIN crowded_tiles USING (tile)
+    ),
     traffic AS (
         SELECT /*+ MERGE(parts) */ line_kind, line_id, count(*) AS samples, count(DISTINCT vehicle_id) AS vehicles
-        FROM placed JOIN parts USING (tile) WHERE geo_contains(part, spot) GROUP BY line_kind, line_id
+        FROM dealt JOIN parts USING (tile, share)
+        WHERE is_inside OR geo_contains(part, spot) GROUP BY line_kind, line_id
     )
     SELECT line_kind, line_id, length_m, geo_polygon_wkt(zone) AS zone_wkt, geo_area(zone) AS zone_area,
            coalesce(samples, 0) AS sample_count, coalesce(vehicles, 0) AS vehicle_count
@@ -176,6 +196,7 @@ def sql_line_corridors(spark: SparkSession, data_dir: str, radius: float = BRIDG
     tables, tile = Tables(spark, data_dir), radius / 2
     views.register_views(tables.samples(), shapes=tables.shapes(), bridges=tables.bridges())
     views.store_view(spark, "corridors", CORRIDORS, radius=radius, tile=tile)
+    views.store_view(spark, "crowded_tiles", CROWDED_TILES, tile=tile, share=SAMPLES_PER_SHARE)
     return spark.sql(CORRIDOR_TRAFFIC, args={"tile": tile})
 
 

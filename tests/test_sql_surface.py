@@ -11,7 +11,7 @@ from roadplume.plans import analyst
 from roadplume.plans.common_sql import POINTS
 from roadplume.sources.tables import Tables
 from tests import brute_force
-from tests.builders import lines, sample, samples
+from tests.builders import lines, sample, samples, write_tables
 from tests.compare import assert_rows, sql_rows
 
 ISLANDS = "MULTIPOLYGON (((0 0, 8 0, 8 8, 0 8, 0 0), (2 2, 2 6, 6 6, 6 2, 2 2)), ((20 0, 22 0, 22 2, 20 0)))"
@@ -82,3 +82,26 @@ def test_corridors_count_the_samples_inside_their_own_polygons(session, folders)
         assert zone.isValid() and row.zone_area == pytest.approx(zone.getArea())
         inside = [vehicle for vehicle, spot in points if brute_force.locate(spot, rings[row[:2]]) == "inside"]
         assert (row.sample_count, row.vehicle_count) == (len(inside), len(set(inside)))
+
+
+def test_only_the_border_tiles_of_an_area_keep_sides_to_test(session):
+    tiled = f"SELECT geo_area_tiles(flatten(geo_multipolygon_from_wkt('{ISLANDS}')), 0.75) AS tiles"
+    views.store_view(session, "tiled_islands", tiled)
+    tiles = "SELECT inline(tiles) FROM tiled_islands"
+    kinds = session.sql(f"SELECT DISTINCT is_inside, part IS NULL FROM ({tiles})")
+    assert_rows(kinds, [(False, False), (True, True)])
+    spots = "SELECT id, geo_point(id % 100 / 4 - 1, (id DIV 100) / 4 - 1) AS spot FROM range(4000)"
+    placed = f"SELECT *, geo_tile(spot, 0.75) AS tile FROM ({spots})"
+    pairs = f"SELECT id FROM ({placed}) JOIN ({tiles}) USING (tile) WHERE is_inside OR geo_contains(part, spot)"
+    rings = session.sql(f"SELECT flatten(geo_multipolygon_from_wkt('{ISLANDS}'))").first()[0]
+    inside = [(key,) for key, spot in session.sql(spots).collect() if brute_force.locate(spot, rings) == "inside"]
+    assert_rows(session.sql(pairs), inside)
+
+
+def test_a_crowded_corridor_tile_is_shared_without_changing_the_counts(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(analyst, "SAMPLES_PER_SHARE", 10)
+    crowd = [sample(1 + place % 7, x=1 + place, y=y) for place in range(50) for y in (10, 149, 151)]
+    drawn = [{"shape_id": 1, "wkt": "LINESTRING (20.45 44.8, 20.47 44.8)"}]
+    corridors = analyst.sql_line_corridors(session, write_tables(tmp_path, {"emissions": crowd, "shapes": drawn}))
+    assert_rows(corridors.select("sample_count", "vehicle_count"), [(100, 7)])
+    assert_rows(session.table("crowded_tiles").select("shares"), [(5,)] * 3)
