@@ -117,13 +117,16 @@ class AreaIndex:
         self.keys = list(keys)
         self._tile_size = tile_size
 
-    def join(self, points: DataFrame) -> DataFrame:
-        """Each point with the keys of every area that covers it, and whether it is `on_border` there."""
+    def join(self, points: DataFrame, share_crowded: bool = False) -> DataFrame:
+        """Each point with the keys of every area that covers it, and whether it is `on_border` there.
+
+        `share_crowded` spreads the points of busy tiles over tasks, as in `Lookup.join`.
+        """
         x, y = F.col("x"), F.col("y")
         in_extent = x.between(*self._tiles.facts["x"]) & y.between(*self._tiles.facts["y"])
         # Behind a generator the border test runs once, although the filter and the result both use it.
         on_border = F.explode(F.array((F.size("edges") > 0) & _is_on_border(x, y)))
-        tested = self._candidates(points.where(in_extent), with_tile).withColumn("on_border", on_border)
+        tested = self._candidates(points.where(in_extent), with_tile, share_crowded).withColumn("on_border", on_border)
         covered = tested.where(F.col("on_border") | _is_in_odd_rings(x, y))
         return covered.select(*points.columns, *self.keys, "on_border")
 
@@ -139,9 +142,11 @@ class AreaIndex:
         pairs = self._candidates(segments, cover).withColumn("edge", F.explode("edges"))
         return pairs.where(Segment.unpack().meets(Segment.unpack("edge"))).select(*segments.columns, *self.keys, "edge")
 
-    def _candidates(self, rows: DataFrame, place: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    def _candidates(
+        self, rows: DataFrame, place: Callable[[DataFrame, Column], DataFrame], share_crowded: bool = False
+    ) -> DataFrame:
         levelled = rows.withColumn("level", F.explode(F.lit(self._levels)))
-        return self._tiles.join(place(levelled, _tile_size(self._tile_size)))
+        return self._tiles.join(place(levelled, _tile_size(self._tile_size)), share_crowded)
 
 
 def cells_in_areas(edges: DataFrame, keys: Sequence[str], grid: HexGrid) -> DataFrame:

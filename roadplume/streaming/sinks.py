@@ -115,6 +115,10 @@ class KeyedTable:
         """The rows, as they were after a batch, of the keys that occur in `wanted`."""
         return self._newest(self._changes(batch).join(wanted, self._keys, "left_semi")).drop("batch")
 
+    def stored_by(self, batch: int) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._log.read(batch, batch).where(F.col("batch") == batch).drop("batch")
+
     def _changes(self, batch: int) -> DataFrame:
         return self._log.read(batch - batch % self._compact_every, batch)
 

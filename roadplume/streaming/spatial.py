@@ -14,12 +14,13 @@ from roadplume.functions.hexgrid import CITY_GRID, HexGrid
 from roadplume.functions.readings import period_no, present
 from roadplume.operators.containment import AreaIndex
 from roadplume.operators.lookup import Lookup
-from roadplume.operators.sequences import merge_spans, time_spans
+from roadplume.operators.sequences import BLOCK_SECONDS, merge_spans, spans_of
 from roadplume.streaming.feeds import CATCH_UP, Trigger, start, thin_repeats
 from roadplume.streaming.sinks import KeyedTable
 
 _WINDOW = ["bridge_id", "window_start"]
 _VISITOR = ["shape_id", "vehicle_id"]
+_VISITOR_BLOCK = [*_VISITOR, "block"]
 
 
 class BridgeTraffic:
@@ -68,32 +69,46 @@ class BridgeTraffic:
 class ZoneVisits:
     """Each stay of a vehicle in a zone; a gap above `max_gap` seconds separates two visits.
 
-    The stream passes on only the seconds that it has not seen before. They are merged with the stored visits
+    The times at which a vehicle was seen in a zone are stored in one row per block of time. They are too many to be
+    the stream's state, as every zone around a sample has its own. A batch's new times are merged with the stored visits
     of the same zone and vehicle, which the result replaces, so a late sample can extend a visit or join two.
     """
 
     def __init__(self, shapes: DataFrame, folder: str, max_gap: float = 10.0):
         schema = "shape_id bigint, vehicle_id bigint, start_time float, end_time float, seconds_seen bigint"
+        seen = "shape_id bigint, vehicle_id bigint, block bigint, earlier array<float>, added array<float>"
         self._table = KeyedTable(shapes.sparkSession, f"{folder}/table", schema, _VISITOR)
+        self._seen = KeyedTable(shapes.sparkSession, f"{folder}/seen", seen, _VISITOR_BLOCK)
         self._zones = AreaIndex(edges(zones(shapes)), ["shape_id"])
         self._folder, self._max_gap = folder, max_gap
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        # Adding 0 makes -0.0 and 0.0 one key in the stream's state.
+        # Adding 0 makes -0.0 and 0.0 one time.
         time = (F.col("timestep_time") + 0).cast("float").alias("timestep_time")
         points = sample_points(tracked(samples), DEGREES, "vehicle_id", time)
-        seconds = self._zones.join(points).where("NOT on_border").select(*_VISITOR, "timestep_time")
-        unseen = thin_repeats(seconds).dropDuplicates()
-        return start(unseen, "append", self._merge, self._folder, trigger)
+        return start(points, "append", self._store, self._folder, trigger)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumnsRenamed({"start_time": "enter_time", "end_time": "leave_time"})
 
-    def _merge(self, seconds: DataFrame, batch: int) -> None:
+    def _store(self, points: DataFrame, batch: int) -> None:
+        self._record_times(points, batch)
+        new = self._seen.stored_by(batch)
+        spans = new.select(*_VISITOR, F.inline(spans_of(F.col("added"), self._max_gap, "seconds_seen")))
+        spans = spans.unionByName(self._table.lookup(new, batch - 1))
         counted = {"seconds_seen": (F.sum, F.lit(1))}
-        new = time_spans(seconds, _VISITOR, "timestep_time", self._max_gap, counted).persist()
+        self._table.upsert(merge_spans(spans, _VISITOR, self._max_gap, counted), batch)
+
+    def _record_times(self, points: DataFrame, batch: int) -> None:
+        """Store the blocks to which the batch has `added` times, beside those seen `earlier`."""
+        block = F.floor(F.col("timestep_time") / BLOCK_SECONDS).alias("block")
+        inside = self._zones.join(points, share_crowded=True).where("NOT on_border")
+        arrived = inside.groupBy(*_VISITOR, block).agg(F.collect_set("timestep_time").alias("times")).persist()
         try:
-            spans = new.unionByName(self._table.lookup(new, batch - 1))
-            self._table.upsert(merge_spans(spans, _VISITOR, self._max_gap, counted), batch)
+            earlier = F.coalesce(F.concat("earlier", "added"), F.array())
+            times = {"earlier": earlier, "added": F.sort_array(F.array_except("times", earlier))}
+            known = self._seen.lookup(arrived, batch - 1).hint("merge")
+            blocks = arrived.join(known, _VISITOR_BLOCK, "left").withColumns(times)
+            self._seen.upsert(blocks.where(F.size("added") > 0), batch)
         finally:
-            new.unpersist()
+            arrived.unpersist()

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadplume.operators.lookup import Lookup
@@ -198,3 +199,32 @@ def test_a_late_measurement_reads_only_its_own_slots(spark, replay):
     (next(Path(replay.output).glob("samples/*/folder=50")) / "part-garbage.parquet").write_text("garbage")
     late = {"lane_id": "a_0", "interval_begin": 0.0, "interval_end": 200.0, "lane_speed": 9.0}
     assert_rows(replay.deliver(job, [], [late]).select("timestep_time"), [(50.0,), (150.0,)])
+
+
+def test_zone_visits_keep_no_state_row_per_zone_and_second(shapes, replay, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    job = ZoneVisits(shapes, replay.output)
+    replay.deliver(job, [sample(time=time) for time in (-0.0, *range(1700, 1900, 2))])
+    result = replay.deliver(job, [sample(time=time) for time in (0.0, 10, 20.5, *range(1750, 1850))])
+    assert_rows(result, [(3, 1, 0.0, 10.0, 2), (3, 1, 20.5, 20.5, 1), (3, 1, 1700.0, 1898.0, 150)])
+    assert not replay.query.lastProgress["stateOperators"]
+
+
+def test_only_the_crowded_cell_of_a_batch_is_joined_in_several_tasks(spark, configure, monkeypatch):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("roadplume.operators.lookup.ROWS_PER_SHARE", 100)
+    rows = spark.range(2100).selectExpr("id", "if(id < 2000, 0L, 1L) AS cell")
+    joined = Lookup(spark.range(2).toDF("cell"), ["cell"]).join(rows, share_crowded=True)
+    per_cell = joined.withColumn("task", F.spark_partition_id()).groupBy("cell")
+    assert_rows(per_cell.agg(F.count("*"), F.count_distinct("task") > 1), [(0, 2000, True), (1, 100, False)])
+
+
+def test_zone_visits_resume_after_a_stop_between_times_and_visits(shapes, replay, monkeypatch):
+    def stop(*_) -> None:
+        raise RuntimeError("stopped")
+
+    job = ZoneVisits(shapes, replay.output)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "stored_by", stop)
+        replay.deliver(job, [sample(time=0), sample(time=5)])
+    assert_rows(replay.deliver(job, []), [(3, 1, 0.0, 5.0, 2)])
