@@ -114,7 +114,7 @@ class AreaIndex:
         tiles = _area_tiles(edges, keys, tile_size)
         self._tiles = Lookup(tiles, ["level", *TILE], nested="edges", levels=F.collect_set("level"), **extent)
         self._levels = sorted(self._tiles.facts["levels"]) or [0]
-        self.keys = list(keys)
+        self.keys, self.is_broadcast = list(keys), self._tiles.is_broadcast
         self._tile_size = tile_size
 
     def join(self, points: DataFrame, share_crowded: bool = False) -> DataFrame:

@@ -1,5 +1,8 @@
 """Live traffic at bridges and in zones."""
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -92,23 +95,29 @@ class ZoneVisits:
         return self._table.read().withColumnsRenamed({"start_time": "enter_time", "end_time": "leave_time"})
 
     def _store(self, points: DataFrame, batch: int) -> None:
-        self._record_times(points, batch)
+        with ExitStack() as kept:
+            if not self._zones.is_broadcast:
+                # The points are counted per tile before they are joined, which would read the feed's files again.
+                kept.callback(points.persist(StorageLevel.DISK_ONLY).unpersist)
+            block = F.floor(F.col("timestep_time") / BLOCK_SECONDS).alias("block")
+            inside = self._zones.join(points, share_crowded=True).where("NOT on_border")
+            arrived = inside.groupBy(*_VISITOR, block).agg(F.collect_set("timestep_time").alias("times"))
+            kept.callback(arrived.persist().unpersist)
+            self._record_times(arrived, batch)
+            self._merge_visits(arrived, batch)
+
+    def _record_times(self, arrived: DataFrame, batch: int) -> None:
+        """Store the blocks to which the batch has `added` times, beside those seen `earlier`."""
+        earlier = F.coalesce(F.concat("earlier", "added"), F.array())
+        times = {"earlier": earlier, "added": F.sort_array(F.array_except("times", earlier))}
+        known = self._seen.lookup(arrived, batch - 1).hint("merge")
+        blocks = arrived.join(known, _VISITOR_BLOCK, "left").withColumns(times)
+        self._seen.upsert(blocks.where(F.size("added") > 0), batch)
+
+    def _merge_visits(self, arrived: DataFrame, batch: int) -> None:
+        """Store the visits of the batch's visitors anew. Those to which it added no time stay as they were."""
         new = self._seen.stored_by(batch)
         spans = new.select(*_VISITOR, F.inline(spans_of(F.col("added"), self._max_gap, "seconds_seen")))
-        spans = spans.unionByName(self._table.lookup(new, batch - 1))
+        spans = spans.unionByName(self._table.lookup(arrived, batch - 1))
         counted = {"seconds_seen": (F.sum, F.lit(1))}
         self._table.upsert(merge_spans(spans, _VISITOR, self._max_gap, counted), batch)
-
-    def _record_times(self, points: DataFrame, batch: int) -> None:
-        """Store the blocks to which the batch has `added` times, beside those seen `earlier`."""
-        block = F.floor(F.col("timestep_time") / BLOCK_SECONDS).alias("block")
-        inside = self._zones.join(points, share_crowded=True).where("NOT on_border")
-        arrived = inside.groupBy(*_VISITOR, block).agg(F.collect_set("timestep_time").alias("times")).persist()
-        try:
-            earlier = F.coalesce(F.concat("earlier", "added"), F.array())
-            times = {"earlier": earlier, "added": F.sort_array(F.array_except("times", earlier))}
-            known = self._seen.lookup(arrived, batch - 1).hint("merge")
-            blocks = arrived.join(known, _VISITOR_BLOCK, "left").withColumns(times)
-            self._seen.upsert(blocks.where(F.size("added") > 0), batch)
-        finally:
-            arrived.unpersist()

@@ -1,6 +1,7 @@
 """Streaming jobs with late rows, restarts and repeated batches."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -228,3 +229,32 @@ def test_zone_visits_resume_after_a_stop_between_times_and_visits(shapes, replay
         patch.setattr(KeyedTable, "stored_by", stop)
         replay.deliver(job, [sample(time=0), sample(time=5)])
     assert_rows(replay.deliver(job, []), [(3, 1, 0.0, 5.0, 2)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_zone_visits_read_a_batch_and_its_new_times_once(shapes, replay, configure, monkeypatch, broadcast_limit):
+    configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
+    scans_of_times, upsert = [], KeyedTable.upsert
+
+    def count_scans(self, rows, batch) -> None:
+        if "seconds_seen" in rows.columns:
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            scans_of_times.append(len(re.findall(r"Relation \[.*added#.*] parquet", plan)))
+        upsert(self, rows, batch)
+
+    monkeypatch.setattr(KeyedTable, "upsert", count_scans)
+    job = ZoneVisits(shapes, replay.output)
+    replay.deliver(job, [sample(time=0)])
+    assert_rows(replay.deliver(job, [sample(time=5), sample(time=50)]), [(3, 1, 0.0, 5.0, 2), (3, 1, 50.0, 50.0, 1)])
+    assert (replay.query.lastProgress["numInputRows"], scans_of_times) == (2, [1, 1])
+
+
+def test_resent_and_incomplete_samples_leave_zone_visits_as_they_are(spark, shapes, replay, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    job, cached = ZoneVisits(shapes, replay.output), spark.sparkContext._jsc.getPersistentRDDs().size()
+    complete = [sample(time=time) for time in (0, 0, 10, 21, 1799, 1801)]
+    incomplete = [sample(None), sample(0), sample(time=None), sample(time=15, x=None)]
+    visits = [(3, 1, 0.0, 10.0, 2), (3, 1, 21.0, 21.0, 1), (3, 1, 1799.0, 1801.0, 2)]
+    for rows in (complete + incomplete, complete, incomplete):
+        assert_rows(replay.deliver(job, rows), visits)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
