@@ -29,9 +29,10 @@ class DistinctSamples:
 
     def start(self, samples: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         identified = present("timestep_time", "vehicle_id")
-        keyed = thin_repeats(samples.where(identified)).withColumn("key", _fingerprint())
-        distinct = keyed.dropDuplicates(["key"]).select(SAMPLES.names)
-        routed = distinct.unionByName(samples.where(~identified))
+        # The quarantine keeps every copy. A key of its own takes each through the one pass over the feed.
+        own_key = F.when(~identified, F.uuid().cast("binary"))
+        keyed = thin_repeats(samples.withColumn("key", own_key)).withColumn("key", F.coalesce("key", _fingerprint()))
+        routed = keyed.dropDuplicates(["key"]).select(SAMPLES.names)
         return (
             routed.withColumn("shelf", F.when(identified, "rows").otherwise("quarantine"))
             .writeStream.partitionBy("shelf")

@@ -96,6 +96,20 @@ def test_resent_samples_are_stored_once(spark, replay):
     assert job.quarantine().count() == 3
 
 
+def test_distinct_samples_read_the_feed_once_and_quarantine_every_copy(spark, tmp_path, replay):
+    feed, kept = str(tmp_path / "feed"), [sample(), sample(0, x=None, lane=None, emits=None)]
+    aside = [sample(None), sample(None), sample(time=None), {}, {}]
+    job = DistinctSamples(spark, replay.output)
+    for files in (2, 1):
+        for _ in range(files):
+            samples(spark, kept * 2 + aside).coalesce(1).write.mode("append").parquet(feed)
+        query = job.start(read_feed(spark, feed, SAMPLES, files_per_batch=1))
+        query.awaitTermination()
+        assert [progress["numInputRows"] for progress in query.recentProgress] == [9] * files
+    assert_rows(job.read(), samples(spark, kept).collect())
+    assert_rows(job.quarantine(), samples(spark, aside * 3).collect())
+
+
 def test_an_older_sample_does_not_move_a_vehicle_back(spark, replay):
     job = VehiclePositions(spark, replay.output)
     replay.deliver(job, [sample(time=50, lane="b", fuel=1), sample(time=50, lane=None), sample(0)])
