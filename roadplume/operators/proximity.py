all_lane_zone_traffic: sum lane and vehicle pairs after the join

Symptom: Each task of the tile join held a sum for every lane and vehicle it met. A busy tile brings all its vehicles once per nearby lane, so the task outgrew its memory as traffic grew.
Evidence: On 2.0 million samples a task of the join held 164 MB, against 51 MB at most in any other stage, and the join still wrote 5,008,214 rows.
Fix: The join passes its pairs straight on. They are rebalanced by vehicle and summed there, in tasks that Spark sizes from the real bytes and splits when one vehicle dominates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 613 s, shuffle 3.62 -> 4.00 GB, spill 0.10 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1208 -> 336 MB; at 6 GB of input CPU 2741 -> 2319 s, shuffle 22.82 -> 23.04 GB, spill 3.09 -> 0.00 GB, read 8.67 -> 8.67 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 1544 -> 470 MB; with hot keys, at 1 GB of input CPU 680 -> 608 s, shuffle 3.65 -> 4.10 GB, spill 0.23 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 1173 -> 302 MB.

@@ -52,13 +52,17 @@ def sum_near_segments(
     """Per `key` and value of `by`, the summed `amounts` of the points strictly closer to that key's one segment.
 
     The points of a tile that is wholly within reach are summed first, so only those near the rim form pairs.
+    Pairs are dealt out by `by` before they are summed. A task of the join would otherwise hold every `by` of a busy
+    tile once for each segment around it.
     """
     size, sums = radius / 3, [F.sum(name).alias(name) for name in amounts]
     index = Lookup(_tiled_axes(segments, radius, size).select(*TILE, key, "axis", "fills"), TILE)
     tiled = with_tile(points, size)
     inner = index.join(tiled.groupBy(*TILE, by).agg(*sums)).where("fills")
     rim = index.join(tiled).where(~F.col("fills") & (_from_point(F.col("axis")) < radius))
-    return inner.select(key, by, *amounts).unionAll(rim.select(key, by, *amounts)).groupBy(key, by).agg(*sums)
+    pairs = inner.select(key, by, *amounts).unionAll(rim.select(key, by, *amounts))
+    # On the column itself, the sums would rely on this shuffle, and Spark could not split a dominant value over tasks.
+    return pairs.withColumn("_hash", F.hash(by)).hint("rebalance", "_hash").groupBy(key, by).agg(*sums)
 
 
 def join_near_lines(points: DataFrame, segments: DataFrame, key: str, radius: float) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from roadplume.analytics import lanes as lane_analytics
 from roadplume.operators.blocks import BLOCK_SIZE_SETTING
 from roadplume.operators.lookup import KeyFilter
-from roadplume.operators.proximity import join_near_lines
+from roadplume.operators.proximity import join_near_lines, sum_near_segments
 from roadplume.operators.tiles import explode_segments
 from roadplume.plans import analyst, bridges, cells, hotspot, lanes, shapes, vehicles
 from roadplume.runtime import BROADCAST_LIMIT_SETTING, lookup_table, materialize, scratch_path
 from roadplume.schemas import SAMPLES
 from roadplume.sources.delimited import parse_lines, read_csv_strictly
 from roadplume.sources.lines import read_numbered_lines
-from tests.builders import lines, write_files
-from tests.compare import QUERIES, assert_matches_sql, checking_sql
+from tests.builders import lines, sample, samples, write_files
+from tests.compare import QUERIES, assert_matches_sql, assert_rows, checking_sql
 
 
 def plan_of(rows) -> str:
@@ -93,6 +93,28 @@ def test_samples_are_summed_per_place_and_vehicle_before_a_shuffled_join(spark,
     assert_matches_sql(rows, checking_sql(name), folders["sf0.001"])
 
 
+def test_the_tasks_of_a_join_hold_no_sums_per_lane_and_vehicle(spark, as_if_large):
+    chords = [sample(0, x=0, pos=0), sample(None, x=50, pos=50), sample(0, x=9000, lane="far", pos=0)]
+    inner, rim = sample(1, lane=None), sample(1, y=174, lane=None, emits=2)
+    others = [sample(2, y=-174, emits=None), sample(3, y=176), sample(4, x=None)]
+    traffic = lane_analytics.zone_traffic(samples(spark, [*chords, inner, inner, rim, rim, *others]))
+    below_sums = re.split(r"keys=\[lane_id#\w+, vehicle_id#\w+], functions=\[partial_", plan_of(traffic))[1]
+    assert_rows(traffic, [("a_0", 5, 2, 30.0), ("far", 0, 0, 0.0)])
+    assert re.search("Exchange|Join", below_sums)[0] == "Exchange"
+
+
+def test_the_pairs_of_a_dominant_vehicle_are_summed_in_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    vehicle = F.when(F.col("id") % 3 > 0, 7).alias("vehicle")
+    on_rim = F.rand(1).alias("x"), F.lit(149.0).alias("y"), F.col("id").alias("amount")
+    points = spark.range(90_000, numPartitions=8).select(vehicle, *on_rim)
+    segments = explode_segments(lines(spark, [(1, [(0, 0), (1, 0)])]), "id")
+    sums = sum_near_segments(points, segments, "id", 150.0, "vehicle", ["amount"])
+    without_vehicle = sum(range(0, 90_000, 3))
+    assert set(sums.collect()) == {(1, None, without_vehicle), (1, 7, sum(range(90_000)) - without_vehicle)}
+    assert re.search("AQEShuffleRead.*skewed", plan_of(sums))
+
+
 def test_the_extent_of_the_zones_reaches_the_sample_scan(spark, folders):
     assert "GreaterThanOrEqual(vehicle_x" in plan_of(shapes.zone_emission_totals(spark, folders["sf0.001"]))
 
